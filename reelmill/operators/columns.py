@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,3 +105,9 @@ def lead_with(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 def prefer_columns(rows: DataFrame, sources: Mapping[str, Sequence[str]]) -> DataFrame:
     """Set each named column, row by row, to the first non-null of its source columns."""
     return rows.withColumns({name: F.coalesce(*columns) for name, columns in sources.items()})
+
+
+def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of frames with equal columns, each with its frame's name in column ``label``."""
+    parts = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    return reduce(DataFrame.unionByName, parts)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.names import name_key_column
-from reelmill.operators.columns import ensure_columns
+from reelmill.operators.columns import ensure_columns, stack
 from reelmill.operators.filters import require_keys
 from reelmill.plans import bronze, gold, jobs, reports, silver, views
 from reelmill.plans.silver import FILM_KEY
@@ -119,8 +119,8 @@ def setup_and_register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         table.unregister()
     warehouse.setup()
     warehouse.setup()
-    frames = {role: table.read() for role, table in tables.items()}
-    return reports.per_table(frames, reports.column_fill)
+    fills = {role: reports.column_fill(table.read()) for role, table in tables.items()}
+    return stack("tableName", fills)
 
 
 def layer_previews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,8 @@ def layer_previews(spark: SparkSession, data_dir: str) -> DataFrame:
         shown = preview.agg(F.collect_list(F.struct("title")).alias("rows"))
         return shown.select(F.posexplode("rows")).selectExpr("pos + 1 AS previewNumber", "col.title")
 
-    return reports.per_table(reports.previews(warehouse), numbered)
+    previews = reports.previews(warehouse)
+    return stack("tableName", {role: numbered(rows) for role, rows in previews.items()})
 
 
 def best_rating_per_film(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.names import quoted, sql_string
+from reelmill.operators.columns import stack
 from reelmill.session import run_together
 from reelmill.sources.tables import Table
 from reelmill.warehouse import Warehouse
@@ -65,21 +65,11 @@ def previews(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def per_table(
-    frames: Mapping[str, DataFrame], describe: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``describe`` of each frame, stacked under its ``tableName``."""
-    parts = (
-        describe(rows).select(F.lit(name).alias("tableName"), "*") for name, rows in frames.items()
-    )
-    return reduce(DataFrame.unionByName, parts)
-
-
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of rows and of different titles in each layer table."""
     sizes = [F.count("*").alias("rowCount"), F.count_distinct("title").alias("distinctTitles")]
-    frames = {role: table.read() for role, table in warehouse.tables.items()}
-    return per_table(frames, lambda rows: rows.agg(*sizes))
+    frames = {role: table.read().agg(*sizes) for role, table in warehouse.tables.items()}
+    return stack("tableName", frames)
 
 
 def column_fill(rows: DataFrame) -> DataFrame:

@@ -9,10 +9,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.operators.filters import keep_category, require_keys
 from reelmill.plans import gold, silver
 from reelmill.sources.deliveries import load
 
 
+def listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the catalog, cleaned and typed."""
+    return silver.type_titles(load(spark, data_dir, "title_rows"))
+
+
+def movie_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and year of each catalog movie, without the work of choosing its listing."""
+    movies = keep_category(listings(spark, data_dir), "type", silver.MOVIE)
+    return require_keys(movies, ["title"]).select(*silver.FILM_KEY).distinct()
+
+
 def titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver titles."""
     return silver.clean_titles(load(spark, data_dir, "title_rows"))

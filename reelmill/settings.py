@@ -5,6 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from enum import Enum
 
+# The yearly folders of the ratings feed that are loaded by default.
+FEED_YEARS = range(2010, 2026)
+
 
 class WriteMode(str, Enum):
     """How a run treats what the tables already hold."""
@@ -39,8 +42,8 @@ class Settings:
     titles_input: str | None = None
     ratings_input: str | None = None
     ratings_folder: str = "ratings"
-    first_year: int = 2010
-    last_year: int = 2025
+    first_year: int = FEED_YEARS[0]
+    last_year: int = FEED_YEARS[-1]
     write_mode: WriteMode = WriteMode.REBUILD
     merge_schema: bool = True
     bronze_database: str = "movies_bronze"
