@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.names import quoted
+
 
 def left_enrich(base: DataFrame, other: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
     """Left-join ``other`` to ``base``, with ``prefix`` before the names of the added columns.
@@ -27,10 +29,9 @@ def left_enrich(base: DataFrame, other: DataFrame, keys: Sequence[str], prefix:
 def lookup(rows: DataFrame, by_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows that may crowd on one key to a table with one row per key; null equals null.
 
-    The join key is a struct of ``keys``. That makes it null-safe, and it gives ``by_key`` a
-    shuffle of its own even if it was just grouped by ``keys``. Only then can adaptive execution
-    split the hot partition of ``rows`` over many tasks.
+    Null-safe equality also gives ``by_key`` a shuffle of its own, even if it was just grouped by
+    ``keys``. Only then can adaptive execution split a hot partition of ``rows`` over many tasks.
     """
-    key = F.struct(*keys)
-    right = by_key.withColumn("_key", key).drop(*keys)
-    return rows.withColumn("_key", key).join(right, "_key", how).drop("_key")
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(theirs[key])}" for key in keys))
+    return rows.join(by_key.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())

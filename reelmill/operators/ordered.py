@@ -22,29 +22,23 @@ SLICE = "_slice"
 ROWS_PER_SLICE = 250_000
 MAX_SLICES = 8192
 
-
-def with_quantile(rows: DataFrame, position: Column, parts: int, name: str) -> DataFrame:
-    """Number ``parts`` ranges of ``position``, of about equal size, from 0 in column ``name``.
-
-    ``position`` is a number and never null. Equal positions share a range.
-    """
-    placed = rows.withColumn("_position", position.cast("double"))
-    shares = [part / parts for part in range(1, parts)]
-    quantiles = placed.approxQuantile("_position", shares, 0.05 / parts)
-    cuts = sorted({cut for cut in quantiles if math.isfinite(cut)})
-    if not cuts:
-        return rows.withColumn(name, F.lit(0))
-    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=name)
-    return ranges.transform(placed).withColumn(name, F.col(name).cast("int")).drop("_position")
+_GROUP = ["_hash", "_group"]
 
 
 def sliced(rows: DataFrame, position: Column, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Add the slice column if there are more rows than one task should sort.
 
-    ``position`` must never decrease along the order in which the rows will be scanned.
+    ``position`` is a non-null number that never decreases along the order of the rows. The cuts
+    are its quantiles, so they follow bursts; rows of equal position share a slice.
     """
     slices = min(math.ceil(rows.count() / rows_per_slice), MAX_SLICES)
-    return with_quantile(rows, position, slices, SLICE) if slices > 1 else rows
+    if slices <= 1:
+        return rows
+    placed = rows.withColumn("_position", position.cast("double"))
+    shares = [number / slices for number in range(1, slices)]
+    cuts = {-math.inf, 0.0, *placed.approxQuantile("_position", shares, 0.25 / slices), math.inf}
+    ranges = Bucketizer(splits=sorted(cuts), inputCol="_position", outputCol=SLICE)
+    return ranges.transform(placed).withColumn(SLICE, F.col(SLICE).cast("int")).drop("_position")
 
 
 def settled(rows: DataFrame) -> DataFrame:
@@ -58,7 +52,7 @@ def running_total(
     """Add the sum of ``value`` over each key's rows up to and including the current one."""
     rows, window = _with_carry(rows, keys, order, F.sum(value), F.sum, F.asc)
     so_far = F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
-    return rows.withColumn(name, so_far + F.coalesce("_carry", F.lit(0))).drop("_carry", "_group")
+    return rows.withColumn(name, so_far + F.coalesce("_carry", F.lit(0))).drop("_carry", *_GROUP)
 
 
 def previous_value(
@@ -154,7 +148,7 @@ def _nearest_value(
     summary = at_edge(value, F.when(F.isnotnull(value), F.col(order)))
     rows, window = _with_carry(rows, keys, order, summary, latest, direction)
     within = latest(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-    return rows.withColumn(name, F.coalesce(within, "_carry")).drop("_carry", "_group")
+    return rows.withColumn(name, F.coalesce(within, "_carry")).drop("_carry", *_GROUP)
 
 
 def _with_carry(
@@ -172,7 +166,8 @@ def _with_carry(
     if SLICE not in rows.columns:
         whole_key = Window.partitionBy(*keys).orderBy(direction(order))
         return rows.withColumn("_carry", F.lit(None)), whole_key
-    group = F.struct(*keys, SLICE).alias("_group")
+    # The struct makes null keys equal; the hash before it makes sorting cheap.
+    group = [F.xxhash64(*keys, SLICE).alias("_hash"), F.struct(*keys, SLICE).alias("_group")]
     scanned = (
         Window.partitionBy(*keys)
         .orderBy(direction(SLICE))
@@ -181,7 +176,7 @@ def _with_carry(
     carries = (
         rows.groupBy(*keys, SLICE)
         .agg(summary.alias("_summary"))
-        .select(group, combine(F.col("_summary")).over(scanned).alias("_carry"))
+        .select(*group, combine(F.col("_summary")).over(scanned).alias("_carry"))
     )
-    own_slice = Window.partitionBy("_group").orderBy(direction(order))
-    return rows.select("*", group).join(carries, "_group"), own_slice
+    own_slice = Window.partitionBy(*_GROUP).orderBy(direction(order))
+    return rows.select("*", *group).join(carries, _GROUP), own_slice

@@ -194,13 +194,12 @@ def append_ratings(warehouse: Warehouse, raw: DataFrame) -> None:
     ratings = clean_ratings(raw)
     identity = origin_columns(ratings, "recordId")
     ratings = ratings.dropDuplicates(identity)
+    table.restore()
     if table.exists():
-        ratings = ratings.join(table.read(), identity, "left_anti")
-    ratings = ratings.hint("rebalance", "fileYear")
-    if table.exists():
-        table.append(ratings, merge_schema=warehouse.settings.merge_schema)
+        new = ratings.join(table.read(), identity, "left_anti").hint("rebalance", "fileYear")
+        table.append(new, merge_schema=warehouse.settings.merge_schema)
     else:
-        table.replace(ratings, "fileYear")
+        table.replace(ratings.hint("rebalance", "fileYear"), "fileYear")
 
 
 def reload_rating_years(warehouse: Warehouse, years: Sequence[int]) -> None:

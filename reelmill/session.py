@@ -59,14 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal ``rows`` out over the cluster before a step that multiplies them.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` out over the cluster, by ``keys`` if given, before a step that multiplies them.
 
     Spark sizes tasks by the bytes that go in, which says little about the work in such a step.
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(tasks, 4 * spark.sparkContext.defaultParallelism))
+    return rows.repartition(min(tasks, 4 * spark.sparkContext.defaultParallelism), *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

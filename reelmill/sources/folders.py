@@ -45,13 +45,6 @@ def create(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new path on the same file system."""
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}")
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its scheme."""
     system, location = _resolve(spark, path)

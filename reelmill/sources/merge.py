@@ -36,6 +36,7 @@ def merge(
     column ``_stored``. Columns that either side lacks are null there.
     """
     incoming = incoming.withColumn("_stored", F.lit(False))
+    table.restore()
     if not table.exists():
         table.replace(resolve(incoming).drop("_stored"))
         return

@@ -124,9 +124,10 @@ class Table:
                 f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {location}"
             )
 
-    def is_stored(self) -> bool:
-        """Whether the table's folder holds complete data, registered or not."""
-        return bool(self._current_folders())
+    def restore(self) -> None:
+        """Register the table if its folder holds complete data that the catalog doesn't know."""
+        if not self.exists() and self._current_folders():
+            self.register()
 
     def register(self, location: str | None = None) -> None:
         """Register existing files under the table's name without copying them.

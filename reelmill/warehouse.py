@@ -72,8 +72,11 @@ class Warehouse:
         }
 
     def adds_to(self, table: Table) -> bool:
-        """Whether a run keeps what ``table`` holds; a missing table is always built whole."""
-        return self.settings.incremental and table.exists()
+        """Whether a run keeps what ``table`` holds; one that was never stored is built whole."""
+        if not self.settings.incremental:
+            return False
+        table.restore()
+        return table.exists()
 
     def setup(self) -> None:
         """Work in UTC, create the layer databases and register stored tables that lack a name.
@@ -83,5 +86,4 @@ class Warehouse:
         self.spark.conf.set("spark.sql.session.timeZone", "UTC")
         for table in self.tables.values():
             table.create_database()
-            if not table.exists() and table.is_stored():
-                table.register()
+            table.restore()
