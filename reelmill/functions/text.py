@@ -43,3 +43,8 @@ def list_items(*lists: Column | str) -> Column:
     """The different non-blank pieces of comma-separated lists, trimmed; empty for null."""
     pieces = F.regexp_extract_all(F.concat_ws(",", *lists), F.lit("[^, ](?:[^,]*[^, ])?"), 0)
     return F.array_distinct(pieces)
+
+
+def words(text: Column | str) -> Column:
+    """The runs of letters in ``text``, in lower case; empty for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
