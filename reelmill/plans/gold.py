@@ -144,16 +144,20 @@ def listing_rank() -> Column:
     return F.struct("imdbRating", "_durationMinutes", number, "showId")
 
 
+def best_listings(titles: DataFrame) -> DataFrame:
+    """One whole listing per movie, also where appended deliveries have left several."""
+    movies = movie_listings(titles)
+    origin = silver.origin_columns(movies, "rowId")
+    return keep_best(movies, FILM_KEY, [highest(listing_rank())], tie_break=origin)
+
+
 def match_ratings(
     titles: DataFrame, ratings: DataFrame, enriched: Sequence[str] = ENRICHED
 ) -> DataFrame:
     """One row per movie with every column that the ``enriched`` ones are chosen from."""
-    movies = movie_listings(titles)
-    origin = silver.origin_columns(movies, "rowId")
-    movies = keep_best(movies, FILM_KEY, [highest(listing_rank())], tie_break=origin)
     needed = {column for name in enriched for column in PREFERENCES[name].values()}
     fields = [name for name in BEST_RATING_FIELDS if FEED + name in needed]
-    return left_enrich(movies, summarize_films(ratings, fields), FILM_KEY, FEED)
+    return left_enrich(best_listings(titles), summarize_films(ratings, fields), FILM_KEY, FEED)
 
 
 def conform(titles: DataFrame, ratings: DataFrame, enriched: Sequence[str] = ENRICHED) -> DataFrame:

@@ -92,12 +92,7 @@ def report_top_certifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_rebuild_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything, from CSV files to the published reports, and return gold."""
-    titles, ratings = run_together(
-        spark,
-        lambda: land_files(load(spark, data_dir, "title_files")),
-        lambda: land_files(load(spark, data_dir, "rating_files")),
-    )
-    warehouse = Warehouse.scratch(spark, titles_input=titles, ratings_input=ratings)
+    warehouse = warehouse_over_files(spark, data_dir)
     jobs.run_all(warehouse)
     return warehouse.gold_movies.read().select(*gold.MOVIE_COLUMNS)
 
@@ -167,6 +162,16 @@ def director_by_smallest_person_id(spark: SparkSession, data_dir: str) -> DataFr
     return gold.directors_by_person_id(views.ratings(spark, data_dir))
 
 
+def warehouse_over_files(spark: SparkSession, data_dir: str) -> Warehouse:
+    """An empty scratch warehouse with both sources' archived files in its input folders."""
+    titles, ratings = run_together(
+        spark,
+        lambda: land_files(load(spark, data_dir, "title_files")),
+        lambda: land_files(load(spark, data_dir, "rating_files")),
+    )
+    return Warehouse.scratch(spark, titles_input=titles, ratings_input=ratings)
+
+
 def _known_fields(table: Table, fields: tuple[str, ...]) -> DataFrame:
     return ensure_columns(table.read(), dict.fromkeys(fields, "string")).select(*fields, SOURCE_FILE)
 

@@ -175,11 +175,14 @@ class Table:
         names = map(posixpath.basename, self._current_folders())
         return max(filter(_WRITE_FOLDER.fullmatch, names), default="")
 
+    def _new_folder(self, extent: str) -> str:
+        now = datetime.now(timezone.utc)
+        return folders.qualified(self.spark, f"{self.folder}/{now:%Y%m%dT%H%M%S%f}-{extent}")
+
     def _write(
         self, rows: DataFrame, extent: str, column: str | None, always: Sequence[int | None]
     ) -> str:
-        now = datetime.now(timezone.utc)
-        location = folders.qualified(self.spark, f"{self.folder}/{now:%Y%m%dT%H%M%S%f}-{extent}")
+        location = self._new_folder(extent)
         rows.write.save(location, self.file_format, partitionBy=column)
         if column:
             written = self._partition_folders([location])
