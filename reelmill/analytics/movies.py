@@ -46,7 +46,8 @@ def totals_by_country(movies: DataFrame) -> DataFrame:
     count = F.expr("if(grouping(country) = 0, sum(listed), sum(first))").alias("movies")
     columns = ["country", "ageCertification"]
     grouped = cells.groupingSets([columns, columns[:1], columns[1:]], *columns).agg(level, count)
-    # Unlike an empty grouping set, this gives its row even for no movies.
+    # Unlike an empty grouping set, this gives its row even for no movies. It reads both counts,
+    # though first is never the greater, so that it shares the cells' shuffle with the other levels.
     total = cells.selectExpr("'total' AS level", "coalesce(sum(least(first, listed)), 0) AS movies")
     return grouped.unionByName(total, allowMissingColumns=True).select("level", *columns, "movies")
 

@@ -8,28 +8,27 @@ from pyspark.sql import functions as F
 from reelmill.operators.dedupe import highest, lowest, top_per_key
 from reelmill.operators.ordered import as_of_join
 from reelmill.plans import gold
+from reelmill.plans.gold import SCORES
 from reelmill.plans.reports import TOP
 from reelmill.plans.silver import FILM_KEY
 
-_SCORES = ("imdbRating", "imdbVotes")
-
 
 def most_voted_unlisted(
     titles: DataFrame, ratings: DataFrame, years: range, limit: int = TOP
 ) -> DataFrame:
     """Each year's most voted films that the feed knows and the catalog lacks."""
     recent = ratings.where(F.col("releaseYear").between(years[0], years[-1]))
-    films = gold.best_ratings(recent, _SCORES).where("imdbVotes IS NOT NULL")
+    films = gold.best_ratings(recent, SCORES).where("imdbVotes IS NOT NULL")
     unlisted = films.join(titles.select(*FILM_KEY).distinct(), list(FILM_KEY), "left_anti")
     ranked = top_per_key(unlisted, ["releaseYear"], [highest("imdbVotes"), lowest("title")], limit)
-    return ranked.select("releaseYear", "place", "title", *_SCORES)
+    return ranked.select("releaseYear", "place", "title", *SCORES)
 
 
 def rating_at_change(changes: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each catalog change with the rating that the feed had last published for its film."""
     return as_of_join(
         changes.select("updateId", *FILM_KEY, "changedAt").distinct(),
-        ratings.where("imdbRating IS NOT NULL").select(*FILM_KEY, "recordId", "exportedAt", *_SCORES),
+        ratings.where("imdbRating IS NOT NULL").select(*FILM_KEY, "recordId", "exportedAt", *SCORES),
         FILM_KEY,
         "changedAt",
         "exportedAt",
@@ -44,9 +43,9 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
     """
     month = F.trunc(F.col("exportedAt").cast("date"), "month").alias("monthStart")
     months = (
-        ratings.dropna(subset=_SCORES)
+        ratings.dropna(subset=SCORES)
         .groupBy(*FILM_KEY, month)
-        .agg(F.max(F.struct("exportedAt", "recordId", *_SCORES)).alias("last"))
+        .agg(F.max(F.struct("exportedAt", "recordId", *SCORES)).alias("last"))
         .select(*FILM_KEY, "monthStart", "last.imdbRating", "last.imdbVotes")
     )
     film = Window.partitionBy(*FILM_KEY).orderBy("monthStart")

@@ -1 +1,5 @@
-"""Column expressions for names, text and numbers. None raises on bad data."""
+"""Column expressions for names, text and numbers. None raises on bad data.
+
+Each takes a column name or a SQL expression. The rules are written in SQL because that reaches
+the JVM in one call, and streams build their plans again for every batch.
+"""

@@ -6,12 +6,12 @@ Each rule comes in two forms: for a schema's names in Python, and for headers he
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmill.functions.text import ascii_lower, ascii_upper
-
 _TOKEN = "[A-Za-z0-9]+"
 
 
@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def name_list(names: Iterable[str]) -> str:
+    """``names`` as a comma-separated list of Spark identifiers."""
+    return ", ".join(map(quoted, names))
+
+
 def sql_string(value: object) -> str:
     """``value`` as a Spark SQL string literal, for statements that take no parameters."""
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
@@ -30,9 +35,9 @@ def name_key(name: str) -> str:
     return "".join(re.findall(_TOKEN, name)).lower()
 
 
-def name_key_column(header: Column | str) -> Column:
-    """:func:`name_key` of each value."""
-    return ascii_lower(F.regexp_replace(header, "[^A-Za-z0-9]+", ""))
+def name_key_sql(header: str) -> str:
+    """SQL for :func:`name_key` of each value, also usable in a lambda over an array of them."""
+    return _ascii_lower(f"regexp_replace({header}, '[^A-Za-z0-9]+', '')")
 
 
 def standard_name(name: str) -> str:
@@ -48,19 +53,19 @@ def standard_name(name: str) -> str:
     return ("_" if name.startswith("_") else "") + joined[0].lower() + joined[1:]
 
 
-def standard_name_column(header: Column | str) -> Column:
+def standard_name_column(header: str) -> Column:
     """:func:`standard_name` of each value."""
+    initial = f"if(place = 0, {_ascii_lower('left(word, 1)')}, {_ascii_upper('left(word, 1)')})"
+    rest = f"substr(if(word RLIKE '[a-z]', word, {_ascii_lower('word')}), 2)"
+    words = f"regexp_extract_all({header}, '{_TOKEN}', 0)"
+    joined = f"array_join(transform({words}, (word, place) -> {initial} || {rest}), '')"
+    name = f"regexp_extract({header}, '^_', 0) || {joined}"
+    return F.expr(f"if(rlike({header}, '{_TOKEN}'), {name}, trim({header}))")
+
+
+def _ascii_lower(text: str) -> str:
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
-    def capitalized(word: Column) -> Column:
-        rest = F.substr(word, F.lit(2))
-        rest = F.when(word.rlike("[a-z]"), rest).otherwise(ascii_lower(rest))
-        return F.concat(ascii_upper(F.left(word, F.lit(1))), rest)
-
-    words = F.regexp_extract_all(header, F.lit(_TOKEN), 0)
-    joined = F.array_join(F.transform(words, capitalized), "")
-    name = F.concat(
-        F.regexp_extract(header, "^_", 0),
-        ascii_lower(F.left(joined, F.lit(1))),
-        F.substr(joined, F.lit(2)),
-    )
-    return F.when(F.rlike(header, F.lit(_TOKEN)), name).otherwise(F.trim(header))
+def _ascii_upper(text: str) -> str:
+    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"

@@ -5,63 +5,64 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmill.functions.text import ascii_lower, null_if_empty
-
 # \z rather than $, which would also accept a trailing line break.
-_DECIMAL = r"^[+-]?[0-9]+(?:\.[0-9]+)?\z"
-_LONG_DATE = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z"
+_DECIMAL = r"^ *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
+_LONG_DATE = r"^ *+[A-Za-z]++ [0-9]{1,2}, [0-9]{4} *+\z"
 _YEAR = "(?:19|20)[0-9]{2}"
-_MONTHS = (
-    "january february march april may june july august september october november december"
-)
+_FOLDER_YEAR = f"/({_YEAR})/"
+_MONTHS = "january,february,march,april,may,june,july,august,september,october,november,december"
 
 
-def safe_int(text: Column | str) -> Column:
+def safe_int(text: str) -> Column:
     """A plain decimal without its fraction (``7.9`` gives 7), if that fits 32 bits."""
-    trimmed = F.trim(text)
-    whole_part = F.substring_index(trimmed, ".", 1)
-    return F.when(F.rlike(trimmed, F.lit(_DECIMAL)), whole_part.try_cast("int"))
+    return _if_matches(text, _DECIMAL, f"try_cast(substring_index({text}, '.', 1) AS int)")
 
 
-def safe_double(text: Column | str) -> Column:
+def safe_double(text: str) -> Column:
     """A plain decimal; ``1e3``, ``NaN`` and ``7,1`` are not."""
-    trimmed = F.trim(text)
-    return F.when(F.rlike(trimmed, F.lit(_DECIMAL)), trimmed.try_cast("double"))
+    return _if_matches(text, _DECIMAL, f"try_cast({text} AS double)")
 
 
-def first_number(text: Column | str) -> Column:
+def first_number(text: str) -> Column:
     """The first run of digits (``95 min`` gives 95), if it fits 32 bits."""
-    return _extract_int(text, "([0-9]+)")
+    return _first_int(text, "([0-9]+)")
 
 
-def long_date(text: Column | str) -> Column:
+def long_date(text: str) -> Column:
     """A date written like ``September 9, 2021``, in any case.
 
     It is put together from its parts because Spark's pattern parser raises, instead of giving
     null, on near misses that its legacy parser accepted.
     """
-    trimmed = F.trim(text)
-    month_name = ascii_lower(F.substring_index(trimmed, " ", 1))
-    month = F.array_position(F.split(F.lit(_MONTHS), " "), month_name)
-    day = F.regexp_extract(trimmed, "[0-9]+", 0)
-    iso = F.concat_ws("-", F.right(trimmed, F.lit(4)), month, day)
-    return F.when(F.rlike(trimmed, F.lit(_LONG_DATE)), iso.try_cast("date"))
+    month = f"find_in_set(lower(substring_index(trim({text}), ' ', 1)), '{_MONTHS}')"
+    day = f"substring_index(substring_index({text}, ',', 1), ' ', -1)"
+    iso = f"concat_ws('-', right(trim({text}), 4), {month}, {day})"
+    return _if_matches(text, _LONG_DATE, f"try_cast({iso} AS date)")
 
 
-def folder_year(path: Column | str) -> Column:
+def folder_year(path: str) -> Column:
     """The first year from 1900 to 2099 that stands alone between two slashes."""
-    return _extract_int(path, f"/({_YEAR})/")
+    return _first_int(path, _FOLDER_YEAR)
 
 
-def year_from_path(path: Column | str) -> Column:
+def year_from_path(path: str) -> Column:
     """A file's year: that of its folder, else the first one anywhere in the path."""
-    return F.coalesce(folder_year(path), _extract_int(path, f"({_YEAR})"))
+    return _first_int(path, _FOLDER_YEAR, f"({_YEAR})")
 
 
-def epoch_seconds(moment: Column) -> Column:
+def epoch_seconds(moment: str) -> Column:
     """Whole seconds from 1970 to a zoneless timestamp, whatever the session's time zone."""
-    return (moment - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
+    return F.expr(f"bigint(({moment}) - TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+
+
+def _if_matches(text: str, pattern: str, value: str) -> Column:
+    return F.expr(f"CASE WHEN rlike({text}, r'{pattern}') THEN {value} END")
 
 
-def _extract_int(text: Column | str, pattern: str) -> Column:
-    return null_if_empty(F.regexp_extract(text, pattern, 1)).try_cast("int")
+def _first_int(text: str, *patterns: str) -> Column:
+    """The digits captured by the first of ``patterns`` that matches.
+
+    A miss becomes null before the cast, since each failed cast costs the JVM an exception.
+    """
+    found = (f"nullif(regexp_extract({text}, '{pattern}', 1), '')" for pattern in patterns)
+    return F.expr(f"try_cast(coalesce({', '.join(found)}) AS int)")

@@ -2,49 +2,34 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def null_if_empty(text: Column | str) -> Column:
-    """Null in place of the empty text."""
-    return F.nullif(text, F.lit(""))
+_ASCII_WHITE_SPACE = r"' \t\n\r\u000B\u000C'"
 
 
-def cleaned(text: Column | str) -> Column:
+def cleaned(text: str) -> Column:
     """``text`` without outer spaces, or null if nothing is left. Tabs and case stay."""
-    return null_if_empty(F.trim(text))
-
-
-def ascii_lower(text: Column | str) -> Column:
-    """Lower-case A to Z only."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def ascii_upper(text: Column | str) -> Column:
-    """Upper-case a to z only."""
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    return F.expr(f"nullif(trim({text}), '')")
 
 
-def folded(title: Column | str) -> Column:
+def folded(title: str) -> Column:
     """A title's letters and digits, of any script, in lower case; null if it has none."""
-    return null_if_empty(F.regexp_replace(F.lower(title), r"[^\p{L}\p{Nd}]+", ""))
+    return F.expr(rf"nullif(regexp_replace(lower({title}), r'[^\p{{L}}\p{{Nd}}]+', ''), '')")
 
 
-def first_of_list(names: Column | str) -> Column:
+def first_of_list(names: str) -> Column:
     """What stands before the first comma and the white space leading up to it; null if empty."""
-    head = F.rtrim(F.substring_index(names, ",", 1), F.lit(string.whitespace))
-    return null_if_empty(F.coalesce(F.when(F.contains(names, F.lit(",")), head), names))
+    head = f"trim(TRAILING {_ASCII_WHITE_SPACE} FROM substring_index({names}, ',', 1))"
+    return F.expr(f"nullif(if(contains({names}, ','), {head}, {names}), '')")
 
 
-def list_items(*lists: Column | str) -> Column:
+def list_items(*lists: str) -> Column:
     """The different non-blank pieces of comma-separated lists, trimmed; empty for null."""
-    pieces = F.regexp_extract_all(F.concat_ws(",", *lists), F.lit("[^, ](?:[^,]*[^, ])?"), 0)
-    return F.array_distinct(pieces)
+    joined = f"concat_ws(',', {', '.join(lists)})"
+    return F.expr(f"array_distinct(regexp_extract_all({joined}, '[^, ](?:[^,]*[^, ])?', 0))")
 
 
-def words(text: Column | str) -> Column:
+def words(text: str) -> Column:
     """The runs of letters in ``text``, in lower case; empty for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
+    return F.expr(rf"regexp_extract_all(lower(coalesce({text}, '')), r'\p{{L}}+', 0)")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.parsing import first_number, safe_int
-from reelmill.functions.text import cleaned, first_of_list, folded, words
+from reelmill.functions.text import folded, words
 from reelmill.learning import holdout
 from reelmill.session import materialize
 
@@ -56,9 +56,12 @@ def _differences() -> list[Column]:
     def numbering(title: str) -> Column:
         return F.regexp_extract_all(title, F.lit(r"\b(?:[0-9]+|[IVX]+)\b"), 0)
 
+    def first_name(names: str) -> Column:
+        return folded(f"substring_index({names}, ',', 1)")
+
     titles = both(folded, "title", "title")
     title_words = both(words, "title", "title")
-    directors = both(lambda names: folded(first_of_list(cleaned(names))), "director", "director")
+    directors = both(first_name, "director", "director")
     return [
         F.levenshtein(*titles),
         edit_share(*titles),

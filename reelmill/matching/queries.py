@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.matching import identity, recovery
 from reelmill.plans import gold, silver, views
+from reelmill.plans.gold import SCORES
 from reelmill.plans.silver import FILM_KEY
 from reelmill.sources.deliveries import load
 
@@ -37,5 +38,4 @@ def director_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _films(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = ("imdbRating", "imdbVotes")
-    return gold.best_ratings(views.ratings(spark, data_dir), scores).select(*FILM_KEY, *scores)
+    return gold.best_ratings(views.ratings(spark, data_dir), SCORES).select(*FILM_KEY, *SCORES)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import folded
-from reelmill.operators.dedupe import highest_first
+from reelmill.operators.dedupe import best_row
 from reelmill.operators.edit_distance import pairs_within
 from reelmill.operators.joins import lookup
+from reelmill.plans.gold import SCORES
 from reelmill.plans.silver import FILM_KEY
 from reelmill.session import materialize
 
@@ -24,14 +25,14 @@ def unmatched(movies: DataFrame, films: DataFrame) -> DataFrame:
 def by_folded_title(movies: DataFrame, films: DataFrame) -> DataFrame:
     """Match on year and on the title's letters and digits in lower case; the best rated wins."""
     films = materialize(films)
-    choice = F.struct(F.col("title").alias("matchedTitle"), "imdbRating", "imdbVotes")
-    rank = F.struct(*highest_first("imdbRating", "imdbVotes"), "title")
     best = films.groupBy(folded("title").alias("folded"), "releaseYear").agg(
-        F.min_by(choice, rank).alias("best"), F.count("*").alias("candidates")
+        best_row(["title", *SCORES], SCORES, tie_break=["title"]).alias("best"),
+        F.count("*").alias("candidates"),
     )
     wanted = unmatched(movies, films).withColumn("folded", folded("title")).dropna()
     found = lookup(wanted, best, ["folded", "releaseYear"], "inner")
-    return found.select(*FILM_KEY, "best.*", "candidates")
+    chosen = ("best.title AS matchedTitle", "best.imdbRating", "best.imdbVotes")
+    return found.selectExpr(*FILM_KEY, *chosen, "candidates")
 
 
 def by_nearest_year(movies: DataFrame, films: DataFrame, max_gap: int = 2) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.network.graph import CreditGraph, iterate
 from reelmill.operators.dedupe import highest, lowest, top_per_key
 from reelmill.operators.joins import lookup
+from reelmill.session import spread
 
 # In a cast up to this size, everyone hears every other member's label directly.
 SHORT_CAST = 128
@@ -15,7 +16,9 @@ SHORT_CAST = 128
 _VOTER = ("node", "salts", "home", "label")
 
 
-def communities(graph: CreditGraph, iterations: int = 10, short_cast: int = SHORT_CAST) -> DataFrame:
+def communities(
+    graph: CreditGraph, iterations: int = 10, short_cast: int = SHORT_CAST
+) -> DataFrame:
     """Each person's ``community`` and its size.
 
     Everyone starts with their own name and, in each iteration, takes the label with the greatest
@@ -25,34 +28,41 @@ def communities(graph: CreditGraph, iterations: int = 10, short_cast: int = SHOR
 
     def step(labels: DataFrame) -> DataFrame:
         seats = graph.credits_with(labels)
-        votes = _votes_in_short_casts(seats.where(F.col("size") <= short_cast))
+        votes = _votes_in_short_casts(seats.where(f"size <= {short_cast}"), graph.person_key)
         if has_long_casts:
-            votes = _add_long_casts(votes, seats.where(F.col("size") > short_cast))
+            votes = _add_long_casts(votes, seats.where(f"size > {short_cast}"))
         return (
             votes.groupBy("node", "salts", "choice")
-            .agg(F.sum("votes").alias("votes"))
+            .agg(F.expr("sum(votes) AS votes"))
             .groupBy("node")
             .agg(F.expr("max(salts) AS salts"), F.expr("min((-votes, choice)).choice AS label"))
         )
 
     start = graph.people.selectExpr("node", "salts", "node AS label")
-    labels = iterate(start, step, iterations, store_every=1 if has_long_casts else 5)
+    labels = iterate(start, step, iterations, store_every=1 if has_long_casts else 2)
     members = graph.people.join(labels.drop("salts"), "node", "left").select(
         "person", F.coalesce("label", "node").alias("label")
     )
     names = graph.people.selectExpr("node AS label", "person AS community")
-    circles = names.join(members.groupBy("label").agg(F.count("*").alias("communitySize")), "label")
+    circles = names.join(members.groupBy("label").agg(F.expr("count(*) communitySize")), "label")
     return lookup(members, circles, ["label"], "inner").drop("label")
 
 
-def _votes_in_short_casts(seats: DataFrame) -> DataFrame:
+def _votes_in_short_casts(seats: DataFrame, person_key: list[str]) -> DataFrame:
+    """Each member is sent their cast's labels as one array, which is unpacked where it arrives."""
+    ballots = (
+        spread(seats, "cast")
+        .groupBy("cast", "copies")
+        .agg(F.expr(f"collect_list(struct({', '.join(_VOTER)}, salt)) AS members"))
+        .selectExpr("copies", "members.label AS labels", "members")
+        .selectExpr("copies", "labels", "posexplode(members) AS (seat, voter)")
+        .selectExpr("voter.*", "copies", "seat", "labels")
+    )
     return (
-        seats.groupBy("cast", "copies")
-        .agg(F.collect_list(F.struct(*_VOTER)).alias("members"))
-        .selectExpr("copies", "members", "inline(members)")
-        .selectExpr(*_VOTER, "copies", "explode(members) AS other")
-        .where("other.node <> node")
-        .selectExpr(*_VOTER, "other.label AS choice", "copies AS votes")
+        spread(ballots, *person_key)
+        .selectExpr("*", "posexplode(labels) AS (other, choice)")
+        .where("other <> seat")
+        .selectExpr(*_VOTER, "choice", "copies AS votes")
     )
 
 
@@ -67,11 +77,11 @@ def _add_long_casts(votes: DataFrame, seats: DataFrame) -> DataFrame:
     )
     from_others = "tally - if(choice = label, own, 0)"
     leading = top_per_key(tally, ["cast"], [highest("tally"), lowest("choice")], 2)
-    away = seats.where("cast <> home").join(tally, "cast").selectExpr(*_VOTER, "choice", from_others)
-    proposed = seats.where("cast = home").join(leading, "cast").selectExpr(*_VOTER, "choice", "0L")
+    away = seats.where("cast <> home").join(tally, "cast")
+    proposed = seats.where("cast = home").join(leading, "cast")
     return (
-        votes.union(away)
-        .union(proposed)
+        votes.union(away.selectExpr(*_VOTER, "choice", from_others))
+        .union(proposed.selectExpr(*_VOTER, "choice", "0L"))
         .groupBy(*_VOTER, "choice")
         .agg(F.sum("votes").alias("votes"))
         .join(tally.withColumnRenamed("cast", "home"), ["home", "choice"], "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict, deque
+from dataclasses import replace
 from itertools import count
 
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from reelmill.network.graph import CreditGraph
 from reelmill.session import materialize
 
-# After this many levels, the search looks at how much of the network is left.
+# After this many levels, the search drops the credits of those it has left behind.
 LEVELS_PER_CHECK = 8
 
 # What is left of a deep search is finished in one task if it has at most this many credits.
@@ -23,7 +24,7 @@ def separation(graph: CreditGraph, max_tail_credits: int = MAX_TAIL_CREDITS) ->
     """Everyone's least number of links from the person in the most movies; null if unreachable."""
     top = graph.people.orderBy(F.desc("movies"), "person").take(1)
     origin = F.lit(top[0].person if top else None).cast("string")
-    start = graph.people.where(F.col("person") == origin).selectExpr("node", "salts", "0 AS distance")
+    start = graph.people.where(F.col("person") == origin).selectExpr("node", "salts", "0 distance")
     reached = _distances(graph, start, max_tail_credits)
     return graph.people.join(reached, "node", "left").select(
         "person", origin.alias("origin"), "movies", "distance"
@@ -33,18 +34,19 @@ def separation(graph: CreditGraph, max_tail_credits: int = MAX_TAIL_CREDITS) ->
 def _distances(graph: CreditGraph, start: DataFrame, max_tail_credits: int) -> DataFrame:
     previous = frontier = reached = start
     for distance in count(1):
-        casts = graph.credits_with(frontier).select("cast").distinct()
-        neighbours = graph.credits.join(casts, "cast", "left_semi").select("node", "salts").distinct()
+        casts = graph.credits_with(frontier).selectExpr("cast").distinct()
+        neighbours = graph.credits.join(casts, "cast", "left_semi").selectExpr("node", "salts")
         # Links run both ways, so a neighbour that was reached before is in the last two levels.
-        new = neighbours.join(frontier.union(previous), "node", "left_anti")
+        new = neighbours.distinct().join(frontier.union(previous), "node", "left_anti")
         previous, frontier = frontier, materialize(new.withColumn("distance", F.lit(distance)))
         if frontier.isEmpty():
             return reached.drop("salts")
         if distance % LEVELS_PER_CHECK == 0:
             reached = materialize(reached)
-            tail = graph.credits.join(reached, "node", "left_anti")
+            tail = materialize(graph.credits.join(reached, "node", "left_anti"))
             if tail.count() <= max_tail_credits:
                 return reached.drop("salts").union(_finish_tail(tail, frontier))
+            graph = replace(graph, credits=tail)
         reached = reached.union(frontier)
 
 

@@ -29,7 +29,8 @@ class CreditGraph:
         people: ``person``; ``node``, an id in the order of the names; ``movies``; ``weight``, the
             total weight of their links; ``home`` and ``homeSize``, their largest cast; ``salts``.
         credits: ``cast``, a set of directors and actors; its ``size``; ``copies``, the number of
-            movies that have it; ``salt``; and the person's ``node``, ``weight``, ``home``, ``salts``.
+            movies that have it; ``salt``; and the person's ``node``, ``weight``, ``home`` and
+            ``salts``.
         linked_people: The number of people with a link.
         longest_cast: The size of the largest cast.
         salted: Whether anyone has more than one salt.
@@ -68,12 +69,16 @@ class CreditGraph:
         )
         return cls(people, credits, *summary.first())
 
+    @property
+    def person_key(self) -> list[str]:
+        """The columns that gather a person's credits in portions of a bounded size."""
+        return ["node", "salt"] if self.salted else ["node"]
+
     def credits_with(self, values: DataFrame) -> DataFrame:
         """The credits of the people in ``values`` (``node``, ``salts``), with its other columns."""
-        if not self.salted:
-            return self.credits.join(values.drop("salts"), "node")
-        copies = values.withColumn("salt", F.explode(F.expr("sequence(0, salts - 1)")))
-        return self.credits.join(copies.drop("salts"), ["node", "salt"])
+        if self.salted:
+            values = values.selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
+        return self.credits.join(values.drop("salts"), self.person_key)
 
 
 def iterate(

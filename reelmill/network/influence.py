@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.network.graph import CreditGraph, iterate
 
+_PERSON = ("node", "weight", "salts")
+
 
 def page_rank(graph: CreditGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank ``score`` of each linked ``node``; the scores add up to 1.
 
-    Everyone pays a share into each of their casts and receives what the others paid in.
+    Everyone pays a share into each of their casts and receives all that was paid in there. To take
+    their own shares out again, everyone also has a cast to themselves that counts negatively. An
+    iteration is then two joins and two sums, whatever the size of the casts.
     """
     even = 1 / max(graph.linked_people, 1)
-    received = (F.sum("share").over(Window.partitionBy("cast")) - F.col("share")) * F.col("copies")
-    received = received.alias("received")
-    score = ((1 - damping) * even + damping * F.sum("received")).alias("score")
+    linked = graph.people.where("weight > 0")
+    alone = linked.selectExpr("-1 - node AS cast", "-movies AS copies", "0 AS salt", *_PERSON)
+    network = replace(graph, credits=graph.credits.select(*alone.columns).union(alone))
+    paid_in = F.expr("sum(score / weight) AS paid")
+    received = F.expr(f"{(1 - damping) * even:.17e} + {damping:.17e} * sum(paid * copies) AS score")
 
     def step(scores: DataFrame) -> DataFrame:
-        return (
-            graph.credits_with(scores)
-            .selectExpr("cast", "copies", "node", "salts", "score / weight AS share")
-            .select("node", "salts", received)
-            .groupBy("node")
-            .agg(F.max("salts").alias("salts"), score)
-        )
-
-    start = graph.people.where("weight > 0").select("node", "salts", F.lit(even).alias("score"))
-    return iterate(start, step, iterations, store_every=5).drop("salts")
+        casts = network.credits_with(scores).groupBy("cast").agg(paid_in)
+        people = network.credits.join(casts, "cast").groupBy("node")
+        return people.agg(F.expr("max(salts) AS salts"), received)
+
+    start = linked.select("node", "salts", F.lit(even).alias("score"))
+    return iterate(start, step, iterations, store_every=4).drop("salts")
 
 
 def collaborator_counts(graph: CreditGraph) -> DataFrame:

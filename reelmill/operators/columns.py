@@ -8,9 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.names import name_key, quoted, standard_name
+from reelmill.functions.names import name_key, name_list, quoted, sql_string, standard_name
 from reelmill.functions.parsing import safe_double, safe_int
-from reelmill.functions.text import cleaned
 
 _PARSERS = {"int": safe_int, "double": safe_double}
 
@@ -51,16 +50,17 @@ def merge_aliases(rows: DataFrame, aliases: Mapping[str, Sequence[str]]) -> Data
         sources = [column for column in rows.columns if name_key(column) in keys]
         sources.sort(key=lambda column: (keys.index(name_key(column)), column != canonical))
         if sources and sources != [canonical]:
-            merged[canonical] = F.coalesce(*map(quoted, sources))
+            merged[canonical] = sources
             replaced += [column for column in sources if column.lower() != canonical.lower()]
-    return rows.withColumns(merged).drop(*replaced)
+    return prefer_columns(rows, merged).drop(*replaced) if merged else rows
 
 
 def trim_strings(rows: DataFrame, *, blank_as_null: bool = True) -> DataFrame:
     """Trim spaces from every string column; by default, what is left empty becomes null."""
-    trim = cleaned if blank_as_null else F.trim
-    return rows.withColumns(
-        {name: trim(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
+    trimmed = "nullif(trim({0}), '') AS {0}" if blank_as_null else "trim({0}) AS {0}"
+    columns = [(quoted(name), kind) for name, kind in rows.dtypes]
+    return rows.selectExpr(
+        *(trimmed.format(name) if kind == "string" else name for name, kind in columns)
     )
 
 
@@ -81,7 +81,9 @@ def ensure_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     absent = {name: kind for name, kind in types.items() if not has_column(rows, name)}
     if not absent:
         return rows
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+    return rows.withColumns(
+        {name: F.expr(f"CAST(NULL AS {kind})") for name, kind in absent.items()}
+    )
 
 
 def rename_if_absent(rows: DataFrame, old: str, new: str) -> DataFrame:
@@ -104,10 +106,15 @@ def lead_with(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def prefer_columns(rows: DataFrame, sources: Mapping[str, Sequence[str]]) -> DataFrame:
     """Set each named column, row by row, to the first non-null of its source columns."""
-    return rows.withColumns({name: F.coalesce(*columns) for name, columns in sources.items()})
+    return rows.withColumns(
+        {name: F.expr(f"coalesce({name_list(columns)})") for name, columns in sources.items()}
+    )
 
 
 def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of frames with equal columns, each with its frame's name in column ``label``."""
-    parts = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    parts = (
+        rows.selectExpr(f"{sql_string(name)} AS {quoted(label)}", "*")
+        for name, rows in frames.items()
+    )
     return reduce(DataFrame.unionByName, parts)

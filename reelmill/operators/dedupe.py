@@ -1,37 +1,40 @@
 """Pick the best rows of each key.
 
 Spark cuts every task's rows down to the best few per key before it shuffles them, so a key
-holding much of the table sends only a few rows per task to its reducer.
+holding much of the table sends only a few rows per task to its reducer. Orders are lists of SQL
+sort items, such as :func:`highest` and :func:`lowest` give.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.names import name_list, quoted
 
-def highest(value: Column | str) -> Column:
+
+def highest(column: str) -> str:
     """Prefer greater values, and any value to null."""
-    return F.desc_nulls_last(value)
+    return f"{quoted(column)} DESC NULLS LAST"
 
 
-def lowest(value: Column | str) -> Column:
+def lowest(column: str) -> str:
     """Prefer smaller values, and any value to null."""
-    return F.asc_nulls_last(value)
+    return f"{quoted(column)} ASC NULLS LAST"
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, place: str = "place"
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, place: str = "place"
 ) -> DataFrame:
     """Keep each key's first ``limit`` rows by ``order``, numbered from 1 in column ``place``."""
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(place, number).where(F.col(place) <= limit)
+    number = f"row_number() OVER (PARTITION BY {name_list(keys)} ORDER BY {', '.join(order)})"
+    return rows.withColumn(place, F.expr(number)).where(f"{quoted(place)} <= {limit:d}")
 
 
 def keep_best(
-    rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column], *, tie_break: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], prefer: Sequence[str], *, tie_break: Sequence[str]
 ) -> DataFrame:
     """Keep one whole row per key; a null key equals a null key.
 
@@ -42,14 +45,17 @@ def keep_best(
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def highest_first(*numbers: str) -> list[Column]:
-    """Struct fields that sort like :func:`highest` of each number, for ``min`` and ``min_by``."""
-    fields = []
-    for number in numbers:
-        fields += [F.isnull(number), F.negative(F.col(number).cast("double"))]
-    return fields
+def best_row(fields: Sequence[str], numbers: Sequence[str], tie_break: Sequence[str]) -> Column:
+    """Aggregate: a struct of ``fields`` from the row with the highest ``numbers``, nulls last.
+
+    Unlike :func:`keep_best` it can stand beside other aggregates, and in a stream.
+    """
+    rank = [f"isnull({number}), -double({number})" for number in map(quoted, numbers)]
+    rank += map(quoted, tie_break)
+    return F.expr(f"min_by(struct({name_list(fields)}), struct({', '.join(rank)}))")
 
 
 def smallest_id(identifier: str, name: str) -> Column:
     """Aggregate: the smallest id that has a name, with its smallest name, as a struct."""
-    return F.min(F.when(F.isnotnull(identifier) & F.isnotnull(name), F.struct(identifier, name)))
+    has_both = f"isnotnull({quoted(identifier)}) AND isnotnull({quoted(name)})"
+    return F.expr(f"min(struct({name_list([identifier, name])})) FILTER (WHERE {has_both})")

@@ -4,28 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from reelmill.functions.names import quoted, sql_string
 from reelmill.operators.columns import has_column
 
 
-def has_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """True where no key is null or the empty text; never null itself."""
-    texts = {name.lower() for name, kind in rows.dtypes if kind == "string"}
-    complete = F.lit(True)
-    for key in keys:
-        complete &= F.isnotnull(key)
-        if key.lower() in texts:
-            complete &= F.col(key) != ""
-    return complete
-
-
 def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows that have every one of ``keys``."""
-    return rows.where(has_keys(rows, keys))
+    """Keep the rows in which none of ``keys`` is null or the empty text."""
+    texts = {name.lower() for name, kind in rows.dtypes if kind == "string"}
+    filled = [quoted(key) + (" <> ''" if key.lower() in texts else " IS NOT NULL") for key in keys]
+    return rows.where(" AND ".join(filled)) if filled else rows
 
 
 def keep_category(rows: DataFrame, column: str, value: str) -> DataFrame:
     """Keep the rows whose ``column`` equals ``value``; all rows if there is no such column."""
-    return rows.where(F.col(column) == value) if has_column(rows, column) else rows
+    if not has_column(rows, column):
+        return rows
+    return rows.where(f"{quoted(column)} = {sql_string(value)}")

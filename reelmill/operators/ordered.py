@@ -14,6 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelmill.functions.names import quoted
 from reelmill.functions.parsing import epoch_seconds
 from reelmill.operators.joins import lookup
 from reelmill.session import materialize
@@ -92,7 +93,7 @@ def as_of_join(
         *keys, F.col(right_time).alias(left_time), F.struct(tie_break, *values).alias("_value")
     )
     events = asked.unionByName(known, allowMissingColumns=True).dropna(subset=instant)
-    events = sliced(events, epoch_seconds(F.col(left_time)), rows_per_slice)
+    events = sliced(events, epoch_seconds(quoted(left_time)), rows_per_slice)
     timeline = events.groupBy(*events.drop("_asked", "_value").columns).agg(
         F.max("_asked").alias("_asked"), F.max("_value").alias("_value")
     )

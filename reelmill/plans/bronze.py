@@ -120,7 +120,7 @@ def store_sources(warehouse: Warehouse, titles: DataFrame, ratings: DataFrame) -
 
 def last_run(table: Table) -> int:
     """The number of a bronze table's latest run; 0 if it wasn't loaded in runs."""
-    if not table.exists() or table.partition_column() != RUN_NUMBER:
+    if not table.restore() or table.partition_column() != RUN_NUMBER:
         return 0
     return max(filter(None, table.partitions()), default=0)
 

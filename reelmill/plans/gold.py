@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.names import quoted
 from reelmill.functions.parsing import first_number
 from reelmill.operators.columns import (
     drop_internal,
@@ -21,7 +22,7 @@ from reelmill.operators.columns import (
     present,
     rename_if_absent,
 )
-from reelmill.operators.dedupe import highest, highest_first, keep_best, smallest_id
+from reelmill.operators.dedupe import best_row, highest, keep_best, smallest_id
 from reelmill.operators.filters import keep_category
 from reelmill.operators.joins import left_enrich, lookup
 from reelmill.plans import bronze, silver
@@ -58,17 +59,16 @@ CATALOG_COLUMNS = (
     "primaryDirector",
 )
 MOVIE_COLUMNS = (*FILM_KEY, *CATALOG_COLUMNS, *ENRICHED)
-BEST_RATING_FIELDS = (
-    "imdbRating",
-    "imdbVotes",
-    "runtimeMinutes",
-    "ageCertification",
-    "primaryDirector",
-)
+SCORES = ("imdbRating", "imdbVotes")
+BEST_RATING_FIELDS = (*SCORES, "runtimeMinutes", "ageCertification", "primaryDirector")
+
+# Of a movie's listings the greatest wins: by own rating, length, then showId as a number.
+LISTING_RANK = ("imdbRating", "_durationMinutes", "_showNumber", "showId")
 
 # Inclusive bounds of the values that can be true.
 PLAUSIBLE = {"releaseYear": (1900, 2099), "imdbRating": (0, 10), "runtimeMinutes": (1, 600)}
 
+_PERSON = ("directorPersonId", "directorName")
 _LINEAGE = ("rowId", "updateId", "changedAt", "landedAt")
 _TITLES_RUN = "reelmill.titlesRun"
 _RATINGS_RUN = "reelmill.ratingsRun"
@@ -76,14 +76,14 @@ _RATINGS_RUN = "reelmill.ratingsRun"
 
 def plausible(column: str) -> Column:
     """The column's value where it can be true, else null."""
-    return F.when(F.col(column).between(*PLAUSIBLE[column]), F.col(column))
+    low, high = PLAUSIBLE[column]
+    return F.expr(f"CASE WHEN {column} BETWEEN {low} AND {high} THEN {column} END")
 
 
 def best_record(ratings: DataFrame, fields: Sequence[str] = BEST_RATING_FIELDS) -> Column:
     """Aggregate: origin and ``fields`` of the best rated, then most voted, then first record."""
     origin = [name for name in silver.origin_columns(ratings, "recordId") if name not in FILM_KEY]
-    rank = F.struct(*highest_first("imdbRating", "imdbVotes"), *origin)
-    return F.min_by(F.struct(*dict.fromkeys([*origin, *fields])), rank)
+    return best_row(list(dict.fromkeys([*origin, *fields])), SCORES, tie_break=origin)
 
 
 def best_ratings(ratings: DataFrame, fields: Sequence[str] = BEST_RATING_FIELDS) -> DataFrame:
@@ -97,16 +97,13 @@ def best_ratings(ratings: DataFrame, fields: Sequence[str] = BEST_RATING_FIELDS)
 
 def directors_by_person_id(ratings: DataFrame) -> DataFrame:
     """Each film's named director with the smallest id, and its number of different ids."""
-    named = ratings.dropna(subset=["directorPersonId", "directorName"])
+    named = ratings.dropna(subset=_PERSON)
     people = named.groupBy(*FILM_KEY, "directorPersonId").agg(
         F.min("directorName").alias("directorName")
     )
     return (
         people.groupBy(*FILM_KEY)
-        .agg(
-            smallest_id("directorPersonId", "directorName").alias("person"),
-            F.count("*").alias("personIds"),
-        )
+        .agg(smallest_id(*_PERSON).alias("person"), F.expr("count(*) AS personIds"))
         .select(*FILM_KEY, "person.*", "personIds")
     )
 
@@ -121,34 +118,30 @@ def summarize_films(ratings: DataFrame, fields: Sequence[str] = BEST_RATING_FIEL
         ratings.groupBy(*FILM_KEY)
         .agg(
             best_record(ratings, fields).alias("best"),
-            smallest_id("directorPersonId", "directorName").alias("person"),
+            smallest_id(*_PERSON).alias("person"),
         )
-        .select(*FILM_KEY, "best.*", "person")
-        .withColumns({name: F.col(f"person.{name}") for name in ("directorPersonId", "directorName")})
+        .selectExpr(*FILM_KEY, "best.*", "person")
+        .withColumns({name: F.expr(f"person.{name}") for name in _PERSON})
         .drop("person")
     )
 
 
 def movie_listings(titles: DataFrame) -> DataFrame:
-    """The movies among typed titles, with the catalog's own rating and ``_durationMinutes``."""
+    """The movies among typed titles, with the columns of :data:`LISTING_RANK`."""
     if not has_column(titles, "releaseYear"):
         raise ValueError("The titles lack a releaseYear column, without which movies have no key")
     movies = rename_if_absent(keep_category(titles, "type", MOVIE), "imdbScore", "imdbRating")
-    optional = dict.fromkeys(CATALOG_COLUMNS, "string") | {"imdbRating": "double", "imdbVotes": "int"}
-    return ensure_columns(movies, optional).withColumn("_durationMinutes", first_number("duration"))
-
-
-def listing_rank() -> Column:
-    """Of a movie's listings the greatest wins: by own rating, length, then showId as a number."""
-    number = first_number("showId").alias("number")
-    return F.struct("imdbRating", "_durationMinutes", number, "showId")
+    optional = dict.fromkeys(CATALOG_COLUMNS, "string")
+    optional |= {name: silver.RATING_TYPES[name] for name in SCORES}
+    numbers = {"_durationMinutes": first_number("duration"), "_showNumber": first_number("showId")}
+    return ensure_columns(movies, optional).withColumns(numbers)
 
 
 def best_listings(titles: DataFrame) -> DataFrame:
     """One whole listing per movie, also where appended deliveries have left several."""
     movies = movie_listings(titles)
     origin = silver.origin_columns(movies, "rowId")
-    return keep_best(movies, FILM_KEY, [highest(listing_rank())], tie_break=origin)
+    return keep_best(movies, FILM_KEY, [highest(name) for name in LISTING_RANK], tie_break=origin)
 
 
 def match_ratings(
@@ -168,12 +161,12 @@ def conform(titles: DataFrame, ratings: DataFrame, enriched: Sequence[str] = ENR
     matched = match_ratings(titles, ratings, enriched)
     movies = prefer_columns(matched, {name: [*PREFERENCES[name].values()] for name in enriched})
     catalog = drop_internal(movies).drop(*_LINEAGE, *ENRICHED).columns
-    return movies.select(*catalog, *enriched)
+    return movies.selectExpr(*map(quoted, catalog), *enriched)
 
 
 def one_row_per_movie(movies: DataFrame) -> DataFrame:
     """Of gold rows that repeat a movie, keep the best rated, then most voted, then latest run's."""
-    order = present(movies, ("imdbRating", "imdbVotes", bronze.RUN_NUMBER))
+    order = present(movies, (*SCORES, bronze.RUN_NUMBER))
     rest = movies.drop(*FILM_KEY, *order).columns
     return keep_best(movies, FILM_KEY, [highest(name) for name in order], tie_break=rest)
 

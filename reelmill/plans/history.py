@@ -49,7 +49,7 @@ def version_history(updates: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) ->
     dated = updates.dropna(subset=["title", "changedAt"]).select(
         *TITLE_KEY, "changedAt", "updateId", F.struct(*TRACKED).alias("state")
     )
-    dated = sliced(dated, epoch_seconds(F.col("changedAt")), rows_per_slice)
+    dated = sliced(dated, epoch_seconds("changedAt"), rows_per_slice)
     changes = dated.groupBy(*dated.drop("updateId", "state").columns).agg(
         F.max("updateId").alias("updateId"), F.max_by("state", "updateId").alias("state")
     )

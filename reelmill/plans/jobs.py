@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reelmill.plans import bronze, gold, reports, silver
-from reelmill.session import run_together
+from reelmill.session import run_together, working_storage
 from reelmill.settings import WriteMode
 from reelmill.warehouse import Warehouse
 
@@ -13,10 +13,9 @@ from reelmill.warehouse import Warehouse
 def run_all(warehouse: Warehouse) -> None:
     """Take both sources from their input folders through all layers and publish the reports."""
     warehouse.setup()
-    bronze.run(warehouse)
-    silver.run(warehouse)
-    gold.run(warehouse)
-    reports.publish(warehouse)
+    for run_layer in (bronze.run, silver.run, gold.run, reports.publish):
+        with working_storage(warehouse.spark):
+            run_layer(warehouse)
 
 
 def resume(warehouse: Warehouse) -> list[str]:
@@ -47,10 +46,12 @@ def apply_arrivals(warehouse: Warehouse, title_changes: DataFrame, ratings: Data
     The movies are derived from the arrivals, not from what they changed in silver, so repeating
     the call also completes one that stopped between the layers.
     """
-    touched, *_ = run_together(
-        warehouse.spark,
-        lambda: gold.touched_films(silver.type_titles(title_changes), silver.clean_ratings(ratings)),
-        lambda: silver.merge_titles(warehouse, title_changes),
-        lambda: silver.append_ratings(warehouse, ratings),
-    )
-    gold.refresh(warehouse, touched)
+    arrivals = silver.type_titles(title_changes), silver.clean_ratings(ratings)
+    with working_storage(warehouse.spark):
+        touched, *_ = run_together(
+            warehouse.spark,
+            lambda: gold.touched_films(*arrivals),
+            lambda: silver.merge_titles(warehouse, title_changes),
+            lambda: silver.append_ratings(warehouse, ratings),
+        )
+        gold.refresh(warehouse, touched)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.names import name_key_column
+from reelmill.functions.names import name_key_sql
 from reelmill.operators.columns import ensure_columns, stack
 from reelmill.operators.filters import require_keys
 from reelmill.plans import bronze, gold, jobs, reports, silver, views
@@ -45,7 +45,7 @@ def bronze_ratings_rebuild_year_range(spark: SparkSession, data_dir: str) -> Dat
     return (
         reports.column_fill(warehouse.bronze_ratings.read())
         .where(~F.col("columnName").startswith("_"))
-        .select(name_key_column("columnName").alias("columnKey"), "rowCount", "filledRows")
+        .selectExpr(f"{name_key_sql('columnName')} AS columnKey", "rowCount", "filledRows")
     )
 
 
@@ -146,7 +146,7 @@ def best_listing_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         gold.movie_listings(listings)
         .groupBy(*FILM_KEY)
-        .agg(F.max(gold.listing_rank()).alias("best"), F.count("*").alias("listings"))
+        .agg(F.max(F.struct(*gold.LISTING_RANK)).alias("best"), F.count("*").alias("listings"))
         .select(
             *FILM_KEY,
             "best.showId",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.parsing import first_number, long_date, year_from_path
@@ -30,7 +30,7 @@ from reelmill.plans import bronze
 from reelmill.session import run_together
 from reelmill.sources.csv_files import RECORD_NUMBER
 from reelmill.sources.input_files import SOURCE_FILE
-from reelmill.sources.merge import merge
+from reelmill.sources.merge import append_unseen, merge
 from reelmill.sources.tables import Table
 from reelmill.warehouse import Warehouse
 
@@ -46,6 +46,9 @@ TITLE_NUMBERS = {
     "imdbVotes": "int",
 }
 
+# What decides between listings of one title, in order; the greater value wins.
+LISTING_PREFERENCES = ("_hasDirector", "_addedOn", "_showNumber", "showId")
+
 # The names under which the feed sends each field; the first non-blank one counts.
 RATING_ALIASES = {
     "releaseYear": ("year", "releaseYear", "startYear"),
@@ -91,13 +94,15 @@ def type_titles(raw: DataFrame) -> DataFrame:
     return lead_with(titles, ("rowId", *TITLE_COLUMNS))
 
 
-def listing_preferences() -> dict[str, Column]:
-    """What decides between listings of one title, in order; the greater value wins."""
-    return {
-        "director": F.isnotnull("director"),
-        "date": long_date("dateAdded"),
-        "show_id": F.struct(first_number("showId").alias("number"), "showId"),
-    }
+def with_preferences(titles: DataFrame) -> DataFrame:
+    """Typed listings with the helper columns that :data:`LISTING_PREFERENCES` names."""
+    return titles.withColumns(
+        {
+            "_hasDirector": F.expr("director IS NOT NULL"),
+            "_addedOn": long_date("dateAdded"),
+            "_showNumber": first_number("showId"),
+        }
+    )
 
 
 def origin_columns(rows: DataFrame, identifier: str) -> list[str]:
@@ -113,13 +118,14 @@ def current_listings(titles: DataFrame, keys: Sequence[str] = TITLE_KEY) -> Data
     Changes are ordered by when they were made, not by when they arrived. The order is total, so
     applying it delivery by delivery gives the same result as applying it once.
     """
-    order = [*present(titles, ("changedAt", "updateId")), *listing_preferences().values()]
-    return keep_best(
-        require_keys(titles, ["title"]),
+    order = [*present(titles, ("changedAt", "updateId")), *LISTING_PREFERENCES]
+    best = keep_best(
+        with_preferences(require_keys(titles, ["title"])),
         present(titles, keys),
-        [highest(value) for value in order],
+        [highest(name) for name in order],
         tie_break=origin_columns(titles, "rowId"),
     )
+    return best.drop(*(name for name in LISTING_PREFERENCES if name.startswith("_")))
 
 
 def clean_titles(raw: DataFrame) -> DataFrame:
@@ -190,16 +196,9 @@ def merge_titles(warehouse: Warehouse, raw: DataFrame) -> None:
 
 def append_ratings(warehouse: Warehouse, raw: DataFrame) -> None:
     """Append, once each, the cleaned records that the stored ratings don't hold yet."""
-    table = warehouse.silver_ratings
     ratings = clean_ratings(raw)
     identity = origin_columns(ratings, "recordId")
-    ratings = ratings.dropDuplicates(identity)
-    table.restore()
-    if table.exists():
-        new = ratings.join(table.read(), identity, "left_anti").hint("rebalance", "fileYear")
-        table.append(new, merge_schema=warehouse.settings.merge_schema)
-    else:
-        table.replace(ratings.hint("rebalance", "fileYear"), "fileYear")
+    append_unseen(warehouse.silver_ratings, ratings, identity, "fileYear", warehouse.settings)
 
 
 def reload_rating_years(warehouse: Warehouse, years: Sequence[int]) -> None:
@@ -212,7 +211,7 @@ def reload_rating_years(warehouse: Warehouse, years: Sequence[int]) -> None:
 
 def loaded_run(table: Table) -> int:
     """The last bronze run that a silver table has taken in; 0 if that isn't known."""
-    return int(table.properties().get(_BRONZE_RUN, 0)) if table.exists() else 0
+    return int(table.properties().get(_BRONZE_RUN, 0)) if table.restore() else 0
 
 
 def _mark_loaded(table: Table, bronze_run: int) -> None:

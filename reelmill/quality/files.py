@@ -7,8 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.names import name_key_column, standard_name_column
-from reelmill.functions.text import ascii_lower
+from reelmill.functions.names import name_key_sql, standard_name_column
 from reelmill.operators.joins import lookup
 from reelmill.session import materialize
 from reelmill.sources.csv_files import RECORD_NUMBER, CsvFiles
@@ -25,9 +24,8 @@ def header_spellings(files: CsvFiles, aliases: Mapping[str, Sequence[str]]) -> D
         .agg(F.count("*").alias("files"))
         .withColumn("standardName", standard_name_column("rawHeader"))
     )
-    spelled = ascii_lower("standardName")
     fields = [
-        F.when(spelled.isin([name.lower() for name in (field, *names)]), field)
+        F.when(F.rlike("standardName", F.lit(f"(?i)^({'|'.join([field, *names])})$")), field)
         for field, names in aliases.items()
     ]
     canonical = F.coalesce(*fields, "standardName").alias("canonicalName")
@@ -62,7 +60,7 @@ def layout_inventory(files: CsvFiles) -> DataFrame:
     return (
         files.headers()
         .groupBy(
-            F.array_join(F.transform("header", name_key_column), ",").alias("layout"),
+            F.expr(f"array_join(transform(header, name -> {name_key_sql('name')}), ',') AS layout"),
             F.coalesce(F.array_size("header"), F.lit(0)).alias("columnCount"),
         )
         .agg(

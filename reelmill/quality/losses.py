@@ -13,6 +13,9 @@ from reelmill.plans import bronze, silver
 from reelmill.plans.silver import FILM_KEY, MOVIE, TITLE_KEY
 from reelmill.sources.input_files import SOURCE_FILE
 
+# The rules of deduplication in order, and the column by which each tells two listings apart.
+_RULES = {"director": "_hasDirector", "date": "_addedOn", "show_id": "showId"}
+
 
 def rejected_titles(raw: DataFrame) -> DataFrame:
     """The listings that silver drops for lack of a title, with all raw fields in ``rawTitle``."""
@@ -38,18 +41,19 @@ def rejected_ratings(raw: DataFrame) -> DataFrame:
 
 def discarded_listings(titles: DataFrame) -> DataFrame:
     """Each typed listing that deduplication drops, the one kept instead, and the deciding rule."""
-    preferences = silver.listing_preferences()
-    standing = F.struct(*(value.alias(rule) for rule, value in preferences.items()))
-    listings = require_keys(titles, ["title"]).select("rowId", *TITLE_KEY, standing.alias("own"))
-    kept = silver.current_listings(titles).select(
-        *TITLE_KEY, F.col("rowId").alias("keptRowId"), standing.alias("kept")
-    )
-    differing = [F.when(~F.equal_null(f"own.{rule}", f"kept.{rule}"), rule) for rule in preferences]
-    decided_by = F.coalesce(*differing, F.lit("row_id")).alias("decidedBy")
+
+    def standings(listings: DataFrame, name: str) -> DataFrame:
+        standing = f"struct(rowId, {', '.join(_RULES.values())}) AS {name}"
+        return silver.with_preferences(listings).selectExpr(*TITLE_KEY, standing)
+
+    listings = standings(require_keys(titles, ["title"]), "own")
+    kept = standings(silver.current_listings(titles), "kept")
+    cases = (f"WHEN NOT own.{name} <=> kept.{name} THEN '{rule}'" for rule, name in _RULES.items())
+    decided_by = f"CASE {' '.join(cases)} ELSE 'row_id' END AS decidedBy"
     return (
         lookup(listings, kept, TITLE_KEY, "inner")
-        .where("rowId <> keptRowId")
-        .select("rowId", *TITLE_KEY, "keptRowId", decided_by)
+        .where("own.rowId <> kept.rowId")
+        .selectExpr("own.rowId", *TITLE_KEY, "kept.rowId AS keptRowId", decided_by)
     )
 
 

@@ -9,10 +9,9 @@ from reelmill.operators.dedupe import highest, keep_best
 from reelmill.operators.filters import require_keys
 from reelmill.operators.joins import left_enrich
 from reelmill.plans import gold, silver, views
+from reelmill.plans.gold import SCORES
 from reelmill.plans.silver import FILM_KEY, TITLE_KEY
 
-_SCORES = ("imdbRating", "imdbVotes")
-
 
 def latest_change_per_show(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent change made to each listing id."""
@@ -34,20 +33,20 @@ def best_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_rating_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's best silver record, whole, with the file that it came from."""
-    order = [highest(name) for name in _SCORES]
+    order = [highest(name) for name in SCORES]
     return keep_best(views.ratings(spark, data_dir), FILM_KEY, order, tie_break=["recordId"])
 
 
 def best_catalog_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per movie from all deliveries: the one with the catalog's own best score."""
     listings = require_keys(silver.type_titles(views.raw_listings(spark, data_dir)), ["title"])
-    return gold.one_row_per_movie(gold.movie_listings(listings).select(*FILM_KEY, "showId", *_SCORES))
+    return gold.one_row_per_movie(gold.movie_listings(listings).select(*FILM_KEY, "showId", *SCORES))
 
 
 def movies_beside_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's own score and votes, beside those of its best rating if it has one."""
     movies = views.catalog_movies(spark, data_dir).select(*FILM_KEY, "imdbScore", "imdbVotes")
-    films = gold.best_ratings(views.ratings(spark, data_dir), _SCORES).select(*FILM_KEY, *_SCORES)
+    films = gold.best_ratings(views.ratings(spark, data_dir), SCORES).select(*FILM_KEY, *SCORES)
     return left_enrich(movies, films, FILM_KEY, "feed_")
 
 
@@ -57,4 +56,4 @@ def preferred_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "imdbRating": ["feed_imdbRating", "imdbScore"],
         "imdbVotes": ["feed_imdbVotes", "imdbVotes"],
     }
-    return prefer_columns(movies_beside_ratings(spark, data_dir), sources).select(*FILM_KEY, *_SCORES)
+    return prefer_columns(movies_beside_ratings(spark, data_dir), sources).select(*FILM_KEY, *SCORES)

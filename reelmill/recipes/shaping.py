@@ -11,7 +11,7 @@ from reelmill.functions.parsing import (
     safe_int,
     year_from_path,
 )
-from reelmill.functions.text import cleaned, first_of_list
+from reelmill.functions.text import first_of_list
 from reelmill.operators import columns, filters
 from reelmill.plans import bronze, silver
 from reelmill.sources.deliveries import load
@@ -65,7 +65,7 @@ def file_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first name in each listing's list of directors."""
-    first = first_of_list(cleaned("director")).alias("primaryDirector")
+    first = first_of_list("trim(director)").alias("primaryDirector")
     return load(spark, data_dir, "title_rows").select("row_id", first)
 
 

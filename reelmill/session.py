@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.sources import folders
+
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +25,9 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that materialize has made within the innermost working_storage block.
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -56,7 +63,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = shared_folder(spark, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    _working_folders.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folders.glob_literal(folder))
+
+
+@contextmanager
+def working_storage(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the folders that :func:`materialize` made within it.
+
+    It suits work that ends by writing its tables, such as a job or one batch of a stream.
+    """
+    made: list[str] = []
+    outer = _working_folders.set(made)
+    try:
+        yield
+    finally:
+        _working_folders.reset(outer)
+        for folder in made:
+            system, location = folders.resolve(spark, folder)
+            system.delete(location, True)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy, within the session's number of shuffle partitions."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, 4 * spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -64,9 +95,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by the bytes that go in, which says little about the work in such a step.
     """
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(tasks, 4 * spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -75,5 +104,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Returns their results in order. All steps end before the first failure is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]

@@ -18,8 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.names import name_key, name_key_column, quoted, standard_name
-from reelmill.functions.text import null_if_empty
+from reelmill.functions.names import name_key, name_key_sql, quoted, standard_name
 from reelmill.operators.joins import lookup
 from reelmill.operators.ordered import SLICE, running_total
 from reelmill.session import materialize
@@ -114,7 +113,7 @@ class CsvFiles:
         return names
 
     def _with_header(self) -> DataFrame:
-        first = null_if_empty(F.regexp_extract("text", _RECORD, 1))
+        first = F.expr(f"nullif(regexp_extract(text, r'{_RECORD}', 1), '')")
         return self._texts.withColumn("header", first).withColumn("header", _fields("header"))
 
     def _large_headers(self) -> DataFrame:
@@ -149,19 +148,16 @@ def _records_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def _fields(record: str) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        is_quoted = field.startswith('"') & field.endswith('"')
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    has_quotes = F.contains(record, F.lit('"'))
-    return F.when(has_quotes, F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+    return F.expr(
+        f"""CASE WHEN contains({record}, '"') THEN transform(
+                regexp_extract_all({record} || ',', r'{_FIELD_AND_COMMA}', 1),
+                field -> if(field LIKE '"%"',
+                            replace(substr(field, 2, length(field) - 2), '""', '"'),
+                            field))
+            ELSE split({record}, ',') END"""
+    )
 
 
 def _column_keys(header: str) -> Column:
-    def key(field: Column, index: Column) -> Column:
-        name = name_key_column(field)
-        return F.when(name != "", name).otherwise(F.concat(F.lit("_column"), index + 1))
-
-    return F.transform(header, key)
+    key = f"coalesce(nullif({name_key_sql('field')}, ''), '_column' || (place + 1))"
+    return F.expr(f"transform({header}, (field, place) -> {key})")

@@ -13,25 +13,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from reelmill.functions.names import quoted, sql_string
 
 # Replays of incremental loads start their second run with what arrived from this moment on.
 SECOND_RUN_FROM = "2026-04-01"
 
-TITLE_UPDATES_SCHEMA = (
-    "update_id bigint, show_id string, show_type string, title string, director string, "
-    "cast_list string, country string, date_added string, release_year string, rating string, "
-    "duration string, listed_in string, description string, imdb_score string, "
-    "imdb_votes string, audio_languages string, source_file string, "
-    "changed_at timestamp_ntz, landed_at timestamp_ntz"
-)
-RATING_ROWS_SCHEMA = (
-    "record_id bigint, title string, release_year string, start_year string, "
-    "imdb_rating string, rating string, average_rating string, num_votes string, votes string, "
-    "runtime string, runtime_min string, certificate string, certification string, "
-    "directors string, director string, director_person_id string, director_name string, "
-    "source_file string, exported_at timestamp_ntz"
+_FILES = "file_path string, landed_at timestamp_ntz, csv_text string"
+_LISTING = (
+    "show_id string, show_type string, title string, director string, cast_list string, "
+    "country string, date_added string, release_year string, rating string, duration string, "
+    "listed_in string, description string, imdb_score string, imdb_votes string"
 )
+SCHEMAS = {
+    "title_files": _FILES,
+    "rating_files": _FILES,
+    "title_rows": f"row_id bigint, {_LISTING}, source_file string",
+    "title_updates": (
+        f"update_id bigint, {_LISTING}, audio_languages string, source_file string, "
+        "changed_at timestamp_ntz, landed_at timestamp_ntz"
+    ),
+    "rating_rows": (
+        "record_id bigint, title string, release_year string, start_year string, "
+        "imdb_rating string, rating string, average_rating string, num_votes string, "
+        "votes string, runtime string, runtime_min string, certificate string, "
+        "certification string, directors string, director string, director_person_id string, "
+        "director_name string, source_file string, exported_at timestamp_ntz"
+    ),
+    "match_reviews": (
+        "review_id bigint, catalog_title string, catalog_year string, catalog_director string, "
+        "catalog_duration string, feed_title string, feed_year string, feed_director string, "
+        "feed_runtime string, same_film boolean"
+    ),
+}
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -41,12 +55,12 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A delivered dataset, unchanged."""
-    return spark.read.parquet(dataset_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
 
 
 def split_by_arrival(
     rows: DataFrame, arrival: str, moment: str = SECOND_RUN_FROM
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that arrived before ``moment``, and all others."""
-    early = F.col(arrival) < F.lit(moment).cast("timestamp_ntz")
-    return rows.where(early), rows.where(~early | F.isnull(arrival))
+    early = f"{quoted(arrival)} < TIMESTAMP_NTZ {sql_string(moment)}"
+    return rows.where(early), rows.where(f"NOT {early} OR {quoted(arrival)} IS NULL")

@@ -4,30 +4,31 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file or folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether some file or folder matches the glob ``pattern``."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly in a folder; none if it doesn't exist."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -35,19 +36,19 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files in a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents unless they exist."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.mkdirs(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its scheme."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
@@ -56,6 +57,7 @@ def glob_literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.names import sql_string
 from reelmill.operators.ordered import SLICE
+from reelmill.session import task_count
 from reelmill.sources import folders
 
 SOURCE_FILE = "_sourceFile"
@@ -23,6 +24,7 @@ SOURCE_FILE = "_sourceFile"
 MAX_NAMED_FILES = 50_000
 
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ class InputFiles:
     def scan(self, split_above: int, known: DataFrame | None = None) -> DataFrame:
         """The files' ``text``: ``whole``, or by line for files of more than ``split_above`` bytes.
 
-        Files whose ``_sourceFile`` occurs in ``known`` are left out, as a rule without being opened.
+        Files whose ``_sourceFile`` occurs in ``known`` are left out, as a rule unopened.
         """
         pieces = self._pieces(split_above, stream=False)
         if known is None:
@@ -74,7 +76,13 @@ class InputFiles:
         return pieces.where(f"{SOURCE_FILE} IN ({', '.join(named)})" if named else "false")
 
     def stream(self, split_above: int, files_per_batch: int) -> DataFrame:
-        """Like :meth:`scan`, but picking up files and folders as they appear."""
+        """Like :meth:`scan`, but picking up files and folders as they appear.
+
+        Left alone, Spark would look up each new file in a task of its own. So unless the session
+        limits the number of those tasks, this sets a limit for it.
+        """
+        if self.spark.conf.get(_LISTING_TASKS, None) is None:
+            self.spark.conf.set(_LISTING_TASKS, task_count(self.spark))
         return self._pieces(split_above, stream=True, maxFilesPerTrigger=files_per_batch)
 
     def _pieces(self, split_above: int, stream: bool, **options: object) -> DataFrame:

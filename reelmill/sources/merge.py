@@ -2,7 +2,8 @@
 
 A small table is simply rewritten. One that has outgrown a shard is laid out, by its next merge,
 in partitions by a hash of the key; from then on a merge reads and rewrites only the shards that
-its keys fall in. The partition column's name records the number of shards.
+its keys fall in, and compares only the rows of those keys. The partition column's name records
+the number of shards.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from reelmill.session import materialize
 from reelmill.settings import Settings
 from reelmill.sources.tables import Table
 
-MAX_SHARDS = 2**16
+MAX_SHARDS = 4096
 _SHARD_PREFIX = "_shardof"
 
 
@@ -36,28 +37,36 @@ def merge(
     column ``_stored``. Columns that either side lacks are null there.
     """
     incoming = incoming.withColumn("_stored", F.lit(False))
-    table.restore()
-    if not table.exists():
+    if not table.restore():
         table.replace(resolve(incoming).drop("_stored"))
         return
 
-    def merged_with(stored: DataFrame) -> DataFrame:
+    def resolved_with(stored: DataFrame) -> DataFrame:
         both = stored.withColumn("_stored", F.lit(True)).unionByName(incoming, True)
-        merged = resolve(both).drop("_stored")
-        table.new_columns(merged, settings.merge_schema)
-        return merged
+        resolved = resolve(both).drop("_stored")
+        table.new_columns(resolved, settings.merge_schema)
+        return resolved
 
     column = table.partition_column()
+    if not _is_shard(column) and table.size_in_bytes() <= settings.shard_bytes:
+        table.replace(resolved_with(table.read()), column)
+        return
+
+    incoming = materialize(incoming)
+    arrived = incoming.select(*keys).distinct()
+    stored, touched = _rows_in_shards_of(table, arrived, keys)
+    merged = lookup(stored, arrived, keys, "left_anti").unionByName(
+        resolved_with(lookup(stored, arrived, keys, "left_semi")), allowMissingColumns=True
+    )
+    if column is None:
+        shards = min(math.ceil(table.size_in_bytes() / settings.shard_bytes), MAX_SHARDS)
+        column = f"{_SHARD_PREFIX}{shards}"
     if _is_shard(column):
-        incoming = materialize(incoming)
-        touched = _touched_shards(incoming, keys, column)
-        merged = merged_with(_shard_rows(table, column, touched))
-        table.replace_partitions(_by_shard(merged, keys, column), touched)
-    elif column is None and (size := table.size_in_bytes()) > settings.shard_bytes:
-        column = f"{_SHARD_PREFIX}{min(math.ceil(size / settings.shard_bytes), MAX_SHARDS)}"
-        table.replace(_by_shard(merged_with(table.read()), keys, column), column)
+        merged = merged.withColumn(column, _shard(keys, column)).hint("rebalance", column)
+    if touched is None:
+        table.replace(merged, column)
     else:
-        table.replace(merged_with(table.read()), column)
+        table.replace_partitions(merged, touched)
 
 
 def upsert(
@@ -65,7 +74,7 @@ def upsert(
     incoming: DataFrame,
     keys: Sequence[str],
     settings: Settings,
-    prefer: Sequence[Column] = (),
+    prefer: Sequence[str] = (),
 ) -> None:
     """Insert unknown keys and replace whole rows of known ones; null keys equal each other.
 
@@ -79,32 +88,54 @@ def upsert(
     merge(table, incoming, keys, newest, settings)
 
 
+def append_unseen(
+    table: Table, rows: DataFrame, identity: Sequence[str], partition_by: str, settings: Settings
+) -> None:
+    """Append, once each, the rows whose ``identity`` the table doesn't hold yet.
+
+    Of a large table, only the identities that arrived again go on to the comparison. The scan
+    for them skips files outside the arrivals' range, and needs no shuffle while arrivals are few.
+    """
+    rows = rows.dropDuplicates(list(identity))
+    if not table.restore():
+        table.replace(rows.hint("rebalance", partition_by), partition_by)
+        return
+    seen = table.read().select(*identity)
+    if table.size_in_bytes() > settings.shard_bytes:
+        rows = materialize(rows)
+        leading = F.col(identity[0])
+        in_range = leading.between(*rows.agg(F.min(leading), F.max(leading)).first())
+        seen = seen.where(in_range | leading.isNull())
+        seen = lookup(seen, rows.select(*identity), identity, "left_semi")
+    unseen = lookup(rows, seen.distinct(), identity, "left_anti")
+    table.append(unseen.hint("rebalance", partition_by), merge_schema=settings.merge_schema)
+
+
 def rows_with_keys(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a merged table whose keys are in ``wanted``, read from their shards only."""
-    column = table.partition_column()
-    if _is_shard(column):
-        stored = _shard_rows(table, column, _touched_shards(wanted, keys, column))
-    else:
-        stored = table.read()
+    stored, _ = _rows_in_shards_of(table, wanted, keys)
     return lookup(stored, wanted.select(*keys), keys, "left_semi")
 
 
-def _is_shard(column: str | None) -> bool:
-    return column is not None and column.startswith(_SHARD_PREFIX)
-
-
-def _shard(keys: Sequence[str], column: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(int(column.removeprefix(_SHARD_PREFIX)))).cast("int")
+def _rows_in_shards_of(
+    table: Table, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, list[int] | None]:
+    """The rows of the shards that ``wanted`` falls in, and their numbers unless that is all."""
+    column = table.partition_column()
+    if not _is_shard(column):
+        return table.read(), None
+    shards = [row[0] for row in wanted.select(_shard(keys, column)).distinct().collect()]
+    rows = table.read().where(F.col(column).isin(shards)).drop(column)
+    return rows, shards if len(shards) < _shard_count(column) else None
 
 
-def _touched_shards(rows: DataFrame, keys: Sequence[str], column: str) -> list[int]:
-    """At most ``MAX_SHARDS`` numbers."""
-    return [row[0] for row in rows.select(_shard(keys, column)).distinct().collect()]
+def _is_shard(column: str | None) -> bool:
+    return column is not None and column.startswith(_SHARD_PREFIX)
 
 
-def _shard_rows(table: Table, column: str, shards: list[int]) -> DataFrame:
-    return table.read().where(F.col(column).isin(shards)).drop(column)
+def _shard_count(column: str) -> int:
+    return int(column.removeprefix(_SHARD_PREFIX))
 
 
-def _by_shard(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    return rows.withColumn(column, _shard(keys, column)).hint("rebalance", column)
+def _shard(keys: Sequence[str], column: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_shard_count(column))).cast("int")

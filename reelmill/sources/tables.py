@@ -2,8 +2,8 @@
 
 Every write that replaces something goes to a new folder within the table's own, and the catalog
 is pointed there once the write has succeeded. A job that stops midway therefore leaves the table
-as it was, and a table can be rewritten from its own rows. Superseded folders are left for the
-storage's retention rules. A table has one writer at a time.
+as it was, and a table can be rewritten from its own rows. Superseded folders stay, since queries
+may still be reading them, and can be listed for removal. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ class Table:
         The partitions ``always`` exist afterwards even if no row falls in them.
         """
         location = self._write(rows, "whole", partition_by, always)
-        if partition_by is None and self.exists() and self._only_gains_columns(rows.schema):
+        if partition_by is None and self.exists() and self._can_point_to(rows.schema):
             self._add_columns(self.new_columns(rows))
             self._alter(f"SET LOCATION {sql_string(location)}")
         else:
@@ -73,13 +73,12 @@ class Table:
 
         New columns join the schema, or with ``merge_schema`` off raise :class:`SchemaMismatch`.
         """
-        if not self.exists():
+        if not self.restore():
             self.replace(rows)
             return
         self._add_columns(self.new_columns(rows, merge_schema))
         stored = self.read()
-        types = {field.name: field.dataType for field in stored.schema}
-        aligned = ensure_columns(rows, types).selectExpr(*map(quoted, stored.columns))
+        aligned = ensure_columns(rows, dict(stored.dtypes)).selectExpr(*map(quoted, stored.columns))
         aligned.write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
@@ -124,10 +123,17 @@ class Table:
                 f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {location}"
             )
 
-    def restore(self) -> None:
-        """Register the table if its folder holds complete data that the catalog doesn't know."""
-        if not self.exists() and self._current_folders():
+    def restore(self) -> bool:
+        """Register the table if its folder holds complete data that the catalog doesn't know.
+
+        Returns whether the table exists afterwards.
+        """
+        if self.exists():
+            return True
+        is_stored = bool(self._current_folders())
+        if is_stored:
             self.register()
+        return is_stored
 
     def register(self, location: str | None = None) -> None:
         """Register existing files under the table's name without copying them.
@@ -145,8 +151,12 @@ class Table:
         self._define(schema.add(column, "integer") if column else schema, column, locations)
 
     def unregister(self) -> None:
-        """Forget the name; the files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        """Forget the name; the files stay. A managed table would lose them, and is refused."""
+        if not self.exists():
+            return
+        if self._describe()["type"] != "EXTERNAL":
+            raise ValueError(f"{self.name} is not an external table; choose another name")
+        self.spark.sql(f"DROP TABLE {self.name}")
 
     def partition_column(self) -> str | None:
         """The column that the table is partitioned by, if any."""
@@ -167,9 +177,17 @@ class Table:
         self._alter(f"SET TBLPROPERTIES ({', '.join(pairs)})")
 
     def size_in_bytes(self) -> int:
-        """The size of an unpartitioned table's files."""
+        """The size of the last write of the whole table, and of what was appended to it."""
         return folders.size_in_bytes(self.spark, self._describe()["location"])
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier writes, finished or not, that hold none of the table's rows."""
+        current = self._current_folders()
+        if not current:
+            return []
+        needed = {current[0], *map(posixpath.dirname, self._partition_folders(current).values())}
+        return [path for path in self._write_folders() if path < current[-1] and path not in needed]
+
     def written_at(self) -> str:
         """When data was last replaced, as sortable text; empty if it came from elsewhere."""
         names = map(posixpath.basename, self._current_folders())
@@ -192,14 +210,18 @@ class Table:
                 rows.drop(column).limit(0).write.save(empty, self.file_format)
         return location
 
+    def _write_folders(self) -> list[str]:
+        names = folders.children(self.spark, self.folder)
+        return [f"{self.folder}/{name}" for name in names if _WRITE_FOLDER.fullmatch(name)]
+
     def _current_folders(self) -> list[str]:
         """The last complete write of the whole table and the partition writes after it.
 
         A folder that other software filled is taken as it is.
         """
-        names = folders.children(self.spark, self.folder)
-        writes = [f"{self.folder}/{name}" for name in names if _WRITE_FOLDER.fullmatch(name)]
+        writes = self._write_folders()
         if not writes:
+            names = folders.children(self.spark, self.folder)
             return [self.folder] if any(name[0] not in "._" for name in names) else []
         current = []
         for location in reversed(writes):
@@ -222,7 +244,7 @@ class Table:
         self.create_database()
         swap = partition_by is not None or self.exists()
         target = replace(self, table=f"{self.table}__next") if swap else self
-        if swap and target.exists():
+        if swap:
             target.unregister()
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         self.spark.sql(
@@ -235,10 +257,13 @@ class Table:
             self.unregister()
             target._alter(f"RENAME TO {self.name}")
 
-    def _only_gains_columns(self, schema: StructType) -> bool:
+    def _can_point_to(self, schema: StructType) -> bool:
+        """Whether files of ``schema`` fit the present definition, at most with more columns."""
         stored = self.read().schema.fields
-        same_start = _column_list(schema.fields[: len(stored)]) == _column_list(stored)
-        return same_start and self.partition_column() is None
+        if _column_list(schema.fields[: len(stored)]) != _column_list(stored):
+            return False
+        described = self._describe()
+        return described["type"] == "EXTERNAL" and not described.get("partition_columns")
 
     def _add_columns(self, fields: list[StructField]) -> None:
         if fields:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.plans import bronze, gold, silver
 from reelmill.plans.silver import FILM_KEY
-from reelmill.session import materialize, run_together
+from reelmill.session import run_together
 from reelmill.sources.csv_files import CsvFiles
 from reelmill.sources.merge import merge, rows_with_keys
 from reelmill.streaming.runtime import StreamOptions, append_batch
@@ -36,9 +34,12 @@ def start_rating_files_to_bronze(
 def start_ratings_to_silver(
     warehouse: Warehouse, ratings: DataFrame, options: StreamOptions
 ) -> StreamingQuery:
-    """Clean a stream of raw feed records into silver; the stream's state remembers their ids."""
-    once = silver.clean_ratings(ratings).dropDuplicates(["recordId"])
-    return options.start(once, partial(append_batch, warehouse.silver_ratings))
+    """Clean a stream of raw feed records into silver, each record once.
+
+    The table itself tells which records are known. So the stream keeps no state, and can take
+    over a table that batch runs have filled.
+    """
+    return options.start(ratings, lambda batch, _: silver.append_ratings(warehouse, batch))
 
 
 def start_titles_upsert(
@@ -57,26 +58,18 @@ def start_gold_refresh(
     long it takes, so no batch reads earlier ratings again. Both streams run as one query, which
     leaves every table with a single writer.
     """
-    spark = warehouse.spark
     summaries = warehouse.table("silver", FILM_SUMMARIES)
 
-    def merge_changes(raw: DataFrame) -> DataFrame:
-        raw = materialize(raw)
-        silver.merge_titles(warehouse, raw)
-        return silver.type_titles(raw)
-
-    def merge_ratings(records: DataFrame) -> DataFrame:
-        films = materialize(gold.summarize_films(records))
-        merge(summaries, films, FILM_KEY, gold.summarize_films, warehouse.settings)
-        return films
-
     def refresh(batch: DataFrame, _: int) -> None:
-        arrivals = run_together(
-            spark,
-            lambda: merge_changes(batch.where("change IS NOT NULL").select("change.*")),
-            lambda: merge_ratings(batch.where("rating IS NOT NULL").select("rating.*")),
+        listings = batch.where("change IS NOT NULL").selectExpr("change.*")
+        records = batch.where("rating IS NOT NULL").selectExpr("rating.*")
+        records = records.selectExpr(*gold.summarize_films(records).columns)
+        touched, *_ = run_together(
+            warehouse.spark,
+            lambda: gold.touched_films(silver.type_titles(listings), records),
+            lambda: silver.merge_titles(warehouse, listings),
+            lambda: merge(summaries, records, FILM_KEY, gold.summarize_films, warehouse.settings),
         )
-        touched = gold.touched_films(*arrivals)
         gold.refresh(warehouse, touched, rows_with_keys(summaries, touched, FILM_KEY))
 
     both = changes.select(F.struct("*").alias("change")).unionByName(

@@ -13,7 +13,7 @@ from reelmill.plans import gold, silver
 from reelmill.plans.reports import TOP
 from reelmill.plans.silver import FILM_KEY, MOVIE
 from reelmill.sources.tables import Table
-from reelmill.streaming.runtime import StreamOptions, append_batch
+from reelmill.streaming.runtime import StreamOptions, append_batch, first_arrivals, latest_published
 from reelmill.warehouse import Warehouse
 
 
@@ -24,7 +24,7 @@ def start_best_ratings(table: Table, ratings: DataFrame, options: StreamOptions)
     """
     records = silver.clean_ratings(ratings)
     films = records.groupBy(*FILM_KEY).agg(
-        gold.best_record(records, ("imdbRating", "imdbVotes")).alias("best"),
+        gold.best_record(records, gold.SCORES).alias("best"),
         F.max("exportedAt").alias("lastExportedAt"),
     )
     published = films.select(*FILM_KEY, "best.*", "lastExportedAt")
@@ -35,20 +35,25 @@ def start_daily_change_counts(
     table: Table, changes: DataFrame, options: StreamOptions, late_after_hours: int = 24
 ) -> StreamingQuery:
     """Count catalog changes by the day they were made, appending changed days to ``table``."""
-    is_late = F.expr(f"landedAt - changedAt > INTERVAL {late_after_hours:d} HOURS")
-    days = (
-        silver.type_titles(changes)
-        .select("updateId", "changedAt", "landedAt", F.isnull("title").alias("untitled"))
-        .dropDuplicates(["updateId"])
-        .groupBy(F.col("changedAt").cast("date").alias("changeDay"))
-        .agg(
-            F.count("*").alias("updates"),
-            F.count_if("untitled").alias("withoutTitle"),
-            F.count_if(is_late).alias("lateUpdates"),
-            F.max("landedAt").alias("lastLandedAt"),
-        )
+    counts = silver.type_titles(changes).selectExpr(
+        "updateId",
+        "date(changedAt) AS changeDay",
+        "1L AS updates",
+        "if(title IS NULL, 1L, 0L) AS withoutTitle",
+        f"if(landedAt - changedAt > INTERVAL {late_after_hours:d} HOURS, 1L, 0L) AS lateUpdates",
+        "landedAt AS lastLandedAt",
     )
-    return options.start(days, partial(append_batch, table))
+    totals = [F.sum(name).alias(name) for name in ("updates", "withoutTitle", "lateUpdates")]
+    totals += [F.max(name).alias(name) for name in ("lastLandedAt", "updateId")]
+
+    def publish(rows: DataFrame, batch: int) -> None:
+        if batch > 0:
+            so_far = latest_published(table, ["changeDay"], before=batch)
+            rows = rows.unionByName(so_far, allowMissingColumns=True)
+        days = rows.groupBy("changeDay").agg(*totals)
+        append_batch(table, days.where("updateId IS NOT NULL").drop("updateId"), batch)
+
+    return options.start(first_arrivals(counts), publish)
 
 
 def start_top_directors(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmill.operators.columns import ensure_columns
 from reelmill.plans import bronze, gold, silver, views
 from reelmill.plans.silver import FILM_KEY, TITLE_KEY
-from reelmill.sources.deliveries import RATING_ROWS_SCHEMA, TITLE_UPDATES_SCHEMA, load
+from reelmill.sources.deliveries import SCHEMAS, load
 from reelmill.sources.input_files import SOURCE_FILE
 from reelmill.streaming import layers, monitors
 from reelmill.streaming.replay import Inbox, replay
@@ -98,12 +98,12 @@ def stream_daily_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ratings(spark: SparkSession, data_dir: str) -> tuple[Inbox, DataFrame]:
     inbox = Inbox.of_records(load(spark, data_dir, "rating_rows"), "exported_at")
-    return inbox, inbox.records(RATING_ROWS_SCHEMA)
+    return inbox, inbox.records(SCHEMAS["rating_rows"])
 
 
 def _changes(spark: SparkSession, data_dir: str) -> tuple[Inbox, DataFrame]:
     inbox = Inbox.of_records(load(spark, data_dir, "title_updates"), "landed_at")
-    return inbox, inbox.records(TITLE_UPDATES_SCHEMA)
+    return inbox, inbox.records(SCHEMAS["title_updates"])
 
 
 def _with_silver_titles(spark: SparkSession, data_dir: str) -> Warehouse:

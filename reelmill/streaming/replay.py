@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmill.session import shared_folder
+from reelmill.session import run_together, shared_folder, task_count
 from reelmill.sources import folders
 from reelmill.sources.deliveries import SECOND_RUN_FROM, split_by_arrival
 from reelmill.sources.landing import land_files
@@ -36,6 +37,10 @@ class Inbox:
         """An inbox that receives archived CSV files under their own paths."""
         return cls._of(archive, "landed_at", count, land_files)
 
+    def deliver(self, number: int) -> None:
+        """Put a delivery, counted from 0, in the folder."""
+        self.put(self.deliveries[number], self.folder)
+
     def records(self, schema: str) -> DataFrame:
         """The stream of the records that arrive."""
         return self.deliveries[0].sparkSession.readStream.schema(schema).parquet(self.folder)
@@ -56,8 +61,7 @@ class Inbox:
 def replay(start: Callable[[StreamOptions], StreamingQuery], *inboxes: Inbox) -> None:
     """Make one delivery after the other, restarting the job from its checkpoint for each."""
     spark = inboxes[0].deliveries[0].sparkSession
-    options = StreamOptions(shared_folder(spark, "stream"))
-    for deliveries in zip(*(inbox.deliveries for inbox in inboxes), strict=True):
-        for inbox, delivery in zip(inboxes, deliveries):
-            inbox.put(delivery, inbox.folder)
+    options = StreamOptions(shared_folder(spark, "stream"), partitions=task_count(spark))
+    for number in range(len(inboxes[0].deliveries)):
+        run_together(spark, *(partial(inbox.deliver, number) for inbox in inboxes))
         start(options).awaitTermination()

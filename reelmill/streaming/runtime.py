@@ -7,7 +7,7 @@ deliveries can be months late, and none may be dropped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.operators.dedupe import highest, keep_best
 from reelmill.plans.bronze import RUN_NUMBER
+from reelmill.session import working_storage
 from reelmill.sources.tables import Table
 
-# State that never expires outgrows the heap, so it is kept on disk unless the session says otherwise.
+# State that never expires outgrows the heap, so by default it is kept on disk.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,18 +38,49 @@ class StreamOptions:
         checkpoint: A folder in shared storage that belongs to this stream alone.
         interval: How often to look for input, like ``"1 minute"``. Without it, the stream works
             off what has arrived and stops.
+        partitions: The stream's number of shuffle partitions, if not the session's. For its state,
+            the number given at the first start holds for good.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def start(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start passing each batch of ``rows``, with its number, to ``handle``."""
+        spark = rows.sparkSession
+
+        def run_batch(batch: DataFrame, number: int) -> None:
+            with working_storage(spark):
+                handle(batch, number)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        with _state_defaults(rows.sparkSession):
+        writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
+        with _session_options(spark, self._options(spark)):
             return writer.start(checkpointLocation=self.checkpoint)
 
+    def _options(self, spark: SparkSession) -> dict[str, object]:
+        unset = (key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None)
+        options: dict[str, object] = {key: STATE_DEFAULTS[key] for key in unset}
+        if self.partitions:
+            options["spark.sql.shuffle.partitions"] = self.partitions
+        return options
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate collapses
+    them before the shuffle. A batch's time is fixed, and stays the same if the batch is repeated.
+    """
+    return (
+        rows.withColumn("_batchTime", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg(F.expr("min(_batchTime) = max(_batchTime) AS _isNew"))
+        .where("_isNew")
+        .drop("_isNew")
+    )
+
 
 def append_batch(table: Table, rows: DataFrame, batch: int, merge_schema: bool = True) -> None:
     """Store a batch as a numbered run of a table that only this stream writes.
@@ -64,19 +96,27 @@ def append_batch(table: Table, rows: DataFrame, batch: int, merge_schema: bool =
         table.replace_partitions(rows, [number], merge_schema=merge_schema)
 
 
-def latest_published(table: Table, keys: Sequence[str]) -> DataFrame:
-    """Each key's current row in a table to which every batch appends the rows that it changed."""
-    return keep_best(table.read(), keys, [highest(RUN_NUMBER)], tie_break=[]).drop(RUN_NUMBER)
+def latest_published(table: Table, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """Each key's last row in a table to which every batch appends the rows that it changed.
+
+    With ``before``, it is the last row from the batches before that one.
+    """
+    table.restore()
+    rows = table.read() if before is None else table.read().where(f"{RUN_NUMBER} <= {before:d}")
+    return keep_best(rows, keys, [highest(RUN_NUMBER)], tie_break=[]).drop(RUN_NUMBER)
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _session_options(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
     """A stream copies the session's options as it starts, so they are set only for that moment."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    former = {key: spark.conf.get(key, None) for key in options}
     try:
-        for key in unset:
-            spark.conf.set(key, STATE_DEFAULTS[key])
+        for key, value in options.items():
+            spark.conf.set(key, str(value))
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in former.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -73,10 +73,7 @@ class Warehouse:
 
     def adds_to(self, table: Table) -> bool:
         """Whether a run keeps what ``table`` holds; one that was never stored is built whole."""
-        if not self.settings.incremental:
-            return False
-        table.restore()
-        return table.exists()
+        return self.settings.incremental and table.restore()
 
     def setup(self) -> None:
         """Work in UTC, create the layer databases and register stored tables that lack a name.
