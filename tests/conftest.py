@@ -46,6 +46,6 @@ def empty(tmp_path_factory):
     return odd_data.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["delivered", "odd"])
+@pytest.fixture(params=["delivered", "odd", "empty"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

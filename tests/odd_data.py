@@ -23,11 +23,12 @@ TITLES = [
     *["Long " * 50 + "End", "Long " * 50 + "Fnd", "Long " * 25 + "Lung " + "Long " * 24 + "En"],
     *BLANKS,
 ]
-YEARS = [*["2020"] * 9, "2020.0", " 2021", "+2021", "2022", "02019", "2024", "1899", "TBA", "2020\n"]
-YEARS += ["2147483647", "-2147483648", "2147483648", *BLANKS]
-SCORES = ["7.1", "7.10", " 7.1", "7", "10", "0", "-0", "-1.5", "71", "7,1", "NaN", "1e1", ".5", "5."]
-SCORES += BLANKS
-COUNTS = ["10", "10.9", "1000", "2500", "0", "-1", "1,234", "2147483647", "-2147483648", "９", *BLANKS]
+YEARS = [*["2020"] * 9, "2020.0", " 2021", "+2021", "2022", "02019", "2024", "1899", "TBA"]
+YEARS += ["2020\n", "2147483647", "-2147483648", "2147483648", *BLANKS]
+SCORES = ["7.1", "7.10", " 7.1", "7", "10", "0", "-0", "-1.5", "71", "7,1", "NaN", "1e1"]
+SCORES += [".5", "5.", *BLANKS]
+COUNTS = ["10", "10.9", "1000", "2500", "0", "-1", "1,234", "2147483647", "-2147483648", "９"]
+COUNTS += BLANKS
 DURATIONS = ["95 min", "095 min", "2 Seasons", "n/a", "0", "601", "99999999999 min", "95", *BLANKS]
 CERTIFICATIONS = ["PG", "pg", " R", "95 min", *BLANKS]
 PEOPLE = ["Ann", "ann", "Bo", "Cy", "Di Ed", "Éva", "Fay\t", "Gus", "Hal", "😀", "～", "", " "]
@@ -35,9 +36,10 @@ DATES = ["May 9, 2021", "MAY 09, 2021", " October 1, 2019", "February 29, 2021",
 DATES += ["February 29, 2020", "2021-05-09", "May 9,2021", "October 10, 1582", *BLANKS]
 SHOW_IDS = ["s9", "s10", "s010", "t10", "s15", "s", "s99999999999", *BLANKS]
 PATHS = ["ratings/2024/a.csv", " ratings/2024/a.csv", "ratings/1999backup/2010/a.csv", "2025/b.csv"]
-PATHS += ["ratings/2025/top1999.csv", "ratings/x120119.csv", "ratings/none.csv", "ratings/2100/c.csv"]
-FILE_NAMES = ["{}.csv", "{} (1).csv", "{}[a].csv", "{}+b%20.csv", "{}é's.csv", "{}.csv.tmp", "{}.CSV"]
-FILE_NAMES += ["deeper/{}.csv", "{}{{x}}*#.csv", "a={}.csv"]
+PATHS += ["ratings/2025/top1999.csv", "ratings/x120119.csv", "ratings/none.csv"]
+PATHS += ["ratings/2100/c.csv"]
+FILE_NAMES = ["{}.csv", "{} (1).csv", "{}[a].csv", "{}+b%20.csv", "{}é's.csv", "{}.csv.tmp"]
+FILE_NAMES += ["{}.CSV", "deeper/{}.csv", "{}{{x}}*#.csv", "a={}.csv"]
 FOLDERS = ["2009", "2010", "2019", "2020", "2020", "2025", "2025", "2026", "1999backup/2020"]
 
 _LISTING = (
@@ -110,7 +112,8 @@ def generate(seed: int) -> dict[str, list[dict]]:
         return dict(zip(_RECORD, values, strict=True))
 
     def file(path: str, row) -> dict:
-        columns = [name for name in row() if name in ("title", "release_year") or pick([0, 1, 1, 1])]
+        key = ("title", "release_year")
+        columns = [name for name in row() if name in key or pick([0, 1, 1, 1])]
         draw.shuffle(columns)
         header = [pick(_HEADERS.get(name, [name])) for name in columns]
         text = io.StringIO()
@@ -133,18 +136,20 @@ def generate(seed: int) -> dict[str, list[dict]]:
         return {"update_id": number, **listing(), **more, **times}
 
     def rating(number: int) -> dict:
-        return {"record_id": number, **record(), "source_file": pick(PATHS), "exported_at": moment()}
+        row = {"record_id": number, **record()}
+        return row | {"source_file": pick(PATHS), "exported_at": moment()}
 
     def pair(number: int) -> dict:
         sides = [pick(pool) for pool in [TITLES, YEARS, PEOPLE + BLANKS, DURATIONS] * 2]
-        return {"review_id": number, **dict(zip(_PAIR, sides)), "same_film": pick([True, False, None])}
+        verdict = pick([True, False, None])
+        return {"review_id": number, **dict(zip(_PAIR, sides)), "same_film": verdict}
 
     return {
         "title_files": [file("titles/" + pick(FILE_NAMES).format(n), listing) for n in range(25)],
         "rating_files": [
             file(f"ratings/{pick(FOLDERS)}/{pick(FILE_NAMES).format(n)}", record) for n in range(70)
         ],
-        "title_rows": [{"row_id": n, **listing(), "source_file": " t.csv"} for n in range(-20, 400)],
+        "title_rows": [dict(listing(), row_id=n, source_file=" t.csv") for n in range(-20, 400)],
         "title_updates": with_repeats([change(n) for n in range(-20, 250)]),
         "rating_rows": with_repeats([rating(n) for n in range(-20, 300)]),
         "match_reviews": [pair(n) for n in range(-10, 80)],
@@ -158,5 +163,6 @@ def write(folder: Path, datasets: dict[str, list[dict]]) -> str:
     types |= dict.fromkeys(["landed_at", "changed_at", "exported_at"], pa.timestamp("us"))
     for name, columns in _COLUMNS.items():
         schema = pa.schema([(column, types.get(column, pa.string())) for column in columns])
-        pq.write_table(pa.Table.from_pylist(datasets.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(datasets.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -1,4 +1,4 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 from __future__ import annotations
 
@@ -8,19 +8,44 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from reelmill.definitions import definition
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def frame_of(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    """A frame of literal rows."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    """Write each text, byte for byte, under its relative path, and return the folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, from a job that fails once it runs."""
+    return rows.repartition(2).where("assert_true(rand() < 0, 'stopped by the test') IS NULL")
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     return _sorted((frame.select(*columns) if columns else frame).collect())
 
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
-    """DuckDB's result for ``sql`` over the datasets in a folder."""
-    return _relation(sql, data_dir).fetchall()
+    """DuckDB's result for ``sql`` over the datasets in a folder and the library's definitions."""
+    return _relation(definition("asked", asked=sql), data_dir).fetchall()
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -51,13 +76,30 @@ def shuffle_count(frame: DataFrame) -> int:
     return len(re.findall(r"\bExchange ", final_plan(frame)))
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows running ``frame`` sends through shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def edit_distance(one: str, other: str) -> int:
     """The textbook Levenshtein distance, by code point."""
     above = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):
         here = [row]
         for column, against in enumerate(other):
-            here.append(min(here[-1] + 1, above[column + 1] + 1, above[column] + (letter != against)))
+            substituted = above[column] + (letter != against)
+            here.append(min(here[-1] + 1, above[column + 1] + 1, substituted))
         above = here
     return above[-1]
 
