@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.names import quoted
+from reelmill.functions.names import name_list, quoted
+
+PACKED_KEY = ["_keyHash", "_key"]
 
 
 def left_enrich(base: DataFrame, other: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
@@ -26,6 +28,15 @@ def left_enrich(base: DataFrame, other: DataFrame, keys: Sequence[str], prefix:
     return base.join(other.toDF(*names), list(keys), "left")
 
 
+def with_packed_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns :data:`PACKED_KEY`, on which a join and a window can share one shuffle.
+
+    The struct makes null keys equal in a plain join; the hash before it makes sorting cheap.
+    """
+    names = name_list(keys)
+    return rows.selectExpr("*", f"xxhash64({names}) AS _keyHash", f"struct({names}) AS _key")
+
+
 def lookup(rows: DataFrame, by_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows that may crowd on one key to a table with one row per key; null equals null.
 

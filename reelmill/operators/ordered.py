@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.names import quoted
 from reelmill.functions.parsing import epoch_seconds
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import PACKED_KEY, lookup, with_packed_key
 from reelmill.session import materialize
 
 SLICE = "_slice"
 ROWS_PER_SLICE = 250_000
 MAX_SLICES = 8192
 
-_GROUP = ["_hash", "_group"]
-
 
 def sliced(rows: DataFrame, position: Column, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Add the slice column if there are more rows than one task should sort.
@@ -53,7 +51,7 @@ def running_total(
     """Add the sum of ``value`` over each key's rows up to and including the current one."""
     rows, window = _with_carry(rows, keys, order, F.sum(value), F.sum, F.asc)
     so_far = F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
-    return rows.withColumn(name, so_far + F.coalesce("_carry", F.lit(0))).drop("_carry", *_GROUP)
+    return rows.withColumn(name, so_far + F.zeroifnull("_carry")).drop("_carry", *PACKED_KEY)
 
 
 def previous_value(
@@ -93,12 +91,12 @@ def as_of_join(
         *keys, F.col(right_time).alias(left_time), F.struct(tie_break, *values).alias("_value")
     )
     events = asked.unionByName(known, allowMissingColumns=True).dropna(subset=instant)
-    events = sliced(events, epoch_seconds(quoted(left_time)), rows_per_slice)
+    events = sliced(materialize(events), epoch_seconds(quoted(left_time)), rows_per_slice)
     timeline = events.groupBy(*events.drop("_asked", "_value").columns).agg(
         F.max("_asked").alias("_asked"), F.max("_value").alias("_value")
     )
     answers = (
-        previous_value(timeline, keys, left_time, F.col("_value"), "_earlier")
+        previous_value(settled(timeline), keys, left_time, F.col("_value"), "_earlier")
         .where("_asked")
         .select(*instant, F.coalesce("_value", "_earlier").alias("_value"))
     )
@@ -149,7 +147,7 @@ def _nearest_value(
     summary = at_edge(value, F.when(F.isnotnull(value), F.col(order)))
     rows, window = _with_carry(rows, keys, order, summary, latest, direction)
     within = latest(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-    return rows.withColumn(name, F.coalesce(within, "_carry")).drop("_carry", *_GROUP)
+    return rows.withColumn(name, F.coalesce(within, "_carry")).drop("_carry", *PACKED_KEY)
 
 
 def _with_carry(
@@ -167,17 +165,13 @@ def _with_carry(
     if SLICE not in rows.columns:
         whole_key = Window.partitionBy(*keys).orderBy(direction(order))
         return rows.withColumn("_carry", F.lit(None)), whole_key
-    # The struct makes null keys equal; the hash before it makes sorting cheap.
-    group = [F.xxhash64(*keys, SLICE).alias("_hash"), F.struct(*keys, SLICE).alias("_group")]
     scanned = (
         Window.partitionBy(*keys)
         .orderBy(direction(SLICE))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    carries = (
-        rows.groupBy(*keys, SLICE)
-        .agg(summary.alias("_summary"))
-        .select(*group, combine(F.col("_summary")).over(scanned).alias("_carry"))
-    )
-    own_slice = Window.partitionBy(*_GROUP).orderBy(direction(order))
-    return rows.select("*", *group).join(carries, _GROUP), own_slice
+    group = [*keys, SLICE]
+    summaries = with_packed_key(rows.groupBy(*group).agg(summary.alias("_summary")), group)
+    carry = combine(F.col("_summary")).over(scanned).alias("_carry")
+    carried = with_packed_key(rows, group).join(summaries.select(*PACKED_KEY, carry), PACKED_KEY)
+    return carried, Window.partitionBy(*PACKED_KEY).orderBy(direction(order))

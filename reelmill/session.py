@@ -21,6 +21,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods; Spark then runs the stage operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

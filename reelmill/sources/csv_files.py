@@ -3,11 +3,12 @@
 Spark's CSV reader applies one header to all files by position, can't tell a short record from
 empty fields, and gives a file with multi-line fields to a single task. So the files are read as
 text and cut up by column expressions instead. Ordinary files are parsed where they are read,
-without a shuffle. Large ones are read in blocks of lines, and a running count of quotes tells
+without a shuffle. Large ones are read in slices of lines, and a running count of quotes tells
 which lines continue a record.
 
 The dialect: UTF-8, commas, LF or CRLF, and double quotes around fields that hold commas, line
-breaks or doubled quotes. A leading byte order mark and empty lines mean nothing.
+breaks or doubled quotes. A leading byte order mark and empty lines mean nothing. A lone quote
+within an unquoted field is kept as text, but in a large file it would join lines.
 """
 
 from __future__ import annotations
@@ -20,19 +21,20 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.names import name_key, name_key_sql, quoted, standard_name
 from reelmill.operators.joins import lookup
-from reelmill.operators.ordered import SLICE, running_total
 from reelmill.session import materialize
-from reelmill.sources.input_files import SOURCE_FILE
+from reelmill.sources.input_files import SLICE_START, SOURCE_FILE
 
 RECORD_NUMBER = "_recordNumber"
 
 # More different headers than this mean that some files start with data instead.
 MAX_HEADERS = 10_000
 
-# Quantifiers are possessive, so that a long field needs no stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\uFEFF)?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
-_FIELD_AND_COMMA = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
+# Repeated groups are possessive, so that a long field needs no stack.
+_IN_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}")?+(?:[^,\r\n]+|\r(?!\n))*+'
+_RECORD = rf"(?:\A\x{{FEFF}})?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
+_FIELD_CONTENT = rf'"?((?<="){_IN_QUOTES}(?=",)|(?<!")[^,]*)"?,'
+_UNESCAPED = """replace({}, '""', '"')"""
 
 
 class CsvFiles:
@@ -43,8 +45,12 @@ class CsvFiles:
 
         ``lines`` holds further files line by line, in the order in which they were scanned.
         """
-        self._texts = texts
-        self._large = None if lines is None else materialize(_records_from_lines(lines))
+        first = f"nullif(regexp_extract(text, r'{_RECORD}', 1), '') AS record"
+        self._small = _as_header(texts.selectExpr("*", first))
+        self._large = self._large_headers = None
+        if lines is not None:
+            self._large = _records_from_lines(lines)
+            self._large_headers = materialize(_as_header(self._large.where(f"{RECORD_NUMBER} = 0")))
 
     @classmethod
     def from_scan(cls, pieces: DataFrame) -> CsvFiles:
@@ -60,32 +66,19 @@ class CsvFiles:
 
     def headers(self) -> DataFrame:
         """One row per file: ``header`` fields (null without any) and the number of ``records``."""
-        count = F.greatest(F.regexp_count("text", F.lit(_RECORD)) - 1, F.lit(0)).cast("long")
-        small = self._with_header().withColumn("records", count).drop("text")
-        if self._large is None:
-            return small
-        counts = self._large.groupBy(SOURCE_FILE).agg(F.max(RECORD_NUMBER).alias("records"))
-        return small.unionByName(self._large_headers().join(counts, SOURCE_FILE, "left"))
+        count = f"greatest(regexp_count(text, r'{_RECORD}') - 1, 0L) AS records"
+        files = self._small.selectExpr("*", count).drop("text")
+        if self._large is not None:
+            counts = self._large.groupBy(SOURCE_FILE).agg(F.max(RECORD_NUMBER).alias("records"))
+            files = files.unionByName(self._large_headers.join(counts, SOURCE_FILE, "left"))
+        return files
 
     def records(self) -> DataFrame:
         """One row per record after a header, numbered from 1 within its file.
 
-        It has the record's ``fields``, the file's ``header`` and that header's ``columnKeys``.
+        It has the record's ``fields`` and the file's ``header``.
         """
-        texts = self._with_header().withColumn("columnKeys", _column_keys("header"))
-        each = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 1))
-        parts = [texts.select(*texts.drop("text").columns, each.alias(RECORD_NUMBER, "record"))]
-        if self._large is not None:
-            headers = self._large_headers().withColumn("columnKeys", _column_keys("header"))
-            parts.append(lookup(self._large, materialize(headers), [SOURCE_FILE], "inner"))
-        return (
-            reduce(DataFrame.unionByName, parts)
-            .where(F.col(RECORD_NUMBER) > 0)
-            .withColumns(
-                {RECORD_NUMBER: F.col(RECORD_NUMBER).cast("long"), "fields": _fields("record")}
-            )
-            .drop("record")
-        )
+        return self._records().withColumn("fields", _unescaped("fields")).drop("columnKeys")
 
     def table(self, known_names: Iterable[str] = ()) -> DataFrame:
         """All records under the union of the headers, as untrimmed text, with their lineage.
@@ -95,16 +88,30 @@ class CsvFiles:
         A header without letters or digits is named for its place, like ``_column3``. Empty and
         missing fields are null, and surplus ones are dropped.
         """
-        values = [
-            f"nullif(get(fields, int(array_position(columnKeys, '{key}')) - 1), '') {quoted(name)}"
-            for key, name in self._column_names(known_names).items()
-        ]
-        return self.records().selectExpr(*values, SOURCE_FILE, RECORD_NUMBER)
+        names = self._column_names(known_names)
+        places = ", ".join(f"array_position(columnKeys, '{key}')" for key in names)
+        records = self._records(f"transform(array({places}), place -> int(place) - 1) AS places")
+        # One loop for all columns: spelled out for each, the code grows too long for the JIT.
+        value = _UNESCAPED.format("nullif(get(given, place), '')")
+        values = f"zip_with(places, array_repeat(fields, {len(names)}), (place, given) -> {value})"
+        columns = [f"get(values, {n}) AS {quoted(name)}" for n, name in enumerate(names.values())]
+        lineage = (SOURCE_FILE, RECORD_NUMBER)
+        return records.selectExpr(f"{values} AS values", *lineage).selectExpr(*columns, *lineage)
+
+    def _records(self, *per_file: str) -> DataFrame:
+        """Records with quotes still doubled. ``per_file`` columns are computed once for a file."""
+        each = f"posexplode(regexp_extract_all(text, r'{_RECORD}', 1)) AS ({RECORD_NUMBER}, record)"
+        parts = [self._small.selectExpr("*", *per_file).selectExpr("*", each).drop("text")]
+        if self._large is not None:
+            headers = self._large_headers.selectExpr("*", *per_file)
+            parts.append(lookup(self._large, headers, [SOURCE_FILE], "inner"))
+        columns = {RECORD_NUMBER: F.expr(f"bigint({RECORD_NUMBER})"), "fields": _fields("record")}
+        records = reduce(DataFrame.unionByName, parts).where(f"{RECORD_NUMBER} > 0")
+        return records.withColumns(columns).drop("record")
 
     def _column_names(self, known_names: Iterable[str]) -> dict[str, str]:
-        keyed = F.arrays_zip(_column_keys("header").alias("key"), "header")
-        spellings = self.headers().select(F.inline(keyed)).groupBy("key").agg(F.min("header"))
-        found = dict(spellings.limit(MAX_HEADERS + 1).collect())
+        keyed = self.headers().selectExpr("inline(arrays_zip(columnKeys, header)) AS (key, name)")
+        found = dict(keyed.groupBy("key").agg(F.min("name")).limit(MAX_HEADERS + 1).collect())
         if len(found) > MAX_HEADERS:
             raise ValueError(f"Over {MAX_HEADERS} different headers: do all files start with one?")
         names = {name_key(name): name for name in known_names if name_key(name) in found}
@@ -112,52 +119,83 @@ class CsvFiles:
             names[key] = key if key.startswith("_") else standard_name(found[key]).lstrip("_")
         return names
 
-    def _with_header(self) -> DataFrame:
-        first = F.expr(f"nullif(regexp_extract(text, r'{_RECORD}', 1), '')")
-        return self._texts.withColumn("header", first).withColumn("header", _fields("header"))
 
-    def _large_headers(self) -> DataFrame:
-        first = self._large.where(F.col(RECORD_NUMBER) == 0)
-        return first.select(SOURCE_FILE, _fields("record").alias("header"))
+def _fields(record: str) -> Column:
+    """A record's fields without the quotes around them."""
+    contents = f"regexp_extract_all({record} || ',', r'{_FIELD_CONTENT}', 1)"
+    return F.expr(f"""if(contains({record}, '"'), {contents}, split({record}, ','))""")
 
 
-def _records_from_lines(lines: DataFrame) -> DataFrame:
-    """Join lines into records, numbered from 0 within each file."""
-    marks = {
-        "line": F.monotonically_increasing_id(),
-        "quotes": F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"'))),
-        "empty": F.col("text").isin("", "\r"),
-    }
-    lines = materialize(lines.withColumns(marks))
-    lines = running_total(lines, [SOURCE_FILE], "line", F.col("quotes"), "quotesSoFar")
-    lines = lines.withColumn("starts", F.expr("(quotesSoFar - quotes) % 2 = 0"))
-    lines = lines.where("NOT (starts AND empty)")
-    lines = running_total(lines, [SOURCE_FILE], "line", F.expr("int(starts)"), "startsSoFar")
-    ends = F.expr("quotesSoFar % 2 = 0")
-    lines = lines.select(
-        SOURCE_FILE,
-        (F.col("startsSoFar") - 1).alias(RECORD_NUMBER),
-        SLICE,
-        "line",
-        F.when(ends, F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text")).alias("text"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "line", "text")))
-    return lines.groupBy(SOURCE_FILE, RECORD_NUMBER).agg(
-        F.array_join(in_order["text"], "\n").alias("record")
-    )
+def _unescaped(fields: str) -> Column:
+    return F.expr(f"transform({fields}, field -> {_UNESCAPED.format('field')})")
 
 
-def _fields(record: str) -> Column:
-    return F.expr(
-        f"""CASE WHEN contains({record}, '"') THEN transform(
-                regexp_extract_all({record} || ',', r'{_FIELD_AND_COMMA}', 1),
-                field -> if(field LIKE '"%"',
-                            replace(substr(field, 2, length(field) - 2), '""', '"'),
-                            field))
-            ELSE split({record}, ',') END"""
+def _as_header(rows: DataFrame) -> DataFrame:
+    """Replace ``record`` by its fields as ``header``, and by the ``columnKeys`` that they feed."""
+    key = f"coalesce(nullif({name_key_sql('name')}, ''), '_column' || (place + 1))"
+    return (
+        rows.withColumn("header", _fields("record"))
+        .withColumn("header", _unescaped("header"))
+        .selectExpr("*", f"transform(header, (name, place) -> {key}) AS columnKeys")
+        .drop("record", RECORD_NUMBER)
     )
 
 
-def _column_keys(header: str) -> Column:
-    key = f"coalesce(nullif({name_key_sql('field')}, ''), '_column' || (place + 1))"
-    return F.expr(f"transform({header}, (field, place) -> {key})")
+def _records_from_lines(lines: DataFrame) -> DataFrame:
+    """Join lines into records, numbered from 0 within each file.
+
+    Only the lines of records that span several are shuffled again.
+    """
+    lines = _numbered_lines(lines).withColumn(
+        "text", F.expr(r"if(ends AND endswith(text, '\r'), left(text, length(text) - 1), text)")
+    )
+    in_order = f"sort_array(collect_list(struct({SLICE_START}, line, text))).text"
+    joined = (
+        lines.where("NOT (starts AND ends)")
+        .groupBy(SOURCE_FILE, RECORD_NUMBER)
+        .agg(F.expr(rf"array_join({in_order}, '\n') AS record"))
+    )
+    single = lines.where("starts AND ends AND filled").select(SOURCE_FILE, RECORD_NUMBER, "text")
+    return joined.union(single)
+
+
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's record number, and whether it ``starts`` and ``ends`` that record.
+
+    A slice of a file may begin outside or inside quotes. Its records are counted for both cases,
+    and one summary row per slice then tells which case holds and how many records came before.
+    """
+    so_far = f"OVER (PARTITION BY {SLICE_START}, {SOURCE_FILE} ORDER BY line)"
+    lines = materialize(
+        lines.selectExpr(
+            "*",
+            "monotonically_increasing_id() AS line",
+            """octet_length(text) - octet_length(replace(text, '"')) AS quotes""",
+            r"text NOT IN ('', '\r') AS filled",
+        )
+        .selectExpr("*", f"(sum(quotes) {so_far} - quotes) % 2 AS parity")
+        .selectExpr(
+            "*",
+            f"count_if(filled AND parity = 0) {so_far} AS ifOutside",
+            f"count_if(filled AND parity = 1) {so_far} AS ifInside",
+        )
+    )
+    in_file = f"OVER (PARTITION BY {SOURCE_FILE} ORDER BY {SLICE_START})"
+    started = "if(inside = 1, ifInside, ifOutside)"
+    slices = (
+        lines.groupBy(SOURCE_FILE, SLICE_START)
+        .agg(
+            F.expr("sum(quotes) AS quotes"),
+            F.expr("max(ifOutside) AS ifOutside"),
+            F.expr("max(ifInside) AS ifInside"),
+        )
+        .selectExpr("*", f"(sum(quotes) {in_file} - quotes) % 2 AS inside")
+        .selectExpr(SOURCE_FILE, SLICE_START, "inside", f"{started} AS started")
+        .selectExpr("*", f"sum(started) {in_file} - started AS before")
+    )
+    return lines.join(materialize(slices), [SOURCE_FILE, SLICE_START]).selectExpr(
+        "*",
+        f"before + {started} - 1 AS {RECORD_NUMBER}",
+        "parity = inside AS starts",
+        "(parity + quotes) % 2 = inside AS ends",
+    )

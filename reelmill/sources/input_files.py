@@ -10,20 +10,27 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.names import sql_string
-from reelmill.operators.ordered import SLICE
 from reelmill.session import task_count
 from reelmill.sources import folders
 
 SOURCE_FILE = "_sourceFile"
 
+# For a file that is read by line: the byte at which the slice of the task that read it starts.
+SLICE_START = "_sliceStart"
+
 # Up to this many new files are picked from the listing by name; more are found by a join.
 MAX_NAMED_FILES = 50_000
 
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
+_SIZE = "_metadata.file_size"
+_SCHEMAS = {
+    "binaryFile": "path string, modificationTime timestamp, length long, content binary",
+    "text": "value string",
+}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -87,16 +94,16 @@ class InputFiles:
 
     def _pieces(self, split_above: int, stream: bool, **options: object) -> DataFrame:
         """The size conditions apply to the listing, so only one of the two scans opens a file."""
-        is_small = F.col("_metadata.file_size") <= split_above
-
-        def read(whole: bool, *position: Column) -> DataFrame:
-            text = self._read("text", stream, wholetext=whole, lineSep="\n", **options)
-            return text.where(is_small if whole else ~is_small).select(
-                SOURCE_FILE, F.col("value").alias("text"), F.lit(whole).alias("whole"), *position
-            )
-
-        lines = read(False, F.col("_metadata.file_block_start").alias(SLICE))
-        return read(True).unionByName(lines, allowMissingColumns=True)
+        small = self._read("binaryFile", stream, **options).where(f"{_SIZE} <= {split_above:d}")
+        large = self._read("text", stream, lineSep="\n", **options)
+        lines = large.where(f"{_SIZE} > {split_above:d}").selectExpr(
+            SOURCE_FILE,
+            "value AS text",
+            "false AS whole",
+            f"_metadata.file_block_start AS {SLICE_START}",
+        )
+        texts = small.selectExpr(SOURCE_FILE, "string(content) AS text", "true AS whole")
+        return texts.unionByName(lines, allowMissingColumns=True)
 
     def _read(self, file_format: str, stream: bool, **options: object) -> DataFrame:
         options.update(recursiveFileLookup=True, pathGlobFilter=self.names)
@@ -109,7 +116,7 @@ class InputFiles:
         encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
         absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         root_length = len(re.sub(_SCHEME_AND_HOST, "", self.root).rstrip("/"))
-        files = reader.load(path, file_format, **options).withColumn(
+        files = reader.load(path, file_format, _SCHEMAS[file_format], **options).withColumn(
             SOURCE_FILE, F.substr(absolute, F.lit(root_length + 2))
         )
         if self.depth is None:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedupe import keep_best
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import PACKED_KEY, lookup, with_packed_key
 from reelmill.session import materialize
 from reelmill.settings import Settings
 from reelmill.sources.tables import Table
@@ -91,24 +91,24 @@ def upsert(
 def append_unseen(
     table: Table, rows: DataFrame, identity: Sequence[str], partition_by: str, settings: Settings
 ) -> None:
-    """Append, once each, the rows whose ``identity`` the table doesn't hold yet.
+    """Append the rows whose ``identity`` the table doesn't hold yet; of copies, only one.
 
     Of a large table, only the identities that arrived again go on to the comparison. The scan
     for them skips files outside the arrivals' range, and needs no shuffle while arrivals are few.
     """
-    rows = rows.dropDuplicates(list(identity))
+    rows = keep_best(with_packed_key(rows, identity), PACKED_KEY, [], tie_break=[partition_by])
     if not table.restore():
-        table.replace(rows.hint("rebalance", partition_by), partition_by)
+        table.replace(rows.drop(*PACKED_KEY).hint("rebalance", partition_by), partition_by)
         return
-    seen = table.read().select(*identity)
+    seen = with_packed_key(table.read(), identity)
     if table.size_in_bytes() > settings.shard_bytes:
         rows = materialize(rows)
         leading = F.col(identity[0])
         in_range = leading.between(*rows.agg(F.min(leading), F.max(leading)).first())
-        seen = seen.where(in_range | leading.isNull())
-        seen = lookup(seen, rows.select(*identity), identity, "left_semi")
-    unseen = lookup(rows, seen.distinct(), identity, "left_anti")
-    table.append(unseen.hint("rebalance", partition_by), merge_schema=settings.merge_schema)
+        seen = seen.where(in_range | leading.isNull()).join(rows, PACKED_KEY, "left_semi")
+    unseen = rows.join(seen.select(*PACKED_KEY).distinct(), PACKED_KEY, "left_anti")
+    unseen = unseen.drop(*PACKED_KEY).hint("rebalance", partition_by)
+    table.append(unseen, merge_schema=settings.merge_schema)
 
 
 def rows_with_keys(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
