@@ -26,9 +26,10 @@ def most_voted_unlisted(
 
 def rating_at_change(changes: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each catalog change with the rating that the feed had last published for its film."""
+    rated = ratings.where("imdbRating IS NOT NULL")
     return as_of_join(
         changes.select("updateId", *FILM_KEY, "changedAt").distinct(),
-        ratings.where("imdbRating IS NOT NULL").select(*FILM_KEY, "recordId", "exportedAt", *SCORES),
+        rated.select(*FILM_KEY, "recordId", "exportedAt", *SCORES),
         FILM_KEY,
         "changedAt",
         "exportedAt",

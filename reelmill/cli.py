@@ -9,7 +9,7 @@ from dataclasses import MISSING, fields
 from pyspark.sql import DataFrame
 
 from reelmill.plans import bronze, gold, jobs, reports, silver
-from reelmill.quality import conformance
+from reelmill.quality import audit, conformance
 from reelmill.session import build_session, working_storage
 from reelmill.settings import Settings, WriteMode
 from reelmill.streaming.layers import start_rating_files_to_bronze
@@ -57,7 +57,8 @@ def check_gold(warehouse: Warehouse) -> None:
 def list_superseded(warehouse: Warehouse) -> None:
     """Print the folders that no table uses any more, for the storage's owner to remove."""
     published = [warehouse.table("gold", name) for name in reports.REPORTS]
-    for table in [*warehouse.tables.values(), *published]:
+    findings = [audit.findings(warehouse, check) for check in audit.CHECKS]
+    for table in [*warehouse.tables.values(), *published, *findings]:
         for folder in table.superseded_folders():
             print(folder)
 
@@ -94,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     add("reload", silver.reload_rating_years).add_argument("years", type=int, nargs="+")
     add("repair", gold.repair)
     add("check", check_gold)
+    add("audit", audit.run)
     add("reports", show_reports)
     add("preview", show_previews)
     add("sql", show_query).add_argument("statement")

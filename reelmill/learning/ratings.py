@@ -33,9 +33,8 @@ def estimate_ratings(movies: DataFrame) -> DataFrame:
     effects = materialize(_trait_effects(movies, mean))
     estimate = mean
     if count > len(TRAITS):
-        training = effects.where("split = 'train'").select(
-            array_to_vector(F.array(*TRAITS)).alias("features"), F.col("actualRating").alias("label")
-        )
+        features = array_to_vector(F.array(*TRAITS)).alias("features")
+        training = effects.where("split = 'train'").select(features, F.expr("actualRating label"))
         # Effects share the rating's scale. Standardizing would blow up those that are mere noise.
         model = LinearRegression(regParam=0.001, standardization=False).fit(training)
         terms = (F.col(trait) * float(weight) for trait, weight in zip(TRAITS, model.coefficients))
@@ -45,12 +44,12 @@ def estimate_ratings(movies: DataFrame) -> DataFrame:
     def error(prediction: Column) -> Column:
         return F.sqrt(F.avg((prediction - F.col("actualRating")) ** 2))
 
-    predictions = effects.select(*FILM_KEY, "split", "actualRating", estimate.alias("predictedRating"))
+    predictions = effects.withColumn("predictedRating", estimate).drop(*TRAITS)
     return holdout.report(predictions, "rating RMSE", error(F.col("predictedRating")), error(mean))
 
 
 def _trait_effects(movies: DataFrame, mean: Column) -> DataFrame:
-    """Per movie and trait, how far the *other* training movies with its values lie from the mean."""
+    """Per movie and trait, how far *other* training movies with its values lie from the mean."""
     values = F.create_map(*(part for trait in TRAITS for part in (F.lit(trait), list_items(trait))))
     own = F.when(F.col("split") == "train", F.col("actualRating") - mean).alias("own")
     identity = [*FILM_KEY, "split", "actualRating"]

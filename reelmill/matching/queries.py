@@ -8,12 +8,14 @@ from reelmill.matching import identity, recovery
 from reelmill.plans import gold, silver, views
 from reelmill.plans.gold import SCORES
 from reelmill.plans.silver import FILM_KEY
+from reelmill.session import materialize
 from reelmill.sources.deliveries import load
 
 
 def match_by_normalized_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings for unmatched movies whose titles differ only in case, spacing or punctuation."""
-    return recovery.by_folded_title(views.movie_keys(spark, data_dir), _films(spark, data_dir))
+    films = materialize(_films(spark, data_dir))
+    return recovery.by_folded_title(views.movie_keys(spark, data_dir), films)
 
 
 def match_by_nearest_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +25,14 @@ def match_by_nearest_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_by_edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings for unmatched movies whose title has a typo in one of the sources."""
-    return recovery.by_edit_distance(views.movie_keys(spark, data_dir), _films(spark, data_dir))
+    films = materialize(_films(spark, data_dir))
+    return recovery.by_edit_distance(views.movie_keys(spark, data_dir), films)
+
+
+def recovered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating for each unmatched movie that any of the three methods finds, and which did."""
+    films = materialize(_films(spark, data_dir))
+    return recovery.recover_ratings(materialize(views.movie_keys(spark, data_dir)), films)
 
 
 def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

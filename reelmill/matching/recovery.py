@@ -1,6 +1,7 @@
 """Find ratings for the movies that the exact join on title and year misses.
 
-Each function takes movies (one row per title and year) and films (each film's best rating).
+Each function takes movies (one row per title and year) and films (each film's best rating). All
+but :func:`by_nearest_year` read the films more than once, so those are best stored beforehand.
 """
 
 from __future__ import annotations
@@ -9,12 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import folded
-from reelmill.operators.dedupe import best_row
+from reelmill.operators.columns import stack
+from reelmill.operators.dedupe import best_row, keep_best
 from reelmill.operators.edit_distance import pairs_within
 from reelmill.operators.joins import lookup
 from reelmill.plans.gold import SCORES
 from reelmill.plans.silver import FILM_KEY
-from reelmill.session import materialize
+
+
+def recover_ratings(movies: DataFrame, films: DataFrame) -> DataFrame:
+    """A rating for each unmatched movie, from the safest ``method`` that finds one."""
+    same_year = F.col("releaseYear").alias("matchedYear")
+    same_title = F.col("title").alias("matchedTitle")
+    safest_first = {
+        "folded_title": by_folded_title(movies, films).select("*", same_year),
+        "nearest_year": by_nearest_year(movies, films).select("*", same_title),
+        "edit_distance": by_edit_distance(movies, films).select("*", same_year),
+    }
+    columns = (*FILM_KEY, "matchedTitle", "matchedYear", "imdbRating")
+    offers = {
+        method: matches.selectExpr(*columns, f"{risk} AS risk").where("imdbRating IS NOT NULL")
+        for risk, (method, matches) in enumerate(safest_first.items())
+    }
+    best = keep_best(stack("method", offers), FILM_KEY, [], tie_break=["risk"])
+    return best.select(*columns, "method")
 
 
 def unmatched(movies: DataFrame, films: DataFrame) -> DataFrame:
@@ -24,7 +43,6 @@ def unmatched(movies: DataFrame, films: DataFrame) -> DataFrame:
 
 def by_folded_title(movies: DataFrame, films: DataFrame) -> DataFrame:
     """Match on year and on the title's letters and digits in lower case; the best rated wins."""
-    films = materialize(films)
     best = films.groupBy(folded("title").alias("folded"), "releaseYear").agg(
         best_row(["title", *SCORES], SCORES, tie_break=["title"]).alias("best"),
         F.count("*").alias("candidates"),
@@ -57,7 +75,6 @@ def by_nearest_year(movies: DataFrame, films: DataFrame, max_gap: int = 2) -> Da
 
 def by_edit_distance(movies: DataFrame, films: DataFrame, max_distance: int = 2) -> DataFrame:
     """Match on year and a title at most ``max_distance`` edits away; the closest wins."""
-    films = materialize(films)
     pairs = pairs_within(
         unmatched(movies, films), films, ["releaseYear"], "title", max_distance, "matchedTitle"
     )

@@ -20,7 +20,7 @@ def director_actor_pairs(movies: DataFrame, min_movies: int = 2) -> DataFrame:
         movies.select(F.explode(list_items("director")).alias("director"), "cast", "releaseYear")
     )
     totals = directed.groupBy("director").agg(F.count("*").alias("directed"))
-    regulars = lookup(directed, totals.where(F.col("directed") >= min_movies), ["director"], "inner")
+    regulars = lookup(directed, totals.where(f"directed >= {min_movies:d}"), ["director"], "inner")
     return (
         spread(regulars)
         .withColumn("actor", F.explode(list_items("cast")))
@@ -38,9 +38,8 @@ def director_actor_pairs(movies: DataFrame, min_movies: int = 2) -> DataFrame:
 
 def similar_movies(movies: DataFrame, limit: int = 5, min_shared: int = 2) -> DataFrame:
     """Each movie's most similar movies by the share of directors and cast they have in common."""
-    sets = materialize(
-        movies.select(F.col("rowId").alias("id"), "title", list_items("director", "cast").alias("items"))
-    )
+    people = list_items("director", "cast").alias("items")
+    sets = materialize(movies.select(F.col("rowId").alias("id"), "title", people))
     titles = sets.select("id", "title")
     similar = most_similar_sets(sets, limit, min_shared).join(titles, "id")
     return lookup(similar, titles.toDF("other", "similarTitle"), ["other"], "inner").selectExpr(

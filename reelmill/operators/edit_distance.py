@@ -52,7 +52,8 @@ def single_edit_links(texts: DataFrame, node: str, keys: Sequence[str], text: st
     """
     gap = F.explode(F.sequence(F.lit(0), F.length(text))).alias("gap")
     rest = _without(text, "gap")
-    hashed = spread(texts).select("*", gap).select(node, "gap", F.xxhash64(*keys, rest).alias("hash"))
+    signature = F.xxhash64(*keys, rest).alias("hash")
+    hashed = spread(texts).select("*", gap).select(node, "gap", signature)
     same_hash = Window.partitionBy("hash")
     shared = hashed.withColumn("shared", F.min(node).over(same_hash) < F.max(node).over(same_hash))
     variants = shared.where("shared").join(texts, node).withColumn("rest", rest)
@@ -104,7 +105,7 @@ def _segments(
 
 def _crowded_blocks(probes: DataFrame, entries: DataFrame, limit: int) -> DataFrame:
     """The blocks with more pairs than their texts have deletion variants."""
-    members = probes.withColumn("probe", F.lit(True)).union(entries.withColumn("probe", F.lit(False)))
+    members = probes.selectExpr("*", "true AS probe").union(entries.selectExpr("*", "false"))
     variants = f"sum(power(length(rest) + 1, {limit}) / factorial({limit}))"
     return (
         members.groupBy("block")

@@ -47,7 +47,9 @@ def most_similar_sets(
         .agg(F.expr("int(sum(rare) + max(common)) AS shared"))
         .where(F.col("shared") >= min_shared)
         .selectExpr(
-            "stack(2, a, b, b, a) AS (id, other)", "shared", "shared / (sizes - shared) AS similarity"
+            "stack(2, a, b, b, a) AS (id, other)",
+            "shared",
+            "shared / (sizes - shared) AS similarity",
         )
     )
     return top_per_key(pairs, ["id"], [highest("similarity"), lowest("other")], limit)
@@ -77,15 +79,28 @@ def _meet_on_items(rare: DataFrame) -> DataFrame:
 
 
 def _meet_on_teams(profiles: DataFrame, limit: int, min_shared: int, crowd: int) -> DataFrame:
-    """Pair each set with all that could be among its best through common items alone."""
-
-    def smallest(rows: DataFrame, *keys: str) -> DataFrame:
-        # One more than the limit, since a set may find itself among them.
-        return top_per_key(rows, keys, [lowest("size"), lowest("id")], limit + 1).drop("place")
+    """Pair each set with all that could be among its best through common items alone.
 
+    Sets with the same common items are alike here, so only their smallest enter the search, and
+    what those are offered goes for all of them.
+    """
     profiles = profiles.where(F.size("common") >= min_shared)
-    entrants = materialize(smallest(profiles, "common"))
-    steps = entrants.selectExpr("id", "size", "common", "posexplode(common) AS (at, item)").selectExpr(
+    entrants = materialize(_smallest(profiles, ["common"], limit))
+    offered = _offers(entrants, limit, min_shared, crowd).join(entrants, "id")
+    offered = offered.selectExpr("common AS profile", "leader").distinct()
+    leaders = offered.join(entrants.alias("y"), F.expr("leader = y.id"))
+    joined = profiles.alias("x").join(leaders, F.expr("x.common = profile AND x.id <> y.id"))
+    return _meetings(joined, rare=0)
+
+
+def _offers(entrants: DataFrame, limit: int, min_shared: int, crowd: int) -> DataFrame:
+    """Each entrant's ``id`` with every ``leader`` of the teams that it is a member of.
+
+    Members whose items after the team are equal are of one kind. A team's leaders are the smallest
+    of each kind or, if it is crowded, the smallest of all.
+    """
+    items = entrants.selectExpr("id", "size", "common", "posexplode(common) AS (at, item)")
+    steps = items.selectExpr(
         "id",
         "size",
         "array(item) AS team",
@@ -95,24 +110,24 @@ def _meet_on_teams(profiles: DataFrame, limit: int, min_shared: int, crowd: int)
     teams = steps
     for _ in range(min_shared - 1):
         teams = _extend(teams, steps)
-    offers = []
     teams = materialize(teams)
+
+    # Extending pays off only if a team has more kinds of members than they have subsets left.
+    is_crowded = f"count(DISTINCT continuation) > greatest({crowd}, pow(2, avg(remaining)))"
+    offers = []
     while not offers or not teams.isEmpty():
-        # Extending pays off only if a team has more kinds of members than they have subsets left.
-        crowded = teams.groupBy("team").agg(
-            F.expr(f"count(DISTINCT continuation) > greatest({crowd}, pow(2, avg(remaining))) crowded")
-        )
-        teams = lookup(teams, materialize(crowded.where("crowded")), ["team"])
+        crowded = teams.groupBy("team").agg(F.expr(f"{is_crowded} AS crowded")).where("crowded")
+        teams = lookup(teams, materialize(crowded), ["team"])
         kinds = teams.withColumn("kind", F.expr("if(crowded, '', continuation)"))
-        leaders = smallest(kinds, "team", "kind").select("team", F.col("id").alias("leader"))
+        leaders = _smallest(kinds, ["team", "kind"], limit).selectExpr("team", "id AS leader")
         offers.append(teams.join(leaders, "team").select("id", "leader"))
         teams = materialize(_extend(teams.where("crowded"), steps))
+    return reduce(DataFrame.union, offers).distinct()
 
-    offered = reduce(DataFrame.union, offers).distinct().join(entrants, "id")
-    offered = offered.selectExpr("common AS profile", "leader").distinct()
-    leaders = offered.join(entrants.alias("y"), F.expr("leader = y.id"))
-    joined = profiles.alias("x").join(leaders, F.expr("x.common = profile AND x.id <> y.id"))
-    return _meetings(joined, rare=0)
+
+def _smallest(sets: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """Each key's smallest sets: one more than ``limit``, since a set may find itself among them."""
+    return top_per_key(sets, keys, [lowest("size"), lowest("id")], limit + 1).drop("place")
 
 
 def _extend(teams: DataFrame, steps: DataFrame) -> DataFrame:

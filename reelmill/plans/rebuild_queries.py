@@ -128,8 +128,8 @@ def layer_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     gold.run(warehouse)
 
     def numbered(preview: DataFrame) -> DataFrame:
-        shown = preview.agg(F.collect_list(F.struct("title")).alias("rows"))
-        return shown.select(F.posexplode("rows")).selectExpr("pos + 1 AS previewNumber", "col.title")
+        shown = preview.select(F.posexplode(F.collect_list(F.struct("title"))))
+        return shown.selectExpr("pos + 1 AS previewNumber", "col.title")
 
     previews = reports.previews(warehouse)
     return stack("tableName", {role: numbered(rows) for role, rows in previews.items()})
@@ -173,7 +173,8 @@ def warehouse_over_files(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _known_fields(table: Table, fields: tuple[str, ...]) -> DataFrame:
-    return ensure_columns(table.read(), dict.fromkeys(fields, "string")).select(*fields, SOURCE_FILE)
+    records = ensure_columns(table.read(), dict.fromkeys(fields, "string"))
+    return records.selectExpr(*fields, SOURCE_FILE)
 
 
 def _with_bronze_ratings(spark: SparkSession, data_dir: str) -> Warehouse:

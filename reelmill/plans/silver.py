@@ -112,6 +112,13 @@ def origin_columns(rows: DataFrame, identifier: str) -> list[str]:
     return [identifier] if has_column(rows, identifier) else drop_internal(rows).columns
 
 
+def identified(rows: DataFrame, identifier: str) -> DataFrame:
+    """Give records from files, which carry no id, their file and number there as ``identifier``."""
+    if not has_column(rows, RECORD_NUMBER):
+        return rows
+    return rows.withColumn(identifier, F.struct(SOURCE_FILE, RECORD_NUMBER)).drop(RECORD_NUMBER)
+
+
 def current_listings(titles: DataFrame, keys: Sequence[str] = TITLE_KEY) -> DataFrame:
     """One typed listing per key: its latest change if it has any, else the preferred original.
 
@@ -220,7 +227,7 @@ def _mark_loaded(table: Table, bronze_run: int) -> None:
 
 def _cleaned_source(raw: DataFrame) -> DataFrame:
     rows = bronze.standardize(raw)
-    if all(name.startswith("_") for name in rows.columns):
+    if all(name.startswith("_") or name in ("rowId", "recordId") for name in rows.columns):
         # An input folder without files has no headers, and so only lineage columns.
         rows = ensure_columns(rows, dict.fromkeys(FILM_KEY, "string"))
     if not has_column(rows, "title"):

@@ -15,9 +15,11 @@ from reelmill.sources.input_files import SOURCE_FILE
 def file_lineage(raw: DataFrame) -> DataFrame:
     """Per source file: its year, where that was found, and its records from other years."""
     # Inside a struct, the path escapes the trimming of text columns.
-    ratings = silver.type_ratings(bronze.standardize(raw).withColumn("stored", F.struct(SOURCE_FILE)))
-    records = ratings.groupBy(F.col(f"stored.{SOURCE_FILE}").alias("sourceFile"), "releaseYear").agg(
-        F.count("*").alias("rows"), F.count_distinct("recordId").alias("ids")
+    with_path = bronze.standardize(raw).withColumn("stored", F.struct(SOURCE_FILE))
+    records = (
+        silver.type_ratings(with_path)
+        .groupBy(F.col(f"stored.{SOURCE_FILE}").alias("sourceFile"), "releaseYear")
+        .agg(F.count("*").alias("rows"), F.count_distinct("recordId").alias("ids"))
     )
     year_from = (
         F.when(F.isnotnull(folder_year("sourceFile")), "folder")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.parsing import safe_int
 from reelmill.functions.text import cleaned
+from reelmill.operators.columns import ensure_columns
 from reelmill.operators.filters import require_keys
 from reelmill.operators.joins import left_enrich, lookup
 from reelmill.plans import bronze, silver
@@ -19,7 +20,7 @@ _RULES = {"director": "_hasDirector", "date": "_addedOn", "show_id": "showId"}
 
 def rejected_titles(raw: DataFrame) -> DataFrame:
     """The listings that silver drops for lack of a title, with all raw fields in ``rawTitle``."""
-    titles = bronze.standardize(raw).select(
+    titles = ensure_columns(bronze.standardize(raw), dict.fromkeys(FILM_KEY, "string")).select(
         F.struct("*").alias("rawTitle"),
         "rowId",
         cleaned("title").alias("title"),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.columns import stack
-from reelmill.plans import silver, views
+from reelmill.plans import jobs, silver, views
+from reelmill.plans.rebuild_queries import warehouse_over_files
 from reelmill.plans.silver import FILM_KEY
-from reelmill.quality import conformance, feed, files, losses, profiles
+from reelmill.quality import audit, conformance, feed, files, losses, profiles
 from reelmill.session import materialize
 from reelmill.sources.csv_files import CsvFiles
 from reelmill.sources.deliveries import load
@@ -100,6 +101,14 @@ def layer_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.row_fates(views.listings(spark, data_dir), ratings)
 
 
+def file_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the CSV files through all layers, then account for each of their records."""
+    warehouse = warehouse_over_files(spark, data_dir)
+    jobs.run_all(warehouse)
+    audit.run(warehouse, ["row_fates"])
+    return audit.findings(warehouse, "row_fates").read()
+
+
 def duplicate_listings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each duplicate listing was discarded, and for which other."""
     return losses.discarded_listings(views.listings(spark, data_dir))

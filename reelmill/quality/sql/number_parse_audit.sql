@@ -7,7 +7,7 @@ WITH parsed AS (
     WHERE columnName SIMILAR TO '.*(score|rating|year|votes|runtime|runtime_min|person_id)'
       AND NOT (tableName = 'title_rows' AND columnName = 'rating')
 )
-SELECT tableName, columnName, count(*) - count(value) AS blankRows, count(number) AS readableRows,
+SELECT tableName, columnName, count(id) - count(value) AS blankRows, count(number) AS readableRows,
        count(value) - count(number) AS unreadableRows,
        min(number) AS minValue, max(number) AS maxValue,
        first(value ORDER BY uses DESC, value) FILTER (value IS NOT NULL AND number IS NULL)

@@ -1,4 +1,4 @@
-SELECT tableName, columnName, count(*) - count(raw) AS nullRows,
+SELECT tableName, columnName, count(id) - count(raw) AS nullRows,
        count(raw) - count(value) AS emptyRows, count(*) FILTER (raw <> value) AS paddedRows,
        max(length(raw))::INTEGER AS maxLength, count(DISTINCT value) AS distinctValues,
        first(value ORDER BY uses DESC, value) AS topValue, max(uses) AS topRows

@@ -15,8 +15,9 @@ from reelmill.plans.silver import FILM_KEY, TITLE_KEY
 
 def latest_change_per_show(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent change made to each listing id."""
-    changes = views.title_changes(spark, data_dir).select("showId", "updateId", "changedAt", "title")
-    return keep_best(changes, ["showId"], [highest("changedAt")], tie_break=["updateId"])
+    changes = views.title_changes(spark, data_dir)
+    latest = keep_best(changes, ["showId"], [highest("changedAt")], tie_break=["updateId"])
+    return latest.select("showId", "updateId", "changedAt", "title")
 
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +28,8 @@ def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row of the first export that gold would choose for each movie, had silver kept all."""
-    listings = require_keys(views.listings(spark, data_dir), ["title"])
-    return gold.best_listings(listings).select(*FILM_KEY, "rowId", "showId", "imdbRating", "duration")
+    best = gold.best_listings(require_keys(views.listings(spark, data_dir), ["title"]))
+    return best.select(*FILM_KEY, "rowId", "showId", "imdbRating", "duration")
 
 
 def best_rating_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def best_rating_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_catalog_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per movie from all deliveries: the one with the catalog's own best score."""
     listings = require_keys(silver.type_titles(views.raw_listings(spark, data_dir)), ["title"])
-    return gold.one_row_per_movie(gold.movie_listings(listings).select(*FILM_KEY, "showId", *SCORES))
+    movies = gold.movie_listings(listings).select(*FILM_KEY, "showId", *SCORES)
+    return gold.one_row_per_movie(movies)
 
 
 def movies_beside_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +58,5 @@ def preferred_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "imdbRating": ["feed_imdbRating", "imdbScore"],
         "imdbVotes": ["feed_imdbVotes", "imdbVotes"],
     }
-    return prefer_columns(movies_beside_ratings(spark, data_dir), sources).select(*FILM_KEY, *SCORES)
+    movies = prefer_columns(movies_beside_ratings(spark, data_dir), sources)
+    return movies.select(*FILM_KEY, *SCORES)

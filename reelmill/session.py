@@ -49,7 +49,7 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = context.getCheckpointDir()
@@ -87,9 +87,9 @@ def working_storage(spark: SparkSession) -> Iterator[None]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Enough tasks to keep every core busy, within the session's number of shuffle partitions."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, 4 * spark.sparkContext.defaultParallelism)
+    """The session's number of shuffle partitions; on a single machine, at most two per core."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(tasks, 2 * spark.sparkContext.defaultParallelism) if _is_local(spark) else tasks
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -111,3 +111,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
             for step in steps
         ]
     return [step.result() for step in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

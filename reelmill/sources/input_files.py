@@ -26,7 +26,7 @@ SLICE_START = "_sliceStart"
 MAX_NAMED_FILES = 50_000
 
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
-_SIZE = "_metadata.file_size"
+_IS_COMPRESSED = "rlike(_metadata.file_name, '[.](gz|bz2|deflate|lz4|snappy|zst)$')"
 _SCHEMAS = {
     "binaryFile": "path string, modificationTime timestamp, length long, content binary",
     "text": "value string",
@@ -71,7 +71,8 @@ class InputFiles:
     def scan(self, split_above: int, known: DataFrame | None = None) -> DataFrame:
         """The files' ``text``: ``whole``, or by line for files of more than ``split_above`` bytes.
 
-        Files whose ``_sourceFile`` occurs in ``known`` are left out, as a rule unopened.
+        Compressed files, whose true size is unknown, are read by line. Files whose ``_sourceFile``
+        occurs in ``known`` are left out, as a rule unopened.
         """
         pieces = self._pieces(split_above, stream=False)
         if known is None:
@@ -93,10 +94,11 @@ class InputFiles:
         return self._pieces(split_above, stream=True, maxFilesPerTrigger=files_per_batch)
 
     def _pieces(self, split_above: int, stream: bool, **options: object) -> DataFrame:
-        """The size conditions apply to the listing, so only one of the two scans opens a file."""
-        small = self._read("binaryFile", stream, **options).where(f"{_SIZE} <= {split_above:d}")
-        large = self._read("text", stream, lineSep="\n", **options)
-        lines = large.where(f"{_SIZE} > {split_above:d}").selectExpr(
+        """The conditions apply to the listing, so only one of the two scans opens a file."""
+        is_small = f"_metadata.file_size <= {split_above:d} AND NOT {_IS_COMPRESSED}"
+        small = self._read("binaryFile", stream, **options).where(is_small)
+        large = self._read("text", stream, lineSep="\n", **options).where(f"NOT ({is_small})")
+        lines = large.selectExpr(
             SOURCE_FILE,
             "value AS text",
             "false AS whole",

@@ -3,7 +3,7 @@
 A small table is simply rewritten. One that has outgrown a shard is laid out, by its next merge,
 in partitions by a hash of the key; from then on a merge reads and rewrites only the shards that
 its keys fall in, and compares only the rows of those keys. The partition column's name records
-the number of shards.
+the number of shards, which is chosen anew whenever a merge touches them all.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def merge(
     merged = lookup(stored, arrived, keys, "left_anti").unionByName(
         resolved_with(lookup(stored, arrived, keys, "left_semi")), allowMissingColumns=True
     )
-    if column is None:
+    if column is None or (_is_shard(column) and touched is None):
         shards = min(math.ceil(table.size_in_bytes() / settings.shard_bytes), MAX_SHARDS)
         column = f"{_SHARD_PREFIX}{shards}"
     if _is_shard(column):

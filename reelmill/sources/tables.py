@@ -26,6 +26,9 @@ from reelmill.sources import folders
 _WRITE_FOLDER = re.compile(r"[0-9]{8}T[0-9]{12}-(whole|partitions)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The file _SUCCESS tells a complete write from one that stopped, so a cluster can't turn it off.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class SchemaMismatch(ValueError):
     """Rows were refused because of their columns; the table is unchanged."""
@@ -96,10 +99,9 @@ class Table:
         added = self.new_columns(rows, merge_schema)
         targets = self._partition_folders([self._write(rows, "partitions", column, values)])
         self._add_columns(added)
-        for value in set(targets) & set(self.partitions()):
-            target = sql_string(targets.pop(value))
-            self._alter(f"{_partition(column, value)} SET LOCATION {target}")
         self._add_partitions(column, targets)
+        for value, target in targets.items():
+            self._alter(f"{_partition(column, value)} SET LOCATION {sql_string(target)}")
 
     def new_columns(self, rows: DataFrame, allowed: bool = True) -> list[StructField]:
         """The columns that ``rows`` would add. Raises if not ``allowed``, or if a type differs."""
@@ -180,18 +182,24 @@ class Table:
         """The size of the last write of the whole table, and of what was appended to it."""
         return folders.size_in_bytes(self.spark, self._describe()["location"])
 
+    def written_at(self) -> str:
+        """When the data that readers see was written, as sortable text; empty if it's unknown."""
+        registered = posixpath.basename(self._describe()["location"]) if self.exists() else ""
+        current = [posixpath.basename(path) for path in self._current_folders()]
+        visible = current if registered in current else [registered]
+        return max(filter(_WRITE_FOLDER.fullmatch, visible), default="")
+
     def superseded_folders(self) -> list[str]:
-        """The folders of earlier writes, finished or not, that hold none of the table's rows."""
+        """The folders of earlier writes that neither the catalog nor :meth:`restore` would use."""
         current = self._current_folders()
         if not current:
             return []
-        needed = {current[0], *map(posixpath.dirname, self._partition_folders(current).values())}
-        return [path for path in self._write_folders() if path < current[-1] and path not in needed]
-
-    def written_at(self) -> str:
-        """When data was last replaced, as sortable text; empty if it came from elsewhere."""
-        names = map(posixpath.basename, self._current_folders())
-        return max(filter(_WRITE_FOLDER.fullmatch, names), default="")
+        needed = [current[0], *self._partition_folders(current).values()]
+        if self.exists():
+            needed += [self._describe()["location"], *self.read().inputFiles()]
+        names = {name for path in needed for name in path.split("/")}
+        earlier = (path for path in self._write_folders() if path < current[-1])
+        return [path for path in earlier if posixpath.basename(path) not in names]
 
     def _new_folder(self, extent: str) -> str:
         now = datetime.now(timezone.utc)
@@ -201,7 +209,7 @@ class Table:
         self, rows: DataFrame, extent: str, column: str | None, always: Sequence[int | None]
     ) -> str:
         location = self._new_folder(extent)
-        rows.write.save(location, self.file_format, partitionBy=column)
+        rows.write.option(MARK_SUCCESS, True).save(location, self.file_format, partitionBy=column)
         if column:
             written = self._partition_folders([location])
             # Empty partitions get a file without rows, from which the schema can be recovered.
@@ -275,7 +283,7 @@ class Table:
                 f"{_partition(column, value)} LOCATION {sql_string(location)}"
                 for value, location in locations.items()
             )
-            self._alter("ADD " + " ".join(clauses))
+            self._alter("ADD IF NOT EXISTS " + " ".join(clauses))
 
     def _alter(self, clause: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill.operators.dedupe import highest, keep_best
 from reelmill.operators.filters import keep_category
 from reelmill.plans import gold, silver
+from reelmill.plans.bronze import RUN_NUMBER
 from reelmill.plans.reports import TOP
 from reelmill.plans.silver import FILM_KEY, MOVIE
 from reelmill.sources.tables import Table
-from reelmill.streaming.runtime import StreamOptions, append_batch, first_arrivals, latest_published
+from reelmill.streaming.runtime import StreamOptions, append_batch, first_arrivals
 from reelmill.warehouse import Warehouse
 
 
@@ -34,26 +36,31 @@ def start_best_ratings(table: Table, ratings: DataFrame, options: StreamOptions)
 def start_daily_change_counts(
     table: Table, changes: DataFrame, options: StreamOptions, late_after_hours: int = 24
 ) -> StreamingQuery:
-    """Count catalog changes by the day they were made, appending changed days to ``table``."""
+    """Keep ``table`` at the number of catalog changes made on each day.
+
+    A day's ``_runNumber`` tells the batch that last changed it.
+    """
     counts = silver.type_titles(changes).selectExpr(
         "updateId",
         "date(changedAt) AS changeDay",
-        "1L AS updates",
         "if(title IS NULL, 1L, 0L) AS withoutTitle",
         f"if(landedAt - changedAt > INTERVAL {late_after_hours:d} HOURS, 1L, 0L) AS lateUpdates",
         "landedAt AS lastLandedAt",
     )
     totals = [F.sum(name).alias(name) for name in ("updates", "withoutTitle", "lateUpdates")]
-    totals += [F.max(name).alias(name) for name in ("lastLandedAt", "updateId")]
+    totals += [F.max(name).alias(name) for name in ("lastLandedAt", RUN_NUMBER)]
 
     def publish(rows: DataFrame, batch: int) -> None:
+        days = rows.withColumn(RUN_NUMBER, F.lit(batch + 1)).groupBy("changeDay").agg(*totals)
         if batch > 0:
-            so_far = latest_published(table, ["changeDay"], before=batch)
-            rows = rows.unionByName(so_far, allowMissingColumns=True)
-        days = rows.groupBy("changeDay").agg(*totals)
-        append_batch(table, days.where("updateId IS NOT NULL").drop("updateId"), batch)
-
-    return options.start(first_arrivals(counts), publish)
+            table.restore()
+            # If this batch is being repeated, its days' stored totals include it and are kept.
+            days = days.unionByName(table.read()).repartition("changeDay")
+            days = keep_best(days, ["changeDay", RUN_NUMBER], [highest("updates")], tie_break=[])
+            days = days.groupBy("changeDay").agg(*totals)
+        table.replace(days)
+
+    return options.start(first_arrivals(counts).selectExpr("*", "1L AS updates"), publish)
 
 
 def start_top_directors(

@@ -93,7 +93,7 @@ def stream_daily_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.scratch(spark).table("gold", "daily_change_counts")
     inbox, changes = _changes(spark, data_dir)
     replay(partial(monitors.start_daily_change_counts, table, changes), inbox)
-    return latest_published(table, ["changeDay"])
+    return table.read().drop(bronze.RUN_NUMBER)
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> tuple[Inbox, DataFrame]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 
 import pytest
@@ -95,6 +96,16 @@ def test_a_single_file_can_be_the_input(spark, tmp_path):
     assert rows_of(scanned(spark, f"{folder}/a.csv").table()) == [("Mill", "a.csv", 1)]
 
 
+def test_a_compressed_file_is_unpacked(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'title\n"Mill\nRace"\n'))
+    assert rows_of(scanned(spark, str(tmp_path)).table()) == [("Mill\nRace", "a.csv.gz", 1)]
+
+
+def test_a_lone_quote_is_text(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": 'a,b\n12" Reel,x\n"y",8"\n'})
+    assert rows_of(scanned(spark, folder).table(), "a", "b") == [('12" Reel', "x"), ("y", '8"')]
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         InputFiles.everything(spark, str(tmp_path / "mistyped"))

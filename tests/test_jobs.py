@@ -8,6 +8,7 @@ import pytest
 
 from reelmill import Warehouse, WriteMode, cli
 from reelmill.plans import bronze, gold, jobs, silver
+from reelmill.quality import audit
 from reelmill.sources.tables import SchemaMismatch
 from tests.support import frame_of, rows_of, write_files
 
@@ -108,6 +109,31 @@ def test_applying_the_same_arrivals_again_changes_nothing(spark, warehouse):
         assert sizes_of(warehouse)[2:] == [3, 2, 3]
 
 
+def test_an_audit_traces_its_findings_to_files_and_records(warehouse, tmp_path):
+    faulty = {
+        "catalog/b.csv": "show_id,type,title,release_year\ns9,Movie,Mill,2020\ns8,Movie, ,2020\n",
+        "ratings/2020/b.csv": "title,year,rating,certificate\nMill,TBA,1,\nMill,2020,71,R\n",
+    }
+    write_files(tmp_path, faulty)
+    jobs.run_all(warehouse)
+    audit.run(warehouse)
+
+    def found(check: str, *columns: str) -> list[tuple]:
+        return rows_of(audit.findings(warehouse, check).read(), *columns)
+
+    feed_file = "ratings/2020/b.csv"
+    assert found("rejected_titles", "sourceId", "reason") == [(("b.csv", 2), "no_title")]
+    assert found("rejected_ratings", "sourceId", "yearText") == [((feed_file, 1), "TBA")]
+    assert found("discarded_listings", "keptRowId", "decidedBy") == [(("a.csv", 1), "director")]
+    assert found("field_provenance", "recordId") == [(None,), ((feed_file, 2),)]
+    assert found("rating_conflicts", "title", "medianRating") == [("Mill", 39.0)]
+    assert found("disagreements", "titlesValue", "ratingsValue") == [("PG", "R")]
+    assert found("value_violations", "ruleName", "badValue") == [("rating_range", 71.0)]
+    assert found("file_lineage", "records", "otherYearRecords") == [(2, 0), (2, 1)]
+    assert found("match_coverage", "releaseYear", "matched") == [(2020, 1), (2021, 0)]
+    assert sum(count for (count,) in found("row_fates", "rowCount")) == sum(sizes_of(warehouse)[:2])
+
+
 def test_the_command_line_runs_each_layer_and_shows_results(warehouse, capsys):
     names = ("storage_root", "titles_input", "ratings_input")
     names += ("bronze_database", "silver_database", "gold_database")

@@ -42,21 +42,24 @@ def test_classifiers_beat_the_commonest_answer(spark, delivered, query, margin):
 
 
 @pytest.mark.parametrize(
-    ("read", "learn", "label", "false_label", "answer"),
+    ("read", "learn", "label", "false_label"),
     [
-        (views.gold_movies, ratings.estimate_ratings, "imdbRating", 9.5, "predictedRating"),
-        (views.catalog_movies, text.suggest_certifications, "rating", "X", "predictedCertification"),
-        (views.titles, text.suggest_genres, "listedIn", "X", "predictedGenre"),
+        (views.gold_movies, ratings.estimate_ratings, "imdbRating", 9.5),
+        (views.catalog_movies, text.suggest_certifications, "rating", "X"),
+        (views.titles, text.suggest_genres, "listedIn", "X"),
     ],
 )
-def test_test_labels_do_not_reach_the_predictions(spark, odd, read, learn, label, false_label, answer):
+def test_test_labels_do_not_reach_the_predictions(spark, odd, read, learn, label, false_label):
+    def answers(examples) -> list[tuple]:
+        return [(row.title, row[-1]) for row in learn(examples).collect()]
+
     rows = materialize(read(spark, odd))
     is_test = first_number("showId") % 5 == 0
     falsified = rows.withColumn(label, F.when(is_test, false_label).otherwise(F.col(label)))
-    honest, misled = (learn(r).select("title", answer).collect() for r in (rows, falsified))
-    assert_same_rows(honest, misled)
+    honest = answers(rows)
+    assert_same_rows(honest, answers(falsified))
     assert len(honest) == rows.count()
-    assert None not in [row[answer] for row in honest]
+    assert None not in [answer for _, answer in honest]
 
 
 def test_test_verdicts_do_not_reach_the_match_scores(spark, odd):
@@ -92,7 +95,8 @@ def test_segments_are_compact(spark, delivered):
 
 
 def test_topics_tell_more_about_a_genre_than_chance(spark, delivered):
-    genres = dict(sql_rows("SELECT rowId, split_part(listedIn, ',', 1) FROM kept_titles", delivered))
+    first_genres = "SELECT rowId, split_part(listedIn, ',', 1) FROM kept_titles"
+    genres = dict(sql_rows(first_genres, delivered))
     rows = queries.description_topics(spark, delivered).collect()
     assert sorted(row.rowId for row in rows) == sorted(genres)
     by_topic = defaultdict(Counter)

@@ -20,7 +20,7 @@ def folded(title: str) -> str:
     return "".join(c for c in title.lower() if unicodedata.category(c).startswith(("L", "Nd")))
 
 
-def test_match_by_edit_distance(spark, data_dir):
+def closest_titles(data_dir: str) -> list[tuple]:
     films = sql_rows("SELECT title, releaseYear, imdbRating FROM best_rating_per_film", data_dir)
     expected = []
     for title, year in sql_rows("SELECT * FROM unmatched_movies", data_dir):
@@ -32,7 +32,26 @@ def test_match_by_edit_distance(spark, data_dir):
         if close:
             distance, other, rating = min(close)
             expected.append((title, year, other, distance, rating, len(close)))
-    assert_same_rows(queries.match_by_edit_distance(spark, data_dir).collect(), expected)
+    return expected
+
+
+def test_match_by_edit_distance(spark, data_dir):
+    matches = queries.match_by_edit_distance(spark, data_dir)
+    assert_same_rows(matches.collect(), closest_titles(data_dir))
+
+
+def test_a_rating_is_recovered_by_the_safest_method_that_finds_one(spark, data_dir):
+    matches = "SELECT title, releaseYear, {}, imdbRating FROM match_by_{}"
+    by_fold = sql_rows(matches.format("matchedTitle, releaseYear", "normalized_title"), data_dir)
+    by_year = sql_rows(matches.format("title, matchedYear", "nearest_year"), data_dir)
+    by_edit = [(*match[:3], match[1], match[4]) for match in closest_titles(data_dir)]
+    methods = {"folded_title": by_fold, "nearest_year": by_year, "edit_distance": by_edit}
+    expected = {}
+    for method, offers in methods.items():
+        for offer in offers:
+            if offer[-1] is not None:
+                expected.setdefault(offer[:2], (*offer, method))
+    assert_same_rows(queries.recovered_ratings(spark, data_dir).collect(), expected.values())
 
 
 def test_film_identity_clusters(spark, data_dir):

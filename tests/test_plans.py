@@ -31,7 +31,8 @@ def test_gold_takes_one_shuffle_per_source_and_stays_in_the_jvm(large, odd):
 
 
 def test_a_narrow_question_leaves_wide_columns_unread(large, odd):
-    plan = final_plan(views.gold_movies(large, odd, ["ageCertification"]).select("ageCertification"))
+    movies = views.gold_movies(large, odd, ["ageCertification"])
+    plan = final_plan(movies.select("ageCertification"))
     scanned = " ".join(re.findall(r"FileScan parquet \[(.*?)\]", plan))
     assert "certificate" in scanned
     assert not re.search("description|cast_list|runtime|director_name", scanned)

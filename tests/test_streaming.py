@@ -54,7 +54,7 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, odd, batches, query):
     assert batches == [0, 1, 1, 2]
 
 
-def test_a_running_stream_publishes_only_the_days_that_changed(spark, warehouse, tmp_path):
+def test_a_running_stream_marks_the_days_that_each_batch_changed(spark, warehouse, tmp_path):
     def changes(*days: tuple[int, str]):
         return frame_of(spark, "update_id long, day string", *days).selectExpr(
             "update_id",
@@ -67,13 +67,14 @@ def test_a_running_stream_publishes_only_the_days_that_changed(spark, warehouse,
     arriving = spark.readStream.schema(changes().schema).parquet(inbox)
     options = StreamOptions(shared_folder(spark, "stream"), interval="0.2 seconds", partitions=2)
     first, second = [(1, "2026-01-01"), (2, "2026-01-02")], [(1, "2026-01-01"), (3, "2026-01-02")]
+    published = []
     query = monitors.start_daily_change_counts(table, arriving, options)
     try:
         for delivery in (first, second):
             changes(*delivery).coalesce(1).write.parquet(inbox, mode="append")
             query.processAllAvailable()
+            published += [rows_of(table.read().selectExpr("day(changeDay)", "updates", RUN_NUMBER))]
     finally:
         query.stop()
-    published = table.read().selectExpr(RUN_NUMBER, "day(changeDay)", "updates")
-    assert rows_of(published) == [(1, 1, 1), (1, 2, 1), (2, 2, 2)]
+    assert published == [[(1, 1, 1), (2, 1, 1)], [(1, 1, 1), (2, 2, 2)]]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

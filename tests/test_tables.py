@@ -10,7 +10,7 @@ import pytest
 from reelmill import Warehouse
 from reelmill.operators.dedupe import highest
 from reelmill.sources.merge import append_unseen, rows_with_keys, upsert
-from reelmill.sources.tables import SchemaMismatch
+from reelmill.sources.tables import SchemaMismatch, Table
 from tests.support import failing, frame_of, rows_of
 
 small_or_large = pytest.mark.parametrize("shard_bytes", [2**30, 600], ids=["small", "large"])
@@ -100,6 +100,23 @@ def test_superseded_folders_hold_none_of_the_current_files(spark, table):
     assert not [path for path in files_of(table) for old in superseded if Path(old).name in path]
 
 
+def test_a_write_that_never_reached_the_catalog_supersedes_nothing(spark, table, monkeypatch):
+    table.replace(frame_of(spark, "a int", (1,)))
+    written_at = table.written_at()
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_alter", lambda *_: None)
+        table.replace(frame_of(spark, "a int", (2,)))
+    assert rows_of(table.read()) == [(1,)]
+    assert table.written_at() == written_at
+    assert table.superseded_folders() == []
+
+
+def test_the_null_partition_can_be_replaced(spark, table):
+    table.replace(frame_of(spark, "a int, year int", (1, 1), (2, None)), "year")
+    table.replace_partitions(frame_of(spark, "a int, year int", (3, None)), [None])
+    assert rows_of(table.read()) == [(1, 1), (3, None)]
+
+
 def test_a_managed_table_is_never_dropped(spark, table):
     table.create_database()
     rows = frame_of(spark, "a int", (1,))
