@@ -56,9 +56,7 @@ def check_gold(warehouse: Warehouse) -> None:
 
 def list_superseded(warehouse: Warehouse) -> None:
     """Print the folders that no table uses any more, for the storage's owner to remove."""
-    published = [warehouse.table("gold", name) for name in reports.REPORTS]
-    findings = [audit.findings(warehouse, check) for check in audit.CHECKS]
-    for table in [*warehouse.tables.values(), *published, *findings]:
+    for table in warehouse.stored_tables():
         for folder in table.superseded_folders():
             print(folder)
 

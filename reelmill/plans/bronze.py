@@ -18,12 +18,14 @@ from reelmill.operators.columns import (
     standardize_names,
 )
 from reelmill.session import run_together
+from reelmill.settings import WriteMode
 from reelmill.sources.csv_files import CsvFiles
 from reelmill.sources.input_files import SOURCE_FILE, InputFiles
 from reelmill.sources.tables import Table
 from reelmill.warehouse import Warehouse
 
 RUN_NUMBER = "_runNumber"
+_LOADED_RUN = "reelmill.bronzeRun"
 
 # The fields that each source is known to send. Others are stored too.
 TITLE_FIELDS = (
@@ -99,14 +101,32 @@ def run(warehouse: Warehouse) -> None:
     )
 
 
+def ingest_unknown(
+    warehouse: Warehouse, table: Table, files: InputFiles, paths: DataFrame, fields: Sequence[str]
+) -> None:
+    """Add those of the files named in ``paths`` that ``table`` doesn't hold yet.
+
+    Very many new files make several runs. Repeating the call has no effect.
+    """
+    if table.restore():
+        paths = paths.join(_loaded_files(warehouse, table), SOURCE_FILE, "left_anti")
+        fields = [*fields, *drop_internal(table.read()).columns]
+    appending = warehouse.with_settings(write_mode=WriteMode.INCREMENTAL)
+    for pieces in files.scans_of(paths, warehouse.settings.split_files_above):
+        store(appending, table, CsvFiles.from_scan(pieces).table(fields))
+
+
 def store(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Store records as the table's next run. Run numbers keep rising across rebuilds."""
-    number = last_run(table) + 1
+    number, merge_schema = last_run(table) + 1, warehouse.settings.merge_schema
     rows = standardize(rows).withColumn(RUN_NUMBER, F.lit(number))
-    if warehouse.adds_to(table):
-        table.replace_partitions(rows, [number], merge_schema=warehouse.settings.merge_schema)
-    else:
+    if not warehouse.adds_to(table):
         table.replace(rows, RUN_NUMBER, always=[number])
+    elif number > 1:
+        table.replace_partitions(rows, [number], merge_schema=merge_schema)
+    else:
+        # A table that other software wrote has no runs.
+        table.append(rows.drop(RUN_NUMBER), merge_schema=merge_schema)
 
 
 def store_sources(warehouse: Warehouse, titles: DataFrame, ratings: DataFrame) -> None:
@@ -120,21 +140,52 @@ def store_sources(warehouse: Warehouse, titles: DataFrame, ratings: DataFrame) -
 
 def last_run(table: Table) -> int:
     """The number of a bronze table's latest run; 0 if it wasn't loaded in runs."""
-    if not table.restore() or table.partition_column() != RUN_NUMBER:
-        return 0
-    return max(filter(None, table.partitions()), default=0)
+    return max(_runs(table), default=0)
 
 
 def after_run(rows: DataFrame, number: int) -> DataFrame:
-    """The rows loaded after run ``number``; all of them if they carry no run."""
+    """The rows loaded after run ``number``, and those that came in no run."""
     if not number or not has_column(rows, RUN_NUMBER):
         return rows
-    return rows.where(F.col(RUN_NUMBER) > number)
+    return rows.where(f"{RUN_NUMBER} > {number:d} OR {RUN_NUMBER} IS NULL")
+
+
+def loaded_run(derived: Table) -> int:
+    """The last bronze run that a table made from bronze has taken in; 0 if that isn't known."""
+    return int(derived.properties().get(_LOADED_RUN, 0)) if derived.restore() else 0
 
 
-def _ingest(warehouse: Warehouse, table: Table, files: InputFiles, names: Sequence[str]) -> None:
-    stored = table.read() if warehouse.adds_to(table) else None
-    if stored is not None:
-        names = [*names, *drop_internal(stored).columns]
-    pieces = files.scan(warehouse.settings.split_files_above, known=stored)
-    store(warehouse, table, CsvFiles.from_scan(pieces).table(names))
+def mark_loaded(derived: Table, number: int) -> None:
+    """Note that a table has taken in the bronze runs up to ``number``.
+
+    The note only saves work: if it is lost, the runs are taken in again, to no effect.
+    """
+    derived.set_properties({_LOADED_RUN: number})
+
+
+def _runs(table: Table) -> list[int]:
+    if not table.restore() or table.partition_column() != RUN_NUMBER:
+        return []
+    return [number for number in table.partitions() if number]
+
+
+def _ingest(warehouse: Warehouse, table: Table, files: InputFiles, fields: Sequence[str]) -> None:
+    if warehouse.adds_to(table):
+        ingest_unknown(warehouse, table, files, files.paths(), fields)
+    else:
+        pieces = files.scan(warehouse.settings.split_files_above)
+        store(warehouse, table, CsvFiles.from_scan(pieces).table(fields))
+
+
+def _loaded_files(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The paths in a bronze table. An index beside it saves searching earlier runs again."""
+    runs = _runs(table)
+    if not runs:
+        return table.read().select(SOURCE_FILE).distinct()
+    index = warehouse.table("bronze", f"{table.table}_files")
+    indexed = loaded_run(index)
+    if indexed < max(runs):
+        paths = after_run(table.read(), indexed).select(SOURCE_FILE).distinct()
+        index.replace(paths.union(index.read()) if indexed >= min(runs) else paths)
+        mark_loaded(index, max(runs))
+    return index.read()

@@ -175,7 +175,7 @@ def run(warehouse: Warehouse) -> None:
     """Rebuild gold from stored silver, or merge the movies that new bronze runs have touched."""
     titles, ratings = warehouse.silver_titles, warehouse.silver_ratings
     table = warehouse.gold_movies
-    latest = {_TITLES_RUN: silver.loaded_run(titles), _RATINGS_RUN: silver.loaded_run(ratings)}
+    latest = {_TITLES_RUN: bronze.loaded_run(titles), _RATINGS_RUN: bronze.loaded_run(ratings)}
     if warehouse.adds_to(table):
         seen = table.properties()
         touched = touched_films(

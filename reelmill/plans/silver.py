@@ -31,7 +31,6 @@ from reelmill.session import run_together
 from reelmill.sources.csv_files import RECORD_NUMBER
 from reelmill.sources.input_files import SOURCE_FILE
 from reelmill.sources.merge import append_unseen, merge
-from reelmill.sources.tables import Table
 from reelmill.warehouse import Warehouse
 
 MOVIE = "Movie"
@@ -73,9 +72,6 @@ RATING_TYPES = {
 TITLE_COLUMNS = (*bronze.TITLE_FIELDS, "primaryDirector", SOURCE_FILE)
 RATING_COLUMNS = ("recordId", *RATING_TYPES, "fileYear", SOURCE_FILE)
 
-# The table property that names the last bronze run taken in.
-_BRONZE_RUN = "reelmill.bronzeRun"
-
 
 def type_titles(raw: DataFrame) -> DataFrame:
     """Catalog listings or changes, cleaned and typed; no row is dropped.
@@ -106,17 +102,17 @@ def with_preferences(titles: DataFrame) -> DataFrame:
 
 
 def origin_columns(rows: DataFrame, identifier: str) -> list[str]:
-    """What tells records apart: their place in a file, else their id, else all their values."""
-    if has_column(rows, RECORD_NUMBER):
-        return [SOURCE_FILE, RECORD_NUMBER]
-    return [identifier] if has_column(rows, identifier) else drop_internal(rows).columns
+    """What tells records apart: their id or their place in a file, else all their values."""
+    place = [SOURCE_FILE, RECORD_NUMBER] if has_column(rows, RECORD_NUMBER) else []
+    return present(rows, [identifier]) + place or drop_internal(rows).columns
 
 
 def identified(rows: DataFrame, identifier: str) -> DataFrame:
     """Give records from files, which carry no id, their file and number there as ``identifier``."""
     if not has_column(rows, RECORD_NUMBER):
         return rows
-    return rows.withColumn(identifier, F.struct(SOURCE_FILE, RECORD_NUMBER)).drop(RECORD_NUMBER)
+    origin = F.struct(*origin_columns(rows, identifier))
+    return rows.withColumn(identifier, origin).drop(RECORD_NUMBER)
 
 
 def current_listings(titles: DataFrame, keys: Sequence[str] = TITLE_KEY) -> DataFrame:
@@ -172,10 +168,10 @@ def build_titles(warehouse: Warehouse) -> None:
     source, table = warehouse.bronze_titles, warehouse.silver_titles
     latest = bronze.last_run(source)
     if warehouse.adds_to(table):
-        merge_titles(warehouse, bronze.after_run(source.read(), loaded_run(table)))
+        merge_titles(warehouse, bronze.after_run(source.read(), bronze.loaded_run(table)))
     else:
         table.replace(clean_titles(source.read()))
-    _mark_loaded(table, latest)
+    bronze.mark_loaded(table, latest)
 
 
 def build_ratings(warehouse: Warehouse) -> None:
@@ -183,10 +179,10 @@ def build_ratings(warehouse: Warehouse) -> None:
     source, table = warehouse.bronze_ratings, warehouse.silver_ratings
     latest = bronze.last_run(source)
     if warehouse.settings.incremental:
-        append_ratings(warehouse, bronze.after_run(source.read(), loaded_run(table)))
+        append_ratings(warehouse, bronze.after_run(source.read(), bronze.loaded_run(table)))
     else:
         table.replace(clean_ratings(source.read()), "fileYear")
-    _mark_loaded(table, latest)
+    bronze.mark_loaded(table, latest)
 
 
 def run(warehouse: Warehouse) -> None:
@@ -216,15 +212,6 @@ def reload_rating_years(warehouse: Warehouse, years: Sequence[int]) -> None:
     )
 
 
-def loaded_run(table: Table) -> int:
-    """The last bronze run that a silver table has taken in; 0 if that isn't known."""
-    return int(table.properties().get(_BRONZE_RUN, 0)) if table.restore() else 0
-
-
-def _mark_loaded(table: Table, bronze_run: int) -> None:
-    table.set_properties({_BRONZE_RUN: bronze_run})
-
-
 def _cleaned_source(raw: DataFrame) -> DataFrame:
     rows = bronze.standardize(raw)
     if all(name.startswith("_") or name in ("rowId", "recordId") for name in rows.columns):

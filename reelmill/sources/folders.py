@@ -14,10 +14,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether some file or folder matches the glob ``pattern``."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match the glob ``pattern``."""
     system, location = resolve(spark, pattern)
-    return bool(system.globStatus(location))
+    return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from reelmill.functions.names import sql_string
 from reelmill.session import task_count
@@ -22,15 +23,12 @@ SOURCE_FILE = "_sourceFile"
 # For a file that is read by line: the byte at which the slice of the task that read it starts.
 SLICE_START = "_sliceStart"
 
-# Up to this many new files are picked from the listing by name; more are found by a join.
+# One scan picks at most this many files from the listing by name.
 MAX_NAMED_FILES = 50_000
 
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
 _IS_COMPRESSED = "rlike(_metadata.file_name, '[.](gz|bz2|deflate|lz4|snappy|zst)$')"
-_SCHEMAS = {
-    "binaryFile": "path string, modificationTime timestamp, length long, content binary",
-    "text": "value string",
-}
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -66,64 +64,59 @@ class InputFiles:
 
     def paths(self) -> DataFrame:
         """The ``_sourceFile`` of every non-empty file. No file is opened."""
-        return self._read("binaryFile", stream=False).select(SOURCE_FILE)
+        return self._present(self.spark.read.format("binaryFile")).select(SOURCE_FILE)
 
-    def scan(self, split_above: int, known: DataFrame | None = None) -> DataFrame:
-        """The files' ``text``: ``whole``, or by line for files of more than ``split_above`` bytes.
-
-        Compressed files, whose true size is unknown, are read by line. Files whose ``_sourceFile``
-        occurs in ``known`` are left out, as a rule unopened.
-        """
-        pieces = self._pieces(split_above, stream=False)
-        if known is None:
-            return pieces
-        new = self.paths().join(known.select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti")
-        named = [sql_string(row[0]) for row in new.limit(MAX_NAMED_FILES + 1).collect()]
-        if len(named) > MAX_NAMED_FILES:
-            return pieces.join(new, SOURCE_FILE, "left_semi")
-        return pieces.where(f"{SOURCE_FILE} IN ({', '.join(named)})" if named else "false")
-
-    def stream(self, split_above: int, files_per_batch: int) -> DataFrame:
-        """Like :meth:`scan`, but picking up files and folders as they appear.
+    def arriving_paths(self, files_per_batch: int = MAX_NAMED_FILES) -> DataFrame:
+        """Like :meth:`paths`, but as a stream that picks up files and folders as they appear.
 
         Left alone, Spark would look up each new file in a task of its own. So unless the session
         limits the number of those tasks, this sets a limit for it.
         """
         if self.spark.conf.get(_LISTING_TASKS, None) is None:
             self.spark.conf.set(_LISTING_TASKS, task_count(self.spark))
-        return self._pieces(split_above, stream=True, maxFilesPerTrigger=files_per_batch)
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        # By default a stream ignores files dated a week before the newest one it has seen.
+        reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+        return self._load(reader, self.pattern).select(SOURCE_FILE)
 
-    def _pieces(self, split_above: int, stream: bool, **options: object) -> DataFrame:
-        """The conditions apply to the listing, so only one of the two scans opens a file."""
+    def scan(self, split_above: int) -> DataFrame:
+        """The files' ``text``: ``whole``, or by line for files of more than ``split_above`` bytes.
+
+        Compressed files, whose true size is unknown, are read by line too. The conditions apply to
+        the listing, so each file is opened only once.
+        """
         is_small = f"_metadata.file_size <= {split_above:d} AND NOT {_IS_COMPRESSED}"
-        small = self._read("binaryFile", stream, **options).where(is_small)
-        large = self._read("text", stream, lineSep="\n", **options).where(f"NOT ({is_small})")
-        lines = large.selectExpr(
+        small = self._present(self.spark.read.format("binaryFile")).where(is_small)
+        texts = small.selectExpr(SOURCE_FILE, "string(content) AS text", "true AS whole")
+        by_line = self._present(self.spark.read.format("text").option("lineSep", "\n"))
+        lines = by_line.where(f"NOT ({is_small})").selectExpr(
             SOURCE_FILE,
             "value AS text",
             "false AS whole",
             f"_metadata.file_block_start AS {SLICE_START}",
         )
-        texts = small.selectExpr(SOURCE_FILE, "string(content) AS text", "true AS whole")
         return texts.unionByName(lines, allowMissingColumns=True)
 
-    def _read(self, file_format: str, stream: bool, **options: object) -> DataFrame:
-        options.update(recursiveFileLookup=True, pathGlobFilter=self.names)
-        if stream:
-            # By default a stream ignores files dated a week before the newest one it has seen.
-            reader, path = self.spark.readStream.option("maxFileAge", "36500d"), self.pattern
-        else:
-            reader = self.spark.read
-            path = [self.pattern] if folders.matches_any(self.spark, self.pattern) else []
-        encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-        absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    def scans_of(self, paths: DataFrame, split_above: int) -> Iterator[DataFrame]:
+        """Scans that together cover the files named in ``paths``, and open no others."""
+        pieces = self.scan(split_above)
+        names = (sql_string(path) for (path,) in paths.distinct().toLocalIterator())
+        while portion := list(islice(names, MAX_NAMED_FILES)):
+            yield pieces.where(f"{SOURCE_FILE} IN ({', '.join(portion)})")
+
+    def _present(self, reader: DataFrameReader) -> DataFrame:
+        matches = folders.matching(self.spark, self.pattern)
+        return self._load(reader, [folders.glob_literal(path) for path in matches])
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+        encoded = f"regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', '')"
+        absolute = f"url_decode(replace({encoded}, '+', '%2B'))"
         root_length = len(re.sub(_SCHEME_AND_HOST, "", self.root).rstrip("/"))
-        files = reader.load(path, file_format, _SCHEMAS[file_format], **options).withColumn(
-            SOURCE_FILE, F.substr(absolute, F.lit(root_length + 2))
-        )
+        files = reader.load(path, recursiveFileLookup=True, pathGlobFilter=self.names)
+        files = files.selectExpr("*", f"substr({absolute}, {root_length + 2}) AS {SOURCE_FILE}")
         if self.depth is None:
             return files
-        return files.where(F.regexp_count(SOURCE_FILE, F.lit("/")) == self.depth)
+        return files.where(f"regexp_count({SOURCE_FILE}, '/') = {self.depth}")
 
 
 def _existing(spark: SparkSession, path: str | None) -> str:

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.operators.columns import ensure_columns
 from reelmill.operators.dedupe import keep_best
 from reelmill.operators.joins import PACKED_KEY, lookup, with_packed_key
 from reelmill.session import materialize
@@ -96,11 +97,12 @@ def append_unseen(
     Of a large table, only the identities that arrived again go on to the comparison. The scan
     for them skips files outside the arrivals' range, and needs no shuffle while arrivals are few.
     """
+    types = dict(rows.select(*identity).dtypes)
     rows = keep_best(with_packed_key(rows, identity), PACKED_KEY, [], tie_break=[partition_by])
     if not table.restore():
         table.replace(rows.drop(*PACKED_KEY).hint("rebalance", partition_by), partition_by)
         return
-    seen = with_packed_key(table.read(), identity)
+    seen = with_packed_key(ensure_columns(table.read(), types), identity)
     if table.size_in_bytes() > settings.shard_bytes:
         rows = materialize(rows)
         leading = F.col(identity[0])

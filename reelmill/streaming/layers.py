@@ -9,26 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmill.plans import bronze, gold, silver
 from reelmill.plans.silver import FILM_KEY
 from reelmill.session import run_together
-from reelmill.sources.csv_files import CsvFiles
 from reelmill.sources.merge import merge, rows_with_keys
-from reelmill.streaming.runtime import StreamOptions, append_batch
+from reelmill.streaming.runtime import StreamOptions
 from reelmill.warehouse import Warehouse
 
 FILM_SUMMARIES = "film_summaries"
 
 
-def start_rating_files_to_bronze(
-    warehouse: Warehouse, options: StreamOptions, files_per_batch: int = 100_000
-) -> StreamingQuery:
-    """Load the feed's files into bronze as they land, taking in new columns as they appear."""
-    settings, table = warehouse.settings, warehouse.bronze_ratings
+def start_rating_files_to_bronze(warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
+    """Load the feed's files into bronze as they land, taking in new columns as they appear.
+
+    Files that the table holds already are skipped, so the stream and batch runs can take turns.
+    """
+    table, files = warehouse.bronze_ratings, bronze.rating_files(warehouse)
 
-    def load(pieces: DataFrame, batch: int) -> None:
-        records = CsvFiles.from_scan(pieces).table(bronze.RATING_FIELDS)
-        append_batch(table, records, batch, settings.merge_schema)
+    def load(paths: DataFrame, _: int) -> None:
+        bronze.ingest_unknown(warehouse, table, files, paths, bronze.RATING_FIELDS)
 
-    files = bronze.rating_files(warehouse).stream(settings.split_files_above, files_per_batch)
-    return options.start(files, load)
+    return options.start(files.arriving_paths(), load)
 
 
 def start_ratings_to_silver(
@@ -52,13 +50,15 @@ def start_titles_upsert(
 def start_gold_refresh(
     warehouse: Warehouse, changes: DataFrame, ratings: DataFrame, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep gold current from streams of raw catalog changes and of the whole feed.
+    """Keep gold current from streams of raw catalog changes and feed records.
 
     Ratings are folded into a stored summary per film, where they wait for their movie however
-    long it takes, so no batch reads earlier ratings again. Both streams run as one query, which
-    leaves every table with a single writer.
+    long it takes, so no batch reads earlier ratings again. The summaries start from the silver
+    ratings, if there are any. Both streams run as one query, so every table has a single writer.
     """
     summaries = warehouse.table("silver", FILM_SUMMARIES)
+    if not summaries.restore() and warehouse.silver_ratings.restore():
+        summaries.replace(gold.summarize_films(warehouse.silver_ratings.read()))
 
     def refresh(batch: DataFrame, _: int) -> None:
         listings = batch.where("change IS NOT NULL").selectExpr("change.*")

@@ -1,8 +1,8 @@
 """Start streams and store their batches.
 
-After a failure Spark repeats the last batch under the same number. Every job here either replaces
-that number's partition or merges by key, so the repeat changes nothing. No job sets a watermark:
-deliveries can be months late, and none may be dropped.
+After a failure Spark repeats the last batch under the same number. Every job here skips what it has
+stored, merges by key or replaces that number's rows, so the repeat changes nothing. No job sets a
+watermark: deliveries can be months late, and none may be dropped.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     )
 
 
-def append_batch(table: Table, rows: DataFrame, batch: int, merge_schema: bool = True) -> None:
+def append_batch(table: Table, rows: DataFrame, batch: int) -> None:
     """Store a batch as a numbered run of a table that only this stream writes.
 
     A stream's first batch starts the table anew, since such a stream reads all input again.
@@ -93,7 +93,7 @@ def append_batch(table: Table, rows: DataFrame, batch: int, merge_schema: bool =
         table.replace(rows, RUN_NUMBER, always=[number])
     else:
         table.restore()
-        table.replace_partitions(rows, [number], merge_schema=merge_schema)
+        table.replace_partitions(rows, [number])
 
 
 def latest_published(table: Table, keys: Sequence[str]) -> DataFrame:

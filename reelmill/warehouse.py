@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from reelmill.session import shared_folder
 from reelmill.settings import Settings
+from reelmill.sources import folders
 from reelmill.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
@@ -71,6 +72,15 @@ class Warehouse:
             "gold_movies": self.gold_movies,
         }
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has a folder in one of the layers, reports and helpers included."""
+        root = self.settings.storage_root.rstrip("/")
+        return [
+            self.table(layer, name)
+            for layer in LAYERS
+            for name in folders.children(self.spark, f"{root}/{layer}")
+        ]
+
     def adds_to(self, table: Table) -> bool:
         """Whether a run keeps what ``table`` holds; one that was never stored is built whole."""
         return self.settings.incremental and table.restore()

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
 
@@ -9,11 +8,6 @@ from reelmill import Warehouse
 from reelmill.session import build_session
 from tests import odd_data
 
-JVM_OPTIONS = ["-XX:+UseParallelGC"]
-if sys.platform == "linux":
-    # Without its native library, Hadoop starts a process for each local file that it writes.
-    JVM_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,7 +16,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -111,13 +111,15 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
         InputFiles.everything(spark, str(tmp_path / "mistyped"))
 
 
-@pytest.mark.parametrize("max_named", [input_files.MAX_NAMED_FILES, 1])
-def test_known_files_are_left_out(spark, tmp_path, monkeypatch, max_named):
+@pytest.mark.parametrize(("max_named", "scan_count"), [(input_files.MAX_NAMED_FILES, 1), (1, 3)])
+def test_only_named_files_are_scanned(spark, tmp_path, monkeypatch, max_named, scan_count):
     monkeypatch.setattr(input_files, "MAX_NAMED_FILES", max_named)
     folder = write_files(tmp_path, dict.fromkeys(["a.csv", "b's.csv", "c.csv"], "title"))
-    known = frame_of(spark, f"{SOURCE_FILE} string", ("a.csv",), ("a.csv",), ("gone.csv",))
-    pieces = InputFiles.everything(spark, folder).scan(NEVER_SPLIT, known)
-    assert rows_of(pieces, SOURCE_FILE) == [("b's.csv",), ("c.csv",)]
+    names = [("b's.csv",), ("c.csv",), ("c.csv",), ("gone.csv",)]
+    paths = frame_of(spark, f"{SOURCE_FILE} string", *names)
+    scans = list(InputFiles.everything(spark, folder).scans_of(paths, NEVER_SPLIT))
+    assert len(scans) == scan_count
+    assert sorted(row for pieces in scans for row in rows_of(pieces, SOURCE_FILE)) == names[:2]
 
 
 def test_an_archived_path_cannot_leave_the_input_folder(spark, tmp_path):

@@ -9,7 +9,10 @@ import pytest
 from reelmill import Warehouse, WriteMode, cli
 from reelmill.plans import bronze, gold, jobs, silver
 from reelmill.quality import audit
+from reelmill.session import shared_folder
 from reelmill.sources.tables import SchemaMismatch
+from reelmill.streaming import layers
+from reelmill.streaming.runtime import StreamOptions
 from tests.support import frame_of, rows_of, write_files
 
 FIRST_DELIVERY = {
@@ -82,6 +85,53 @@ def test_run_numbers_continue_after_the_catalog_is_lost(spark, warehouse):
     assert rows_of(table.read()) == [("first", 1), ("second", 2)]
 
 
+def test_a_file_stream_and_batch_runs_can_take_turns(spark, warehouse, tmp_path):
+    options = StreamOptions(shared_folder(spark, "stream"))
+    warehouse = warehouse.with_settings(write_mode="incremental")
+    jobs.run_all(warehouse)
+    write_files(tmp_path, SECOND_DELIVERY)
+    layers.start_rating_files_to_bronze(warehouse, options).awaitTermination()
+    assert warehouse.bronze_ratings.read().count() == 4
+    jobs.run_all(warehouse)
+    assert gold_of(warehouse) == SECOND_GOLD
+    assert sizes_of(warehouse) == [4, 4, 4, 4, 3]
+
+
+def test_files_that_a_rebuild_left_out_can_be_loaded_again(warehouse, tmp_path):
+    appending = warehouse.with_settings(write_mode="incremental")
+    write_files(tmp_path, SECOND_DELIVERY)
+    counts = []
+    for settings in (appending, appending, warehouse.with_settings(first_year=2021), appending):
+        bronze.ingest_ratings(settings)
+        counts.append(warehouse.bronze_ratings.read().count())
+    assert counts == [4, 4, 2, 4]
+
+
+def test_record_streams_take_over_tables_that_were_built_from_files(spark, warehouse, tmp_path):
+    def arriving(name: str, schema: str, *rows: tuple):
+        frame_of(spark, schema, *rows).write.parquet(str(tmp_path / name))
+        return spark.readStream.schema(schema).parquet(str(tmp_path / name))
+
+    jobs.run_all(warehouse)
+    listing = "update_id long, title string, release_year string, director string"
+    changes = arriving("changes", listing, (1, "Mill", "2020", "Di"))
+    record = "record_id long, title string, year string, rating string"
+    ratings = arriving("records", record, *((n, "Weir, The", "2021", str(n)) for n in (8, 9, 9)))
+    options = [StreamOptions(shared_folder(spark, "stream")) for _ in range(2)]
+    layers.start_gold_refresh(warehouse, changes, ratings, options[0]).awaitTermination()
+    layers.start_ratings_to_silver(warehouse, ratings, options[1]).awaitTermination()
+    assert gold_of(warehouse) == [("Mill", "Di", 7.0), ("Weir, The", "Bo", 9.0)]
+    assert warehouse.silver_ratings.read().count() == 4
+
+
+def test_a_bronze_table_from_other_software_can_be_added_to(spark, warehouse):
+    table = warehouse.bronze_titles
+    frame_of(spark, "title string, _sourceFile string", ("Old", "x")).write.parquet(table.folder)
+    for _ in range(2):
+        bronze.ingest_titles(warehouse.with_settings(write_mode="incremental"))
+    assert rows_of(table.read(), "title") == [("Locks",), ("Mill",), ("Old",), ("Weir, The",)]
+
+
 def test_resuming_builds_only_what_is_missing_or_stale(warehouse, tmp_path):
     bronze.run(warehouse)
     silver.build_titles(warehouse)
