@@ -60,20 +60,27 @@ def start_gold_refresh(
     if not summaries.restore() and warehouse.silver_ratings.restore():
         summaries.replace(gold.summarize_films(warehouse.silver_ratings.read()))
 
-    def refresh(batch: DataFrame, _: int) -> None:
+    def merge_arrivals(batch: DataFrame) -> DataFrame:
         listings = batch.where("change IS NOT NULL").selectExpr("change.*")
         records = batch.where("rating IS NOT NULL").selectExpr("rating.*")
-        records = records.selectExpr(*gold.summarize_films(records).columns)
         touched, *_ = run_together(
             warehouse.spark,
             lambda: gold.touched_films(silver.type_titles(listings), records),
             lambda: silver.merge_titles(warehouse, listings),
             lambda: merge(summaries, records, FILM_KEY, gold.summarize_films, warehouse.settings),
         )
+        return touched
+
+    def refresh(batch: DataFrame, _: int) -> None:
+        try:
+            touched = merge_arrivals(batch.persist())
+        finally:
+            batch.unpersist()
         gold.refresh(warehouse, touched, rows_with_keys(summaries, touched, FILM_KEY))
 
+    ratings = silver.clean_ratings(ratings)
+    summarized = F.struct(*gold.summarize_films(ratings).columns)
     both = changes.select(F.struct("*").alias("change")).unionByName(
-        silver.clean_ratings(ratings).select(F.struct("*").alias("rating")),
-        allowMissingColumns=True,
+        ratings.select(summarized.alias("rating")), allowMissingColumns=True
     )
     return options.start(both, refresh)
