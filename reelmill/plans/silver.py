@@ -28,8 +28,7 @@ from reelmill.operators.dedupe import highest, keep_best
 from reelmill.operators.filters import keep_category, require_keys
 from reelmill.plans import bronze
 from reelmill.session import run_together
-from reelmill.sources.csv_files import RECORD_NUMBER
-from reelmill.sources.input_files import SOURCE_FILE
+from reelmill.sources.input_files import RECORD_NUMBER, SOURCE_FILE
 from reelmill.sources.merge import append_unseen, merge
 from reelmill.warehouse import Warehouse
 

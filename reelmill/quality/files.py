@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reelmill.functions.names import name_key_sql, standard_name_column
 from reelmill.operators.joins import lookup
 from reelmill.session import materialize
-from reelmill.sources.csv_files import RECORD_NUMBER, CsvFiles
-from reelmill.sources.input_files import SOURCE_FILE
+from reelmill.sources.csv_files import CsvFiles
+from reelmill.sources.input_files import RECORD_NUMBER, SOURCE_FILE
 
 
 def header_spellings(files: CsvFiles, aliases: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -3,12 +3,11 @@
 Spark's CSV reader applies one header to all files by position, can't tell a short record from
 empty fields, and gives a file with multi-line fields to a single task. So the files are read as
 text and cut up by column expressions instead. Ordinary files are parsed where they are read,
-without a shuffle. Large ones are read in slices of lines, and a running count of quotes tells
-which lines continue a record.
+without a shuffle. Large ones are read by many tasks, line by line.
 
 The dialect: UTF-8, commas, LF or CRLF, and double quotes around fields that hold commas, line
 breaks or doubled quotes. A leading byte order mark and empty lines mean nothing. A lone quote
-within an unquoted field is kept as text, but in a large file it would join lines.
+within an unquoted field is ordinary text.
 """
 
 from __future__ import annotations
@@ -22,18 +21,16 @@ from pyspark.sql import functions as F
 from reelmill.functions.names import name_key, name_key_sql, quoted, standard_name
 from reelmill.operators.joins import lookup
 from reelmill.session import materialize
-from reelmill.sources.input_files import SLICE_START, SOURCE_FILE
-
-RECORD_NUMBER = "_recordNumber"
+from reelmill.sources.csv_lines import IN_QUOTES, records_from_lines
+from reelmill.sources.input_files import RECORD_NUMBER, SOURCE_FILE
 
 # More different headers than this mean that some files start with data instead.
 MAX_HEADERS = 10_000
 
 # Repeated groups are possessive, so that a long field needs no stack.
-_IN_QUOTES = r'(?:[^"]+|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}")?+(?:[^,\r\n]+|\r(?!\n))*+'
+_FIELD = rf'(?:"{IN_QUOTES}")?+(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
-_FIELD_CONTENT = rf'"?((?<="){_IN_QUOTES}(?=",)|(?<!")[^,]*)"?,'
+_FIELD_CONTENT = rf'"?((?<="){IN_QUOTES}(?=",)|(?<!")[^,]*)"?,'
 _UNESCAPED = """replace({}, '""', '"')"""
 
 
@@ -49,7 +46,7 @@ class CsvFiles:
         self._small = _as_header(texts.selectExpr("*", first))
         self._large = self._large_headers = None
         if lines is not None:
-            self._large = _records_from_lines(lines)
+            self._large = records_from_lines(lines)
             self._large_headers = materialize(_as_header(self._large.where(f"{RECORD_NUMBER} = 0")))
 
     @classmethod
@@ -139,63 +136,3 @@ def _as_header(rows: DataFrame) -> DataFrame:
         .selectExpr("*", f"transform(header, (name, place) -> {key}) AS columnKeys")
         .drop("record", RECORD_NUMBER)
     )
-
-
-def _records_from_lines(lines: DataFrame) -> DataFrame:
-    """Join lines into records, numbered from 0 within each file.
-
-    Only the lines of records that span several are shuffled again.
-    """
-    lines = _numbered_lines(lines).withColumn(
-        "text", F.expr(r"if(ends AND endswith(text, '\r'), left(text, length(text) - 1), text)")
-    )
-    in_order = f"sort_array(collect_list(struct({SLICE_START}, line, text))).text"
-    joined = (
-        lines.where("NOT (starts AND ends)")
-        .groupBy(SOURCE_FILE, RECORD_NUMBER)
-        .agg(F.expr(rf"array_join({in_order}, '\n') AS record"))
-    )
-    single = lines.where("starts AND ends AND filled").select(SOURCE_FILE, RECORD_NUMBER, "text")
-    return joined.union(single)
-
-
-def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's record number, and whether it ``starts`` and ``ends`` that record.
-
-    A slice of a file may begin outside or inside quotes. Its records are counted for both cases,
-    and one summary row per slice then tells which case holds and how many records came before.
-    """
-    so_far = f"OVER (PARTITION BY {SLICE_START}, {SOURCE_FILE} ORDER BY line)"
-    lines = materialize(
-        lines.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS line",
-            """octet_length(text) - octet_length(replace(text, '"')) AS quotes""",
-            r"text NOT IN ('', '\r') AS filled",
-        )
-        .selectExpr("*", f"(sum(quotes) {so_far} - quotes) % 2 AS parity")
-        .selectExpr(
-            "*",
-            f"count_if(filled AND parity = 0) {so_far} AS ifOutside",
-            f"count_if(filled AND parity = 1) {so_far} AS ifInside",
-        )
-    )
-    in_file = f"OVER (PARTITION BY {SOURCE_FILE} ORDER BY {SLICE_START})"
-    started = "if(inside = 1, ifInside, ifOutside)"
-    slices = (
-        lines.groupBy(SOURCE_FILE, SLICE_START)
-        .agg(
-            F.expr("sum(quotes) AS quotes"),
-            F.expr("max(ifOutside) AS ifOutside"),
-            F.expr("max(ifInside) AS ifInside"),
-        )
-        .selectExpr("*", f"(sum(quotes) {in_file} - quotes) % 2 AS inside")
-        .selectExpr(SOURCE_FILE, SLICE_START, "inside", f"{started} AS started")
-        .selectExpr("*", f"sum(started) {in_file} - started AS before")
-    )
-    return lines.join(materialize(slices), [SOURCE_FILE, SLICE_START]).selectExpr(
-        "*",
-        f"before + {started} - 1 AS {RECORD_NUMBER}",
-        "parity = inside AS starts",
-        "(parity + quotes) % 2 = inside AS ends",
-    )

@@ -1,0 +1,89 @@
+"""Put CSV records together from lines, for files that several tasks read in slices.
+
+A line break ends a record unless it is inside quotes, and a task can't know whether its slice
+begins there. So each slice is followed for both cases, in columns whose names end in the state at
+its beginning: 0 for outside quotes and 1 for inside. One summary row per slice then tells which
+case holds, and how many records came before.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmill.session import materialize
+from reelmill.sources.input_files import RECORD_NUMBER, SLICE_START, SOURCE_FILE
+
+# What can stand between a field's quotes, and a line whose last field opens but doesn't close them.
+IN_QUOTES = r'(?:[^"]+|"")*+'
+_LEAVES_OPEN = rf'^(?:(?:"{IN_QUOTES}"|(?!"))[^,]*,)*+"{IN_QUOTES}\z'
+
+_IN_SLICE = f"OVER (PARTITION BY {SLICE_START}, {SOURCE_FILE} ORDER BY line)"
+_IN_FILE = f"OVER (PARTITION BY {SOURCE_FILE} ORDER BY {SLICE_START})"
+
+
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """Each ``record`` of the files, numbered from 0, from lines in the order of their scan.
+
+    The lines are shuffled once; only those of records that span several are shuffled again.
+    """
+    lines = _numbered(lines).withColumn(
+        "text", F.expr(r"if(ends AND endswith(text, '\r'), left(text, length(text) - 1), text)")
+    )
+    in_order = f"sort_array(collect_list(struct({SLICE_START}, line, text))).text"
+    joined = (
+        lines.where("NOT (starts AND ends)")
+        .groupBy(SOURCE_FILE, RECORD_NUMBER)
+        .agg(F.expr(rf"array_join({in_order}, '\n') AS record"))
+    )
+    single = lines.where("starts AND ends AND filled").select(SOURCE_FILE, RECORD_NUMBER, "text")
+    return joined.union(single)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add each line's record number, and whether it ``starts`` and ``ends`` that record."""
+    lines = lines.selectExpr(
+        "*",
+        "monotonically_increasing_id() AS line",
+        r"text NOT IN ('', '\r') AS filled",
+        f"""int(contains(text, '"') AND rlike(text, r'{_LEAVES_OPEN}')) AS step0""",
+        f"""int(NOT contains(text, '"') OR rlike('"' || text, r'{_LEAVES_OPEN}')) AS step1""",
+    )
+    ended = _for_both_cases(f"count_if(filled AND after# = 0) {_IN_SLICE} AS ended#")
+    lines = materialize(_with_states(lines, _IN_SLICE).selectExpr("*", *ended))
+
+    summaries = _for_both_cases("max_by(after#, line) AS step#", "max(ended#) AS ended#")
+    slices = lines.groupBy(SOURCE_FILE, SLICE_START).agg(*map(F.expr, summaries))
+    own = "if(opening = 0, ended0, ended1)"
+    slices = (
+        _with_states(slices, _IN_FILE)
+        .withColumnRenamed("before0", "opening")
+        .selectExpr(SOURCE_FILE, SLICE_START, "opening", f"sum({own}) {_IN_FILE} - {own} earlier")
+    )
+    return lines.join(materialize(slices), [SOURCE_FILE, SLICE_START]).selectExpr(
+        "*",
+        "if(opening = 0, before0, before1) = 0 AS starts",
+        "if(opening = 0, after0, after1) = 0 AS ends",
+        f"earlier + if(opening = 0, ended0 + after0, ended1 + after1) - 1 AS {RECORD_NUMBER}",
+    )
+
+
+def _with_states(rows: DataFrame, window: str) -> DataFrame:
+    """Add the state ``before`` and ``after`` each row, for both states that ``window`` begins in.
+
+    ``step0`` and ``step1`` are what the row alone makes of each state. It keeps them, swaps them,
+    or settles on one, after which only later swaps matter.
+    """
+    settled = f"last(if(step0 = step1, step0 + swaps, NULL), true) {window} AS settled"
+    return (
+        rows.selectExpr("*", f"count_if(step0 > step1) {window} AS swaps")
+        .selectExpr("*", settled)
+        .selectExpr("*", *_for_both_cases("int((coalesce(settled, #) + swaps) % 2) AS after#"))
+        .selectExpr("*", *_for_both_cases(f"lag(after#, 1, #) {window} AS before#"))
+        .drop("step0", "step1", "swaps", "settled")
+    )
+
+
+def _for_both_cases(*expressions: str) -> list[str]:
+    """Each expression twice, with 0 and with 1 in place of ``#``."""
+    return [expression.replace("#", state) for expression in expressions for state in "01"]

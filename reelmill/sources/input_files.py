@@ -18,7 +18,9 @@ from reelmill.functions.names import sql_string
 from reelmill.session import task_count
 from reelmill.sources import folders
 
+# The lineage of a record: its file, and its place there after the header.
 SOURCE_FILE = "_sourceFile"
+RECORD_NUMBER = "_recordNumber"
 
 # For a file that is read by line: the byte at which the slice of the task that read it starts.
 SLICE_START = "_sliceStart"

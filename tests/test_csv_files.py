@@ -5,13 +5,14 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import random
 
 import pytest
 
 from reelmill.sources import csv_files, input_files
-from reelmill.sources.csv_files import RECORD_NUMBER, CsvFiles
+from reelmill.sources.csv_files import CsvFiles
 from reelmill.sources.deliveries import load
-from reelmill.sources.input_files import SOURCE_FILE, InputFiles
+from reelmill.sources.input_files import RECORD_NUMBER, SOURCE_FILE, InputFiles
 from reelmill.sources.landing import land_files
 from tests.support import frame_of, rows_of, write_files
 
@@ -101,9 +102,15 @@ def test_a_compressed_file_is_unpacked(spark, tmp_path):
     assert rows_of(scanned(spark, str(tmp_path)).table()) == [("Mill\nRace", "a.csv.gz", 1)]
 
 
-def test_a_lone_quote_is_text(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": 'a,b\n12" Reel,x\n"y",8"\n'})
-    assert rows_of(scanned(spark, folder).table(), "a", "b") == [('12" Reel', "x"), ("y", '8"')]
+@whole_or_split
+def test_a_lone_quote_is_text(spark, tmp_path, split_above):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 150)
+    draw = random.Random(1)
+    fields = ['12" Reel', '8"', "x", "", '""', '"a,b"', '"\n"', '",\n,"', '"""\n\n"""', '"\n,""\n"']
+    text = "\n".join(",".join(draw.choices(fields, k=draw.randint(1, 3))) for _ in range(400))
+    records = scanned(session, write_files(tmp_path, {"a.csv": text}), split_above).records()
+    assert rows_of(records, SOURCE_FILE, RECORD_NUMBER, "fields") == python_records("a.csv", text)
 
 
 def test_a_missing_input_is_an_error(spark, tmp_path):
