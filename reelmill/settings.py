@@ -33,7 +33,8 @@ class Settings:
         write_mode: Whether a run replaces the tables or adds to them.
         merge_schema: Whether an incremental run may add columns, or refuses them.
         table_format: A self-describing Spark file format, such as ``parquet`` or ``orc``.
-        split_files_above: CSV files of more bytes than this are parsed by several tasks.
+        split_files_above: CSV files of more bytes than this are parsed by several tasks, for
+            about three times the work. A task that parses one whole needs many times its size.
         shard_bytes: A merged table beyond this size is laid out in shards of about this size,
             so that a merge rewrites only the shards that it touches.
     """
