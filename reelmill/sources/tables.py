@@ -212,8 +212,10 @@ class Table:
         rows.write.option(MARK_SUCCESS, True).save(location, self.file_format, partitionBy=column)
         if column:
             written = self._partition_folders([location])
+            if extent == "whole" and not written and not always:
+                always = [None]
             # Empty partitions get a file without rows, from which the schema can be recovered.
-            for value in set(always or written or [None]) - set(written):
+            for value in set(always) - set(written):
                 empty = f"{location}/{column}={_NULL_PARTITION if value is None else value}"
                 rows.drop(column).limit(0).write.save(empty, self.file_format)
         return location

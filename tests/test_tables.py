@@ -111,10 +111,14 @@ def test_a_write_that_never_reached_the_catalog_supersedes_nothing(spark, table,
     assert table.superseded_folders() == []
 
 
-def test_the_null_partition_can_be_replaced(spark, table):
+def test_the_null_partition_is_replaced_only_when_named(spark, table):
     table.replace(frame_of(spark, "a int, year int", (1, 1), (2, None)), "year")
     table.replace_partitions(frame_of(spark, "a int, year int", (3, None)), [None])
     assert rows_of(table.read()) == [(1, 1), (3, None)]
+    table.replace_partitions(frame_of(spark, "a int, year int"), [])
+    table.unregister()
+    table.register()
+    assert rows_of(table.read()) == [(1, 1), (3, None)]
 
 
 def test_a_managed_table_is_never_dropped(spark, table):
