@@ -54,6 +54,11 @@ def check_gold(warehouse: Warehouse) -> None:
     _show({"violations": violations.orderBy("ruleName")})
 
 
+def compact_ratings(warehouse: Warehouse) -> None:
+    """Rewrite the silver ratings into few files, after many small appends."""
+    warehouse.silver_ratings.compact()
+
+
 def list_superseded(warehouse: Warehouse) -> None:
     """Print the folders that no table uses any more, for the storage's owner to remove."""
     for table in warehouse.stored_tables():
@@ -97,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     add("reports", show_reports)
     add("preview", show_previews)
     add("sql", show_query).add_argument("statement")
+    add("compact", compact_ratings)
     add("superseded", list_superseded)
     watch = add("watch", watch_feed)
     watch.add_argument("--checkpoint", required=True, help="a shared folder for its progress")

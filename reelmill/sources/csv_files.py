@@ -27,10 +27,12 @@ from reelmill.sources.input_files import RECORD_NUMBER, SOURCE_FILE
 # More different headers than this mean that some files start with data instead.
 MAX_HEADERS = 10_000
 
+# A field as written, a record, and a field with its comma, of which the content is captured.
 # Repeated groups are possessive, so that a long field needs no stack.
 _FIELD = rf'(?:"{IN_QUOTES}")?+(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_CONTENT = rf'"?((?<="){IN_QUOTES}(?=",)|(?<!")[^,]*)"?,'
+
 _UNESCAPED = """replace({}, '""', '"')"""
 
 

@@ -103,6 +103,13 @@ class Table:
         for value, target in targets.items():
             self._alter(f"{_partition(column, value)} SET LOCATION {sql_string(target)}")
 
+    def compact(self) -> None:
+        """Rewrite the same rows into few files, after many small appends."""
+        column, properties = self.partition_column(), self.properties()
+        self.replace(self.read().hint("rebalance", *filter(None, [column])), column)
+        if properties:
+            self.set_properties(properties)
+
     def new_columns(self, rows: DataFrame, allowed: bool = True) -> list[StructField]:
         """The columns that ``rows`` would add. Raises if not ``allowed``, or if a type differs."""
         stored = {name.lower(): kind for name, kind in self.read().dtypes}

@@ -204,6 +204,8 @@ def test_the_command_line_runs_each_layer_and_shows_results(warehouse, capsys):
     assert run("superseded") == ""
     run("repair")
     assert run("superseded").count("/gold/movies/") == 1
+    run("compact")
+    assert run("superseded").count("/silver/ratings/") == 2
 
 
 def test_a_reversed_year_range_is_refused(warehouse):

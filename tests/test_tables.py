@@ -88,6 +88,18 @@ def test_appending_to_a_forgotten_table_keeps_its_rows(spark, table):
     assert rows_of(table.read()) == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("partition_by", [None, "year"])
+def test_compacting_keeps_rows_and_properties(spark, table, partition_by):
+    rows = frame_of(spark, "a int, year int", (1, 2020))
+    table.replace(rows, partition_by)
+    table.set_properties({"note": "kept"})
+    table.append(rows)
+    table.compact()
+    assert len(files_of(table)) == 1
+    assert rows_of(table.read()) == [(1, 2020)] * 2
+    assert table.properties() == {"note": "kept"}
+
+
 def test_superseded_folders_hold_none_of_the_current_files(spark, table):
     rows = frame_of(spark, "a int, year int", (1, 1), (2, 2))
     table.replace(rows, "year")
