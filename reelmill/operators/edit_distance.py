@@ -119,10 +119,12 @@ def _signatures(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], limit:
     rows = rows.join(crowded, "block", "left").selectExpr(
         *keys, "text", "block", "if(crowded, rest, '') AS rest"
     )
-    # Deleting from right to left reaches each set of places once; place 0 deletes nothing.
+    # Deleting from right to left, and only the last of equal neighbours, reaches each variant
+    # once. Place 0 deletes nothing.
     rows = rows.withColumn("gap", F.length("rest") + 1)
     for _ in range(limit):
         rows = rows.withColumn("gap", F.explode(F.expr("sequence(0, greatest(gap - 1, 0))")))
+        rows = rows.where("gap = 0 OR substr(rest, gap, 1) <> substr(rest, gap + 1, 1)")
         rows = rows.withColumn("rest", _without("rest", "gap"))
     return rows.select(*keys, "text", F.xxhash64("block", "rest").alias("signature"))
 
