@@ -1,40 +1,48 @@
 """Connected components by repeated contraction.
 
 In each step every node joins the neighbour, or itself, with the smallest hash, and the links are
-rewritten between the resulting groups. A fresh hash per step shrinks any graph by a constant
-factor on average, so even a long chain takes a logarithmic number of ever smaller steps
+rewritten between the resulting groups. A fresh hash shrinks any graph by a constant factor on
+average, so even a long chain takes a logarithmic number of ever smaller steps
 (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup
-from reelmill.session import materialize
+from reelmill.session import materialize, release
+
+# Under one hash a group's smallest node attracts the rest, so stars are done in two steps.
+STEPS_PER_HASH = 4
+LINKS_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links between two columns of node ids: each ``node`` and its ``component``.
 
     A component is named by one of its nodes. Nodes linked only to themselves give no row.
+    The result is materialized, and the folders of the steps before it are freed.
     """
     links = materialize(links.toDF("a", "b").where("a <> b"))
+    remaining = total = links.count()
     steps: list[DataFrame] = []
-    while not steps or not links.isEmpty():
-        groups = materialize(_choose_groups(links, seed=len(steps)))
+    while remaining or not steps:
+        groups = _store(_choose_groups(links, len(steps) // STEPS_PER_HASH), remaining)
         steps.append(groups)
-        for end in ("a", "b"):
-            links = links.join(groups.toDF(end, "group"), end).withColumn(end, F.col("group"))
-            links = links.drop("group")
-        between = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links = materialize(between.distinct())
-
-    components = steps.pop()
-    for groups in reversed(steps):
+        spent, links = links, _store(_between_groups(links, groups), remaining)
+        release(spent)
+        remaining = links.count()
+
+    components = steps[-1]
+    for groups in reversed(steps[:-1]):
         later = lookup(groups, components.toDF("component", "merged"), ["component"])
         components = later.select("node", F.coalesce("merged", "component").alias("component"))
+    components = _store(components, total)
+    release(links, *steps)
     return components
 
 
@@ -45,3 +53,13 @@ def _choose_groups(links: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("choice", F.xxhash64("choice", F.lit(seed))).alias("component"))
     )
+
+
+def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
+    both = links.join(groups.toDF("a", "one"), "a").join(groups.toDF("b", "other"), "b")
+    between = both.where("one <> other")
+    return between.selectExpr("least(one, other) AS a", "greatest(one, other) AS b").distinct()
+
+
+def _store(rows: DataFrame, links: int) -> DataFrame:
+    return materialize(rows.coalesce(max(1, math.ceil(links / LINKS_PER_TASK))))

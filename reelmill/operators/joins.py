@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from reelmill.functions.names import name_list, quoted
 
 PACKED_KEY = ["_keyHash", "_key"]
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 1_000
+MAX_SALTS = 10_000
 
 
 def left_enrich(base: DataFrame, other: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
@@ -46,3 +49,26 @@ def lookup(rows: DataFrame, by_key: DataFrame, keys: Sequence[str], how: str = "
     theirs = {key: f"_lookup_{key}" for key in keys}
     equal = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(theirs[key])}" for key in keys))
     return rows.join(by_key.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
+
+
+def salted_join(
+    rows: DataFrame,
+    by_key: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per key, splitting the keys that many rows have.
+
+    The column ``weight`` of ``by_key`` says how many rows have the key. The rows of the
+    :data:`HOT_KEYS` heaviest keys are dealt out by ``spread_by``, and only that list is broadcast.
+    Any other key holds less than that share of the rows. ``by_key`` is read twice.
+    """
+    ways = f"int(least(ceil({quoted(weight)} / {ROWS_PER_SALT}), {MAX_SALTS}))"
+    heaviest = by_key.where(f"{ways} > 1").orderBy(F.desc(weight), *keys).limit(HOT_KEYS)
+    hot = F.broadcast(heaviest.select(*keys, F.expr(ways).alias("_ways")))
+    salt = F.expr(f"pmod(hash({name_list(spread_by)}), coalesce(_ways, 1))")
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", salt)
+    copies = by_key.withColumn("_salt", F.expr(f"explode(sequence(0, greatest({ways}, 1) - 1))"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_ways")

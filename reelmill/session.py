@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ SESSION_OPTIONS = {
 
 # The folders that materialize has made within the innermost working_storage block.
 _working_folders: ContextVar[list[str]] = ContextVar("working_folders")
+# The folder behind each frame that materialize has returned.
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(
@@ -66,7 +69,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = shared_folder(spark, "step")
     rows.write.parquet(folder)
     _working_folders.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folders.glob_literal(folder))
+    step = spark.read.schema(rows.schema).parquet(folders.glob_literal(folder))
+    _step_folders[step] = folder
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the folders behind results of :func:`materialize` that nothing will read again.
+
+    Any other frame is left alone.
+    """
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            _remove(step.sparkSession, folder)
 
 
 @contextmanager
@@ -82,8 +97,7 @@ def working_storage(spark: SparkSession) -> Iterator[None]:
     finally:
         _working_folders.reset(outer)
         for folder in made:
-            system, location = folders.resolve(spark, folder)
-            system.delete(location, True)
+            _remove(spark, folder)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -113,5 +127,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = folders.resolve(spark, folder)
+    system.delete(location, True)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
