@@ -4,8 +4,8 @@ Each category has a logistic model over the words and word stems of a whole text
 probabilities of the categories before it. In training, those probabilities come from models that
 never saw the row, so a later model trusts them no more than it should on new text.
 
-Words are scaled by how surely they separate the category (after Wang and Manning, 2012). Those
-that may owe their counts to chance get no weight, so they can't add up in a very long text.
+Words are scaled by how surely they point to the category (after Wang and Manning, 2012). All
+others get no weight, so neither chance nor harmless padding adds up in a very long text.
 """
 
 from __future__ import annotations
@@ -213,13 +213,13 @@ def _fit_linear(
 
 
 def _evidence(present: _Presence, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-    """A lower confidence bound of each term's absolute log odds ratio, or zero."""
+    """A lower confidence bound of each term's log odds ratio, or zero."""
     sides = (positive + 2 * negative).astype(np.int32).take(present.rows)
     counts = np.bincount(3 * present.terms + sides, minlength=3 * present.width)
     having = counts.reshape(-1, 3).T[1:]
     cells = np.vstack([having, np.array([[positive.sum()], [negative.sum()]]) - having]) + 0.5
     log_odds = np.log(cells[0] * cells[3] / (cells[1] * cells[2]))
-    bound = np.abs(log_odds) - STANDARD_ERRORS * np.sqrt((1 / cells).sum(axis=0))
+    bound = log_odds - STANDARD_ERRORS * np.sqrt((1 / cells).sum(axis=0))
     return np.where((having.sum(axis=0) > 1) & positive.any() & negative.any(), bound.clip(0), 0)
 
 
