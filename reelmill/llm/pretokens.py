@@ -118,7 +118,8 @@ class CachedTokenizer:
         # Unicode's other spaces begin with the bytes C2 and E1 to E3.
         visible = (data > 0x20) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = (letter[:-1] & ~letter[1:] & (data[1:] < 0x80)) | (space[:-1] & visible[1:])
+        cuts[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+        cuts[:-2] |= space[:-1] & visible[1:]
         cuts[bounds[1:] - 1] = False
 
         folded = data.copy()
