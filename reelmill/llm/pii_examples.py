@@ -61,6 +61,7 @@ LOOK_ALIKES = (
     "<3##.!.!.!|!.!.!.9##|!.!.!|+#|+## ###>",
     "<commit %{40}|sha %{7}|md5 %{32}|%{8}-%{4}-%{4}-%{4}-%{12}>",
     "<~#|~##|&#|^^-##|^^ ^^-^^ #.#|@~|~@~|~ @ ##|~=##>",
+    "<#|##|###|####> <& &|& & &>",
     "<& &, & #.#|& &, ~ #|& & ##>",
 )
 

@@ -37,7 +37,7 @@ ANCHOR = (
     rf"|\b(?:{'|'.join(cue.replace('.', '[.]') for cue in NAME_CUES)}) [A-Z]"
 )
 _ANCHOR = re.compile(ANCHOR)
-_TOKEN = re.compile(r"[\[({<](?:at|dot)[\])}>]|\+?\w+(?:[@.%+/'-]\w+)*|[^ \t]")
+_TOKEN = re.compile(r"[\[({<](?:at|dot)[\])}>]|\+?\w+(?:[@.%+/'-]{1,2}\w+)*|[^ \t]")
 _RUNS = re.compile(r"(.)\1+")
 
 _TRAITS = np.dtype(
@@ -125,7 +125,8 @@ def _features(
     latest_word = np.maximum.accumulate(
         np.where(traits["is_word"] | traits["breaks"], np.arange(len(traits)), 0)
     )
-    cue = word[latest_word[first - 1]]
+    cue_at = latest_word[first - 1]
+    cue, before_cue = word[cue_at], word[latest_word[cue_at - traits["is_word"][cue_at]]]
     described = [
         [last - first],
         [whole_shape],
@@ -141,6 +142,7 @@ def _features(
         [shape[last]],
         [cue],
         [cue, last - first],
+        [before_cue, cue],
         [outline[first - 1], starts[first] == ends[first - 1], outline[first]],
         [outline[last + 1], starts[last + 1] == ends[last], outline[last]],
     ]
@@ -163,6 +165,8 @@ def _traits(token: str) -> bytes:
 
 @lru_cache(maxsize=2**16)
 def _short_traits(token: str) -> bytes:
+    if token[0] in "[({<" and len(token) > 1:
+        token = "@" if "at" in token else "(.)"
     classes = "".join(
         "9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token
     )
@@ -171,7 +175,8 @@ def _short_traits(token: str) -> bytes:
     if is_ip(token):
         shape = outline = "ip"
     elif "@" in token[1:] or switches > 1:
-        shape = outline = "mixed" + "@" * ("@" in token) + "-" * token.count("-")
+        _, at, domain = token.partition("@")
+        shape = outline = "mixed" + (at + "." * ("." in domain) or "-" * token.count("-"))
     else:
         shape, outline = re.sub(r"([Aa])\1+", r"\1", classes), runs
     word, digits = re.sub("[0-9]", "9", token.lower()), digits_of(token)
