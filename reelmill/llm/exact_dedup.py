@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.executors import Batches, map_batches
 from reelmill.llm.batches import SLICE_BYTES, text_slices
 from reelmill.llm.corpus import original_columns, texts_of, with_whole_row
 from reelmill.llm.radix_trie import RadixTrie, Terminal
-from reelmill.llm.runtime import Batches, map_batches, store
+from reelmill.llm.runtime import store
 from reelmill.operators.joins import salted_join
 
 TRIE_BYTES = 64 * 2**20

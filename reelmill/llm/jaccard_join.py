@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.executors import Batches, map_batches
 from reelmill.llm.batches import (
     bounds_of,
     list_array,
@@ -36,7 +37,7 @@ from reelmill.llm.batches import (
 from reelmill.llm.corpus import one_text_per_id, original_columns, with_whole_row
 from reelmill.llm.hashing import HashIndex, mix
 from reelmill.llm.linking import ends_of, linked_groups, with_ends
-from reelmill.llm.runtime import Batches, map_batches, store
+from reelmill.llm.runtime import store
 from reelmill.llm.shingles import shingle_sets
 from reelmill.operators.joins import salted_join
 from reelmill.session import release, task_count

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.executors import Batches, map_batches
 from reelmill.llm.batches import run_bounds, values_of
 from reelmill.llm.hilbert import ShiftedCurves
-from reelmill.llm.runtime import Batches, map_batches, store
+from reelmill.llm.runtime import store
 
 CELL_ROWS = 2048
 QUERIES_PER_TASK = 4096

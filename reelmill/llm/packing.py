@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.executors import Batches, map_batches
 from reelmill.llm.batches import binary_array, bounds_of, sorted_groups, text_slices
 from reelmill.llm.corpus import texts_of
 from reelmill.llm.pretokens import CachedTokenizer, share_tokenizer, tokenizer_for
-from reelmill.llm.runtime import Batches, map_batches
 
 BLOCK_BYTES = 4 * 2**20
 SEQUENCES_PER_BLOCK = 2**32

@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.executors import Batches, map_batches
 from reelmill.llm.batches import (
     SLICE_BYTES,
     distinct_per_row,
@@ -31,7 +32,7 @@ from reelmill.llm.hashing import StringIndex
 from reelmill.llm.piece_lattice import segment_words
 from reelmill.llm.piece_table import PieceTable
 from reelmill.llm.pretokens import combined_counts
-from reelmill.llm.runtime import Batches, map_batches, store
+from reelmill.llm.runtime import store
 from reelmill.operators.joins import salted_join
 from reelmill.session import release, task_count
 

@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.executors import Batches, map_batches
 from reelmill.llm.batches import bounds_of, portions, text_slices
 from reelmill.llm.corpus import original_columns, texts_of, with_whole_row
 from reelmill.llm.pii_examples import Example, planted_examples
 from reelmill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from reelmill.llm.pii_segments import ANCHOR, candidates, windows
-from reelmill.llm.runtime import Batches, map_batches
 from reelmill.llm.semi_crf import SemiCrf
 
 TRAINING_PASSAGES = 2000

@@ -1,33 +1,12 @@
-"""Running this package's Arrow functions on executors, and storing the steps of large jobs."""
+"""Storing the steps of jobs over a whole corpus."""
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Callable, Iterator
-from importlib import resources
-from weakref import WeakSet
+from pyspark.sql import DataFrame
 
-import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from reelmill.session import materialize, shared_folder
-from reelmill.sources import folders
-
-Batches = Iterator[pa.RecordBatch]
+from reelmill.session import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def map_batches(
-    rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType
-) -> DataFrame:
-    """``mapInArrow`` for a function that needs this package on the executors."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -43,27 +22,3 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         options.set(_SHUFFLE_CLEANUP, before)
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Hand the library's modules to the executors through shared storage, once per application."""
-    if spark.sparkContext in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        pending = [("reelmill", resources.files("reelmill"))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    path = shared_folder(spark, "package") + ".zip"
-    system, location = folders.resolve(spark, path)
-    stream = system.create(location)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(folders.qualified(spark, path))
-    _supplied.add(spark.sparkContext)

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from reelmill.executors import Batches, map_batches
 from reelmill.llm.batches import bounds_of, list_array, text_slices
 from reelmill.llm.corpus import texts_of
 from reelmill.llm.hashing import StringIndex
@@ -24,7 +25,6 @@ from reelmill.llm.pretokens import (
     share_tokenizer,
     tokenizer_for,
 )
-from reelmill.llm.runtime import Batches, map_batches
 from reelmill.session import task_count
 
 TABLE_ENTRIES = 2**17

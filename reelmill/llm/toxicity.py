@@ -20,12 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.executors import Batches, map_batches
 from reelmill.functions.names import quoted
 from reelmill.llm.batches import bytes_of, distinct_per_row, list_array, row_numbers, text_slices
 from reelmill.llm.corpus import original_columns, texts_of, with_whole_row
 from reelmill.llm.hashing import HashIndex, span_hashes, word_spans
 from reelmill.llm.optimize import minimize
-from reelmill.llm.runtime import Batches, map_batches
 
 MAX_TRAINING_ROWS = 10_000
 STEM_BYTES = 4
