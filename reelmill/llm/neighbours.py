@@ -70,7 +70,8 @@ def nearest_neighbours(
     row_places, query_places = places.where("is_row"), places.where("NOT is_row")
 
     needed = _needed_reach(exact_neighbours(vectors, trial, k), row_places, query_places)
-    reach = int(np.quantile(needed, target_recall, method="higher"))
+    # Even at the end of a curve, a window holds k rows besides the query's own.
+    reach = max(int(np.quantile(needed, target_recall, method="higher")), k + 1)
     last = f"least(position + {reach}, {total}) - 1"
     cells = f"sequence(greatest(position - {reach}, 0) div {cell_rows}, ({last}) div {cell_rows})"
     probes = query_places.join(queries, "vec_id").withColumn("cell", F.expr(f"explode({cells})"))
