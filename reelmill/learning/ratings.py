@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.parsing import first_number
 from reelmill.functions.text import list_items
 from reelmill.learning import holdout
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import salted_join
 from reelmill.plans.gold import PLAUSIBLE, plausible
 from reelmill.plans.silver import FILM_KEY
 from reelmill.session import materialize
@@ -56,14 +56,16 @@ def _trait_effects(movies: DataFrame, mean: Column) -> DataFrame:
     traits = movies.select(*identity, own, F.explode(values).alias("trait", "values")).select(
         *identity, "own", "trait", F.explode_outer("values").alias("value")
     )
+    # No item is empty, so the movies without any can share that value.
+    traits = traits.fillna({"value": ""})
     totals = traits.groupBy("trait", "value").agg(
-        F.sum("own").alias("total"), F.count("own").alias("rated")
+        F.sum("own").alias("total"), F.count("own").alias("rated"), F.count("*").alias("movies")
     )
     effect = F.expr(
         f"coalesce(total - coalesce(own, 0), 0) / (rated - int(own IS NOT NULL) + {PRIOR_MOVIES})"
     )
     return (
-        lookup(traits, totals, ["trait", "value"], "inner")
+        salted_join(traits, totals, ["trait", "value"], "movies", FILM_KEY)
         .groupBy(*identity)
         .agg(*(F.avg(F.when(F.col("trait") == trait, effect)).alias(trait) for trait in TRAITS))
     )

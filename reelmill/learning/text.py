@@ -1,25 +1,22 @@
 """Suggest certifications and genres from the words of a listing, by naive Bayes.
 
-Fitting takes two passes that only count: one for the vocabulary and one for the model.
+The model is a table of how often each term comes with each label, and predicting is a join to it.
+It holds only the pairs that occur, so neither labels nor terms need a limit.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.parsing import first_number
 from reelmill.functions.text import list_items, words
 from reelmill.learning import holdout
+from reelmill.operators.joins import salted_join
 from reelmill.plans.silver import FILM_KEY
-from reelmill.session import materialize
-
-# These bound the model that is sent to every task, at 8 bytes per label and term.
-MAX_LABELS = 128
-MAX_TERMS = 2**15
+from reelmill.session import materialize, release, spread
 
+SMOOTHING = 0.3
 MINUTES_PER_LENGTH_CLASS = 15
 
 
@@ -56,37 +53,54 @@ def suggest_genres(titles: DataFrame) -> DataFrame:
 def classify(examples: DataFrame, name: str) -> DataFrame:
     """Replace ``terms`` and ``labels`` by the likeliest label, learned from the training ``split``.
 
-    The answer is one of the ``MAX_LABELS`` commonest training labels, and null if there is none.
-    It counts as right if it is among the row's labels.
+    Every label that shares a term with the row competes. Without any, the answer is the commonest
+    training label, or null if there is none. It counts as right if it is among the row's labels.
     """
-    # A term that every row has keeps the vocabulary from being empty.
-    examples = materialize(examples.withColumn("terms", F.array_append("terms", "*")))
-    training = examples.where("split = 'train'")
-    counts = training.select(F.explode("labels").alias("label")).groupBy("label").count()
-    labels = [row.label for row in counts.orderBy(F.desc("count"), "label").take(MAX_LABELS)]
-    commonest = F.lit(labels[0] if labels else None).cast("string")
-
-    if len(labels) > 1:
-        known = F.lit(labels)
-        vocabulary = CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True
-        ).fit(training)
-        numbered = (
-            vocabulary.transform(training)
-            .select("features", F.explode("labels").alias("label"))
-            .withColumn("label", F.array_position(known, F.col("label")) - 1)
-            .where("label >= 0")
-        )
-        model = NaiveBayes(smoothing=0.3, rawPredictionCol="", probabilityCol="").fit(numbered)
-        answer = F.get(known, F.col("prediction").cast("int"))
-        scored = model.transform(vocabulary.transform(examples))
-    else:
-        scored, answer = examples, commonest
-
-    predictions = scored.select(*examples.drop("terms").columns, answer.alias(name))
+    numbered = {"example": F.monotonically_increasing_id(), "terms": F.array_distinct("terms")}
+    examples = materialize(examples.withColumns(numbered))
+    training = examples.where("split = 'train'").select("terms", F.explode("labels").alias("label"))
+    labels = training.groupBy("label").agg(F.expr("count(*) rows"), F.expr("sum(size(terms)) total"))
+    top = labels.orderBy(F.desc("rows"), "label").first()
+    commonest = F.lit(top.label if top else None).cast("string")
+
+    model = materialize(_term_model(training, labels))
+    answers = _likeliest(examples, model, vocabulary=model.count())
+    predictions = materialize(
+        examples.join(answers, "example", "left")
+        .withColumn(name, F.coalesce("answer", commonest))
+        .drop("example", "terms", "answer")
+    )
+    release(examples, model)
     right = (holdout.share(F.array_contains("labels", label)) for label in (F.col(name), commonest))
     return holdout.report(predictions, f"{name} accuracy", *right).drop("labels")
 
 
+def _term_model(training: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each term's ``uses``, and for each of its labels the ``gain`` over a term unseen with it."""
+    counts = training.select("label", F.explode("terms").alias("term")).groupBy("label", "term").count()
+    evidence = f"collect_list(struct(label, rows, total, log1p(count / {SMOOTHING}D) AS gain))"
+    return (
+        salted_join(counts, labels, ["label"], "rows", ["term"])
+        .groupBy("term")
+        .agg(F.sum("count").alias("uses"), F.expr(evidence).alias("evidence"))
+    )
+
+
+def _likeliest(examples: DataFrame, model: DataFrame, vocabulary: int) -> DataFrame:
+    """Each example's ``answer``. A term's labels travel as one array, unpacked where it arrives."""
+    terms = examples.select("example", F.explode("terms").alias("term"))
+    known = salted_join(terms, model, ["term"], "uses", ["example"]).select("example", "evidence")
+    unseen = f"log({SMOOTHING}D / (total + {SMOOTHING * vocabulary}D))"
+    return (
+        spread(known, "example")
+        .selectExpr("*", "count(*) OVER (PARTITION BY example) AS known")
+        .selectExpr("example", "known", "inline(evidence)")
+        .groupBy("example", "known", "label", "rows", "total")
+        .agg(F.expr(f"log(rows) + known * {unseen} + sum(gain) AS score"))
+        .groupBy("example")
+        .agg(F.expr("min(struct(-float(score), label)).label AS answer"))
+    )
+
+
 def _prefixed(prefix: str, items: Column) -> Column:
     return F.transform(items, lambda item: F.concat(F.lit(prefix), item))

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.functions.parsing import first_number
-from reelmill.learning import matcher, queries, ratings, text
+from reelmill.learning import matcher, queries, ratings, text, topics
 from reelmill.learning.holdout import Evaluation
 from reelmill.plans import views
 from reelmill.session import materialize
 from reelmill.sources.deliveries import load
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, frame_of, rows_of, sql_rows
 
 
 def test_ratings_are_estimated_better_than_by_their_mean(spark, delivered):
@@ -62,6 +62,25 @@ def test_test_labels_do_not_reach_the_predictions(spark, odd, read, learn, label
     assert None not in [answer for _, answer in honest]
 
 
+def test_each_of_two_hundred_separable_genres_is_predicted(spark):
+    def word(genre: int) -> str:
+        return "".join(chr(ord("a") + int(digit)) for digit in f"{genre:03}")
+
+    rows = [(n, "T", f"s{n}", f"Genre {n // 5}", f"a story of {word(n // 5)}") for n in range(1000)]
+    schema = "rowId long, title string, showId string, listedIn string, description string"
+    predictions = text.suggest_genres(frame_of(spark, schema, *rows))
+    assert rows_of(predictions, "rowId", "predictedGenre") == [(row[0], row[3]) for row in rows]
+    assert (Evaluation.of(predictions).test_rows, Evaluation.of(predictions).model) == (200, 1)
+
+
+def test_a_theme_of_few_descriptions_gets_a_topic(spark):
+    texts = ["a plain story"] * 2000 + ["a rare lighthouse keeper"] * 3
+    titles = frame_of(spark, "rowId long, description string", *enumerate(texts))
+    tagged = topics.tag_topics(titles.withColumn("title", F.lit("T")), topics=2, iterations=2)
+    expected = [(number, "keeper, lighthouse, rare") for number in range(2000, 2003)]
+    assert rows_of(tagged.where("topic IS NOT NULL"), "rowId", "topicWords") == expected
+
+
 def test_test_verdicts_do_not_reach_the_match_scores(spark, odd):
     pairs = load(spark, odd, "match_reviews")
     flipped = pairs.withColumn("same_film", F.expr("same_film <> (review_id % 5 = 0)"))
