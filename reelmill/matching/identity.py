@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.text import folded
 from reelmill.operators.components import connected_components
 from reelmill.operators.edit_distance import single_edit_links
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import lookup, salted_join
 from reelmill.plans.silver import FILM_KEY
 from reelmill.session import materialize
 
@@ -34,7 +34,7 @@ def film_clusters(films: DataFrame) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min(F.struct(*FILM_KEY)).alias("first"), F.count("*").alias("clusterSize")
     )
-    return lookup(members, clusters, ["component"], "inner").select(
+    return salted_join(members, clusters, ["component"], "clusterSize", ["node"]).select(
         *FILM_KEY,
         F.col("first.title").alias("clusterTitle"),
         F.col("first.releaseYear").alias("clusterYear"),
@@ -56,7 +56,8 @@ def director_clusters(ratings: DataFrame) -> DataFrame:
         F.count("*").alias("clusterIds"),
         F.sum("names").alias("clusterNames"),
     )
-    return lookup(members, clusters, ["component"], "inner").drop("component", "names")
+    sized = salted_join(members, clusters, ["component"], "clusterIds", [person])
+    return sized.drop("component", "names")
 
 
 def _folded_title_links(entries: DataFrame) -> DataFrame:

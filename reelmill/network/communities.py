@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.network.graph import CreditGraph, iterate
+from reelmill.network.graph import SHORT_CAST, CreditGraph, Troupes, iterate
 from reelmill.operators.dedupe import highest, lowest, top_per_key
-from reelmill.operators.joins import lookup
-from reelmill.session import spread
+from reelmill.operators.joins import salted_join
+from reelmill.session import materialize, release, spread
 
-# In a cast up to this size, everyone hears every other member's label directly.
-SHORT_CAST = 128
-
-_VOTER = ("node", "salts", "home", "label")
+_VOTER = ("node", "salts", "label")
 
 
 def communities(
@@ -24,13 +21,16 @@ def communities(
     Everyone starts with their own name and, in each iteration, takes the label with the greatest
     link weight among their neighbours; ties go to the first name. Unlinked people keep theirs.
     """
-    has_long_casts = graph.longest_cast > short_cast
+    troupes = Troupes.of(graph, short_cast) if graph.longest_cast > short_cast else None
+    tallies: list[DataFrame] = []
 
     def step(labels: DataFrame) -> DataFrame:
         seats = graph.credits_with(labels)
         votes = _votes_in_short_casts(seats.where(f"size <= {short_cast}"), graph.person_key)
-        if has_long_casts:
-            votes = _add_long_casts(votes, seats.where(f"size > {short_cast}"))
+        if troupes:
+            release(*tallies)
+            tallies[:] = _tally_long_casts(seats.where(f"size > {short_cast}"), troupes)
+            votes = _add_long_casts(votes, labels, troupes, *tallies)
         return (
             votes.groupBy("node", "salts", "choice")
             .agg(F.expr("sum(votes) AS votes"))
@@ -39,13 +39,15 @@ def communities(
         )
 
     start = graph.people.selectExpr("node", "salts", "node AS label")
-    labels = iterate(start, step, iterations, store_every=1 if has_long_casts else 2)
+    labels = iterate(start, step, iterations, store_every=1 if troupes else 2)
+    if troupes:
+        release(troupes.members, troupes.credits, *tallies)
     members = graph.people.join(labels.drop("salts"), "node", "left").select(
         "person", F.coalesce("label", "node").alias("label")
     )
     names = graph.people.selectExpr("node AS label", "person AS community")
     circles = names.join(members.groupBy("label").agg(F.expr("count(*) communitySize")), "label")
-    return lookup(members, circles, ["label"], "inner").drop("label")
+    return salted_join(members, circles, ["label"], "communitySize", ["person"]).drop("label")
 
 
 def _votes_in_short_casts(seats: DataFrame, person_key: list[str]) -> DataFrame:
@@ -66,24 +68,38 @@ def _votes_in_short_casts(seats: DataFrame, person_key: list[str]) -> DataFrame:
     )
 
 
-def _add_long_casts(votes: DataFrame, seats: DataFrame) -> DataFrame:
+def _tally_long_casts(seats: DataFrame, troupes: Troupes) -> tuple[DataFrame, DataFrame]:
+    """The votes for each ``choice``: per long cast, and per troupe in all but its largest."""
+    by_cast = materialize(
+        seats.groupBy("cast", F.col("label").alias("choice")).agg(F.sum("copies").alias("tally"))
+    )
+    away = troupes.credits.where("cast <> home").join(by_cast, "cast")
+    return by_cast, materialize(away.groupBy("troupe", "choice").agg(F.sum("tally").alias("away")))
+
+
+def _add_long_casts(
+    votes: DataFrame, labels: DataFrame, troupes: Troupes, by_cast: DataFrame, away: DataFrame
+) -> DataFrame:
     """Add the votes of long casts from their tallies, without pairing up their members.
 
-    A label heard only in someone's largest cast can win only as one of the two leading ones
-    there. So that cast proposes just those, and then adds its tally to every label proposed.
+    All of a troupe hear the same there, but for their own vote. So a label that someone hears
+    only in long casts can win only as one of the troupe's two leading ones. The troupe proposes
+    just those, and then adds its tallies to every label proposed.
     """
-    tally = seats.groupBy("cast", F.col("label").alias("choice")).agg(
-        F.sum("copies").alias("tally"), F.max("copies").alias("own")
-    )
-    from_others = "tally - if(choice = label, own, 0)"
-    leading = top_per_key(tally, ["cast"], [highest("tally"), lowest("choice")], 2)
-    away = seats.where("cast <> home").join(tally, "cast")
-    proposed = seats.where("cast = home").join(leading, "cast")
-    return (
-        votes.union(away.selectExpr(*_VOTER, "choice", from_others))
-        .union(proposed.selectExpr(*_VOTER, "choice", "0L"))
-        .groupBy(*_VOTER, "choice")
-        .agg(F.sum("votes").alias("votes"))
-        .join(tally.withColumnRenamed("cast", "home"), ["home", "choice"], "left")
-        .selectExpr(*_VOTER, "choice", f"votes + coalesce({from_others}, 0) AS votes")
-    )
+    homes = troupes.credits.where("cast = home").drop("cast")
+    at_home = by_cast.withColumnRenamed("cast", "home")
+
+    def with_heard(choices: DataFrame) -> DataFrame:
+        both = choices.join(away, ["troupe", "choice"], "left").join(at_home, ["home", "choice"], "left")
+        return both.withColumn("heard", F.expr("coalesce(away, 0) + coalesce(tally, 0)"))
+
+    home_leading = top_per_key(at_home, ["home"], [highest("tally"), lowest("choice")], 2)
+    rivals = homes.join(home_leading, "home").select("troupe", "choice").union(away.drop("away"))
+    scored = with_heard(rivals.distinct().join(homes, "troupe"))
+    leading = top_per_key(scored, ["troupe"], [highest("heard"), lowest("choice")], 2)
+    slates = leading.groupBy("troupe", "people", "home").agg(F.collect_list("choice").alias("slate"))
+    members = salted_join(troupes.members, slates, ["troupe"], "people", ["node"])
+    proposed = labels.join(members, "node").selectExpr(*_VOTER, "explode(slate)", "0L")
+    gathered = votes.union(proposed).groupBy(*_VOTER, "choice").agg(F.sum("votes").alias("votes"))
+    from_others = "votes + heard - if(choice = label, coalesce(own, 0), 0) AS votes"
+    return with_heard(gathered.join(members, "node", "left")).selectExpr(*_VOTER, "choice", from_others)

@@ -2,37 +2,32 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
 from dataclasses import replace
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.network.graph import CreditGraph
-from reelmill.session import materialize
+from reelmill.session import materialize, release
 
 # After this many levels, the search drops the credits of those it has left behind.
 LEVELS_PER_CHECK = 8
 
-# What is left of a deep search is finished in one task if it has at most this many credits.
-MAX_TAIL_CREDITS = 200_000
 
-
-def separation(graph: CreditGraph, max_tail_credits: int = MAX_TAIL_CREDITS) -> DataFrame:
+def separation(graph: CreditGraph) -> DataFrame:
     """Everyone's least number of links from the person in the most movies; null if unreachable."""
     top = graph.people.orderBy(F.desc("movies"), "person").take(1)
     origin = F.lit(top[0].person if top else None).cast("string")
     start = graph.people.where(F.col("person") == origin).selectExpr("node", "salts", "0 distance")
-    reached = _distances(graph, start, max_tail_credits)
-    return graph.people.join(reached, "node", "left").select(
+    return graph.people.join(_distances(graph, start), "node", "left").select(
         "person", origin.alias("origin"), "movies", "distance"
     )
 
 
-def _distances(graph: CreditGraph, start: DataFrame, max_tail_credits: int) -> DataFrame:
+def _distances(graph: CreditGraph, start: DataFrame) -> DataFrame:
     previous = frontier = reached = start
+    stored: list[DataFrame] = []
     for distance in count(1):
         casts = graph.credits_with(frontier).selectExpr("cast").distinct()
         neighbours = graph.credits.join(casts, "cast", "left_semi").selectExpr("node", "salts")
@@ -40,35 +35,13 @@ def _distances(graph: CreditGraph, start: DataFrame, max_tail_credits: int) -> D
         new = neighbours.distinct().join(frontier.union(previous), "node", "left_anti")
         previous, frontier = frontier, materialize(new.withColumn("distance", F.lit(distance)))
         if frontier.isEmpty():
-            return reached.drop("salts")
+            distances = materialize(reached.drop("salts"))
+            release(frontier, *stored)
+            return distances
         if distance % LEVELS_PER_CHECK == 0:
             reached = materialize(reached)
-            tail = materialize(graph.credits.join(reached, "node", "left_anti"))
-            if tail.count() <= max_tail_credits:
-                return reached.drop("salts").union(_finish_tail(tail, frontier))
-            graph = replace(graph, credits=tail)
+            graph = replace(graph, credits=materialize(graph.credits.join(reached, "node", "anti")))
+            release(*stored)
+            previous, stored = frontier, [reached, graph.credits]
+        stored.append(frontier)
         reached = reached.union(frontier)
-
-
-def _finish_tail(credits: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Walk the thin chains at the network's edge at once, instead of one job per link."""
-
-    # Nested, so that it travels to executors that don't have this package installed.
-    def walk(tail: pd.DataFrame) -> pd.DataFrame:
-        casts, members = defaultdict(list), defaultdict(list)
-        for node, cast in zip(tail["node"], tail["cast"]):
-            casts[node].append(cast)
-            members[cast].append(node)
-        known = tail.dropna()
-        distances = dict(zip(known["node"], known["distance"].astype(int)))
-        waiting = deque(distances)
-        while waiting:
-            node = waiting.popleft()
-            for other in (other for cast in casts[node] for other in members.pop(cast, ())):
-                if other not in distances:
-                    distances[other] = distances[node] + 1
-                    waiting.append(other)
-        return pd.DataFrame({"node": distances.keys(), "distance": distances.values()})
-
-    tail = credits.select("node", "cast").join(frontier.drop("salts"), "node", "left")
-    return tail.groupBy().applyInPandas(walk, "node long, distance int")

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import list_items
-from reelmill.operators.joins import lookup
-from reelmill.session import materialize
+from reelmill.operators.joins import salted_join
+from reelmill.session import materialize, release
 
 CREDITS_PER_SALT = 50_000
 
+# Only within a cast up to this size are members ever paired with each other.
+SHORT_CAST = 128
+
 
 @dataclass(frozen=True)
 class CreditGraph:
@@ -62,8 +65,12 @@ class CreditGraph:
             .orderBy("person")
             .withColumn("node", F.monotonically_increasing_id())
         )
-        credits = lookup(named, people, ["person"], "inner").drop("person", "movies", "homeSize")
-        credits = materialize(credits.withColumn("salt", F.expr("pmod(hash(cast), salts)")))
+        credits = materialize(
+            salted_join(named, people, ["person"], "movies", ["cast"])
+            .drop("person", "movies", "homeSize")
+            .withColumn("salt", F.expr("pmod(hash(cast), salts)"))
+        )
+        release(named)
         summary = people.selectExpr(
             "count_if(weight > 0)", "coalesce(max(homeSize), 0)", "count_if(salts > 1) > 0"
         )
@@ -81,12 +88,48 @@ class CreditGraph:
         return self.credits.join(values.drop("salts"), self.person_key)
 
 
+@dataclass(frozen=True)
+class Troupes:
+    """People who are in exactly the same long casts, and so can be dealt with as one.
+
+    Two overlapping casts of any length make three troupes.
+
+    Attributes:
+        members: Each ``node`` that is in a long cast, its ``troupe``, and as ``own`` the number of
+            movies that it has through those casts.
+        credits: Each ``troupe`` in each of its long casts: the ``cast``, the troupe's number of
+            ``people``, and its largest cast as ``home``.
+    """
+
+    members: DataFrame
+    credits: DataFrame
+
+    @classmethod
+    def of(cls, graph: CreditGraph, short_cast: int) -> Troupes:
+        """The troupes of the casts with more than ``short_cast`` people."""
+        long = graph.credits.where(f"size > {short_cast}")
+        # A set of casts is known by two 64-bit checksums, so nobody's casts are gathered.
+        sums = [F.expr(f"bit_xor(xxhash64(cast, {seed})) AS sum{seed}") for seed in (1, 2)]
+        signed = long.groupBy("node").agg(*sums, F.sum("copies").alias("own"))
+        troupes = materialize(
+            signed.groupBy("sum1", "sum2").agg(F.expr("min(node) troupe"), F.expr("count(*) people"))
+        )
+        members = salted_join(signed, troupes, ["sum1", "sum2"], "people", ["node"])
+        credits = long.join(troupes, F.expr("node = troupe")).select("troupe", "cast", "people", "home")
+        stored = cls(materialize(members.select("node", "troupe", "own")), materialize(credits))
+        release(troupes)
+        return stored
+
+
 def iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int
 ) -> DataFrame:
     """Apply ``step`` repeatedly, storing the state now and then to keep plans and retries short."""
-    for done in range(times):
-        if done and done % store_every == 0:
-            state = materialize(state)
+    stored: list[DataFrame] = []
+    for done in range(1, times + 1):
         state = step(state)
-    return materialize(state)
+        if done % store_every == 0 or done == times:
+            state = materialize(state)
+            release(*stored)
+            stored = [state]
+    return state

@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.network.graph import CreditGraph, iterate
+from reelmill.network.graph import SHORT_CAST, CreditGraph, Troupes, iterate
+from reelmill.operators.joins import salted_join
 
 _PERSON = ("node", "weight", "salts")
 
@@ -35,25 +36,40 @@ def page_rank(graph: CreditGraph, iterations: int = 20, damping: float = 0.85) -
     return iterate(start, step, iterations, store_every=4).drop("salts")
 
 
-def collaborator_counts(graph: CreditGraph) -> DataFrame:
+def collaborator_counts(graph: CreditGraph, short_cast: int = SHORT_CAST) -> DataFrame:
     """The people, each with the number of different ``collaborators``.
 
-    A person's largest cast counts by its size alone. Only their other casts are gone through,
-    for the people who aren't in that one, so one very long cast costs no pairs.
+    A person's largest cast counts by its size alone. Their other long casts add whole troupes,
+    found once for all of the person's own troupe. Only short casts are gone through one by one.
     """
-    members = graph.credits.select("cast", F.col("node").alias("other"))
-    others = (
-        graph.credits.where("cast <> home")
-        .join(members, "cast")
-        .join(members.withColumnRenamed("cast", "home"), ["home", "other"], "left_anti")
-        .groupBy("node")
-        .agg(F.count_distinct("other").alias("others"))
-    )
-    return graph.people.join(others, "node", "left").selectExpr(
-        "node", "person", "homeSize - 1 + coalesce(others, 0) AS collaborators"
-    )
+    short = graph.credits.where(f"size <= {short_cast}")
+    pairs = _met_away_from_home(short, graph.credits, "node")
+    people = graph.people.withColumn("distant", F.lit(0))
+    if graph.longest_cast > short_cast:
+        troupes = Troupes.of(graph, short_cast)
+        met = _met_away_from_home(troupes.credits, troupes.credits, "troupe")
+        sizes = troupes.credits.where("cast = home").select("troupe", "people")
+        reach = met.join(sizes.toDF("other", "theirs"), "other").groupBy("troupe").sum("theirs")
+        totals = reach.toDF("troupe", "distant").join(sizes, "troupe")
+        distant = salted_join(troupes.members, totals, ["troupe"], "people", ["node"])
+        people = graph.people.join(distant, "node", "left")
+        pairs = (
+            pairs.join(troupes.members, "node", "left")
+            .join(troupes.members.selectExpr("node AS other", "troupe AS theirs"), "other", "left")
+            .join(met.toDF("troupe", "theirs"), ["troupe", "theirs"], "left_anti")
+        )
+    total = "homeSize - 1 + coalesce(distant, 0) + coalesce(count, 0) AS collaborators"
+    return people.join(pairs.groupBy("node").count(), "node", "left").selectExpr("node", "person", total)
 
 
 def influence(graph: CreditGraph) -> DataFrame:
     """Every linked person's number of collaborators and PageRank."""
     return collaborator_counts(graph).join(page_rank(graph), "node").drop("node")
+
+
+def _met_away_from_home(own: DataFrame, credits: DataFrame, member: str) -> DataFrame:
+    """Each ``member`` with each ``other`` in their ``own`` casts who isn't in their largest."""
+    others = credits.select("cast", F.col(member).alias("other"))
+    met = own.where("cast <> home").join(others, "cast")
+    at_home = others.withColumnRenamed("cast", "home")
+    return met.join(at_home, ["home", "other"], "left_anti").select(member, "other").distinct()

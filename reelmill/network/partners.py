@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import list_items
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import lookup, salted_join
 from reelmill.operators.similar_sets import most_similar_sets
 from reelmill.session import materialize, spread
 
@@ -20,7 +20,8 @@ def director_actor_pairs(movies: DataFrame, min_movies: int = 2) -> DataFrame:
         movies.select(F.explode(list_items("director")).alias("director"), "cast", "releaseYear")
     )
     totals = directed.groupBy("director").agg(F.count("*").alias("directed"))
-    regulars = lookup(directed, totals.where(f"directed >= {min_movies:d}"), ["director"], "inner")
+    prolific = totals.where(f"directed >= {min_movies:d}")
+    regulars = salted_join(directed, prolific, ["director"], "directed", ["cast", "releaseYear"])
     return (
         spread(regulars)
         .withColumn("actor", F.explode(list_items("cast")))

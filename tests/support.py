@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmill.definitions import definition
+from reelmill.session import shared_folder
+from reelmill.sources import folders
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -92,6 +94,12 @@ def shuffled_rows(frame: DataFrame) -> int:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def working_folders(spark: SparkSession) -> set[str]:
+    """The names of the materialized steps that are in shared storage now."""
+    names = folders.children(spark, shared_folder(spark, "any").rpartition("/")[0])
+    return {name for name in names if name.startswith("step-")}
+
+
 def edit_distance(one: str, other: str) -> int:
     """The textbook Levenshtein distance, by code point."""
     above = list(range(len(other) + 1))

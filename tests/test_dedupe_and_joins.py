@@ -7,7 +7,7 @@ import random
 import pytest
 
 from reelmill.operators.dedupe import best_row, highest, keep_best, lowest, smallest_id, top_per_key
-from reelmill.operators.joins import left_enrich, lookup
+from reelmill.operators.joins import left_enrich, lookup, salted_join
 from tests.support import final_plan, frame_of, rows_of
 
 SCHEMA = "id int, key string, score double, votes int"
@@ -63,3 +63,15 @@ def test_a_lookup_in_grouped_rows_splits_a_hot_key(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     rows = session.range(60_000).selectExpr("if(id % 10 = 0, id, -1) AS key", "xxhash64(id) noise")
     assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
+
+
+def test_a_salted_join_equals_a_plain_one_and_shares_a_hot_key_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 100, 7)) AS key")
+    counts = rows.groupBy("key").count().where("key <> 8")
+    joined = salted_join(rows, counts, ["key"], "count", ["id"], "left")
+    assert rows_of(joined) == rows_of(rows.join(counts, "key", "left"))
+    tasks = joined.selectExpr("key", "spark_partition_id()").where("key = 0").distinct()
+    assert tasks.count() > 3

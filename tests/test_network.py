@@ -8,11 +8,11 @@ from itertools import permutations
 
 import pytest
 
-from reelmill.network import distance, queries
+from reelmill.network import distance, graph, queries
 from reelmill.network.communities import communities
 from reelmill.network.graph import CreditGraph
-from reelmill.network.influence import influence
-from tests.support import assert_same_rows, frame_of, sql_rows
+from reelmill.network.influence import collaborator_counts, influence
+from tests.support import assert_same_rows, frame_of, rows_of, shuffled_rows, sql_rows, working_folders
 
 
 def links_of(casts: list[set[str]]) -> dict[str, Counter]:
@@ -105,8 +105,34 @@ def test_communities_with_salted_people_and_long_casts(salted_graph, casts):
     assert_same_rows(found.collect(), expected_communities(casts, iterations=3))
 
 
-@pytest.mark.parametrize("max_tail_credits", [0, distance.MAX_TAIL_CREDITS])
-def test_distances_along_a_chain(salted_graph, casts, monkeypatch, max_tail_credits):
+def test_collaborators_with_long_casts(salted_graph, casts):
+    found = collaborator_counts(salted_graph, short_cast=3).select("person", "collaborators")
+    assert_same_rows(found.collect(), [(person, len(met)) for person, met in links_of(casts).items()])
+
+
+def test_distances_along_a_chain_leave_only_their_result_stored(spark, salted_graph, casts, monkeypatch):
     monkeypatch.setattr(distance, "LEVELS_PER_CHECK", 3)
-    found = distance.separation(salted_graph, max_tail_credits)
-    assert_same_rows(found.collect(), expected_distances(casts))
+    before = working_folders(spark)
+    assert_same_rows(distance.separation(salted_graph).collect(), expected_distances(casts))
+    assert len(working_folders(spark) - before) == 1
+
+
+def test_two_overlapping_casts_of_ten_thousand_cost_no_pairs(spark, monkeypatch):
+    names = [f"p{number:05}" for number in range(15_000)]
+    lists = [(None, ",".join(names[:10_000])), (None, ",".join(names[5000:]))]
+    network = CreditGraph.of(frame_of(spark, "director string, cast string", *lists))
+    counts = collaborator_counts(network).select("person", "collaborators")
+    assert rows_of(counts) == [*zip(names, [9999] * 5000 + [14_999] * 5000 + [9999] * 5000)]
+    assert shuffled_rows(counts) < 10 * len(names)
+
+    shuffled, materialize, before = [], graph.materialize, working_folders(spark)
+    for module in ("graph", "communities"):
+        monkeypatch.setattr(
+            f"reelmill.network.{module}.materialize",
+            lambda rows: shuffled.append(shuffled_rows(rows)) or materialize(rows),
+        )
+    found = communities(network, iterations=1)
+    expected = [names[1]] + [names[0]] * 4999 + [names[5001]] + [names[5000]] * 9999
+    assert rows_of(found, "person", "community") == [*zip(names, expected)]
+    assert sum(shuffled) < 40 * len(names)
+    assert len(working_folders(spark) - before) == 1
