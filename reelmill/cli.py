@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import MISSING, fields
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from reelmill.plans import bronze, gold, jobs, reports, silver
+from reelmill.plans import bronze, corrections, gold, jobs, reports, silver
 from reelmill.quality import audit, conformance
 from reelmill.session import build_session, working_storage
-from reelmill.settings import Settings, WriteMode
+from reelmill.settings import Rules, Settings, WriteMode
 from reelmill.streaming.layers import start_rating_files_to_bronze
 from reelmill.streaming.runtime import StreamOptions
 from reelmill.warehouse import Warehouse
@@ -54,11 +56,6 @@ def check_gold(warehouse: Warehouse) -> None:
     _show({"violations": violations.orderBy("ruleName")})
 
 
-def compact_ratings(warehouse: Warehouse) -> None:
-    """Rewrite the silver ratings into few files, after many small appends."""
-    warehouse.silver_ratings.compact()
-
-
 def list_superseded(warehouse: Warehouse) -> None:
     """Print the folders that no table uses any more, for the storage's owner to remove."""
     for table in warehouse.stored_tables():
@@ -95,14 +92,15 @@ def _parser() -> argparse.ArgumentParser:
     add("gold", gold.run)
     add("publish", reports.publish)
     add("resume", jobs.resume)
-    add("reload", silver.reload_rating_years).add_argument("years", type=int, nargs="+")
+    add("reload", jobs.reload_years).add_argument("years", type=int, nargs="+")
+    add("recall", corrections.recall_ratings).add_argument("folder")
     add("repair", gold.repair)
     add("check", check_gold)
     add("audit", audit.run)
     add("reports", show_reports)
     add("preview", show_previews)
     add("sql", show_query).add_argument("statement")
-    add("compact", compact_ratings)
+    add("compact", jobs.compact)
     add("superseded", list_superseded)
     watch = add("watch", watch_feed)
     watch.add_argument("--checkpoint", required=True, help="a shared folder for its progress")
@@ -121,8 +119,15 @@ def _settings_parser() -> argparse.ArgumentParser:
         flag = "--" + field.name.replace("_", "-")
         if field.default is MISSING:
             parser.add_argument(flag, required=True)
+        elif isinstance(field.default, Rules):
+            about = "a JSON file with film_key, title_aliases, rating_aliases or preferences"
+            parser.add_argument(flag, default=field.default, type=_read_rules, help=about)
         else:
             default = getattr(field.default, "value", field.default)
             kind = kinds.get(type(field.default), {})
             parser.add_argument(flag, default=default, help="default: %(default)s", **kind)
     return parser
+
+
+def _read_rules(path: str) -> Rules:
+    return Rules(**json.loads(Path(path).read_text(encoding="utf-8")))

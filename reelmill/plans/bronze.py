@@ -1,7 +1,8 @@
 """Bronze: the sources' values as they came, under standard names and with their lineage.
 
 Each load is a numbered run and a partition of its own. It appears all at once, never rewrites
-earlier rows, and lets the next layer read only the runs that it hasn't seen.
+earlier rows, and lets the next layer read only the runs that it hasn't seen. An index beside each
+table lists the files that every run has read, also those without records.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.columns import (
     drop_internal,
+    ensure_columns,
     has_column,
     rename_if_absent,
     standardize_names,
 )
-from reelmill.session import run_together
+from reelmill.session import materialize, release, run_together
 from reelmill.settings import WriteMode
 from reelmill.sources.csv_files import CsvFiles
 from reelmill.sources.input_files import SOURCE_FILE, InputFiles
@@ -104,16 +106,17 @@ def run(warehouse: Warehouse) -> None:
 def ingest_unknown(
     warehouse: Warehouse, table: Table, files: InputFiles, paths: DataFrame, fields: Sequence[str]
 ) -> None:
-    """Add those of the files named in ``paths`` that ``table`` doesn't hold yet.
+    """Add those of the files in ``paths`` that ``table`` hasn't read yet, as a single run.
 
-    Very many new files make several runs. Repeating the call has no effect.
+    Without any there is no run, so repeating the call has no effect.
     """
     if table.restore():
         paths = paths.join(_loaded_files(warehouse, table), SOURCE_FILE, "left_anti")
         fields = [*fields, *drop_internal(table.read()).columns]
-    appending = warehouse.with_settings(write_mode=WriteMode.INCREMENTAL)
-    for pieces in files.scans_of(paths, warehouse.settings.split_files_above):
-        store(appending, table, CsvFiles.from_scan(pieces).table(fields))
+    paths = materialize(paths)
+    if not paths.isEmpty():
+        _load(warehouse.with_settings(write_mode=WriteMode.INCREMENTAL), table, files, paths, fields)
+    release(paths)
 
 
 def store(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
@@ -173,19 +176,35 @@ def _ingest(warehouse: Warehouse, table: Table, files: InputFiles, fields: Seque
     if warehouse.adds_to(table):
         ingest_unknown(warehouse, table, files, files.paths(), fields)
     else:
-        pieces = files.scan(warehouse.settings.split_files_above)
-        store(warehouse, table, CsvFiles.from_scan(pieces).table(fields))
+        paths = materialize(files.paths())
+        _load(warehouse, table, files, paths, fields)
+        release(paths)
+
+
+def _load(
+    warehouse: Warehouse, table: Table, files: InputFiles, paths: DataFrame, fields: Sequence[str]
+) -> None:
+    records = CsvFiles.in_folder(files.root, paths).table(fields, warehouse.settings.max_columns)
+    index, adding = _file_index(warehouse, table), warehouse.adds_to(table)
+    store(warehouse, table, records)
+    if number := last_run(table):
+        seen = paths.withColumn(RUN_NUMBER, F.lit(number))
+        if adding and index.restore():
+            index.replace_partitions(seen, [number])
+        else:
+            index.replace(seen, RUN_NUMBER, always=[number])
+
+
+def _file_index(warehouse: Warehouse, table: Table) -> Table:
+    return warehouse.table("bronze", f"{table.table}_file_index")
 
 
 def _loaded_files(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The paths in a bronze table. An index beside it saves searching earlier runs again."""
-    runs = _runs(table)
-    if not runs:
-        return table.read().select(SOURCE_FILE).distinct()
-    index = warehouse.table("bronze", f"{table.table}_files")
-    indexed = loaded_run(index)
-    if indexed < max(runs):
-        paths = after_run(table.read(), indexed).select(SOURCE_FILE).distinct()
-        index.replace(paths.union(index.read()) if indexed >= min(runs) else paths)
-        mark_loaded(index, max(runs))
-    return index.read()
+    """The paths that a table has read. Only runs that the index lacks are searched themselves."""
+    runs, index = _runs(table), _file_index(warehouse, table)
+    stored = ensure_columns(table.read(), {SOURCE_FILE: "string"})
+    if not (runs and index.restore()):
+        return stored.select(SOURCE_FILE).distinct()
+    unindexed = stored.where(F.col(RUN_NUMBER).isin(sorted({*runs} - {*_runs(index)})))
+    indexed = after_run(index.read(), min(runs) - 1)
+    return indexed.select(SOURCE_FILE).union(unindexed.select(SOURCE_FILE).distinct())

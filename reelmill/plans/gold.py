@@ -1,4 +1,4 @@
-"""Gold: every catalog movie once per title and year, enriched from the ratings feed.
+"""Gold: every catalog movie once, enriched from the ratings feed.
 
 Each side is reduced to one row per film before they meet, so the join can't multiply rows and a
 film that floods the feed arrives as one row. Both reductions partition by the join key: the whole
@@ -8,6 +8,7 @@ layer takes one shuffle per source.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,32 +21,20 @@ from reelmill.operators.columns import (
     has_column,
     prefer_columns,
     present,
-    rename_if_absent,
 )
 from reelmill.operators.dedupe import best_row, highest, keep_best, smallest_id
 from reelmill.operators.filters import keep_category
-from reelmill.operators.joins import left_enrich, lookup
+from reelmill.operators.joins import left_enrich
 from reelmill.plans import bronze, silver
-from reelmill.plans.silver import FILM_KEY, MOVIE, TITLE_KEY
-from reelmill.session import materialize
-from reelmill.sources.merge import rows_with_keys, upsert
+from reelmill.plans.silver import MOVIE
+from reelmill.session import materialize, run_together
+from reelmill.settings import DEFAULT_RULES, FILM_KEY, Rules
+from reelmill.sources.merge import merge
 from reelmill.warehouse import Warehouse
 
 FEED = "_feed_"
 
-# For each enriched column, its sources in order of preference: who supplies it, from which column.
-PREFERENCES = {
-    "director": {
-        "person_id": f"{FEED}directorName",
-        "ratings": f"{FEED}primaryDirector",
-        "titles": "primaryDirector",
-    },
-    "ageCertification": {"titles": "rating", "ratings": f"{FEED}ageCertification"},
-    "runtimeMinutes": {"ratings": f"{FEED}runtimeMinutes", "titles": "_durationMinutes"},
-    "imdbRating": {"ratings": f"{FEED}imdbRating", "titles": "imdbRating"},
-    "imdbVotes": {"ratings": f"{FEED}imdbVotes", "titles": "imdbVotes"},
-}
-ENRICHED = tuple(PREFERENCES)
+ENRICHED = tuple(DEFAULT_RULES.preferences)
 CATALOG_COLUMNS = (
     "showId",
     "type",
@@ -69,7 +58,6 @@ LISTING_RANK = ("imdbRating", "_durationMinutes", "_showNumber", "showId")
 PLAUSIBLE = {"releaseYear": (1900, 2099), "imdbRating": (0, 10), "runtimeMinutes": (1, 600)}
 
 _PERSON = ("directorPersonId", "directorName")
-_LINEAGE = ("rowId", "updateId", "changedAt", "landedAt")
 _TITLES_RUN = "reelmill.titlesRun"
 _RATINGS_RUN = "reelmill.ratingsRun"
 
@@ -80,9 +68,11 @@ def plausible(column: str) -> Column:
     return F.expr(f"CASE WHEN {column} BETWEEN {low} AND {high} THEN {column} END")
 
 
-def best_record(ratings: DataFrame, fields: Sequence[str] = BEST_RATING_FIELDS) -> Column:
+def best_record(
+    ratings: DataFrame, fields: Sequence[str] = BEST_RATING_FIELDS, key: Sequence[str] = FILM_KEY
+) -> Column:
     """Aggregate: origin and ``fields`` of the best rated, then most voted, then first record."""
-    origin = [name for name in silver.origin_columns(ratings, "recordId") if name not in FILM_KEY]
+    origin = [name for name in silver.origin_columns(ratings, "recordId") if name not in key]
     return best_row(list(dict.fromkeys([*origin, *fields])), SCORES, tie_break=origin)
 
 
@@ -108,67 +98,97 @@ def directors_by_person_id(ratings: DataFrame) -> DataFrame:
     )
 
 
-def summarize_films(ratings: DataFrame, fields: Sequence[str] = BEST_RATING_FIELDS) -> DataFrame:
+def sources_of(column: str, rules: Rules = DEFAULT_RULES) -> list[tuple[str, str]]:
+    """Who supplies an enriched column, in order, each with their column in :func:`match_ratings`."""
+    sources = (source.split(".", 1) for source in rules.preferences[column])
+    return [
+        (who, name if who == "titles" or name in rules.film_key else FEED + name)
+        for who, name in sources
+    ]
+
+
+def summarize_films(
+    ratings: DataFrame, enriched: Sequence[str] | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """All that gold needs of each film's ratings: its best record and its director by id.
 
-    A summary has the columns of a rating, so summaries and new ratings can be summarized again.
+    A summary for all ``enriched`` columns, the default, has the columns of a rating, so such
+    summaries and new ratings can be summarized again.
     """
-    ratings = ensure_columns(ratings, silver.RATING_TYPES)
+    wanted = rules.preferences if enriched is None else enriched
+    needed = (column for name in wanted for _, column in sources_of(name, rules))
+    fields = [name.removeprefix(FEED) for name in needed if name.startswith(FEED)]
+    fields = [*(SCORES if enriched is None else ()), *(f for f in fields if f not in _PERSON)]
+    ratings = ensure_columns(ratings, dict.fromkeys(fields, "string") | silver.RATING_TYPES)
     return (
-        ratings.groupBy(*FILM_KEY)
+        ratings.groupBy(*rules.film_key)
         .agg(
-            best_record(ratings, fields).alias("best"),
+            best_record(ratings, fields, rules.film_key).alias("best"),
             smallest_id(*_PERSON).alias("person"),
         )
-        .selectExpr(*FILM_KEY, "best.*", "person")
+        .selectExpr(*rules.film_key, "best.*", "person")
         .withColumns({name: F.expr(f"person.{name}") for name in _PERSON})
         .drop("person")
     )
 
 
-def movie_listings(titles: DataFrame) -> DataFrame:
-    """The movies among typed titles, with the columns of :data:`LISTING_RANK`."""
-    if not has_column(titles, "releaseYear"):
-        raise ValueError("The titles lack a releaseYear column, without which movies have no key")
-    movies = rename_if_absent(keep_category(titles, "type", MOVIE), "imdbScore", "imdbRating")
+def movie_listings(titles: DataFrame, key: Sequence[str] = FILM_KEY) -> DataFrame:
+    """The movies among typed titles, with the columns of :data:`LISTING_RANK`.
+
+    The catalog's score becomes ``imdbRating``, in place of any other column of that name.
+    """
+    for name in key:
+        if not has_column(titles, name):
+            raise ValueError(f"The titles lack a {name} column, without which movies have no key")
+    movies = keep_category(titles, "type", MOVIE)
+    if has_column(movies, "imdbScore"):
+        movies = movies.drop("imdbRating").withColumnRenamed("imdbScore", "imdbRating")
     optional = dict.fromkeys(CATALOG_COLUMNS, "string")
     optional |= {name: silver.RATING_TYPES[name] for name in SCORES}
     numbers = {"_durationMinutes": first_number("duration"), "_showNumber": first_number("showId")}
     return ensure_columns(movies, optional).withColumns(numbers)
 
 
-def best_listings(titles: DataFrame) -> DataFrame:
+def best_listings(titles: DataFrame, key: Sequence[str] = FILM_KEY) -> DataFrame:
     """One whole listing per movie, also where appended deliveries have left several."""
-    movies = movie_listings(titles)
+    movies = movie_listings(titles, key)
     origin = silver.origin_columns(movies, "rowId")
-    return keep_best(movies, FILM_KEY, [highest(name) for name in LISTING_RANK], tie_break=origin)
+    return keep_best(movies, key, [highest(name) for name in LISTING_RANK], tie_break=origin)
 
 
 def match_ratings(
-    titles: DataFrame, ratings: DataFrame, enriched: Sequence[str] = ENRICHED
+    titles: DataFrame,
+    ratings: DataFrame,
+    enriched: Sequence[str] | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per movie with every column that the ``enriched`` ones are chosen from."""
-    needed = {column for name in enriched for column in PREFERENCES[name].values()}
-    fields = [name for name in BEST_RATING_FIELDS if FEED + name in needed]
-    return left_enrich(best_listings(titles), summarize_films(ratings, fields), FILM_KEY, FEED)
+    films = summarize_films(ratings, enriched, rules)
+    return left_enrich(best_listings(titles, rules.film_key), films, rules.film_key, FEED)
 
 
-def conform(titles: DataFrame, ratings: DataFrame, enriched: Sequence[str] = ENRICHED) -> DataFrame:
+def conform(
+    titles: DataFrame,
+    ratings: DataFrame,
+    enriched: Sequence[str] | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
     """The gold movies for silver titles and ratings. No movie is lost, added or repeated.
 
-    Naming fewer ``enriched`` columns leaves the others out, and their fields of the feed unread.
+    Naming some ``enriched`` columns leaves the others out, and their fields of the feed unread.
     """
-    matched = match_ratings(titles, ratings, enriched)
-    movies = prefer_columns(matched, {name: [*PREFERENCES[name].values()] for name in enriched})
-    catalog = drop_internal(movies).drop(*_LINEAGE, *ENRICHED).columns
-    return movies.selectExpr(*map(quoted, catalog), *enriched)
+    wanted = rules.preferences if enriched is None else enriched
+    sources = {name: [column for _, column in sources_of(name, rules)] for name in wanted}
+    movies = prefer_columns(match_ratings(titles, ratings, enriched, rules), sources)
+    catalog = drop_internal(movies).drop(*silver.RECORD_COLUMNS, *rules.preferences).columns
+    return movies.selectExpr(*map(quoted, [*catalog, *wanted]))
 
 
-def one_row_per_movie(movies: DataFrame) -> DataFrame:
+def one_row_per_movie(movies: DataFrame, key: Sequence[str] = FILM_KEY) -> DataFrame:
     """Of gold rows that repeat a movie, keep the best rated, then most voted, then latest run's."""
     order = present(movies, (*SCORES, bronze.RUN_NUMBER))
-    rest = movies.drop(*FILM_KEY, *order).columns
-    return keep_best(movies, FILM_KEY, [highest(name) for name in order], tie_break=rest)
+    rest = movies.drop(*key, *order).columns
+    return keep_best(movies, key, [highest(name) for name in order], tie_break=rest)
 
 
 def run(warehouse: Warehouse) -> None:
@@ -178,35 +198,58 @@ def run(warehouse: Warehouse) -> None:
     latest = {_TITLES_RUN: bronze.loaded_run(titles), _RATINGS_RUN: bronze.loaded_run(ratings)}
     if warehouse.adds_to(table):
         seen = table.properties()
-        touched = touched_films(
-            bronze.after_run(titles.read(), int(seen.get(_TITLES_RUN, 0))),
-            bronze.after_run(ratings.read(), int(seen.get(_RATINGS_RUN, 0))),
-        )
-        refresh(warehouse, touched)
+        new_titles = bronze.after_run(titles.read(), int(seen.get(_TITLES_RUN, 0)))
+        new_ratings = bronze.after_run(ratings.read(), int(seen.get(_RATINGS_RUN, 0)))
+        refresh(warehouse, take_in(warehouse, new_titles, new_ratings))
     else:
-        table.replace(conform(titles.read(), ratings.read()))
+        films = warehouse.film_summaries if renew_summaries(warehouse) else ratings
+        table.replace(conform(titles.read(), films.read(), rules=warehouse.rules))
     table.set_properties(latest)
 
 
-def touched_films(titles: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The different keys of the films that typed titles and ratings concern."""
-    keys = movie_listings(titles).select(*FILM_KEY).union(ratings.select(*FILM_KEY))
-    return materialize(keys.distinct())
-
+def take_in(warehouse: Warehouse, titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Fold arriving ratings into the film summaries, and return the films that arrivals concern.
 
-def refresh(warehouse: Warehouse, touched: DataFrame, ratings: DataFrame | None = None) -> None:
+    Both kinds of arrivals are typed. Only the first call reads the silver ratings, to start the
+    summaries. Folding a rating in twice does no harm.
+    """
+    summaries, key = warehouse.film_summaries, warehouse.rules.film_key
+    touched = movie_listings(titles, key).select(*key).union(ratings.select(*key)).distinct()
+    if not summaries.restore() and warehouse.silver_ratings.restore():
+        ratings = warehouse.silver_ratings.read().unionByName(ratings, allowMissingColumns=True)
+    summarize = partial(summarize_films, rules=warehouse.rules)
+    steps = partial(materialize, touched), partial(merge, summaries, ratings, summarize)
+    return run_together(warehouse.spark, *steps)[0]
+
+
+def renew_summaries(warehouse: Warehouse) -> bool:
+    """If there are film summaries, make them again from the silver ratings, and say so."""
+    if not warehouse.film_summaries.restore():
+        return False
+    films = summarize_films(warehouse.silver_ratings.read(), rules=warehouse.rules)
+    warehouse.film_summaries.replace(films)
+    return True
+
+
+def refresh(
+    warehouse: Warehouse, touched: DataFrame, ratings: DataFrame | None = None, delete: bool = False
+) -> None:
     """Conform only the ``touched`` films again and merge them into stored gold.
 
-    ``ratings`` holds their ratings or summaries; by default they are looked up in silver.
+    ``ratings`` holds their ratings; by default their summaries stand for those. With ``delete``,
+    touched movies that silver no longer lists leave gold.
     """
     if ratings is None:
-        ratings = lookup(warehouse.silver_ratings.read(), touched, FILM_KEY, "left_semi")
-    listings = touched.withColumn("type", F.lit(MOVIE))
-    titles = rows_with_keys(warehouse.silver_titles, listings, TITLE_KEY)
-    upsert(warehouse.gold_movies, conform(titles, ratings), FILM_KEY, warehouse.settings)
+        ratings = warehouse.film_summaries.rows_with_keys(touched)
+    titles = warehouse.silver_titles.rows_with_keys(touched.withColumn("type", F.lit(MOVIE)))
+    warehouse.gold_movies.change(
+        conform(titles, ratings, rules=warehouse.rules),
+        removed=touched if delete else None,
+        merge_schema=warehouse.settings.merge_schema,
+    )
 
 
 def repair(warehouse: Warehouse) -> None:
     """Restore one row per movie in a gold table that whole runs were appended to."""
     table = warehouse.gold_movies
-    table.replace(one_row_per_movie(table.read()), table.partition_column())
+    table.replace(one_row_per_movie(table.read(), table.keys), table.partition_column())

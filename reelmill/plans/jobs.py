@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from reelmill.plans import bronze, gold, reports, silver
@@ -46,12 +48,37 @@ def apply_arrivals(warehouse: Warehouse, title_changes: DataFrame, ratings: Data
     The movies are derived from the arrivals, not from what they changed in silver, so repeating
     the call also completes one that stopped between the layers.
     """
-    arrivals = silver.type_titles(title_changes), silver.clean_ratings(ratings)
+    rules = warehouse.rules
+    arrivals = silver.type_titles(title_changes, rules), silver.clean_ratings(ratings, rules)
     with working_storage(warehouse.spark):
-        touched, *_ = run_together(
+        touched, _ = run_together(
             warehouse.spark,
-            lambda: gold.touched_films(*arrivals),
+            lambda: gold.take_in(warehouse, *arrivals),
             lambda: silver.merge_titles(warehouse, title_changes),
+        )
+        run_together(
+            warehouse.spark,
             lambda: silver.append_ratings(warehouse, ratings),
+            lambda: gold.refresh(warehouse, touched),
         )
-        gold.refresh(warehouse, touched)
+
+
+def reload_years(warehouse: Warehouse, years: Sequence[int]) -> None:
+    """Replace some file years of the silver ratings from bronze, and what is summarized of them."""
+    silver.reload_rating_years(warehouse, years)
+    gold.renew_summaries(warehouse)
+
+
+def compact(warehouse: Warehouse) -> list[str]:
+    """Fold what incremental runs have added to silver and gold into files of the target size.
+
+    No row or column changes. Superseded folders that this process wrote are removed. Those of
+    other processes, which may have readers unknown here, are returned for their owner to remove.
+    """
+    grown = (warehouse.silver_titles, warehouse.silver_ratings, warehouse.gold_movies)
+    left = []
+    for table in (*grown, warehouse.film_summaries, warehouse.latest_corrections):
+        if table.restore():
+            table.compact(warehouse.settings.target_file_bytes)
+            left += table.free_superseded()
+    return left

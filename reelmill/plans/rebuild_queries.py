@@ -15,6 +15,7 @@ from reelmill.operators.filters import require_keys
 from reelmill.plans import bronze, gold, jobs, reports, silver, views
 from reelmill.plans.silver import FILM_KEY
 from reelmill.session import run_together
+from reelmill.settings import Rules
 from reelmill.sources.deliveries import dataset_path, load
 from reelmill.sources.input_files import SOURCE_FILE
 from reelmill.sources.landing import land_files
@@ -23,6 +24,16 @@ from reelmill.warehouse import Warehouse
 
 RECENT_YEARS_FROM = 2020
 
+# A deployment that knows films by title alone and trusts the feed's certifications and genres.
+FEED_FIRST_RULES = Rules(
+    film_key=["title"],
+    rating_aliases={"imdbRating": ["rating", "imdbRating", "averageRating"], "listedIn": ["genres"]},
+    preferences={
+        "ageCertification": ["ratings.ageCertification", "titles.rating"],
+        "listedIn": ["ratings.listedIn", "titles.listedIn"],
+    },
+)
+
 
 def bronze_titles_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalog's CSV files into bronze: every record as text, with its file."""
@@ -97,6 +108,19 @@ def full_rebuild_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.gold_movies.read().select(*gold.MOVIE_COLUMNS)
 
 
+def rebuild_with_own_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same run with another business key, aliases, preferences and table names."""
+    warehouse = warehouse_over_files(spark, data_dir).with_settings(
+        rules=FEED_FIRST_RULES,
+        bronze_titles_table="catalog_raw",
+        bronze_ratings_table="feed_raw",
+        silver_titles_table="catalog_clean",
+        silver_ratings_table="feed_clean",
+    )
+    jobs.run_all(warehouse)
+    return warehouse.gold_movies.read().select(*gold.MOVIE_COLUMNS)
+
+
 def setup_and_register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adopt folders that no catalog knows as bronze tables, and describe their columns.
 

@@ -1,17 +1,19 @@
 """Silver: both sources cleaned, typed and keyed.
 
-Titles hold one row per title, release year and type. Ratings hold every record that has a title
-and a year, partitioned by the year of its file. Columns that no rule mentions pass through, and
-absent optional ones become typed nulls.
+Titles hold one row per film and type. Ratings hold every record that has the whole film key,
+partitioned by the year of its file. Columns that no rule mentions pass through without a say in
+anything, and absent optional ones become typed nulls.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.names import name_key
 from reelmill.functions.parsing import first_number, long_date, year_from_path
 from reelmill.functions.text import first_of_list
 from reelmill.operators.columns import (
@@ -28,34 +30,34 @@ from reelmill.operators.dedupe import highest, keep_best
 from reelmill.operators.filters import keep_category, require_keys
 from reelmill.plans import bronze
 from reelmill.session import run_together
+from reelmill.settings import DEFAULT_RULES, FILM_KEY, Rules
 from reelmill.sources.input_files import RECORD_NUMBER, SOURCE_FILE
 from reelmill.sources.merge import append_unseen, merge
 from reelmill.warehouse import Warehouse
 
 MOVIE = "Movie"
-FILM_KEY = ("title", "releaseYear")
-TITLE_KEY = (*FILM_KEY, "type")
-
-TITLE_ALIASES = {"type": ("showType",), "cast": ("castList",)}
-TITLE_NUMBERS = {
-    "releaseYear": "int",
-    "imdbScore": "double",
-    "imdbRating": "double",
-    "imdbVotes": "int",
+TITLE_KEY = DEFAULT_RULES.title_key
+TITLE_NUMBERS = {"releaseYear": "int", "imdbScore": "double", "imdbVotes": "int"}
+
+# What records carry that arrive split into fields. A file's header of such a name means nothing.
+RECORD_COLUMNS = {
+    "rowId": "bigint",
+    "updateId": "bigint",
+    "recordId": "bigint",
+    "changedAt": "timestamp_ntz",
+    "landedAt": "timestamp_ntz",
+    "exportedAt": "timestamp_ntz",
+    "showType": "string",
+    "castList": "string",
 }
+RECORD_ALIASES = {"type": ("showType",), "cast": ("castList",)}
+
+# A property of the silver ratings for as long as a single stream has written all of them.
+SOLE_STREAM = "reelmill.soleStream"
 
 # What decides between listings of one title, in order; the greater value wins.
 LISTING_PREFERENCES = ("_hasDirector", "_addedOn", "_showNumber", "showId")
 
-# The names under which the feed sends each field; the first non-blank one counts.
-RATING_ALIASES = {
-    "releaseYear": ("year", "releaseYear", "startYear"),
-    "imdbRating": ("imdbRating", "rating", "averageRating"),
-    "imdbVotes": ("imdbVotes", "numVotes", "votes"),
-    "runtimeMinutes": ("runtimeMinutes", "runtime", "runtimeMin"),
-    "ageCertification": ("ageCertification", "certificate", "certification"),
-}
-DIRECTOR_ALIASES = {"primaryDirector": ("directors", "director")}
 RATING_TYPES = {
     "title": "string",
     "releaseYear": "int",
@@ -72,18 +74,16 @@ TITLE_COLUMNS = (*bronze.TITLE_FIELDS, "primaryDirector", SOURCE_FILE)
 RATING_COLUMNS = ("recordId", *RATING_TYPES, "fileYear", SOURCE_FILE)
 
 
-def type_titles(raw: DataFrame) -> DataFrame:
+def type_titles(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Catalog listings or changes, cleaned and typed; no row is dropped.
 
-    A catalog without a type column lists only movies. A missing release year column stays
+    A catalog without a type column lists only movies. A missing column of the film key stays
     missing, for the gold layer to refuse.
     """
-    titles = merge_aliases(_cleaned_source(raw), TITLE_ALIASES)
+    titles = merge_aliases(_cleaned_source(raw, rules.title_aliases), RECORD_ALIASES)
     if not has_column(titles, "type"):
         titles = titles.withColumn("type", F.lit(MOVIE))
-    optional = {
-        name: TITLE_NUMBERS.get(name, "string") for name in TITLE_COLUMNS if name not in FILM_KEY
-    }
+    optional = {n: TITLE_NUMBERS.get(n, "string") for n in TITLE_COLUMNS if n not in rules.film_key}
     titles = ensure_columns(parse_numbers(titles, TITLE_NUMBERS), optional)
     titles = titles.withColumn("primaryDirector", first_of_list("director"))
     return lead_with(titles, ("rowId", *TITLE_COLUMNS))
@@ -110,6 +110,7 @@ def identified(rows: DataFrame, identifier: str) -> DataFrame:
     """Give records from files, which carry no id, their file and number there as ``identifier``."""
     if not has_column(rows, RECORD_NUMBER):
         return rows
+    rows = _set_aside_record_columns(rows)
     origin = F.struct(*origin_columns(rows, identifier))
     return rows.withColumn(identifier, origin).drop(RECORD_NUMBER)
 
@@ -120,7 +121,19 @@ def current_listings(titles: DataFrame, keys: Sequence[str] = TITLE_KEY) -> Data
     Changes are ordered by when they were made, not by when they arrived. The order is total, so
     applying it delivery by delivery gives the same result as applying it once.
     """
-    order = [*present(titles, ("changedAt", "updateId")), *LISTING_PREFERENCES]
+    return preferred_listings(titles, keys, first=present(titles, ("changedAt", "updateId")))
+
+
+def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's typed change that was made last, undated ones first; then the greatest id."""
+    return keep_best(changes, keys, [highest("changedAt"), highest("updateId")], tie_break=[])
+
+
+def preferred_listings(
+    titles: DataFrame, keys: Sequence[str], first: Sequence[str] = ()
+) -> DataFrame:
+    """One typed listing per key, by the greatest ``first`` and :data:`LISTING_PREFERENCES`."""
+    order = [*first, *LISTING_PREFERENCES]
     best = keep_best(
         with_preferences(require_keys(titles, ["title"])),
         present(titles, keys),
@@ -130,9 +143,9 @@ def current_listings(titles: DataFrame, keys: Sequence[str] = TITLE_KEY) -> Data
     return best.drop(*(name for name in LISTING_PREFERENCES if name.startswith("_")))
 
 
-def clean_titles(raw: DataFrame) -> DataFrame:
+def clean_titles(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The silver titles for raw listings, changes or a mix of both."""
-    return current_listings(type_titles(raw))
+    return current_listings(type_titles(raw, rules), rules.title_key)
 
 
 def clean_movies(raw: DataFrame) -> DataFrame:
@@ -140,16 +153,17 @@ def clean_movies(raw: DataFrame) -> DataFrame:
     return current_listings(keep_category(type_titles(raw), "type", MOVIE), FILM_KEY)
 
 
-def unify_ratings(raw: DataFrame) -> DataFrame:
+def unify_ratings(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Feed records with each field's aliases merged into one column of cleaned text."""
-    return merge_aliases(_cleaned_source(raw), RATING_ALIASES | DIRECTOR_ALIASES)
+    return _cleaned_source(raw, rules.rating_aliases)
 
 
-def type_ratings(raw: DataFrame) -> DataFrame:
+def type_ratings(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Feed records in the silver schema; no row is dropped."""
     numbers = {name: kind for name, kind in RATING_TYPES.items() if kind != "string"}
-    ratings = parse_numbers(unify_ratings(raw), numbers)
-    ratings = ensure_columns(ratings, {**RATING_TYPES, SOURCE_FILE: "string"})
+    ratings = parse_numbers(unify_ratings(raw, rules), numbers)
+    texts = dict.fromkeys([*rules.rating_aliases, *rules.film_key, SOURCE_FILE], "string")
+    ratings = ensure_columns(ratings, texts | RATING_TYPES)
     derived = {
         "primaryDirector": first_of_list("primaryDirector"),
         "fileYear": year_from_path(SOURCE_FILE),
@@ -157,9 +171,9 @@ def type_ratings(raw: DataFrame) -> DataFrame:
     return lead_with(ratings.withColumns(derived), RATING_COLUMNS)
 
 
-def clean_ratings(raw: DataFrame) -> DataFrame:
-    """The silver ratings for raw records: those with a title and a year, repeats included."""
-    return require_keys(type_ratings(raw), FILM_KEY)
+def clean_ratings(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The silver ratings for raw records: those with the whole film key, repeats included."""
+    return require_keys(type_ratings(raw, rules), rules.film_key)
 
 
 def build_titles(warehouse: Warehouse) -> None:
@@ -169,7 +183,7 @@ def build_titles(warehouse: Warehouse) -> None:
     if warehouse.adds_to(table):
         merge_titles(warehouse, bronze.after_run(source.read(), bronze.loaded_run(table)))
     else:
-        table.replace(clean_titles(source.read()))
+        table.replace(clean_titles(source.read(), warehouse.rules))
     bronze.mark_loaded(table, latest)
 
 
@@ -180,7 +194,7 @@ def build_ratings(warehouse: Warehouse) -> None:
     if warehouse.settings.incremental:
         append_ratings(warehouse, bronze.after_run(source.read(), bronze.loaded_run(table)))
     else:
-        table.replace(clean_ratings(source.read()), "fileYear")
+        table.replace(clean_ratings(source.read(), warehouse.rules), "fileYear")
     bronze.mark_loaded(table, latest)
 
 
@@ -191,31 +205,67 @@ def run(warehouse: Warehouse) -> None:
 
 def merge_titles(warehouse: Warehouse, raw: DataFrame) -> None:
     """Merge raw listings or changes into the stored titles. Repeating it has no effect."""
-    titles = type_titles(raw)
-    keys = present(titles, TITLE_KEY)
-    merge(warehouse.silver_titles, titles, keys, current_listings, warehouse.settings)
+    table, titles = warehouse.silver_titles, type_titles(raw, warehouse.rules)
+    resolve = partial(current_listings, keys=table.keys)
+    merge(table, titles, resolve, merge_schema=warehouse.settings.merge_schema)
 
 
 def append_ratings(warehouse: Warehouse, raw: DataFrame) -> None:
     """Append, once each, the cleaned records that the stored ratings don't hold yet."""
-    ratings = clean_ratings(raw)
-    identity = origin_columns(ratings, "recordId")
-    append_unseen(warehouse.silver_ratings, ratings, identity, "fileYear", warehouse.settings)
+    _note_other_writer(warehouse)
+    append_cleaned_ratings(warehouse, clean_ratings(raw, warehouse.rules))
+
+
+def append_cleaned_ratings(warehouse: Warehouse, ratings: DataFrame) -> None:
+    """Like :func:`append_ratings`, for records that are in the silver schema already."""
+    table, identity = warehouse.silver_ratings, origin_columns(ratings, "recordId")
+    append_unseen(table, ratings, identity, "fileYear", merge_schema=warehouse.settings.merge_schema)
 
 
 def reload_rating_years(warehouse: Warehouse, years: Sequence[int]) -> None:
     """Replace the stored ratings of some file years from bronze, without touching the others."""
-    ratings = clean_ratings(warehouse.bronze_ratings.read()).where(F.col("fileYear").isin(*years))
+    ratings = clean_ratings(warehouse.bronze_ratings.read(), warehouse.rules)
+    _note_other_writer(warehouse)
     warehouse.silver_ratings.replace_partitions(
-        ratings, years, merge_schema=warehouse.settings.merge_schema
+        ratings.where(F.col("fileYear").isin(*years)),
+        years,
+        merge_schema=warehouse.settings.merge_schema,
     )
 
 
-def _cleaned_source(raw: DataFrame) -> DataFrame:
+def _note_other_writer(warehouse: Warehouse) -> None:
+    table = warehouse.silver_ratings
+    if table.exists() and table.properties().get(SOLE_STREAM):
+        table.set_properties({SOLE_STREAM: ""})
+
+
+def _cleaned_source(raw: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Trimmed text, with each aliased field fed by its listed headers and no others."""
     rows = bronze.standardize(raw)
     if all(name.startswith("_") or name in ("rowId", "recordId") for name in rows.columns):
         # An input folder without files has no headers, and so only lineage columns.
         rows = ensure_columns(rows, dict.fromkeys(FILM_KEY, "string"))
+    listed = {name_key(name) for names in aliases.values() for name in names}
+    unlisted = [name for name in present(rows, aliases) if name_key(name) not in listed]
+    if unlisted:
+        rows = rows.withColumns({_as_sent(name): F.col(name) for name in unlisted}).drop(*unlisted)
+    rows = _set_aside_record_columns(merge_aliases(trim_strings(rows), aliases))
     if not has_column(rows, "title"):
         raise ValueError(f"The source has no title column, only {rows.columns}")
-    return trim_strings(rows)
+    return rows
+
+
+def _set_aside_record_columns(rows: DataFrame) -> DataFrame:
+    """Rows from files, known by their lineage, keep :data:`RECORD_COLUMNS` under other names."""
+    texts = {name.lower() for name, kind in rows.dtypes if kind == "string"}
+    clashing = [name for name in RECORD_COLUMNS if name.lower() in texts]
+    if not (clashing and has_column(rows, RECORD_NUMBER)):
+        return rows
+    in_file = F.isnotnull(RECORD_NUMBER)
+    sent = {_as_sent(name): F.when(in_file, F.col(name)) for name in clashing}
+    own = {name: F.when(~in_file, F.col(name)).try_cast(RECORD_COLUMNS[name]) for name in clashing}
+    return rows.withColumns(sent | own)
+
+
+def _as_sent(name: str) -> str:
+    return f"{name}AsSent"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.parsing import long_date
 from reelmill.operators.joins import left_enrich
 from reelmill.plans import gold
-from reelmill.plans.gold import FEED, PLAUSIBLE, PREFERENCES
+from reelmill.plans.gold import FEED, PLAUSIBLE, sources_of
 from reelmill.plans.silver import FILM_KEY
 
 _PROVENANCE_COLUMNS = {
@@ -75,7 +75,7 @@ def field_provenance(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """For each gold movie, the rows it was made from and the source of every enriched column."""
 
     def supplier(column: str) -> Column:
-        offers = [F.when(F.isnotnull(value), who) for who, value in PREFERENCES[column].items()]
+        offers = [F.when(F.isnotnull(value), who) for who, value in sources_of(column)]
         return F.coalesce(*offers, F.lit("none"))
 
     return gold.match_ratings(titles, ratings).select(
@@ -91,8 +91,8 @@ def disagreements(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     pairs = [
         F.struct(
             F.lit(field).alias("fieldName"),
-            F.col(PREFERENCES[field]["titles"]).cast("string").alias("titlesValue"),
-            F.col(PREFERENCES[field]["ratings"]).cast("string").alias("ratingsValue"),
+            F.col(dict(sources_of(field))["titles"]).cast("string").alias("titlesValue"),
+            F.col(dict(sources_of(field))["ratings"]).cast("string").alias("ratingsValue"),
         )
         for field in _COMPARED
     ]

@@ -11,6 +11,7 @@ from reelmill.plans.rebuild_queries import warehouse_over_files
 from reelmill.plans.silver import FILM_KEY
 from reelmill.quality import audit, conformance, feed, files, losses, profiles
 from reelmill.session import materialize
+from reelmill.settings import RATING_ALIASES
 from reelmill.sources.csv_files import CsvFiles
 from reelmill.sources.deliveries import load
 from reelmill.warehouse import Warehouse
@@ -39,7 +40,7 @@ def header_names_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = CsvFiles.from_archive(load(spark, data_dir, "rating_files"))
     spellings = {
         "titles": files.header_spellings(titles, aliases={}),
-        "ratings": files.header_spellings(ratings, silver.RATING_ALIASES),
+        "ratings": files.header_spellings(ratings, RATING_ALIASES),
     }
     return stack("source", spellings)
 

@@ -14,9 +14,9 @@ from reelmill.plans.silver import FILM_KEY, TITLE_KEY
 
 
 def latest_change_per_show(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recent change made to each listing id."""
-    changes = views.title_changes(spark, data_dir)
-    latest = keep_best(changes, ["showId"], [highest("changedAt")], tie_break=["updateId"])
+    """The most recent change made to each listing id; of simultaneous ones, the greatest id."""
+    changes = require_keys(views.title_changes(spark, data_dir), ["showId"])
+    latest = silver.latest_changes(changes, ["showId"])
     return latest.select("showId", "updateId", "changedAt", "title")
 
 

@@ -40,7 +40,7 @@ def records_per_year_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     root = land_files(load(spark, data_dir, "rating_files"))
     files = InputFiles.yearly(spark, root, Settings.ratings_folder, FEED_YEARS)
     return (
-        CsvFiles.from_scan(files.scan(Settings.split_files_above))
+        CsvFiles.in_folder(files.root, files.paths())
         .headers()
         .groupBy(year_from_path(SOURCE_FILE).alias("fileYear"))
         .agg(F.count("*").alias("files"), F.sum("records").alias("records"))
@@ -50,7 +50,7 @@ def records_per_year_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_per_catalog_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records traced to each file in the catalog's input folder."""
     files = InputFiles.everything(spark, land_files(load(spark, data_dir, "title_files")))
-    records = CsvFiles.from_scan(files.scan(Settings.split_files_above)).records()
+    records = CsvFiles.in_folder(files.root, files.paths()).records()
     return records.groupBy(SOURCE_FILE).agg(F.count("*").alias("records"))
 
 

@@ -38,12 +38,11 @@ def listings_with_changes_appended(spark: SparkSession, data_dir: str) -> DataFr
 
 def latest_rating_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed, run by run, into a table of each film's most recently exported record."""
-    warehouse = Warehouse.scratch(spark)
-    table = warehouse.table("silver", "latest_ratings")
+    table = Warehouse.scratch(spark).keyed_table("silver", "latest_ratings", FILM_KEY)
     columns = (*FILM_KEY, "recordId", "imdbRating", "imdbVotes", "exportedAt")
     newest = [highest("exportedAt"), highest("recordId")]
     for records in split_by_arrival(views.ratings(spark, data_dir).select(*columns), "exportedAt"):
-        upsert(table, records, FILM_KEY, warehouse.settings, newest)
+        upsert(table, records, newest)
     return table.read().select(*columns)
 
 

@@ -66,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer the true size on which to base its choice of join.
     """
     spark = rows.sparkSession
-    folder = shared_folder(spark, "step")
+    folder = folders.claim(shared_folder(spark, "step"))
     rows.write.parquet(folder)
     _working_folders.get([]).append(folder)
     step = spark.read.schema(rows.schema).parquet(folders.glob_literal(folder))
@@ -81,7 +81,7 @@ def release(*steps: DataFrame) -> None:
     """
     for step in steps:
         if folder := _step_folders.pop(step, None):
-            _remove(step.sparkSession, folder)
+            folders.remove_claimed(step.sparkSession, folder)
 
 
 @contextmanager
@@ -97,7 +97,7 @@ def working_storage(spark: SparkSession) -> Iterator[None]:
     finally:
         _working_folders.reset(outer)
         for folder in made:
-            _remove(spark, folder)
+            folders.remove_claimed(spark, folder)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -127,10 +127,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
-    system, location = folders.resolve(spark, folder)
-    system.delete(location, True)
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"

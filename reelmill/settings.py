@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from enum import Enum
 
 # The yearly folders of the ratings feed that are loaded by default.
 FEED_YEARS = range(2010, 2026)
 
+FILM_KEY = ("title", "releaseYear")
+
+# The names under which the feed sends each field; the first non-blank one counts.
+RATING_ALIASES = {
+    "releaseYear": ("year", "releaseYear", "startYear"),
+    "imdbRating": ("imdbRating", "rating", "averageRating"),
+    "imdbVotes": ("imdbVotes", "numVotes", "votes"),
+    "runtimeMinutes": ("runtimeMinutes", "runtime", "runtimeMin"),
+    "ageCertification": ("ageCertification", "certificate", "certification"),
+}
+DIRECTOR_ALIASES = {"primaryDirector": ("directors", "director")}
+
+# The sources of each enriched column of gold; the first that has a value counts.
+PREFERENCES = {
+    "director": ("person_id.directorName", "ratings.primaryDirector", "titles.primaryDirector"),
+    "ageCertification": ("titles.rating", "ratings.ageCertification"),
+    "runtimeMinutes": ("ratings.runtimeMinutes", "titles._durationMinutes"),
+    "imdbRating": ("ratings.imdbRating", "titles.imdbRating"),
+    "imdbVotes": ("ratings.imdbVotes", "titles.imdbVotes"),
+}
+SUPPLIERS = ("titles", "ratings", "person_id")
+
 
 class WriteMode(str, Enum):
     """How a run treats what the tables already hold."""
@@ -19,9 +42,48 @@ class WriteMode(str, Enum):
     """Append new files and records, and merge titles and movies by key. Never deletes."""
 
 
+@dataclass(frozen=True)
+class Rules:
+    """How the sources are read and combined. Each mapping amends the default, field by field.
+
+    Attributes:
+        film_key: The columns that identify a film in both sources.
+        title_aliases: For a field of the catalog, the headers that feed it, in order.
+        rating_aliases: The same for the feed. A field that silver doesn't know is kept as text.
+        preferences: For a column of gold, its sources in order: ``titles.<field>`` of the chosen
+            listing, ``ratings.<field>`` of the best rating, or ``person_id.directorName``.
+    """
+
+    film_key: Sequence[str] = FILM_KEY
+    title_aliases: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    rating_aliases: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    preferences: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        lists = (self.title_aliases, self.rating_aliases, self.preferences)
+        for names in (self.film_key, *(names for given in lists for names in given.values())):
+            if not names or isinstance(names, str):
+                raise ValueError(f"Expected a list of names, not {names!r}")
+        for source in (source for sources in self.preferences.values() for source in sources):
+            if not source.startswith(tuple(f"{supplier}." for supplier in SUPPLIERS)):
+                raise ValueError(f"The source {source!r} names none of {SUPPLIERS} before a dot")
+        aliases = {**RATING_ALIASES, **DIRECTOR_ALIASES, **self.rating_aliases}
+        object.__setattr__(self, "film_key", tuple(self.film_key))
+        object.__setattr__(self, "rating_aliases", aliases)
+        object.__setattr__(self, "preferences", {**PREFERENCES, **self.preferences})
+
+    @property
+    def title_key(self) -> tuple[str, ...]:
+        """The columns that identify a listing in silver."""
+        return (*self.film_key, "type")
+
+
+DEFAULT_RULES = Rules()
+
+
 @dataclass(frozen=True)
 class Settings:
-    """Paths, names and switches of one deployment.
+    """Paths, names, rules and switches of one deployment.
 
     Attributes:
         storage_root: Tables live in ``<storage_root>/<layer>/<table>``.
@@ -33,10 +95,10 @@ class Settings:
         write_mode: Whether a run replaces the tables or adds to them.
         merge_schema: Whether an incremental run may add columns, or refuses them.
         table_format: A self-describing Spark file format, such as ``parquet`` or ``orc``.
-        split_files_above: CSV files of more bytes than this are parsed by several tasks, for
-            about three times the work. A task that parses one whole needs many times its size.
-        shard_bytes: A merged table beyond this size is laid out in shards of about this size,
-            so that a merge rewrites only the shards that it touches.
+        max_columns: A load with more different headers than this fails before it writes
+            anything. That many usually mean that some files start with data instead.
+        target_file_bytes: The size of the files that compaction aims for.
+        rules: The business key, header aliases and column preferences.
     """
 
     storage_root: str
@@ -50,12 +112,15 @@ class Settings:
     bronze_database: str = "movies_bronze"
     silver_database: str = "movies_silver"
     gold_database: str = "movies_gold"
-    titles_table: str = "titles"
-    ratings_table: str = "ratings"
-    movies_table: str = "movies"
+    bronze_titles_table: str = "titles"
+    bronze_ratings_table: str = "ratings"
+    silver_titles_table: str = "titles"
+    silver_ratings_table: str = "ratings"
+    gold_movies_table: str = "movies"
     table_format: str = "parquet"
-    split_files_above: int = 16 * 2**20
-    shard_bytes: int = 512 * 2**20
+    max_columns: int = 10_000
+    target_file_bytes: int = 256 * 2**20
+    rules: Rules = DEFAULT_RULES
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "write_mode", WriteMode(self.write_mode))

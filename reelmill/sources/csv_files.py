@@ -1,85 +1,89 @@
 """Read CSV files whose headers differ, each by its own header.
 
 Spark's CSV reader applies one header to all files by position, can't tell a short record from
-empty fields, and gives a file with multi-line fields to a single task. So the files are read as
-text and cut up by column expressions instead. Ordinary files are parsed where they are read,
-without a shuffle. Large ones are read by many tasks, line by line.
+empty fields, and doesn't number records. So Spark deals out the files, and each task streams its
+own through Python's ``csv`` module into Arrow batches. Every file takes this one path whatever its
+size, none is held whole, and no record is shuffled. For a header, only the first record is read.
 
 The dialect: UTF-8, commas, LF or CRLF, and double quotes around fields that hold commas, line
 breaks or doubled quotes. A leading byte order mark and empty lines mean nothing. A lone quote
-within an unquoted field is ordinary text.
+within an unquoted field is ordinary text, and a quote that is never closed ends with its line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+import csv
+import io
+import re
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import BinaryIO, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.names import name_key, name_key_sql, quoted, standard_name
-from reelmill.operators.joins import lookup
-from reelmill.session import materialize
-from reelmill.sources.csv_lines import IN_QUOTES, records_from_lines
-from reelmill.sources.input_files import RECORD_NUMBER, SOURCE_FILE
+from reelmill.executors import Batches, map_batches
+from reelmill.functions.names import name_key, quoted, standard_name
+from reelmill.session import spread
+from reelmill.settings import Settings
+from reelmill.sources.input_files import RECORD_NUMBER, SOURCE_FILE, open_input
 
-# More different headers than this mean that some files start with data instead.
-MAX_HEADERS = 10_000
+# A quote that is still open after this many characters counts as never closed.
+MAX_FIELD_CHARS = 2**26
+BATCH_CHARS = 2**20
 
-# A field as written, a record, and a field with its comma, of which the content is captured.
-# Repeated groups are possessive, so that a long field needs no stack.
-_FIELD = rf'(?:"{IN_QUOTES}")?+(?:[^,\r\n]+|\r(?!\n))*+'
-_RECORD = rf"(?:\A\x{{FEFF}})?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
-_FIELD_CONTENT = rf'"?((?<="){IN_QUOTES}(?=",)|(?<!")[^,]*)"?,'
+_LINEAGE = f"{SOURCE_FILE} string, {RECORD_NUMBER} bigint"
+# The csv module would end a record at a lone CR. It passes as a character that UTF-8 can't encode.
+_LONE_CR, _HIDDEN_CR = re.compile("\r(?!\n)"), "\ud800"
 
-_UNESCAPED = """replace({}, '""', '"')"""
+Opener = Callable[[str], BinaryIO]
 
 
+@dataclass(frozen=True)
 class CsvFiles:
-    """A set of CSV files, seen as headers, as records or as one table."""
+    """A set of CSV files, seen as headers, as records or as one table.
 
-    def __init__(self, texts: DataFrame, lines: DataFrame | None = None) -> None:
-        """``texts`` has ``_sourceFile`` and a whole file's ``text``; its other columns go along.
+    Attributes:
+        files: A row per file, with its ``_sourceFile`` and a ``handle``.
+        opener: Gives the bytes behind a handle.
+    """
 
-        ``lines`` holds further files line by line, in the order in which they were scanned.
-        """
-        first = f"nullif(regexp_extract(text, r'{_RECORD}', 1), '') AS record"
-        self._small = _as_header(texts.selectExpr("*", first))
-        self._large = self._large_headers = None
-        if lines is not None:
-            self._large = records_from_lines(lines)
-            self._large_headers = materialize(_as_header(self._large.where(f"{RECORD_NUMBER} = 0")))
+    files: DataFrame
+    opener: Opener
 
     @classmethod
-    def from_scan(cls, pieces: DataFrame) -> CsvFiles:
-        """The files in a scan of input files, or in one batch of their stream."""
-        texts = pieces.where("whole").select(SOURCE_FILE, "text")
-        lines = pieces.where("NOT whole").drop("whole")
-        return cls(texts, None if lines.isEmpty() else lines)
+    def in_folder(cls, root: str, paths: DataFrame) -> CsvFiles:
+        """The files whose ``_sourceFile`` in ``paths`` is relative to ``root``."""
+        files = paths.selectExpr(SOURCE_FILE, f"{SOURCE_FILE} AS handle")
+        return cls(spread(files), partial(open_input, root))
 
     @classmethod
     def from_archive(cls, files: DataFrame) -> CsvFiles:
         """The files held by rows with ``file_path`` and ``csv_text``."""
-        return cls(files.withColumnsRenamed({"file_path": SOURCE_FILE, "csv_text": "text"}))
+        renamed = files.withColumnsRenamed({"file_path": SOURCE_FILE, "csv_text": "handle"})
+        return cls(renamed, _open_text)
 
     def headers(self) -> DataFrame:
         """One row per file: ``header`` fields (null without any) and the number of ``records``."""
-        count = f"greatest(regexp_count(text, r'{_RECORD}') - 1, 0L) AS records"
-        files = self._small.selectExpr("*", count).drop("text")
-        if self._large is not None:
-            counts = self._large.groupBy(SOURCE_FILE).agg(F.max(RECORD_NUMBER).alias("records"))
-            files = files.unionByName(self._large_headers.join(counts, SOURCE_FILE, "left"))
-        return files
+        schema = f"{self.files.drop('handle').schema.toDDL()}, header array<string>, records bigint"
+        return map_batches(self.files, partial(_summaries, self.opener), schema)
 
     def records(self) -> DataFrame:
         """One row per record after a header, numbered from 1 within its file.
 
         It has the record's ``fields`` and the file's ``header``.
         """
-        return self._records().withColumn("fields", _unescaped("fields")).drop("columnKeys")
+        schema = f"header array<string>, fields array<string>, {_LINEAGE}"
+        return map_batches(self.files, partial(_as_lists, self.opener), schema)
 
-    def table(self, known_names: Iterable[str] = ()) -> DataFrame:
+    def table(
+        self, known_names: Iterable[str] = (), max_columns: int = Settings.max_columns
+    ) -> DataFrame:
         """All records under the union of the headers, as untrimmed text, with their lineage.
 
         Headers that differ only in case and punctuation feed one column, which is spelled as in
@@ -87,54 +91,133 @@ class CsvFiles:
         A header without letters or digits is named for its place, like ``_column3``. Empty and
         missing fields are null, and surplus ones are dropped.
         """
-        names = self._column_names(known_names)
-        places = ", ".join(f"array_position(columnKeys, '{key}')" for key in names)
-        records = self._records(f"transform(array({places}), place -> int(place) - 1) AS places")
-        # One loop for all columns: spelled out for each, the code grows too long for the JIT.
-        value = _UNESCAPED.format("nullif(get(given, place), '')")
-        values = f"zip_with(places, array_repeat(fields, {len(names)}), (place, given) -> {value})"
-        columns = [f"get(values, {n}) AS {quoted(name)}" for n, name in enumerate(names.values())]
-        lineage = (SOURCE_FILE, RECORD_NUMBER)
-        return records.selectExpr(f"{values} AS values", *lineage).selectExpr(*columns, *lineage)
-
-    def _records(self, *per_file: str) -> DataFrame:
-        """Records with quotes still doubled. ``per_file`` columns are computed once for a file."""
-        each = f"posexplode(regexp_extract_all(text, r'{_RECORD}', 1)) AS ({RECORD_NUMBER}, record)"
-        parts = [self._small.selectExpr("*", *per_file).selectExpr("*", each).drop("text")]
-        if self._large is not None:
-            headers = self._large_headers.selectExpr("*", *per_file)
-            parts.append(lookup(self._large, headers, [SOURCE_FILE], "inner"))
-        columns = {RECORD_NUMBER: F.expr(f"bigint({RECORD_NUMBER})"), "fields": _fields("record")}
-        records = reduce(DataFrame.unionByName, parts).where(f"{RECORD_NUMBER} > 0")
-        return records.withColumns(columns).drop("record")
-
-    def _column_names(self, known_names: Iterable[str]) -> dict[str, str]:
-        keyed = self.headers().selectExpr("inline(arrays_zip(columnKeys, header)) AS (key, name)")
-        found = dict(keyed.groupBy("key").agg(F.min("name")).limit(MAX_HEADERS + 1).collect())
-        if len(found) > MAX_HEADERS:
-            raise ValueError(f"Over {MAX_HEADERS} different headers: do all files start with one?")
+        spellings = map_batches(self.files, partial(_spellings, self.opener), "key string, name string")
+        found = dict(spellings.groupBy("key").agg(F.min("name")).limit(max_columns + 1).collect())
+        if len(found) > max_columns:
+            raise ValueError(f"Over {max_columns} different headers: do all files start with one?")
         names = {name_key(name): name for name in known_names if name_key(name) in found}
         for key in sorted(found.keys() - names.keys()):
             names[key] = key if key.startswith("_") else standard_name(found[key]).lstrip("_")
-        return names
-
-
-def _fields(record: str) -> Column:
-    """A record's fields without the quotes around them."""
-    contents = f"regexp_extract_all({record} || ',', r'{_FIELD_CONTENT}', 1)"
-    return F.expr(f"""if(contains({record}, '"'), {contents}, split({record}, ','))""")
-
-
-def _unescaped(fields: str) -> Column:
-    return F.expr(f"transform({fields}, field -> {_UNESCAPED.format('field')})")
-
-
-def _as_header(rows: DataFrame) -> DataFrame:
-    """Replace ``record`` by its fields as ``header``, and by the ``columnKeys`` that they feed."""
-    key = f"coalesce(nullif({name_key_sql('name')}, ''), '_column' || (place + 1))"
-    return (
-        rows.withColumn("header", _fields("record"))
-        .withColumn("header", _unescaped("header"))
-        .selectExpr("*", f"transform(header, (name, place) -> {key}) AS columnKeys")
-        .drop("record", RECORD_NUMBER)
-    )
+        schema = "".join(f"{quoted(name)} string, " for name in names.values()) + _LINEAGE
+        return map_batches(self.files, partial(_as_columns, self.opener, list(names)), schema)
+
+
+def read_records(stream: BinaryIO) -> Iterator[tuple[list[str], int]]:
+    """Each record's fields and its size in characters, beginning with the header."""
+    csv.field_size_limit(MAX_FIELD_CHARS)
+    taken: list[str] = []
+    again: deque[str] = deque()
+
+    def lines() -> Iterator[str]:
+        while line := again.popleft() if again else text.readline():
+            taken.append(_LONE_CR.sub(_HIDDEN_CR, line) if "\r" in line else line)
+            yield taken[-1]
+        if taken:
+            raise csv.Error("The file ends within quotes")
+
+    def parsed() -> Iterator[list[str]]:
+        while True:
+            try:
+                return (yield from csv.reader(lines()))
+            except csv.Error:
+                again.extendleft(reversed(taken[1:]))
+                yield from csv.reader([taken[0].rstrip("\r\n")])
+
+    with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n") as text:
+        for fields in parsed():
+            record = "".join(taken)
+            taken.clear()
+            if _HIDDEN_CR in record:
+                fields = [field.replace(_HIDDEN_CR, "\r") for field in fields]
+            if fields:
+                yield fields, len(record)
+
+
+class _Part(NamedTuple):
+    """Consecutive records of one file, from number ``first`` on."""
+
+    path: str
+    header: tuple[str, ...]
+    first: int
+    records: list[list[str]]
+
+
+def _open_text(text: str) -> BinaryIO:
+    return io.BytesIO(text.encode())
+
+
+def _opened(opener: Opener, batch: pa.RecordBatch) -> Iterator[tuple[str, tuple, Iterator]]:
+    """Each file's path, its header, and its further records, which aren't read until asked for."""
+    for path, handle in zip(batch[SOURCE_FILE].to_pylist(), batch["handle"]):
+        records = read_records(opener(handle.as_py()))
+        header, _ = next(records, ((), 0))
+        yield path, tuple(header), records
+        records.close()
+
+
+def _portions(opener: Opener, batches: Batches) -> Iterator[list[_Part]]:
+    """All records in portions of a bounded size, which join small files and divide large ones."""
+    parts, held = [], 0
+    for path, header, records in (file for batch in batches for file in _opened(opener, batch)):
+        for number, (fields, size) in enumerate(records, start=1):
+            if number == 1 or not parts:
+                parts.append(_Part(path, header, number, current := []))
+            current.append(fields)
+            held += size
+            if held > BATCH_CHARS:
+                yield parts
+                parts, held = [], 0
+    if parts:
+        yield parts
+
+
+def _column_keys(header: Sequence[str]) -> list[str]:
+    return [name_key(name) or f"_column{place}" for place, name in enumerate(header, start=1)]
+
+
+def _spellings(opener: Opener, batches: Batches) -> Batches:
+    for batch in batches:
+        for header in {header for _, header, _ in _opened(opener, batch) if header}:
+            yield pa.record_batch({"key": _column_keys(header), "name": header})
+
+
+def _summaries(opener: Opener, batches: Batches) -> Batches:
+    for batch in batches:
+        seen = [(header or None, sum(1 for _ in rest)) for _, header, rest in _opened(opener, batch)]
+        headers = pa.array([header for header, _ in seen], pa.list_(pa.string()))
+        counts = pa.array([count for _, count in seen], pa.int64())
+        files = batch.drop_columns("handle")
+        yield files.append_column("header", headers).append_column("records", counts)
+
+
+def _as_lists(opener: Opener, batches: Batches) -> Batches:
+    for parts in _portions(opener, batches):
+        fields, part_of, lineage = _as_arrays(parts)
+        headers = pa.array([part.header for part in parts]).take(part_of)
+        yield pa.record_batch({"header": headers, "fields": fields, **lineage})
+
+
+def _as_columns(opener: Opener, keys: list[str], batches: Batches) -> Batches:
+    def places_in(header: tuple[str, ...]) -> list[int]:
+        leftmost = {key: place for place, key in reversed(list(enumerate(_column_keys(header))))}
+        return [leftmost.get(key, -1) for key in keys]
+
+    for parts in _portions(opener, batches):
+        fields, part_of, lineage = _as_arrays(parts)
+        layouts = {header: places_in(header) for header in {part.header for part in parts}}
+        values = pc.if_else(pc.equal(fields.values, ""), None, fields.values)
+        starts, counts = fields.offsets.to_numpy()[:-1], fields.value_lengths().to_numpy()
+        columns = {}
+        for key, by_part in zip(keys, np.array([layouts[part.header] for part in parts]).T):
+            place = by_part[part_of]
+            columns[key] = values.take(pa.array(starts + place, mask=(place < 0) | (place >= counts)))
+        yield pa.record_batch(columns | lineage)
+
+
+def _as_arrays(parts: list[_Part]) -> tuple[pa.ListArray, np.ndarray, dict[str, pa.Array]]:
+    """Each record's fields, the number of its part, and its lineage."""
+    fields = pa.array([record for part in parts for record in part.records], pa.list_(pa.string()))
+    part_of = np.repeat(np.arange(len(parts)), [len(part.records) for part in parts])
+    numbers = np.concatenate([part.first + np.arange(len(part.records)) for part in parts])
+    paths = pa.array([part.path for part in parts]).take(part_of)
+    return fields, part_of, {SOURCE_FILE: paths, RECORD_NUMBER: pa.array(numbers)}

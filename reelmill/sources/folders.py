@@ -1,4 +1,4 @@
-"""Folder operations on whatever file system Spark is configured for. Nothing here deletes."""
+"""Folder operations on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has named for its own writes. It never removes any other.
+_claimed: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file or folder."""
@@ -14,12 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match the glob ``pattern``."""
-    system, location = resolve(spark, pattern)
-    return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file."""
     system, location = resolve(spark, path)
@@ -40,6 +37,35 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """The number of files in and below a folder, other than markers and checksums."""
+    system, location = resolve(spark, path)
+    waiting, count = [location], 0
+    while waiting:
+        for entry in system.listStatus(waiting.pop()):
+            if entry.isDirectory():
+                waiting.append(entry.getPath())
+            else:
+                count += entry.getPath().getName()[0] not in "._"
+    return count
+
+
+def claim(path: str) -> str:
+    """Note that ``path`` is a new, unique name that this process is about to write to."""
+    _claimed.add(path)
+    return path
+
+
+def remove_claimed(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process has claimed it, and say whether it had."""
+    if path not in _claimed:
+        return False
+    system, location = resolve(spark, path)
+    system.delete(location, True)
+    _claimed.discard(path)
+    return True
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents unless they exist."""
     system, location = resolve(spark, path)

@@ -1,6 +1,8 @@
-"""Choose the files of an input folder and read them as text, with their relative paths.
+"""The files of an input folder, listed and opened by the executors.
 
-As everywhere in Spark, files whose names start with a dot or an underscore are hidden.
+Spark's own listing runs through the submitting process, hides names that start with a dot or an
+underscore, and can't open a name with a colon. Sources deliver such names, so files are reached
+through Arrow's file systems here, and their list is an ordinary DataFrame.
 """
 
 from __future__ import annotations
@@ -9,11 +11,14 @@ import posixpath
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import lru_cache, partial
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.executors import Batches, map_batches
 from reelmill.functions.names import sql_string
 from reelmill.session import task_count
 from reelmill.sources import folders
@@ -22,34 +27,34 @@ from reelmill.sources import folders
 SOURCE_FILE = "_sourceFile"
 RECORD_NUMBER = "_recordNumber"
 
-# For a file that is read by line: the byte at which the slice of the task that read it starts.
-SLICE_START = "_sliceStart"
-
-# One scan picks at most this many files from the listing by name.
-MAX_NAMED_FILES = 50_000
+# How Hadoop's tools mark a file that is still being written.
+UNFINISHED = "._COPYING_"
+# What file systems and their tools leave beside the data.
+_BOOKKEEPING = rf"(^|/)(_temporary/|(_SUCCESS|\.DS_Store|\.[^/]*\.crc)$)|\{UNFINISHED}$"
 
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
-_IS_COMPRESSED = "rlike(_metadata.file_name, '[.](gz|bz2|deflate|lz4|snappy|zst)$')"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
 class InputFiles:
-    """The files below ``pattern`` whose names match ``names``, ``depth`` folders under ``root``."""
+    """The files at or below ``starts`` whose paths match the regular expression ``accepted``.
+
+    All paths are relative to ``root``.
+    """
 
     spark: SparkSession
     root: str
-    pattern: str
-    names: str = "*"
-    depth: int | None = None
+    starts: tuple[str, ...]
+    accepted: str = ""
 
     @classmethod
     def everything(cls, spark: SparkSession, path: str | None) -> InputFiles:
         """One file, or every file in and below a folder."""
         path = _existing(spark, path)
-        root = posixpath.dirname(path) if folders.is_file(spark, path) else path
-        return cls(spark, root, folders.glob_literal(path))
+        root, start = posixpath.split(path) if folders.is_file(spark, path) else (path, "")
+        return cls(spark, root, (start,))
 
     @classmethod
     def yearly(
@@ -59,66 +64,66 @@ class InputFiles:
 
         Other years aren't even listed, and absent ones are no error.
         """
-        root = _existing(spark, root)
         prefix = posixpath.join(folder.strip("/"), "")
-        pattern = folders.glob_literal(f"{root}/{prefix}") + "{" + ",".join(map(str, years)) + "}"
-        return cls(spark, root, pattern, "*.csv", prefix.count("/") + 1)
+        accepted = rf"^([^/]+/){{{prefix.count('/') + 1}}}[^/]*\.csv\z"
+        return cls(spark, _existing(spark, root), tuple(f"{prefix}{y}" for y in years), accepted)
 
     def paths(self) -> DataFrame:
         """The ``_sourceFile`` of every non-empty file. No file is opened."""
-        return self._present(self.spark.read.format("binaryFile")).select(SOURCE_FILE)
+        tasks = self.spark.range(len(self.starts), numPartitions=max(len(self.starts), 1))
+        listing = partial(_listing, self.root, self.starts)
+        return self._chosen(map_batches(tasks, listing, f"{SOURCE_FILE} string"))
+
+    def hidden_paths(self) -> DataFrame:
+        """Those of :meth:`paths` that :meth:`arriving_paths` can't see because of their names."""
+        return self.paths().where(f"rlike({SOURCE_FILE}, '(^|/)[._]')")
 
-    def arriving_paths(self, files_per_batch: int = MAX_NAMED_FILES) -> DataFrame:
-        """Like :meth:`paths`, but as a stream that picks up files and folders as they appear.
+    def arriving_paths(self) -> DataFrame:
+        """Like :meth:`paths`, but as Spark's stream of the files and folders that appear.
 
         Left alone, Spark would look up each new file in a task of its own. So unless the session
         limits the number of those tasks, this sets a limit for it.
         """
         if self.spark.conf.get(_LISTING_TASKS, None) is None:
             self.spark.conf.set(_LISTING_TASKS, task_count(self.spark))
+        starts = ",".join(map(folders.glob_literal, self.starts))
+        pattern = folders.glob_literal(self.root) + (f"/{{{starts}}}" if starts else "")
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         # By default a stream ignores files dated a week before the newest one it has seen.
-        reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
-        return self._load(reader, self.pattern).select(SOURCE_FILE)
+        files = reader.load(pattern, recursiveFileLookup=True, maxFileAge="36500d")
+        absolute = f"regexp_replace(path, '{_SCHEME_AND_HOST}', '')"
+        root_length = len(re.sub(_SCHEME_AND_HOST, "", self.root).rstrip("/"))
+        return self._chosen(files.selectExpr(f"substr({absolute}, {root_length + 2}) {SOURCE_FILE}"))
 
-    def scan(self, split_above: int) -> DataFrame:
-        """The files' ``text``: ``whole``, or by line for files of more than ``split_above`` bytes.
+    def _chosen(self, paths: DataFrame) -> DataFrame:
+        accepted, left_out = sql_string(self.accepted), sql_string(_BOOKKEEPING)
+        return paths.where(f"{SOURCE_FILE} RLIKE {accepted} AND {SOURCE_FILE} NOT RLIKE {left_out}")
 
-        Compressed files, whose true size is unknown, are read by line too. The conditions apply to
-        the listing, so each file is opened only once.
-        """
-        is_small = f"_metadata.file_size <= {split_above:d} AND NOT {_IS_COMPRESSED}"
-        small = self._present(self.spark.read.format("binaryFile")).where(is_small)
-        texts = small.selectExpr(SOURCE_FILE, "string(content) AS text", "true AS whole")
-        by_line = self._present(self.spark.read.format("text").option("lineSep", "\n"))
-        lines = by_line.where(f"NOT ({is_small})").selectExpr(
-            SOURCE_FILE,
-            "value AS text",
-            "false AS whole",
-            f"_metadata.file_block_start AS {SLICE_START}",
-        )
-        return texts.unionByName(lines, allowMissingColumns=True)
-
-    def scans_of(self, paths: DataFrame, split_above: int) -> Iterator[DataFrame]:
-        """Scans that together cover the files named in ``paths``, and open no others."""
-        pieces = self.scan(split_above)
-        names = (sql_string(path) for (path,) in paths.distinct().toLocalIterator())
-        while portion := list(islice(names, MAX_NAMED_FILES)):
-            yield pieces.where(f"{SOURCE_FILE} IN ({', '.join(portion)})")
-
-    def _present(self, reader: DataFrameReader) -> DataFrame:
-        matches = folders.matching(self.spark, self.pattern)
-        return self._load(reader, [folders.glob_literal(path) for path in matches])
-
-    def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-        encoded = f"regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', '')"
-        absolute = f"url_decode(replace({encoded}, '+', '%2B'))"
-        root_length = len(re.sub(_SCHEME_AND_HOST, "", self.root).rstrip("/"))
-        files = reader.load(path, recursiveFileLookup=True, pathGlobFilter=self.names)
-        files = files.selectExpr("*", f"substr({absolute}, {root_length + 2}) AS {SOURCE_FILE}")
-        if self.depth is None:
-            return files
-        return files.where(f"regexp_count({SOURCE_FILE}, '/') = {self.depth}")
+
+@lru_cache(maxsize=8)
+def arrow_location(folder: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a folder that is given with its scheme."""
+    system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
+    return system, path.rstrip("/")
+
+
+def open_input(root: str, path: str) -> pa.NativeFile:
+    """A stream of the file's bytes, unpacked if its extension names a compression."""
+    system, folder = arrow_location(root)
+    return system.open_input_stream(f"{folder}/{path}")
+
+
+def _listing(root: str, starts: tuple[str, ...], batches: Batches) -> Iterator[pa.RecordBatch]:
+    system, folder = arrow_location(root)
+    own = [f"{folder}/{starts[n]}".rstrip("/") for batch in batches for n in batch[0].to_pylist()]
+    entries, waiting = system.get_file_info(own), []
+    while True:
+        paths = [entry.path[len(folder) + 1 :] for entry in entries if entry.is_file and entry.size]
+        yield pa.record_batch({SOURCE_FILE: pa.array(paths, pa.string())})
+        waiting += [entry.path for entry in entries if entry.type == FileType.Directory]
+        if not waiting:
+            return
+        entries = system.get_file_info(FileSelector(waiting.pop()))
 
 
 def _existing(spark: SparkSession, path: str | None) -> str:

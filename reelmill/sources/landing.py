@@ -3,45 +3,42 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
-from collections.abc import Iterator
-from urllib.parse import quote
+from functools import partial
 
-import pyarrow
-import pyarrow.fs
 from pyspark.sql import DataFrame
 
+from reelmill.executors import Batches, map_batches
 from reelmill.session import shared_folder
 from reelmill.sources import folders
+from reelmill.sources.input_files import UNFINISHED, arrow_location
 
 
 def land_files(files: DataFrame, folder: str | None = None) -> str:
     """Write each row's ``csv_text`` to its relative ``file_path`` and return the input folder.
 
     Without ``folder``, a new one in shared storage is taken. Executors write the files, each
-    under a hidden name first, so that a retried task or a watching stream never meets half a file.
+    under another name first, so that a retried task or a watching stream never meets half a file.
     """
     spark = files.sparkSession
     folder = folders.qualified(spark, folder or shared_folder(spark, "input"))
     folders.create(spark, folder)
-    uri = quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@")
-
-    # Nested, so that it travels to executors that don't have this package installed.
-    def write(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for path, text in zip(batch["file_path"].to_pylist(), batch["csv_text"]):
-                target = posixpath.normpath(posixpath.join(root, path))
-                if not target.startswith(root + "/"):
-                    raise ValueError(f"File path {path!r} leads out of the input folder")
-                hidden = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-                system.create_dir(posixpath.dirname(target))
-                with system.open_output_stream(hidden, compression=None) as stream:
-                    stream.write(text.as_buffer())
-                system.move(hidden, target)
-            yield batch.select(["file_path"])
-
-    landed = files.select("file_path", "csv_text").mapInArrow(write, "file_path string")
+    texts = files.select("file_path", "csv_text")
+    landed = map_batches(texts, partial(_write, folder), "file_path string")
     landed.write.format("noop").mode("append").save()
     return folder
+
+
+def _write(folder: str, batches: Batches) -> Batches:
+    system, root = arrow_location(folder)
+    for batch in batches:
+        for path, text in zip(batch["file_path"].to_pylist(), batch["csv_text"]):
+            target = posixpath.normpath(posixpath.join(root, path))
+            if not target.startswith(root + "/"):
+                raise ValueError(f"File path {path!r} leads out of the input folder")
+            unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}{UNFINISHED}"
+            system.create_dir(posixpath.dirname(target))
+            with system.open_output_stream(unfinished, compression=None) as stream:
+                stream.write(text.as_buffer())
+            system.move(unfinished, target)
+        yield batch.select(["file_path"])

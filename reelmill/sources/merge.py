@@ -1,96 +1,62 @@
-"""Keyed merges into stored tables.
-
-A small table is simply rewritten. One that has outgrown a shard is laid out, by its next merge,
-in partitions by a hash of the key; from then on a merge reads and rewrites only the shards that
-its keys fall in, and compares only the rows of those keys. The partition column's name records
-the number of shards, which is chosen anew whenever a merge touches them all.
-"""
+"""Merging arrivals into stored tables. What is written follows the arrivals, not the table."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.columns import ensure_columns
+from reelmill.operators.columns import ensure_columns, has_column
 from reelmill.operators.dedupe import keep_best
-from reelmill.operators.joins import PACKED_KEY, lookup, with_packed_key
-from reelmill.session import materialize
-from reelmill.settings import Settings
+from reelmill.operators.joins import PACKED_KEY, with_packed_key
+from reelmill.session import materialize, release
+from reelmill.sources.keyed_tables import KeyedTable
 from reelmill.sources.tables import Table
 
-MAX_SHARDS = 4096
-_SHARD_PREFIX = "_shardof"
+# From this size on, narrowing the stored identities first is worth two more jobs.
+NARROW_FROM_BYTES = 512 * 2**20
 
 
 def merge(
-    table: Table,
+    table: KeyedTable,
     incoming: DataFrame,
-    keys: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame],
-    settings: Settings,
+    *,
+    merge_schema: bool = True,
 ) -> None:
-    """Store ``resolve`` of the stored and incoming rows together.
+    """Store ``resolve`` of the incoming rows and the stored rows of their keys.
 
-    ``resolve`` reduces rows to one per key. It can tell the two kinds apart by the boolean
-    column ``_stored``. Columns that either side lacks are null there.
+    ``resolve`` reduces rows to one per key. It can tell the two kinds apart by the boolean column
+    ``_stored``, and if it keeps that column, stored rows that win aren't written again.
+    Columns that either side lacks are null there.
     """
-    incoming = incoming.withColumn("_stored", F.lit(False))
-    if not table.restore():
-        table.replace(resolve(incoming).drop("_stored"))
-        return
-
-    def resolved_with(stored: DataFrame) -> DataFrame:
-        both = stored.withColumn("_stored", F.lit(True)).unionByName(incoming, True)
-        resolved = resolve(both).drop("_stored")
-        table.new_columns(resolved, settings.merge_schema)
-        return resolved
-
-    column = table.partition_column()
-    if not _is_shard(column) and table.size_in_bytes() <= settings.shard_bytes:
-        table.replace(resolved_with(table.read()), column)
-        return
-
-    incoming = materialize(incoming)
-    arrived = incoming.select(*keys).distinct()
-    stored, touched = _rows_in_shards_of(table, arrived, keys)
-    merged = lookup(stored, arrived, keys, "left_anti").unionByName(
-        resolved_with(lookup(stored, arrived, keys, "left_semi")), allowMissingColumns=True
-    )
-    if column is None or (_is_shard(column) and touched is None):
-        shards = min(math.ceil(table.size_in_bytes() / settings.shard_bytes), MAX_SHARDS)
-        column = f"{_SHARD_PREFIX}{shards}"
-    if _is_shard(column):
-        merged = merged.withColumn(column, _shard(keys, column)).hint("rebalance", column)
-    if touched is None:
-        table.replace(merged, column)
-    else:
-        table.replace_partitions(merged, touched)
+    rows = incoming.withColumn("_stored", F.lit(False))
+    if table.restore():
+        stored = table.rows_with_keys(incoming).withColumn("_stored", F.lit(True))
+        rows = stored.unionByName(rows, allowMissingColumns=True)
+    resolved = resolve(rows)
+    if has_column(resolved, "_stored"):
+        resolved = resolved.where("NOT _stored").drop("_stored")
+    table.change(resolved, merge_schema=merge_schema)
 
 
-def upsert(
-    table: Table,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    settings: Settings,
-    prefer: Sequence[str] = (),
-) -> None:
+def upsert(table: KeyedTable, incoming: DataFrame, prefer: Sequence[str] = ()) -> None:
     """Insert unknown keys and replace whole rows of known ones; null keys equal each other.
 
     A stored row survives only if ``prefer`` puts it before the incoming ones. Incoming rows of
     one key must be copies unless ``prefer`` orders them.
     """
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return keep_best(rows, keys, prefer, tie_break=["_stored"])
-
-    merge(table, incoming, keys, newest, settings)
+    merge(table, incoming, lambda rows: keep_best(rows, table.keys, prefer, tie_break=["_stored"]))
 
 
 def append_unseen(
-    table: Table, rows: DataFrame, identity: Sequence[str], partition_by: str, settings: Settings
+    table: Table,
+    rows: DataFrame,
+    identity: Sequence[str],
+    partition_by: str,
+    *,
+    merge_schema: bool = True,
 ) -> None:
     """Append the rows whose ``identity`` the table doesn't hold yet; of copies, only one.
 
@@ -103,41 +69,11 @@ def append_unseen(
         table.replace(rows.drop(*PACKED_KEY).hint("rebalance", partition_by), partition_by)
         return
     seen = with_packed_key(ensure_columns(table.read(), types), identity)
-    if table.size_in_bytes() > settings.shard_bytes:
+    if table.size_in_bytes() > NARROW_FROM_BYTES:
         rows = materialize(rows)
         leading = F.col(identity[0])
         in_range = leading.between(*rows.agg(F.min(leading), F.max(leading)).first())
         seen = seen.where(in_range | leading.isNull()).join(rows, PACKED_KEY, "left_semi")
     unseen = rows.join(seen.select(*PACKED_KEY).distinct(), PACKED_KEY, "left_anti")
-    unseen = unseen.drop(*PACKED_KEY).hint("rebalance", partition_by)
-    table.append(unseen, merge_schema=settings.merge_schema)
-
-
-def rows_with_keys(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a merged table whose keys are in ``wanted``, read from their shards only."""
-    stored, _ = _rows_in_shards_of(table, wanted, keys)
-    return lookup(stored, wanted.select(*keys), keys, "left_semi")
-
-
-def _rows_in_shards_of(
-    table: Table, wanted: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, list[int] | None]:
-    """The rows of the shards that ``wanted`` falls in, and their numbers unless that is all."""
-    column = table.partition_column()
-    if not _is_shard(column):
-        return table.read(), None
-    shards = [row[0] for row in wanted.select(_shard(keys, column)).distinct().collect()]
-    rows = table.read().where(F.col(column).isin(shards)).drop(column)
-    return rows, shards if len(shards) < _shard_count(column) else None
-
-
-def _is_shard(column: str | None) -> bool:
-    return column is not None and column.startswith(_SHARD_PREFIX)
-
-
-def _shard_count(column: str) -> int:
-    return int(column.removeprefix(_SHARD_PREFIX))
-
-
-def _shard(keys: Sequence[str], column: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_shard_count(column))).cast("int")
+    table.append(unseen.drop(*PACKED_KEY).hint("rebalance", partition_by), merge_schema=merge_schema)
+    release(rows)

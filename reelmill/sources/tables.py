@@ -3,12 +3,13 @@
 Every write that replaces something goes to a new folder within the table's own, and the catalog
 is pointed there once the write has succeeded. A job that stops midway therefore leaves the table
 as it was, and a table can be rewritten from its own rows. Superseded folders stay, since queries
-may still be reading them, and can be listed for removal. A table has one writer at a time.
+may still be reading them, until they are freed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 import re
 from collections.abc import Iterable, Mapping, Sequence
@@ -16,14 +17,17 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reelmill.functions.names import quoted, sql_string
 from reelmill.operators.columns import ensure_columns
+from reelmill.settings import Settings
 from reelmill.sources import folders
 
 # A write's folder is named for its time and for whether it holds the whole table.
-_WRITE_FOLDER = re.compile(r"[0-9]{8}T[0-9]{12}-(whole|partitions)")
+WRITE_TIME = "[0-9]{8}T[0-9]{12}"
+_WRITE_FOLDER = re.compile(f"{WRITE_TIME}-(whole|partitions)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # The file _SUCCESS tells a complete write from one that stopped, so a cluster can't turn it off.
@@ -97,16 +101,26 @@ class Table:
         if column is None:
             raise ValueError(f"Table {self.name} is not partitioned")
         added = self.new_columns(rows, merge_schema)
-        targets = self._partition_folders([self._write(rows, "partitions", column, values)])
+        location = self._write(rows, "partitions", column, values)
         self._add_columns(added)
-        self._add_partitions(column, targets)
-        for value, target in targets.items():
-            self._alter(f"{_partition(column, value)} SET LOCATION {sql_string(target)}")
+        self._point_partitions_to(column, location)
+
+    def compact(self, file_bytes: int = Settings.target_file_bytes) -> None:
+        """Rewrite the same rows into files of about ``file_bytes``, and never into more files.
 
-    def compact(self) -> None:
-        """Rewrite the same rows into few files, after many small appends."""
-        column, properties = self.partition_column(), self.properties()
-        self.replace(self.read().hint("rebalance", *filter(None, [column])), column)
+        The name gives all rows at every moment, and the table keeps its properties.
+        """
+        column, properties, rows = self.partition_column(), self.properties(), self.read()
+        values = self.partitions() if column else [None]
+        most = len(rows.inputFiles()) - len(values) + 1
+        tasks = max(1, min(math.ceil(self.size_in_bytes() / file_bytes), most))
+        if column:
+            grouped = rows.repartitionByRange(tasks, column, F.xxhash64(*map(quoted, rows.columns)))
+            location = self._write(grouped, "whole", column, values)
+            self._point_partitions_to(column, location)
+            self._alter(f"SET LOCATION {sql_string(location)}")
+        else:
+            self.replace(rows.repartition(tasks))
         if properties:
             self.set_properties(properties)
 
@@ -185,13 +199,18 @@ class Table:
         pairs = (f"{sql_string(key)} = {sql_string(value)}" for key, value in values.items())
         self._alter(f"SET TBLPROPERTIES ({', '.join(pairs)})")
 
+    def location(self) -> str:
+        """The folder that the catalog has for the table."""
+        return self._describe().get("location", "")
+
     def size_in_bytes(self) -> int:
-        """The size of the last write of the whole table, and of what was appended to it."""
-        return folders.size_in_bytes(self.spark, self._describe()["location"])
+        """The size of the last write of the whole table, and of all that was written since."""
+        locations = self._current_folders() or [self.location()]
+        return sum(folders.size_in_bytes(self.spark, location) for location in locations)
 
     def written_at(self) -> str:
         """When the data that readers see was written, as sortable text; empty if it's unknown."""
-        registered = posixpath.basename(self._describe()["location"]) if self.exists() else ""
+        registered = posixpath.basename(self.location()) if self.exists() else ""
         current = [posixpath.basename(path) for path in self._current_folders()]
         visible = current if registered in current else [registered]
         return max(filter(_WRITE_FOLDER.fullmatch, visible), default="")
@@ -203,14 +222,23 @@ class Table:
             return []
         needed = [current[0], *self._partition_folders(current).values()]
         if self.exists():
-            needed += [self._describe()["location"], *self.read().inputFiles()]
+            needed += [self.location(), *self.read().inputFiles()]
         names = {name for path in needed for name in path.split("/")}
         earlier = (path for path in self._write_folders() if path < current[-1])
         return [path for path in earlier if posixpath.basename(path) not in names]
 
+    def free_superseded(self) -> list[str]:
+        """Remove the superseded folders that this process wrote, and return the others.
+
+        Queries that began before the table was last rewritten must have ended.
+        """
+        superseded = (folders.qualified(self.spark, path) for path in self.superseded_folders())
+        return [path for path in superseded if not folders.remove_claimed(self.spark, path)]
+
     def _new_folder(self, extent: str) -> str:
         now = datetime.now(timezone.utc)
-        return folders.qualified(self.spark, f"{self.folder}/{now:%Y%m%dT%H%M%S%f}-{extent}")
+        path = f"{self.folder}/{now:%Y%m%dT%H%M%S%f}-{extent}"
+        return folders.claim(folders.qualified(self.spark, path))
 
     def _write(
         self, rows: DataFrame, extent: str, column: str | None, always: Sequence[int | None]
@@ -294,6 +322,12 @@ class Table:
             )
             self._alter("ADD IF NOT EXISTS " + " ".join(clauses))
 
+    def _point_partitions_to(self, column: str, location: str) -> None:
+        targets = self._partition_folders([location])
+        self._add_partitions(column, targets)
+        for value, target in targets.items():
+            self._alter(f"{_partition(column, value)} SET LOCATION {sql_string(target)}")
+
     def _alter(self, clause: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")
 

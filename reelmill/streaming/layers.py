@@ -6,26 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill.operators.columns import present
 from reelmill.plans import bronze, gold, silver
-from reelmill.plans.silver import FILM_KEY
 from reelmill.session import run_together
-from reelmill.sources.merge import merge, rows_with_keys
 from reelmill.streaming.runtime import StreamOptions
 from reelmill.warehouse import Warehouse
 
-FILM_SUMMARIES = "film_summaries"
+BATCHES_PER_SWEEP = 20
 
 
 def start_rating_files_to_bronze(warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
     """Load the feed's files into bronze as they land, taking in new columns as they appear.
 
-    Files that the table holds already are skipped, so the stream and batch runs can take turns.
+    The stream's checkpoint chooses the files, and those that the table has read already are
+    skipped, so the stream and batch runs can take turns. Names that Spark hides from a stream are
+    swept up as it starts, and then every :data:`BATCHES_PER_SWEEP` batches.
     """
     table, files = warehouse.bronze_ratings, bronze.rating_files(warehouse)
 
-    def load(paths: DataFrame, _: int) -> None:
+    def load(paths: DataFrame, batch: int) -> None:
+        if (batch + 1) % BATCHES_PER_SWEEP == 0:
+            paths = paths.union(files.hidden_paths()).distinct()
         bronze.ingest_unknown(warehouse, table, files, paths, bronze.RATING_FIELDS)
 
+    bronze.ingest_unknown(warehouse, table, files, files.hidden_paths(), bronze.RATING_FIELDS)
     return options.start(files.arriving_paths(), load)
 
 
@@ -34,10 +38,30 @@ def start_ratings_to_silver(
 ) -> StreamingQuery:
     """Clean a stream of raw feed records into silver, each record once.
 
-    The table itself tells which records are known. So the stream keeps no state, and can take
-    over a table that batch runs have filled.
+    The stream's state knows the records that it has seen, so a batch doesn't read the table.
+    It does if it is repeated after a failure, or if other jobs have written to the table too.
     """
-    return options.start(ratings, lambda batch, _: silver.append_ratings(warehouse, batch))
+    table, cleaned = warehouse.silver_ratings, silver.clean_ratings(ratings, warehouse.rules)
+
+    def append(records: DataFrame, batch: int) -> None:
+        due, begun, done = (
+            f"{options.checkpoint} {progress}"
+            for progress in (f"before {batch}", f"within {batch}", f"before {batch + 1}")
+        )
+        if table.restore():
+            mark = table.properties().get(silver.SOLE_STREAM)
+        else:
+            mark = begun
+        if mark == due:
+            table.set_properties({silver.SOLE_STREAM: begun})
+            by_year = records.hint("rebalance", "fileYear")
+            table.append(by_year, merge_schema=warehouse.settings.merge_schema)
+        else:
+            silver.append_cleaned_ratings(warehouse, records)
+        if mark in (due, begun, done):
+            table.set_properties({silver.SOLE_STREAM: done})
+
+    return options.start(cleaned.dropDuplicates(silver.origin_columns(cleaned, "recordId")), append)
 
 
 def start_titles_upsert(
@@ -56,18 +80,15 @@ def start_gold_refresh(
     long it takes, so no batch reads earlier ratings again. The summaries start from the silver
     ratings, if there are any. Both streams run as one query, so every table has a single writer.
     """
-    summaries = warehouse.table("silver", FILM_SUMMARIES)
-    if not summaries.restore() and warehouse.silver_ratings.restore():
-        summaries.replace(gold.summarize_films(warehouse.silver_ratings.read()))
+    rules = warehouse.rules
 
     def merge_arrivals(batch: DataFrame) -> DataFrame:
         listings = batch.where("change IS NOT NULL").selectExpr("change.*")
         records = batch.where("rating IS NOT NULL").selectExpr("rating.*")
-        touched, *_ = run_together(
+        touched, _ = run_together(
             warehouse.spark,
-            lambda: gold.touched_films(silver.type_titles(listings), records),
+            lambda: gold.take_in(warehouse, silver.type_titles(listings, rules), records),
             lambda: silver.merge_titles(warehouse, listings),
-            lambda: merge(summaries, records, FILM_KEY, gold.summarize_films, warehouse.settings),
         )
         return touched
 
@@ -76,10 +97,10 @@ def start_gold_refresh(
             touched = merge_arrivals(batch.persist())
         finally:
             batch.unpersist()
-        gold.refresh(warehouse, touched, rows_with_keys(summaries, touched, FILM_KEY))
+        gold.refresh(warehouse, touched)
 
-    ratings = silver.clean_ratings(ratings)
-    summarized = F.struct(*gold.summarize_films(ratings).columns)
+    ratings = silver.clean_ratings(ratings, rules)
+    summarized = F.struct(*present(ratings, gold.summarize_films(ratings, rules=rules).columns))
     both = changes.select(F.struct("*").alias("change")).unionByName(
         ratings.select(summarized.alias("rating")), allowMissingColumns=True
     )

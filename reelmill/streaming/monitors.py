@@ -14,6 +14,7 @@ from reelmill.plans import gold, silver
 from reelmill.plans.bronze import RUN_NUMBER
 from reelmill.plans.reports import TOP
 from reelmill.plans.silver import FILM_KEY, MOVIE
+from reelmill.session import materialize
 from reelmill.sources.tables import Table
 from reelmill.streaming.runtime import StreamOptions, append_batch, first_arrivals
 from reelmill.warehouse import Warehouse
@@ -68,19 +69,39 @@ def start_top_directors(
 ) -> StreamingQuery:
     """Merge catalog changes into silver and replace ``table`` by the catalog's top directors.
 
-    Counting from the merged titles, of which it reads two columns, also takes a movie away from
-    its former director, and can't count a repeated batch twice.
+    The first batch counts all movies, into a table beside ``table``. Later ones change only the
+    counts of the directors that their titles leave or join, before they merge those titles. Each
+    count notes its batch, so a repeat can't apply twice. Nothing else may change the titles.
     """
-
-    def publish(batch: DataFrame, _: int) -> None:
-        silver.merge_titles(warehouse, batch)
-        table.replace(
-            keep_category(warehouse.silver_titles.read(), "type", MOVIE)
-            .groupBy(F.col("primaryDirector").alias("director"))
-            .agg(F.count("*").alias("totalMovies"))
-            .where("director IS NOT NULL")
-            .orderBy(F.desc("totalMovies"), "director")
-            .limit(TOP)
-        )
+    titles = warehouse.silver_titles
+    counts = warehouse.keyed_table("gold", f"{table.table}_counts", ["director"])
+
+    def credited(listings: DataFrame, sign: int) -> DataFrame:
+        movies = keep_category(listings, "type", MOVIE).where("primaryDirector IS NOT NULL")
+        return movies.selectExpr("primaryDirector AS director", f"{sign}L AS totalMovies")
+
+    def totals(rows: DataFrame, batch: int) -> DataFrame:
+        sums = rows.groupBy("director").agg(F.sum("totalMovies").alias("totalMovies"))
+        return sums.withColumn(RUN_NUMBER, F.lit(batch + 1))
+
+    def recount(raw: DataFrame, batch: int) -> None:
+        arrived = silver.type_titles(raw, warehouse.rules)
+        before = materialize(titles.rows_with_keys(arrived))
+        after = silver.current_listings(before.unionByName(arrived, True), titles.keys)
+        moves = totals(credited(after, 1).union(credited(before, -1)), batch)
+        moves = materialize(moves.where("totalMovies <> 0"))
+        stored = counts.rows_with_keys(moves)
+        applied = stored.where(f"{RUN_NUMBER} > {batch}")
+        counts.change(totals(stored.unionByName(moves), batch).join(applied, "director", "anti"))
+
+    def publish(raw: DataFrame, batch: int) -> None:
+        counting = batch > 0 and counts.restore() and titles.restore()
+        if counting:
+            recount(raw, batch)
+        silver.merge_titles(warehouse, raw)
+        if not counting:
+            counts.replace(totals(credited(titles.read(), 1), batch))
+        leading = counts.read().where("totalMovies > 0").orderBy(F.desc("totalMovies"), "director")
+        table.replace(leading.limit(TOP).drop(RUN_NUMBER))
 
     return options.start(changes, publish)

@@ -30,7 +30,7 @@ def stream_rating_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFra
     if not warehouse.bronze_ratings.exists():
         # No file qualified, so no batch ran; this leaves the table empty.
         bronze.ingest_ratings(warehouse)
-    scores = silver.RATING_ALIASES["imdbRating"]
+    scores = warehouse.rules.rating_aliases["imdbRating"]
     return (
         ensure_columns(warehouse.bronze_ratings.read(), dict.fromkeys(("title", *scores), "string"))
         .groupBy(SOURCE_FILE)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from reelmill.session import shared_folder
-from reelmill.settings import Settings
+from reelmill.settings import Rules, Settings
 from reelmill.sources import folders
+from reelmill.sources.keyed_tables import KeyedTable
 from reelmill.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
@@ -41,25 +43,45 @@ class Warehouse:
         database = getattr(settings, f"{layer}_database")
         return Table(self.spark, database, name, folder, settings.table_format)
 
+    def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyedTable:
+        """Like :meth:`table`, for one that is merged into by ``keys``."""
+        return KeyedTable(**vars(self.table(layer, name)), keys=tuple(keys))
+
+    @property
+    def rules(self) -> Rules:
+        return self.settings.rules
+
     @property
     def bronze_titles(self) -> Table:
-        return self.table("bronze", self.settings.titles_table)
+        return self.table("bronze", self.settings.bronze_titles_table)
 
     @property
     def bronze_ratings(self) -> Table:
-        return self.table("bronze", self.settings.ratings_table)
+        return self.table("bronze", self.settings.bronze_ratings_table)
 
     @property
-    def silver_titles(self) -> Table:
-        return self.table("silver", self.settings.titles_table)
+    def silver_titles(self) -> KeyedTable:
+        return self.keyed_table("silver", self.settings.silver_titles_table, self.rules.title_key)
 
     @property
     def silver_ratings(self) -> Table:
-        return self.table("silver", self.settings.ratings_table)
+        return self.table("silver", self.settings.silver_ratings_table)
+
+    @property
+    def gold_movies(self) -> KeyedTable:
+        return self.keyed_table("gold", self.settings.gold_movies_table, self.rules.film_key)
+
+    @property
+    def film_summaries(self) -> KeyedTable:
+        """What gold needs of each film's ratings. Only incremental runs create it."""
+        name = f"{self.settings.silver_ratings_table}_by_film"
+        return self.keyed_table("silver", name, self.rules.film_key)
 
     @property
-    def gold_movies(self) -> Table:
-        return self.table("gold", self.settings.movies_table)
+    def latest_corrections(self) -> KeyedTable:
+        """The latest change of each listing id. Only corrections create it."""
+        name = f"{self.settings.silver_titles_table}_corrections"
+        return self.keyed_table("silver", name, ["showId"])
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -75,8 +97,10 @@ class Warehouse:
     def stored_tables(self) -> list[Table]:
         """Every table that has a folder in one of the layers, reports and helpers included."""
         root = self.settings.storage_root.rstrip("/")
+        known = (*self.tables.values(), self.film_summaries, self.latest_corrections)
+        by_folder = {table.folder: table for table in known}
         return [
-            self.table(layer, name)
+            by_folder.get(f"{root}/{layer}/{name}") or self.table(layer, name)
             for layer in LAYERS
             for name in folders.children(self.spark, f"{root}/{layer}")
         ]

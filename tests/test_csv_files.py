@@ -9,20 +9,17 @@ import random
 
 import pytest
 
-from reelmill.sources import csv_files, input_files
+from reelmill.sources import csv_files
 from reelmill.sources.csv_files import CsvFiles
 from reelmill.sources.deliveries import load
 from reelmill.sources.input_files import RECORD_NUMBER, SOURCE_FILE, InputFiles
 from reelmill.sources.landing import land_files
-from tests.support import frame_of, rows_of, write_files
+from tests.support import frame_of, rows_of, shuffled_rows, write_files
 
-NEVER_SPLIT = 2**30
 
-whole_or_split = pytest.mark.parametrize("split_above", [NEVER_SPLIT, 0], ids=["whole", "split"])
-
-
-def scanned(spark, folder: str, split_above: int = NEVER_SPLIT) -> CsvFiles:
-    return CsvFiles.from_scan(InputFiles.everything(spark, folder).scan(split_above))
+def scanned(spark, folder: str) -> CsvFiles:
+    files = InputFiles.everything(spark, folder)
+    return CsvFiles.in_folder(files.root, files.paths())
 
 
 def python_records(path: str, text: str) -> list[tuple]:
@@ -30,35 +27,58 @@ def python_records(path: str, text: str) -> list[tuple]:
     return [(path, number, fields) for number, fields in enumerate(filter(None, reader)) if number]
 
 
-@pytest.mark.parametrize("split_above", [NEVER_SPLIT, 700, 0], ids=["whole", "mixed", "split"])
-def test_records_equal_those_of_pythons_reader(spark, odd, split_above):
+def test_records_equal_those_of_pythons_reader(spark, odd):
     archive = load(spark, odd, "title_files")
     expected = [row for path, _, text in archive.collect() for row in python_records(path, text)]
-    records = scanned(spark, land_files(archive), split_above).records()
+    records = scanned(spark, land_files(archive)).records()
     assert rows_of(records, SOURCE_FILE, RECORD_NUMBER, "fields") == sorted(expected)
 
 
-def test_a_large_file_is_shared_among_tasks_despite_its_line_breaks(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    plots = ['said ""no"",\r\n\n1,2\n' * (90 if n == 70 else n % 4) for n in range(300)]
+def test_a_large_file_is_streamed_and_only_its_name_is_shuffled(spark, tmp_path):
+    plots = ['said ""no"",\r\n\n1,2\n' * (90 if n == 70 else n % 16) for n in range(20_000)]
     text = "id,plot\n" + "".join(f'{n},"{plot}"\r\n\n' for n, plot in enumerate(plots))
-    files = InputFiles.everything(session, write_files(tmp_path, {"big.csv": text}))
-    pieces = files.scan(split_above=1000)
-    assert pieces.selectExpr("spark_partition_id()").distinct().count() > 10
-    records = CsvFiles.from_scan(pieces).records()
+    assert len(text) > 2 * csv_files.BATCH_CHARS
+    records = scanned(spark, write_files(tmp_path, {"big.csv": text})).records()
     assert rows_of(records, SOURCE_FILE, RECORD_NUMBER, "fields") == python_records("big.csv", text)
+    assert shuffled_rows(records) == 1
+
+
+def test_a_header_is_read_without_the_rest_of_its_file():
+    stream = io.BytesIO(b"title\n" + b"Mill\n" * 10**6)
+    records = csv_files.read_records(stream)
+    assert next(records)[0] == ["title"] and stream.tell() < 10**5
+
+
+def test_an_unclosed_quote_and_a_lone_carriage_return_lose_no_record(spark, tmp_path):
+    text = 'title,year\nA\rB,1\n"Open,2\n' + "Mill,3\n" * 1000
+    table = scanned(spark, write_files(tmp_path, {"a.csv": text})).table()
+    counts = [("A\rB", "1", 1), ("Mill", "3", 1000), ("Open,2", None, 1)]
+    assert rows_of(table.groupBy("title", "year").count()) == counts
 
 
-@whole_or_split
-def test_values_follow_their_own_files_header(spark, tmp_path, split_above):
+def test_a_quote_that_stays_open_too_long_swallows_nothing(monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_FIELD_CHARS", 10**6)
+    stream = io.BytesIO(b'"open\n' + b"Mill\n" * 300_000 + b'"Weir"')
+    assert sum(1 for _ in csv_files.read_records(stream)) == 300_002
+
+
+def test_names_that_spark_hides_or_cannot_open_are_loaded_as_they_are(spark):
+    wanted = [f"ratings/2020/{name}" for name in (".c.csv", "_b.csv", "a.csv", "export 10:30.csv")]
+    leftovers = ["ratings/2020/.a.csv.crc", "ratings/_temporary/a.csv", "ratings/a.csv._COPYING_"]
+    texts = [(path, "title\nMill") for path in wanted + leftovers]
+    root = land_files(frame_of(spark, "file_path string, csv_text string", *texts))
+    assert rows_of(InputFiles.yearly(spark, root, "ratings", [2020]).paths()) == [*zip(wanted)]
+    assert rows_of(scanned(spark, root).table()) == [("Mill", path, 1) for path in wanted]
+
+
+def test_values_follow_their_own_files_header(spark, tmp_path):
     texts = {
         "a.csv": "title,Release Year,TITLE\nMill,2020,ignored\nshort\n",
         "b.csv": '﻿release_year,,Title,New Column\r\n\r\n2021,x," Weir ","",surplus',
         "header.csv": "only_header\n",
         "empty.csv": "",
     }
-    table = scanned(spark, write_files(tmp_path, texts), split_above).table(["title"])
+    table = scanned(spark, write_files(tmp_path, texts)).table(["title"])
     assert table.columns[:-2] == ["title", "_column2", "newColumn", "onlyHeader", "releaseYear"]
     assert rows_of(table) == [
         (" Weir ", "x", None, None, "2021", "b.csv", 1),
@@ -67,18 +87,16 @@ def test_values_follow_their_own_files_header(spark, tmp_path, split_above):
     ]
 
 
-@whole_or_split
-def test_a_very_long_field_is_read_whole(spark, tmp_path, split_above):
+def test_a_very_long_field_is_read_whole(spark, tmp_path):
     plot = 'a "b", ' * 100_000
     folder = write_files(tmp_path, {"a.csv": 'plot\n"' + plot.replace('"', '""') + '"'})
-    assert scanned(spark, folder, split_above).table().first().plot == plot
+    assert scanned(spark, folder).table().first().plot == plot
 
 
-def test_files_without_headers_are_refused_before_they_flood_the_schema(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_HEADERS", 3)
+def test_files_without_headers_are_refused_before_they_flood_the_schema(spark):
     archive = frame_of(spark, "file_path string, csv_text string", ("a.csv", "a,b,c,d"))
     with pytest.raises(ValueError, match="different headers"):
-        CsvFiles.from_archive(archive).table()
+        CsvFiles.from_archive(archive).table(max_columns=3)
 
 
 def test_only_csv_files_directly_in_the_chosen_years_are_listed(spark, tmp_path):
@@ -102,14 +120,11 @@ def test_a_compressed_file_is_unpacked(spark, tmp_path):
     assert rows_of(scanned(spark, str(tmp_path)).table()) == [("Mill\nRace", "a.csv.gz", 1)]
 
 
-@whole_or_split
-def test_a_lone_quote_is_text(spark, tmp_path, split_above):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 150)
+def test_a_lone_quote_is_text(spark, tmp_path):
     draw = random.Random(1)
     fields = ['12" Reel', '8"', "x", "", '""', '"a,b"', '"\n"', '",\n,"', '"""\n\n"""', '"\n,""\n"']
     text = "\n".join(",".join(draw.choices(fields, k=draw.randint(1, 3))) for _ in range(400))
-    records = scanned(session, write_files(tmp_path, {"a.csv": text}), split_above).records()
+    records = scanned(spark, write_files(tmp_path, {"a.csv": text})).records()
     assert rows_of(records, SOURCE_FILE, RECORD_NUMBER, "fields") == python_records("a.csv", text)
 
 
@@ -118,17 +133,6 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
         InputFiles.everything(spark, str(tmp_path / "mistyped"))
 
 
-@pytest.mark.parametrize(("max_named", "scan_count"), [(input_files.MAX_NAMED_FILES, 1), (1, 3)])
-def test_only_named_files_are_scanned(spark, tmp_path, monkeypatch, max_named, scan_count):
-    monkeypatch.setattr(input_files, "MAX_NAMED_FILES", max_named)
-    folder = write_files(tmp_path, dict.fromkeys(["a.csv", "b's.csv", "c.csv"], "title"))
-    names = [("b's.csv",), ("c.csv",), ("c.csv",), ("gone.csv",)]
-    paths = frame_of(spark, f"{SOURCE_FILE} string", *names)
-    scans = list(InputFiles.everything(spark, folder).scans_of(paths, NEVER_SPLIT))
-    assert len(scans) == scan_count
-    assert sorted(row for pieces in scans for row in rows_of(pieces, SOURCE_FILE)) == names[:2]
-
-
 def test_an_archived_path_cannot_leave_the_input_folder(spark, tmp_path):
     archive = frame_of(spark, "file_path string, csv_text string", ("../outside.csv", "title"))
     with pytest.raises(Exception, match="leads out of the input folder"):

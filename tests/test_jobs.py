@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict
 
 import pytest
 
-from reelmill import Warehouse, WriteMode, cli
-from reelmill.plans import bronze, gold, jobs, silver
+from reelmill import Rules, Warehouse, WriteMode, cli
+from reelmill.plans import bronze, corrections, gold, incremental_queries, jobs, silver
 from reelmill.quality import audit
 from reelmill.session import shared_folder
-from reelmill.sources.tables import SchemaMismatch
+from reelmill.sources.tables import SchemaMismatch, Table
 from reelmill.streaming import layers
 from reelmill.streaming.runtime import StreamOptions
-from tests.support import frame_of, rows_of, write_files
+from tests.support import frame_of, rows_of, sql_rows, write_files
 
 FIRST_DELIVERY = {
     "catalog/a.csv": (
@@ -184,7 +185,7 @@ def test_an_audit_traces_its_findings_to_files_and_records(warehouse, tmp_path):
     assert sum(count for (count,) in found("row_fates", "rowCount")) == sum(sizes_of(warehouse)[:2])
 
 
-def test_the_command_line_runs_each_layer_and_shows_results(warehouse, capsys):
+def test_the_command_line_runs_each_layer_and_shows_results(warehouse, tmp_path, capsys):
     names = ("storage_root", "titles_input", "ratings_input")
     names += ("bronze_database", "silver_database", "gold_database")
     settings = asdict(warehouse.settings)
@@ -205,9 +206,163 @@ def test_the_command_line_runs_each_layer_and_shows_results(warehouse, capsys):
     run("repair")
     assert run("superseded").count("/gold/movies/") == 1
     run("compact")
-    assert run("superseded").count("/silver/ratings/") == 2
+    assert run("superseded") == ""
+    run("recall", "ratings/2020")
+    assert gold_of(warehouse) == [("Mill", "Ann", None), ("Weir, The", "Bo", None)]
+    (tmp_path / "rules.json").write_text(json.dumps({"preferences": {"director": ["titles.showId"]}}))
+    run("gold", f"--rules={tmp_path / 'rules.json'}")
+    assert gold_of(warehouse) == [("Mill", "s1", None), ("Weir, The", "s2", None)]
 
 
 def test_a_reversed_year_range_is_refused(warehouse):
     with pytest.raises(ValueError, match="is after last_year"):
         warehouse.with_settings(first_year=2030)
+
+
+@pytest.mark.parametrize(
+    "header",
+    ["imdb_rating", "primary_director", "changed_at", "update_id", "row_id", "record_id", "show_type"],
+)
+def test_an_extra_header_in_one_file_has_no_say_in_gold(warehouse, tmp_path, header):
+    feed_header = "unrelated" if header == "imdb_rating" else header
+    files = {
+        "catalog/0.csv": "type,title,director,release_year,imdb_score\nMovie,Ford,Di,2020,7.5\n",
+        "catalog/z.csv": (
+            f"type,title,director,release_year,{header}\n"
+            "Movie,Ford,,2020,2\nMovie,Ford,Ed,2020,1\nMovie,Ferry,,2020,3\n,Tide,,2020,Movie\n"
+        ),
+        "ratings/2020/0.csv": "title,year,rating,director\nMill,2020,7.0,Flo\n",
+        "ratings/2020/z.csv": (
+            f"title,year,rating,director,{feed_header}\nMill,2020,7.0,Gus,1\nFerry,2020,,Hal,1\n"
+        ),
+    }
+    write_files(tmp_path, files)
+    jobs.run_all(warehouse)
+    expected = [("Ferry", "Hal", None), ("Ford", "Di", 7.5), ("Mill", "Flo", 7.0), FIRST_GOLD[1]]
+    assert gold_of(warehouse) == expected
+
+
+def test_each_load_is_one_run_and_a_repeat_is_none(warehouse, tmp_path):
+    appending, table = warehouse.with_settings(write_mode="incremental"), warehouse.bronze_ratings
+    write_files(tmp_path, {"ratings/2020/header.csv": "title,year\n"})
+    bronze.ingest_ratings(warehouse)
+    bronze.ingest_ratings(appending)
+    assert table.partitions() == [1]
+    write_files(tmp_path, {f"ratings/2021/{n}.csv": "title\n" + "Mill" * (n % 2) for n in range(600)})
+    for _ in range(2):
+        bronze.ingest_ratings(appending)
+    assert table.partitions() == [1, 2]
+    assert rows_of(table.read().groupBy(bronze.RUN_NUMBER).count()) == [(1, 2), (2, 300)]
+
+
+def test_a_load_that_stopped_before_its_index_is_not_doubled(warehouse, tmp_path, monkeypatch):
+    def store_and_stop(*arguments):
+        store(*arguments)
+        raise InterruptedError
+
+    appending, store = warehouse.with_settings(write_mode="incremental"), bronze.store
+    bronze.ingest_ratings(appending)
+    write_files(tmp_path, SECOND_DELIVERY)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(bronze, "store", store_and_stop)
+        bronze.ingest_ratings(appending)
+    bronze.ingest_ratings(appending)
+    assert warehouse.bronze_ratings.read().count() == 4
+
+
+def test_the_file_stream_loads_awkward_names_too(spark, warehouse, tmp_path):
+    paths = [f"ratings/2020/{name}.csv" for name in (".c", "10:30 100% a+b", "_b", "a")]
+    write_files(tmp_path, dict.fromkeys(paths, "title\nMill"))
+    options = StreamOptions(shared_folder(spark, "stream"))
+    layers.start_rating_files_to_bronze(warehouse, options).awaitTermination()
+    assert rows_of(warehouse.bronze_ratings.read(), "_sourceFile") == [*zip(paths)]
+
+
+def test_later_gold_refreshes_read_film_summaries_instead_of_ratings(spark, warehouse, monkeypatch):
+    def arrive(title: str, year: str) -> None:
+        changes = frame_of(spark, "title string, release_year string, update_id long", (title, year, 1))
+        silver.merge_titles(warehouse, changes)
+        gold.refresh(warehouse, gold.take_in(warehouse, silver.type_titles(changes), no_ratings))
+
+    jobs.run_all(warehouse)
+    no_ratings = silver.clean_ratings(frame_of(spark, "record_id long, title string, year string"))
+    arrive("Mill", "2020")
+    read, tables_read = Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table: tables_read.append(table) or read(table))
+    arrive("Race", "2022")
+    assert warehouse.silver_ratings not in tables_read
+    assert gold_of(warehouse)[:2] == [("Mill", None, 7.0), ("Race", None, 6.0)]
+
+
+@pytest.mark.parametrize("write_mode", WriteMode)
+def test_another_feed_is_loaded_by_settings_alone(warehouse, tmp_path, write_mode):
+    rules = Rules(
+        film_key=["title"],
+        title_aliases={"title": ["title", "Film Name"]},
+        rating_aliases={"imdbRating": ["Stars", "rating"], "studio": ["Made By"]},
+        preferences={"studio": ["ratings.studio"]},
+    )
+    names = {"bronze_ratings_table": "raw_feed", "silver_ratings_table": "clean_feed"}
+    warehouse = warehouse.with_settings(rules=rules, write_mode=write_mode, **names)
+    jobs.run_all(warehouse)
+    other = {
+        "catalog/b.csv": "film_name,type\nRace,Movie\n",
+        "ratings/2021/b.csv": "title,stars,made_by\nMill,9,North\n",
+    }
+    write_files(tmp_path, other)
+    jobs.run_all(warehouse)
+    assert rows_of(warehouse.gold_movies.read(), "title", "releaseYear", "imdbRating", "studio") == [
+        ("Mill", 2020, 9.0, "North"),
+        ("Race", None, 6.0, None),
+        ("Weir, The", 2021, None, None),
+    ]
+    assert (warehouse.bronze_ratings.table, warehouse.silver_ratings.table) == (*names.values(),)
+
+
+@pytest.mark.parametrize("rules", [{"film_key": "title"}, {"preferences": {"a": ["feed.a"]}}])
+def test_malformed_rules_are_refused(rules):
+    with pytest.raises(ValueError, match="list of names|names none of"):
+        Rules(**rules)
+
+
+def test_corrections_move_and_remove_movies_also_when_stopped_and_repeated(spark, warehouse, monkeypatch):
+    def correct(*rows: tuple) -> None:
+        schema = "update_id long, show_id string, title string, release_year string, show_type string"
+        changes = frame_of(spark, schema, *rows).selectExpr("*", "NULL::timestamp_ntz AS changed_at")
+        corrections.correct_listings(warehouse, changes)
+
+    jobs.run_all(warehouse)
+    correct((5, "s1", "Race", "2022", "Movie"), (6, "no id", "Ford", "2022", "Movie"))
+    assert gold_of(warehouse) == [("Race", None, 6.0), FIRST_GOLD[1]]
+    later = [(7, "s1", "Mill", "2020", "Movie"), (8, "s2", "Weir, The", "2021", "TV Show")]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(gold, "refresh", lambda *_, **__: 1 / 0)
+        correct(*later)
+    correct(*later, (1, "s1", "Too late", "2020", "Movie"))
+    assert gold_of(warehouse) == [("Mill", None, 7.0)]
+
+
+def test_recalled_files_leave_every_layer_and_stay_out(warehouse, tmp_path):
+    warehouse = warehouse.with_settings(write_mode="incremental")
+    jobs.run_all(warehouse)
+    write_files(tmp_path, SECOND_DELIVERY)
+    jobs.run_all(warehouse)
+    losses = corrections.recall_ratings(warehouse, "ratings/2020")
+    assert rows_of(losses) == [("Mill", 2020, 1), ("Race", 2022, 1)]
+    written = [table.written_at() for table in warehouse.tables.values()]
+    for folder in ("ratings/2020/", "ratings/202"):
+        assert corrections.recall_ratings(warehouse, folder).isEmpty()
+    assert written == [table.written_at() for table in warehouse.tables.values()]
+    write_files(tmp_path, {"ratings/2022/c.csv": "title,year,rating\nRace,2022,1\n"})
+    jobs.run_all(warehouse)
+    assert gold_of(warehouse) == [("Mill", "Ann", 5.0), ("Race", None, 1.0), SECOND_GOLD[2]]
+    assert sizes_of(warehouse) == [4, 3, 4, 3, 3]
+
+
+def test_compaction_lowers_the_number_of_files_and_changes_no_row(spark, odd):
+    sizes = {row[:2]: row[2:] for row in incremental_queries.silver_tables_compact(spark, odd).collect()}
+    totals = "SELECT count(*), count(DISTINCT title), sum(imdbVotes) FROM"
+    for table, loaded in (("silver_titles", "upsert"), ("silver_ratings", "append")):
+        before, after, final = (sizes[table, stage] for stage in ("before", "after", "final"))
+        assert after[:3] == before[:3] and after[3] < before[3]
+        assert [final[:3]] == sql_rows(f"{totals} {table}_{loaded}", odd)

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from reelmill.plans import gold, reports, silver
+from reelmill.plans import bronze, gold, reports, silver
 from reelmill.quality.conformance import AcceptanceError, require_acceptable
 from tests.support import frame_of, rows_of
 
@@ -118,6 +118,28 @@ def test_the_smallest_person_id_names_the_director_even_from_the_worst_record(sp
     assert rows_of(gold.conform(titles, ratings), "director", "imdbRating") == [("Nine", 9.0)]
 
 
+def test_lean_sources_run_through_the_same_jobs(spark, warehouse):
+    listing, record = "title string, release_year string, duration string", "title string, year string"
+    titles = frame_of(spark, listing, ("Mill", "2020", "2 Seasons"), ("Weir", "TBA", None))
+    ratings = frame_of(spark, f"{record}, rating string, directors string", ("Mill", "2020", "7", "Al, Bo"))
+    bronze.store_sources(warehouse, titles, ratings)
+    silver.run(warehouse)
+    gold.run(warehouse)
+    movies = warehouse.gold_movies.read().select("title", "releaseYear", *gold.ENRICHED)
+    assert rows_of(movies) == [("Mill", 2020, "Al", None, 2, 7.0, None), ("Weir", *[None] * 6)]
+    assert dict(movies.dtypes)["imdbVotes"] == "int"
+
+
+def test_repair_keeps_the_best_rated_then_most_voted_then_latest_row(spark, warehouse):
+    schema = f"title string, releaseYear int, imdbRating double, imdbVotes int, {bronze.RUN_NUMBER} int"
+    first = [("rated", 2020, 8.0, 1, 1), ("voted", 2020, 7.0, 9, 1), ("tied", None, None, None, 1)]
+    second = [("rated", 2020, None, 5, 2), ("voted", 2020, 7.0, 2, 2), ("tied", None, None, None, 2)]
+    for rows in (first, second):
+        warehouse.gold_movies.append(frame_of(spark, schema, *rows))
+    gold.repair(warehouse)
+    assert rows_of(warehouse.gold_movies.read()) == [first[0], second[2], first[1]]
+
+
 def test_sources_without_their_key_columns_are_refused(spark):
     titles = silver.clean_titles(frame_of(spark, "title string", ("Mill",)))
     with pytest.raises(ValueError, match="lack a releaseYear column"):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmill.definitions import definition
+from reelmill.plans import silver
 from reelmill.plans.bronze import RUN_NUMBER
 from reelmill.session import shared_folder
 from reelmill.streaming import monitors, queries
@@ -54,6 +55,16 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, odd, batches, query):
     assert batches == [0, 1, 1, 2]
 
 
+def test_a_ratings_stream_that_owns_its_table_compares_no_later_batch_with_it(spark, odd, monkeypatch):
+    compared, append = [], silver.append_unseen
+    monkeypatch.setattr(
+        silver, "append_unseen", lambda *given, **more: compared.append(append(*given, **more))
+    )
+    ratings = queries.stream_ratings_to_silver(spark, odd)
+    assert_matches_sql(ratings, definition("stream_ratings_to_silver"), odd)
+    assert len(compared) == 1
+
+
 def test_a_running_stream_marks_the_days_that_each_batch_changed(spark, warehouse, tmp_path):
     def changes(*days: tuple[int, str]):
         return frame_of(spark, "update_id long, day string", *days).selectExpr(

@@ -8,13 +8,10 @@ from urllib.parse import urlparse
 import pytest
 
 from reelmill import Warehouse
-from reelmill.operators.dedupe import highest
-from reelmill.sources.merge import append_unseen, rows_with_keys, upsert
+from reelmill.sources import folders, merge
 from reelmill.sources.tables import SchemaMismatch, Table
 from tests.support import failing, frame_of, rows_of
 
-small_or_large = pytest.mark.parametrize("shard_bytes", [2**30, 600], ids=["small", "large"])
-
 
 @pytest.fixture
 def table(warehouse):
@@ -143,38 +140,21 @@ def test_a_managed_table_is_never_dropped(spark, table):
     assert all(Path(urlparse(path).path).exists() for path in files)
 
 
-@small_or_large
-def test_upserts_insert_replace_and_can_be_repeated(spark, warehouse, table, shard_bytes):
-    settings = warehouse.with_settings(shard_bytes=shard_bytes).settings
-    expected = {key: (key, 1, None) for key in [None, *range(40)]}
-    stored = frame_of(spark, "key int, version int", *((key, 1) for key in expected))
-    upsert(table, stored.repartition(4), ["key"], settings)
-    deliveries = [[(None, 2, "a"), (3, 2, "b"), (3, 2, "b"), (99, 1, "c")], [(4, 3, None)]]
-    for delivery in [*deliveries, deliveries[0], [(4, 2, "late")], []]:
-        rows = frame_of(spark, "key int, version int, note string", *delivery)
-        upsert(table, rows, ["key"], settings, prefer=[highest("version")])
-    expected |= {row[0]: row for delivery in deliveries for row in delivery}
-    assert rows_of(table.read(), "key", "version", "note") == list(expected.values())
-    wanted = frame_of(spark, "key int", (None,), (4,), (1000,))
-    assert rows_of(rows_with_keys(table, wanted, ["key"])) == [(None, 2, "a"), (4, 3, None)]
-
-
-def test_a_merge_into_a_large_table_rewrites_only_the_shards_it_touches(spark, warehouse, table):
-    table.replace(spark.range(5000, numPartitions=1).selectExpr("id", "xxhash64(id) AS value"))
-    settings = warehouse.with_settings(shard_bytes=table.size_in_bytes() // 5).settings
-    upsert(table, frame_of(spark, "id long, value long", (1, 0)), ["id"], settings)
-    before = files_of(table)
-    upsert(table, frame_of(spark, "id long, value long", (2, 0)), ["id"], settings)
-    assert len(before) >= 5
-    assert len(before - files_of(table)) == 1
-    assert table.read().count() == 5000
-    assert rows_of(table.read().where("value = 0"), "id") == [(1,), (2,)]
+def test_only_superseded_folders_of_this_process_are_freed(spark, table):
+    rows = frame_of(spark, "a int", (1,))
+    foreign = f"{table.folder}/20200101T000000000000-whole"
+    rows.write.parquet(foreign)
+    for _ in range(2):
+        table.replace(rows)
+    assert [Path(path).name for path in table.free_superseded()] == [Path(foreign).name]
+    assert len(folders.children(spark, table.folder)) == 2
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(foreign)) == [(1,)]
 
 
-@small_or_large
-def test_only_unseen_rows_are_appended(spark, warehouse, table, shard_bytes):
-    settings = warehouse.with_settings(shard_bytes=shard_bytes).settings
+@pytest.mark.parametrize("narrow_from", [merge.NARROW_FROM_BYTES, 0], ids=["small", "large"])
+def test_only_unseen_rows_are_appended(spark, table, monkeypatch, narrow_from):
+    monkeypatch.setattr(merge, "NARROW_FROM_BYTES", narrow_from)
     for ids in ([1, 1, 2, 5, None], [2, 3, 3, None], [3], []):
         rows = frame_of(spark, "id int, year int", *((id, (id or 0) % 2) for id in ids))
-        append_unseen(table, rows, ["id"], "year", settings)
+        merge.append_unseen(table, rows, ["id"], "year")
     assert rows_of(table.read(), "id") == [(None,), (1,), (2,), (3,), (5,)]
