@@ -59,7 +59,8 @@ def classify(examples: DataFrame, name: str) -> DataFrame:
     numbered = {"example": F.monotonically_increasing_id(), "terms": F.array_distinct("terms")}
     examples = materialize(examples.withColumns(numbered))
     training = examples.where("split = 'train'").select("terms", F.explode("labels").alias("label"))
-    labels = training.groupBy("label").agg(F.expr("count(*) rows"), F.expr("sum(size(terms)) total"))
+    sizes = F.count("*").alias("rows"), F.sum(F.size("terms")).alias("total")
+    labels = training.groupBy("label").agg(*sizes)
     top = labels.orderBy(F.desc("rows"), "label").first()
     commonest = F.lit(top.label if top else None).cast("string")
 
@@ -77,7 +78,7 @@ def classify(examples: DataFrame, name: str) -> DataFrame:
 
 def _term_model(training: DataFrame, labels: DataFrame) -> DataFrame:
     """Each term's ``uses``, and for each of its labels the ``gain`` over a term unseen with it."""
-    counts = training.select("label", F.explode("terms").alias("term")).groupBy("label", "term").count()
+    counts = training.withColumn("term", F.explode("terms")).groupBy("label", "term").count()
     evidence = f"collect_list(struct(label, rows, total, log1p(count / {SMOOTHING}D) AS gain))"
     return (
         salted_join(counts, labels, ["label"], "rows", ["term"])

@@ -90,16 +90,20 @@ def _add_long_casts(
     at_home = by_cast.withColumnRenamed("cast", "home")
 
     def with_heard(choices: DataFrame) -> DataFrame:
-        both = choices.join(away, ["troupe", "choice"], "left").join(at_home, ["home", "choice"], "left")
-        return both.withColumn("heard", F.expr("coalesce(away, 0) + coalesce(tally, 0)"))
+        return (
+            choices.join(away, ["troupe", "choice"], "left")
+            .join(at_home, ["home", "choice"], "left")
+            .withColumn("heard", F.expr("coalesce(away, 0) + coalesce(tally, 0)"))
+        )
 
     home_leading = top_per_key(at_home, ["home"], [highest("tally"), lowest("choice")], 2)
     rivals = homes.join(home_leading, "home").select("troupe", "choice").union(away.drop("away"))
     scored = with_heard(rivals.distinct().join(homes, "troupe"))
     leading = top_per_key(scored, ["troupe"], [highest("heard"), lowest("choice")], 2)
-    slates = leading.groupBy("troupe", "people", "home").agg(F.collect_list("choice").alias("slate"))
+    slates = leading.groupBy("troupe", "people", "home").agg(F.expr("collect_list(choice) slate"))
     members = salted_join(troupes.members, slates, ["troupe"], "people", ["node"])
     proposed = labels.join(members, "node").selectExpr(*_VOTER, "explode(slate)", "0L")
     gathered = votes.union(proposed).groupBy(*_VOTER, "choice").agg(F.sum("votes").alias("votes"))
     from_others = "votes + heard - if(choice = label, coalesce(own, 0), 0) AS votes"
-    return with_heard(gathered.join(members, "node", "left")).selectExpr(*_VOTER, "choice", from_others)
+    heard = with_heard(gathered.join(members, "node", "left"))
+    return heard.selectExpr(*_VOTER, "choice", from_others)

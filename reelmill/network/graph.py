@@ -111,12 +111,14 @@ class Troupes:
         # A set of casts is known by two 64-bit checksums, so nobody's casts are gathered.
         sums = [F.expr(f"bit_xor(xxhash64(cast, {seed})) AS sum{seed}") for seed in (1, 2)]
         signed = long.groupBy("node").agg(*sums, F.sum("copies").alias("own"))
-        troupes = materialize(
-            signed.groupBy("sum1", "sum2").agg(F.expr("min(node) troupe"), F.expr("count(*) people"))
-        )
+        named = F.min("node").alias("troupe"), F.count("*").alias("people")
+        troupes = materialize(signed.groupBy("sum1", "sum2").agg(*named))
         members = salted_join(signed, troupes, ["sum1", "sum2"], "people", ["node"])
-        credits = long.join(troupes, F.expr("node = troupe")).select("troupe", "cast", "people", "home")
-        stored = cls(materialize(members.select("node", "troupe", "own")), materialize(credits))
+        credits = long.join(troupes, F.expr("node = troupe"))
+        stored = cls(
+            materialize(members.select("node", "troupe", "own")),
+            materialize(credits.select("troupe", "cast", "people", "home")),
+        )
         release(troupes)
         return stored
 

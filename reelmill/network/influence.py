@@ -59,7 +59,8 @@ def collaborator_counts(graph: CreditGraph, short_cast: int = SHORT_CAST) -> Dat
             .join(met.toDF("troupe", "theirs"), ["troupe", "theirs"], "left_anti")
         )
     total = "homeSize - 1 + coalesce(distant, 0) + coalesce(count, 0) AS collaborators"
-    return people.join(pairs.groupBy("node").count(), "node", "left").selectExpr("node", "person", total)
+    counted = people.join(pairs.groupBy("node").count(), "node", "left")
+    return counted.selectExpr("node", "person", total)
 
 
 def influence(graph: CreditGraph) -> DataFrame:

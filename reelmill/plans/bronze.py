@@ -115,7 +115,8 @@ def ingest_unknown(
         fields = [*fields, *drop_internal(table.read()).columns]
     paths = materialize(paths)
     if not paths.isEmpty():
-        _load(warehouse.with_settings(write_mode=WriteMode.INCREMENTAL), table, files, paths, fields)
+        appending = warehouse.with_settings(write_mode=WriteMode.INCREMENTAL)
+        _load(appending, table, files, paths, fields)
     release(paths)
 
 

@@ -99,7 +99,7 @@ def directors_by_person_id(ratings: DataFrame) -> DataFrame:
 
 
 def sources_of(column: str, rules: Rules = DEFAULT_RULES) -> list[tuple[str, str]]:
-    """Who supplies an enriched column, in order, each with their column in :func:`match_ratings`."""
+    """Who supplies an enriched column, in order, with their column in :func:`match_ratings`."""
     sources = (source.split(".", 1) for source in rules.preferences[column])
     return [
         (who, name if who == "titles" or name in rules.film_key else FEED + name)

@@ -27,7 +27,10 @@ RECENT_YEARS_FROM = 2020
 # A deployment that knows films by title alone and trusts the feed's certifications and genres.
 FEED_FIRST_RULES = Rules(
     film_key=["title"],
-    rating_aliases={"imdbRating": ["rating", "imdbRating", "averageRating"], "listedIn": ["genres"]},
+    rating_aliases={
+        "imdbRating": ["rating", "imdbRating", "averageRating"],
+        "listedIn": ["genres"],
+    },
     preferences={
         "ageCertification": ["ratings.ageCertification", "titles.rating"],
         "listedIn": ["ratings.listedIn", "titles.listedIn"],

@@ -218,8 +218,8 @@ def append_ratings(warehouse: Warehouse, raw: DataFrame) -> None:
 
 def append_cleaned_ratings(warehouse: Warehouse, ratings: DataFrame) -> None:
     """Like :func:`append_ratings`, for records that are in the silver schema already."""
-    table, identity = warehouse.silver_ratings, origin_columns(ratings, "recordId")
-    append_unseen(table, ratings, identity, "fileYear", merge_schema=warehouse.settings.merge_schema)
+    identity, merging = origin_columns(ratings, "recordId"), warehouse.settings.merge_schema
+    append_unseen(warehouse.silver_ratings, ratings, identity, "fileYear", merge_schema=merging)
 
 
 def reload_rating_years(warehouse: Warehouse, years: Sequence[int]) -> None:

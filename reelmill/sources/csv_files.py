@@ -91,8 +91,8 @@ class CsvFiles:
         A header without letters or digits is named for its place, like ``_column3``. Empty and
         missing fields are null, and surplus ones are dropped.
         """
-        spellings = map_batches(self.files, partial(_spellings, self.opener), "key string, name string")
-        found = dict(spellings.groupBy("key").agg(F.min("name")).limit(max_columns + 1).collect())
+        keyed = map_batches(self.files, partial(_spellings, self.opener), "key string, name string")
+        found = dict(keyed.groupBy("key").agg(F.min("name")).limit(max_columns + 1).collect())
         if len(found) > max_columns:
             raise ValueError(f"Over {max_columns} different headers: do all files start with one?")
         names = {name_key(name): name for name in known_names if name_key(name) in found}
@@ -183,8 +183,8 @@ def _spellings(opener: Opener, batches: Batches) -> Batches:
 
 def _summaries(opener: Opener, batches: Batches) -> Batches:
     for batch in batches:
-        seen = [(header or None, sum(1 for _ in rest)) for _, header, rest in _opened(opener, batch)]
-        headers = pa.array([header for header, _ in seen], pa.list_(pa.string()))
+        seen = [(header, sum(1 for _ in rest)) for _, header, rest in _opened(opener, batch)]
+        headers = pa.array([header or None for header, _ in seen], pa.list_(pa.string()))
         counts = pa.array([count for _, count in seen], pa.int64())
         files = batch.drop_columns("handle")
         yield files.append_column("header", headers).append_column("records", counts)
@@ -210,7 +210,8 @@ def _as_columns(opener: Opener, keys: list[str], batches: Batches) -> Batches:
         columns = {}
         for key, by_part in zip(keys, np.array([layouts[part.header] for part in parts]).T):
             place = by_part[part_of]
-            columns[key] = values.take(pa.array(starts + place, mask=(place < 0) | (place >= counts)))
+            missing = (place < 0) | (place >= counts)
+            columns[key] = values.take(pa.array(starts + place, mask=missing))
         yield pa.record_batch(columns | lineage)
 
 

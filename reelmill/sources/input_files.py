@@ -93,7 +93,8 @@ class InputFiles:
         files = reader.load(pattern, recursiveFileLookup=True, maxFileAge="36500d")
         absolute = f"regexp_replace(path, '{_SCHEME_AND_HOST}', '')"
         root_length = len(re.sub(_SCHEME_AND_HOST, "", self.root).rstrip("/"))
-        return self._chosen(files.selectExpr(f"substr({absolute}, {root_length + 2}) {SOURCE_FILE}"))
+        relative = f"substr({absolute}, {root_length + 2}) AS {SOURCE_FILE}"
+        return self._chosen(files.selectExpr(relative))
 
     def _chosen(self, paths: DataFrame) -> DataFrame:
         accepted, left_out = sql_string(self.accepted), sql_string(_BOOKKEEPING)

@@ -76,9 +76,8 @@ class KeyedTable(Table):
         wanted = wanted.select(*keys).distinct()
         if not (parts and parts.merges):
             return lookup(self.read(), wanted, keys, "left_semi")
-        versions = parts.base.read().unionByName(
-            parts.changes.read().where(f"{MERGE_NUMBER} <= {parts.merges}"), allowMissingColumns=True
-        )
+        changes = parts.changes.read().where(f"{MERGE_NUMBER} <= {parts.merges}")
+        versions = parts.base.read().unionByName(changes, allowMissingColumns=True)
         own = lookup(versions, wanted, keys, "left_semi")
         newest = keep_best(own, keys, [highest(MERGE_NUMBER)], tie_break=[REMOVED])
         return newest.where(f"{REMOVED} IS NOT TRUE").drop(MERGE_NUMBER, REMOVED)

@@ -75,5 +75,6 @@ def append_unseen(
         in_range = leading.between(*rows.agg(F.min(leading), F.max(leading)).first())
         seen = seen.where(in_range | leading.isNull()).join(rows, PACKED_KEY, "left_semi")
     unseen = rows.join(seen.select(*PACKED_KEY).distinct(), PACKED_KEY, "left_anti")
-    table.append(unseen.drop(*PACKED_KEY).hint("rebalance", partition_by), merge_schema=merge_schema)
+    unseen = unseen.drop(*PACKED_KEY).hint("rebalance", partition_by)
+    table.append(unseen, merge_schema=merge_schema)
     release(rows)

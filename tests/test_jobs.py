@@ -209,7 +209,9 @@ def test_the_command_line_runs_each_layer_and_shows_results(warehouse, tmp_path,
     assert run("superseded") == ""
     run("recall", "ratings/2020")
     assert gold_of(warehouse) == [("Mill", "Ann", None), ("Weir, The", "Bo", None)]
-    (tmp_path / "rules.json").write_text(json.dumps({"preferences": {"director": ["titles.showId"]}}))
+    (tmp_path / "rules.json").write_text(
+        json.dumps({"preferences": {"director": ["titles.showId"]}})
+    )
     run("gold", f"--rules={tmp_path / 'rules.json'}")
     assert gold_of(warehouse) == [("Mill", "s1", None), ("Weir, The", "s2", None)]
 
@@ -221,7 +223,15 @@ def test_a_reversed_year_range_is_refused(warehouse):
 
 @pytest.mark.parametrize(
     "header",
-    ["imdb_rating", "primary_director", "changed_at", "update_id", "row_id", "record_id", "show_type"],
+    [
+        "imdb_rating",
+        "primary_director",
+        "changed_at",
+        "update_id",
+        "row_id",
+        "record_id",
+        "show_type",
+    ],
 )
 def test_an_extra_header_in_one_file_has_no_say_in_gold(warehouse, tmp_path, header):
     feed_header = "unrelated" if header == "imdb_rating" else header
@@ -248,7 +258,9 @@ def test_each_load_is_one_run_and_a_repeat_is_none(warehouse, tmp_path):
     bronze.ingest_ratings(warehouse)
     bronze.ingest_ratings(appending)
     assert table.partitions() == [1]
-    write_files(tmp_path, {f"ratings/2021/{n}.csv": "title\n" + "Mill" * (n % 2) for n in range(600)})
+    write_files(
+        tmp_path, {f"ratings/2021/{n}.csv": "title\n" + "Mill" * (n % 2) for n in range(600)}
+    )
     for _ in range(2):
         bronze.ingest_ratings(appending)
     assert table.partitions() == [1, 2]
@@ -280,7 +292,9 @@ def test_the_file_stream_loads_awkward_names_too(spark, warehouse, tmp_path):
 
 def test_later_gold_refreshes_read_film_summaries_instead_of_ratings(spark, warehouse, monkeypatch):
     def arrive(title: str, year: str) -> None:
-        changes = frame_of(spark, "title string, release_year string, update_id long", (title, year, 1))
+        changes = frame_of(
+            spark, "title string, release_year string, update_id long", (title, year, 1)
+        )
         silver.merge_titles(warehouse, changes)
         gold.refresh(warehouse, gold.take_in(warehouse, silver.type_titles(changes), no_ratings))
 
@@ -311,7 +325,8 @@ def test_another_feed_is_loaded_by_settings_alone(warehouse, tmp_path, write_mod
     }
     write_files(tmp_path, other)
     jobs.run_all(warehouse)
-    assert rows_of(warehouse.gold_movies.read(), "title", "releaseYear", "imdbRating", "studio") == [
+    movies = warehouse.gold_movies.read()
+    assert rows_of(movies, "title", "releaseYear", "imdbRating", "studio") == [
         ("Mill", 2020, 9.0, "North"),
         ("Race", None, 6.0, None),
         ("Weir, The", 2021, None, None),
@@ -325,10 +340,14 @@ def test_malformed_rules_are_refused(rules):
         Rules(**rules)
 
 
-def test_corrections_move_and_remove_movies_also_when_stopped_and_repeated(spark, warehouse, monkeypatch):
+def test_corrections_move_and_remove_movies_also_when_stopped_and_repeated(
+    spark, warehouse, monkeypatch
+):
     def correct(*rows: tuple) -> None:
         schema = "update_id long, show_id string, title string, release_year string, show_type string"
-        changes = frame_of(spark, schema, *rows).selectExpr("*", "NULL::timestamp_ntz AS changed_at")
+        changes = frame_of(spark, schema, *rows).selectExpr(
+            "*", "NULL::timestamp_ntz AS changed_at"
+        )
         corrections.correct_listings(warehouse, changes)
 
     jobs.run_all(warehouse)
@@ -360,7 +379,9 @@ def test_recalled_files_leave_every_layer_and_stay_out(warehouse, tmp_path):
 
 
 def test_compaction_lowers_the_number_of_files_and_changes_no_row(spark, odd):
-    sizes = {row[:2]: row[2:] for row in incremental_queries.silver_tables_compact(spark, odd).collect()}
+    sizes = {
+        row[:2]: row[2:] for row in incremental_queries.silver_tables_compact(spark, odd).collect()
+    }
     totals = "SELECT count(*), count(DISTINCT title), sum(imdbVotes) FROM"
     for table, loaded in (("silver_titles", "upsert"), ("silver_ratings", "append")):
         before, after, final = (sizes[table, stage] for stage in ("before", "after", "final"))

@@ -81,21 +81,27 @@ def test_changes_survive_the_loss_of_the_catalog_and_compaction(spark, table):
     assert table.properties() == {"note": "kept"}
 
 
-def test_a_merge_or_compaction_stopped_at_any_statement_leaves_a_whole_table(spark, table, monkeypatch):
+def test_a_merge_or_compaction_stopped_at_any_statement_leaves_a_whole_table(
+    spark, table, monkeypatch
+):
     table.replace(frame_of(spark, "key int", (1,), (2,)))
     for schema, row in (("key int, a int", (1, 5)), ("key int, b int", (3, 6))):
         old, rows = rows_of(table.read()), frame_of(spark, schema, row)
         states = states_when_stopped(spark, monkeypatch, table, lambda: upsert(table, rows))
         assert len(states) > 1 and all(state == old for state in states)
     new = [(1, 5, None), (2, None, None), (3, None, 6)]
-    assert all(state == new for state in states_when_stopped(spark, monkeypatch, table, table.compact))
+    assert all(
+        state == new for state in states_when_stopped(spark, monkeypatch, table, table.compact)
+    )
     assert rows_of(table.read()) == new
 
 
 def test_a_partitioned_table_stays_whole_while_it_is_compacted(spark, warehouse, monkeypatch):
     table, rows = warehouse.silver_ratings, [(1, None), (2, 2020), (3, 2021)]
     table.replace(frame_of(spark, "a int, year int", *rows), "year")
-    assert all(state == rows for state in states_when_stopped(spark, monkeypatch, table, table.compact))
+    assert all(
+        state == rows for state in states_when_stopped(spark, monkeypatch, table, table.compact)
+    )
     assert table.free_superseded() == []
     assert rows_of(table.read()) == rows and folders.count_data_files(spark, table.folder) == 3
 

@@ -121,7 +121,9 @@ def test_the_smallest_person_id_names_the_director_even_from_the_worst_record(sp
 def test_lean_sources_run_through_the_same_jobs(spark, warehouse):
     listing, record = "title string, release_year string, duration string", "title string, year string"
     titles = frame_of(spark, listing, ("Mill", "2020", "2 Seasons"), ("Weir", "TBA", None))
-    ratings = frame_of(spark, f"{record}, rating string, directors string", ("Mill", "2020", "7", "Al, Bo"))
+    ratings = frame_of(
+        spark, f"{record}, rating string, directors string", ("Mill", "2020", "7", "Al, Bo")
+    )
     bronze.store_sources(warehouse, titles, ratings)
     silver.run(warehouse)
     gold.run(warehouse)
@@ -131,9 +133,13 @@ def test_lean_sources_run_through_the_same_jobs(spark, warehouse):
 
 
 def test_repair_keeps_the_best_rated_then_most_voted_then_latest_row(spark, warehouse):
-    schema = f"title string, releaseYear int, imdbRating double, imdbVotes int, {bronze.RUN_NUMBER} int"
+    schema = f"title string, releaseYear int, imdbRating double, imdbVotes int, {
+        bronze.RUN_NUMBER
+    } int"
     first = [("rated", 2020, 8.0, 1, 1), ("voted", 2020, 7.0, 9, 1), ("tied", None, None, None, 1)]
-    second = [("rated", 2020, None, 5, 2), ("voted", 2020, 7.0, 2, 2), ("tied", None, None, None, 2)]
+    second = [
+        ("rated", 2020, None, 5, 2), ("voted", 2020, 7.0, 2, 2), ("tied", None, None, None, 2)
+    ]
     for rows in (first, second):
         warehouse.gold_movies.append(frame_of(spark, schema, *rows))
     gold.repair(warehouse)

@@ -12,7 +12,14 @@ from reelmill.network import distance, graph, queries
 from reelmill.network.communities import communities
 from reelmill.network.graph import CreditGraph
 from reelmill.network.influence import collaborator_counts, influence
-from tests.support import assert_same_rows, frame_of, rows_of, shuffled_rows, sql_rows, working_folders
+from tests.support import (
+    assert_same_rows,
+    frame_of,
+    rows_of,
+    shuffled_rows,
+    sql_rows,
+    working_folders,
+)
 
 
 def links_of(casts: list[set[str]]) -> dict[str, Counter]:
@@ -107,10 +114,14 @@ def test_communities_with_salted_people_and_long_casts(salted_graph, casts):
 
 def test_collaborators_with_long_casts(salted_graph, casts):
     found = collaborator_counts(salted_graph, short_cast=3).select("person", "collaborators")
-    assert_same_rows(found.collect(), [(person, len(met)) for person, met in links_of(casts).items()])
+    assert_same_rows(
+        found.collect(), [(person, len(met)) for person, met in links_of(casts).items()]
+    )
 
 
-def test_distances_along_a_chain_leave_only_their_result_stored(spark, salted_graph, casts, monkeypatch):
+def test_distances_along_a_chain_leave_only_their_result_stored(
+    spark, salted_graph, casts, monkeypatch
+):
     monkeypatch.setattr(distance, "LEVELS_PER_CHECK", 3)
     before = working_folders(spark)
     assert_same_rows(distance.separation(salted_graph).collect(), expected_distances(casts))

@@ -55,7 +55,9 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, odd, batches, query):
     assert batches == [0, 1, 1, 2]
 
 
-def test_a_ratings_stream_that_owns_its_table_compares_no_later_batch_with_it(spark, odd, monkeypatch):
+def test_a_ratings_stream_that_owns_its_table_compares_no_later_batch_with_it(
+    spark, odd, monkeypatch
+):
     compared, append = [], silver.append_unseen
     monkeypatch.setattr(
         silver, "append_unseen", lambda *given, **more: compared.append(append(*given, **more))

@@ -37,7 +37,9 @@ RECORDS = [
     (4, "Race", "soon", "7,1", None, None, BACKUP, JAN),
 ]
 CHANGE = "update_id show_id title release_year changed_at".split()
-CHANGES = [(1, "s1", "Mill", "2020", MAR), (2, "s1", "Mull", "2020", MAR), (3, " ", "Mill", "2020", None)]
+CHANGES = [
+    (1, "s1", "Mill", "2020", MAR), (2, "s1", "Mull", "2020", MAR), (3, " ", "Mill", "2020", None)
+]
 FILE = "file_path landed_at csv_text".split()
 CATALOG_FILES = [("titles/a.csv", JAN, "Show ID,title\ns1\nShow ID,title\ns2,Mill\n")]
 FEED_FILES = [(FEED, JAN, "title,votes\nMill,1,2\n"), (BACKUP, FEB, "title,votes\nMill,1,2\n")]
@@ -57,7 +59,9 @@ EXPECTED = {
     ],
     quality.header_layout_inventory: [("title,votes", 2, 2, 2, JAN, FEB)],
     quality.redelivered_files: [(BACKUP, FEED, 21, 2)],
-    quality.ratings_file_lineage: [(FEED, 2020, "folder", 4, 3, 1), (BACKUP, 2019, "elsewhere", 1, 1, 0)],
+    quality.ratings_file_lineage: [
+        (FEED, 2020, "folder", 4, 3, 1), (BACKUP, 2019, "elsewhere", 1, 1, 0)
+    ],
     quality.missing_key_quarantine: [
         ("titles", 6, "no_title", None, "2020", "t.csv", 1),
         ("ratings", 4, "unreadable_year", "Race", "soon", BACKUP, 1),
