@@ -25,7 +25,7 @@ def mix(hashes: np.ndarray) -> np.ndarray:
 
 
 def word_spans(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The starts and lengths of the runs of word bytes, and each text's bounds among these words."""
+    """The starts and lengths of the runs of word bytes, and each text's bounds among them."""
     continues = np.zeros(len(in_word) + 1, bool)
     np.logical_and(in_word[1:], in_word[:-1], out=continues[1:-1])
     continues[bounds] = False

@@ -13,7 +13,7 @@ MAX_SHIFT = 0.25
 
 @dataclass(frozen=True)
 class ShiftedCurves:
-    """Each curve has its own axes and shift, so close vectors that one separates meet on another."""
+    """Each curve has its own axes and shift, so neighbours that one parts meet on another."""
 
     axes: np.ndarray
     centres: np.ndarray

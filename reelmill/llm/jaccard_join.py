@@ -53,7 +53,7 @@ MIN_SLICE_DOCUMENTS = 6
 _MAX_FREQUENCY = 2**30
 _PROFILE = "doc_id bigint, hash bigint, check bigint, count bigint, is_document boolean"
 _POSTINGS = "target bigint, docs array<bigint>, shingles array<bigint>"
-_SETS = "node bigint, size bigint, shared bigint, prefix array<bigint>, segments array<array<bigint>>"
+_SETS = "node long, size long, shared long, prefix array<long>, segments array<array<long>>"
 
 
 class _Layout(NamedTuple):
@@ -95,7 +95,7 @@ def similar_groups(
     layout = _plan(profile, width, waves, fragment_shingles)
     sets = _shared_sets(texts.where("doc_id IS NOT NULL"), classes, layout, min_percent)
     groups = _link(sets, min_percent)
-    smallest = groups.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("n"))
+    smallest = groups.groupBy("component").agg(F.expr("min(node) least"), F.expr("count(*) n"))
     named = salted_join(groups, smallest, ["component"], "n", ["node"])
     homes = store(classes.join(named, "node", "left").where("copies > 1 OR least IS NOT NULL"))
     release(classes, sets, groups)
@@ -252,7 +252,7 @@ def _link(sets: DataFrame, percent: int) -> DataFrame:
 
     def verify(pairs: DataFrame) -> DataFrame:
         ends = ends_of(pairs).join(sets, "node")
-        segments = ends.selectExpr("node", "tile", "size", "posexplode(segments) AS (fragment, own)")
+        segments = ends.selectExpr("node", "tile", "size", "posexplode(segments) (fragment, own)")
         both = with_ends(pairs, segments, "struct(size, own)", ["fragment"])
         partial_overlaps = both.selectExpr(
             "a", "b", "one.size + other.size AS sizes",

@@ -75,7 +75,7 @@ def nearest_neighbours(
     last = f"least(position + {reach}, {total}) - 1"
     cells = f"sequence(greatest(position - {reach}, 0) div {cell_rows}, ({last}) div {cell_rows})"
     probes = query_places.join(queries, "vec_id").withColumn("cell", F.expr(f"explode({cells})"))
-    rows = row_places.join(vectors, "vec_id").withColumn("cell", F.expr(f"position div {cell_rows}"))
+    rows = row_places.join(vectors, "vec_id").selectExpr("*", f"position div {cell_rows} AS cell")
 
     # A cell that many queries reach is copied to several tasks, which share those queries.
     ways = F.expr(f"ceil(count(*) / {QUERIES_PER_TASK}) AS ways")
@@ -137,12 +137,13 @@ def _places(vectors: DataFrame, queries: DataFrame, curves: ShiftedCurves) -> tu
     # A query stands before the rows of its own key, next to the smallest ids, which win ties.
     order = ["curve", "key", "is_row", "vec_id"]
     schema = "curve bigint, key bigint, is_row boolean, vec_id bigint"
-    both = vectors.withColumn("is_row", F.lit(True)).union(queries.withColumn("is_row", F.lit(False)))
-    ordered = map_batches(both, keyed, schema).repartitionByRange(*order).sortWithinPartitions(*order)
-    parts = ordered.withColumn("part", F.spark_partition_id())
+    both = vectors.selectExpr("*", "true AS is_row").union(queries.selectExpr("*", "false"))
+    ranges = map_batches(both, keyed, schema).repartitionByRange(*order)
+    parts = ranges.sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     numbered = store(map_batches(parts, counted, f"{schema}, part int, within bigint").drop("key"))
 
-    sizes = numbered.groupBy("part").agg(F.count_if("is_row").alias("rows")).toArrow().sort_by("part")
+    per_part = numbered.groupBy("part").agg(F.count_if("is_row").alias("rows"))
+    sizes = per_part.toArrow().sort_by("part")
     counts = sizes["rows"].to_numpy()
     total = int(counts.sum()) // len(curves.axes)
     offsets = pa.table({"part": sizes["part"], "before": counts.cumsum() - counts})
@@ -156,11 +157,12 @@ def _needed_reach(truth: DataFrame, row_places: DataFrame, query_places: DataFra
     origins = query_places.selectExpr("vec_id AS query_id", "curve", "position AS origin")
     distance = F.expr("min(greatest(position - origin + 1, origin - position)) AS reach")
     both = truth.join(origins, "query_id").join(row_places, ["vec_id", "curve"])
-    return np.array([r.reach for r in both.groupBy("query_id", "vec_id").agg(distance).collect()] or [1])
+    narrowest = both.groupBy("query_id", "vec_id").agg(distance).collect()
+    return np.array([row.reach for row in narrowest] or [1])
 
 
 def _best(queries: pa.Table, rows: pa.Table, k: int, reach: int | None = None) -> pa.Table:
-    """Each query's ``k`` best rows; only those within ``reach`` of its position, if that is given."""
+    """Each query's ``k`` best rows; only those within ``reach`` of its position, if given."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(rows):
         ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows)

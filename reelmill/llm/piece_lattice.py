@@ -51,7 +51,8 @@ def segment_words(words: DataFrame, table: PieceTable, tasks: int) -> DataFrame:
         .withColumn("span", F.expr(f"explode(sequence(1, least(stop, {longest})))"))
         .withColumn("piece", F.expr("substring(word, stop - span + 1, span)"))
     )
-    matched = substrings.join(F.broadcast(words.sparkSession.createDataFrame(payloads)), "piece", "left")
+    pieces = F.broadcast(words.sparkSession.createDataFrame(payloads))
+    matched = substrings.join(pieces, "piece", "left")
     edge = (
         "shiftleft(bigint(stop), 52) | shiftleft(bigint(span), 46)"
         f" | coalesce(payload, {unknown_cost << 19 | _UNKNOWN_ID}L)"
@@ -76,7 +77,7 @@ def _replacing_first(entry: str) -> str:
 
 
 def _merge_step() -> str:
-    """``best`` lists the prefixes, longest first, each with the last pieces it had, latest first."""
+    """``best`` lists the prefixes, longest first, each with its last pieces, latest first."""
     last_span = _field("span", "best[0][0]")
     due = f"{_field('cost', 'earlier')} <= {_field('cost', 'edge')}"
     neighbour = f"filter(best[{last_span}], earlier -> {due})[0]"
@@ -110,8 +111,9 @@ def _backtrack(best: str, first_byte_id: int) -> str:
     )
     number = _field("id", "prefix[0]")
     ids = f"concat(if({number} = {_UNKNOWN_ID}, {as_bytes}, array({number})), path.ids)"
+    start = "struct(0 AS skip, CAST(array() AS array<int>) AS ids)"
     return (
-        f"aggregate({best}, struct(0 AS skip, CAST(array() AS array<int>) AS ids), (path, prefix) ->"
+        f"aggregate({best}, {start}, (path, prefix) ->"
         " if(path.skip > 0, struct(path.skip - 1 AS skip, path.ids AS ids),"
         f" struct({_field('span', 'prefix[0]')} - 1 AS skip, {ids} AS ids)), path -> path.ids)"
     )

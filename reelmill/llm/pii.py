@@ -31,7 +31,7 @@ DECODED_CHARS = 100_000
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 _SPAN_TYPE = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+    pa.struct({"kind": "string", "start": "int64", "end": "int64", "by_pattern": "bool"})
 )
 
 
@@ -136,7 +136,8 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
                 if matched or added:
                     changed[row] = True
                     masked.append(_masked(text, matched + added))
-            texts = pc.replace_with_mask(batch["text"], changed, pa.array(masked, batch["text"].type))
+            replacements = pa.array(masked, batch["text"].type)
+            texts = pc.replace_with_mask(batch["text"], changed, replacements)
             yield pa.record_batch({"text": texts, "row": batch["row"], "changed": changed})
 
     redacted = map_batches(rows, redact, f"{rows.schema.toDDL()}, changed boolean")

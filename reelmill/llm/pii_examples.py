@@ -18,8 +18,8 @@ from reelmill.llm.pii_segments import NAME_CUES
 
 Example = tuple[str, list[Span]]
 
-# In a form, # is a digit, % a hex digit, ^ a capital or digit and * any letter or digit; {n} repeats.
-# ~ is a word, & a name, ! an octet, and <a|b> a choice. Only the part within «» is the entity.
+# In a form, # is a digit, % a hex digit, ^ a capital or digit and * any letter or digit, and
+# {n} repeats them. ~ is a word, & a name, ! an octet and <a|b> a choice. «» encloses the entity.
 FORMS = {
     "email": (
         "«~<.|_|><~|##|>@~<|#><|.~>.<com|org|de>»",
@@ -37,7 +37,10 @@ FORMS = {
         "<Tel.|Tel:|phone|Phone:|call|fax|mobile:> «0<### #{6}|## ### ####|# ## ## ## ##>»",
     ),
     "national_id": ("<||SSN |SSN: >«###-##-####»",),
-    "iban": ("<|IBAN |IBAN: >«<DE|FR|ES|AT>##<#{18}|#{20}| #### #### #### ####| #### #### #### #### ##>»",),
+    "iban": (
+        "<|IBAN |IBAN: >«<DE|FR|ES|AT>##"
+        "<#{18}|#{20}| #### #### #### ####| #### #### #### #### ##>»",
+    ),
     "secret": (
         "«<AKIA^{16}|AKIA^{16}|ghp_*{36}|sk-*{32}>»",
         "<password|passwd|pwd|secret|Password><=|: | = >«<%{18}|%{12}#|*{9}#|~##|&####>»",

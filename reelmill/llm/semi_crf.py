@@ -75,9 +75,9 @@ class SemiCrf:
             value = log_total - (scores * chosen).sum() - (transitions * passed).sum()
             errors = marginals - chosen
             # Most candidates soon have no noticeable probability, and so no gradient.
-            open_ = np.flatnonzero(np.abs(errors).sum(axis=1) > 1e-6)
-            touched = rows[:, open_].ravel()
-            slopes = [np.bincount(touched, np.tile(e, len(rows)), len(weights)) for e in errors[open_].T]
+            unsettled = np.flatnonzero(np.abs(errors).sum(axis=1) > 1e-6)
+            touched, by_label = rows[:, unsettled].ravel(), np.tile(errors[unsettled].T, len(rows))
+            slopes = [np.bincount(touched, error, len(weights)) for error in by_label]
             gradient = np.append(expected - passed, np.transpose(slopes)[:-1])
             return value + penalty / 2 * (point @ point), gradient + penalty * point
 
@@ -89,7 +89,9 @@ class SemiCrf:
         return best_segmentation(segments, scores, self.transitions)
 
 
-def best_segmentation(segments: Segments, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+def best_segmentation(
+    segments: Segments, scores: np.ndarray, transitions: np.ndarray
+) -> np.ndarray:
     """Viterbi over boundaries and labels jointly; ``scores`` has a column per entity label."""
     tokens, labels = segments.bounds[-1], len(transitions)
     # The best score up to a token, given the next label, and the label there that reaches it.

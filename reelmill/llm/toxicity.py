@@ -80,8 +80,8 @@ def train_chain(
     targets = [f"target{place}" for place in range(len(categories))]
     greatest = [F.expr(f"max(double({quoted(c)})) AS {t}") for c, t in zip(categories, targets)]
     labelled = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*greatest)
-    with_text = labelled.dropna(how="all", subset=targets).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = with_text.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    usable = labelled.dropna(how="all", subset=targets).join(texts_of(docs), "doc_id", "semi")
+    chosen = usable.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     rows = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     one_each = rows.groupBy("doc_id", *targets).agg(F.max("text").alias("text"))
     folded = one_each.withColumn("fold", F.expr(f"pmod(xxhash64(text), {folds})"))

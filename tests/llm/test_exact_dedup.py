@@ -15,7 +15,8 @@ from reelmill.llm.radix_trie import RadixTrie
 from tests.llm.support import documents, prose
 from tests.support import assert_matches_sql, frame_of, rows_of
 
-KEYS = st.lists(st.sampled_from([b"", b"a", b"ab", b"b", b"\0", b"abababab"]), max_size=5).map(b"".join)
+FRAGMENTS = [b"", b"a", b"ab", b"b", b"\0", b"abababab"]
+KEYS = st.lists(st.sampled_from(FRAGMENTS), max_size=5).map(b"".join)
 LONG = prose(200_000, 1)
 ODD = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "a"), (None, "b"), (None, "b"), (3, "A")]
 ODD += [(-(2**63), LONG), (2**63 - 1, LONG), (7, LONG + " ")]
@@ -40,7 +41,9 @@ def test_a_trie_and_its_spills_hold_each_key_in_one_place(entries):
 
 
 def test_the_job_equals_its_definition(spark, delivered):
-    assert_matches_sql(queries.exact_copies(spark, delivered), definition("exact_copies"), delivered)
+    assert_matches_sql(
+        queries.exact_copies(spark, delivered), definition("exact_copies"), delivered
+    )
 
 
 def test_odd_rows_are_all_marked(spark):
@@ -72,7 +75,9 @@ def test_rows_that_tie_in_id_and_text_are_settled_by_their_other_columns(spark):
 
 
 def test_spilling_changes_no_owner(spark):
-    texts = ["shared start " + prose(20, number % 150 if number % 3 else 0) for number in range(600)]
+    texts = [
+        "shared start " + prose(20, number % 150 if number % 3 else 0) for number in range(600)
+    ]
     owners = text_owners(documents(spark, *enumerate(texts)), trie_bytes=5000)
     expected = [(texts.index(text), count) for text, count in Counter(texts).items()]
     assert rows_of(owners, "keep_id", "group_size") == sorted(expected)

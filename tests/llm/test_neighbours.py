@@ -46,12 +46,16 @@ def test_the_job_reaches_its_recall(spark, delivered):
     assert recall(found, np.array([vector for _, vector in rows]), range(0, len(rows), 50)) >= 0.9
 
 
-@pytest.mark.parametrize(("noise", "widest"), [(0.1, 60), (10, 1200)], ids=["clustered", "scattered"])
+@pytest.mark.parametrize(
+    ("noise", "widest"), [(0.1, 60), (10, 1200)], ids=["clustered", "scattered"]
+)
 def test_the_window_fits_the_data_and_serves_queries_outside_the_sample(spark, noise, widest):
     draw = np.random.default_rng(1)
     matrix = draw.normal(size=(200, 32)).repeat(20, axis=0) + draw.normal(0, noise, (4000, 32))
     vectors = vectors_of(spark, *enumerate(matrix.tolist()))
-    search = nearest_neighbours(vectors, vectors.where("vec_id % 8 = 0"), sample_rows=100, cell_rows=500)
+    search = nearest_neighbours(
+        vectors, vectors.where("vec_id % 8 = 0"), sample_rows=100, cell_rows=500
+    )
     assert recall(rows_of(search.neighbours), matrix, range(0, 4000, 8)) >= 0.9
     assert search.recall >= 0.96 and search.reach < widest
 

@@ -56,7 +56,9 @@ def test_a_window_is_added_when_capacity_is_exceeded_unless_that_pads_too_much()
 @given(st.lists(st.integers(1, 90), max_size=60), st.integers(1, 40), st.sampled_from([0, 0.2]))
 def test_windows_cover_every_token_once_within_the_padding(lengths, capacity, padding):
     windows = plan_windows(lengths, capacity, padding)
-    covered = [(p.doc, p.start + at) for window in windows for p in window for at in range(p.length)]
+    covered = [
+        (p.doc, p.start + at) for window in windows for p in window for at in range(p.length)
+    ]
     assert sorted(covered) == [(doc, at) for doc, size in enumerate(lengths) for at in range(size)]
     assert all(0 < load <= capacity for load in loads(windows))
     assert (len(windows) - 1) * capacity < sum(lengths) * (1 + padding)
@@ -88,7 +90,9 @@ def test_odd_rows_pack_alike_in_any_order_with_one_shuffle(spark, path):
     sequences = dict(rows_of(assemble_sequences(packed[0]), "sequence_id", "ids"))
     for piece in pieces:
         stored = np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset :]
-        assert np.array_equal(stored[: piece.length], ids[piece.doc_id][piece.start :][: piece.length])
+        assert np.array_equal(
+            stored[: piece.length], ids[piece.doc_id][piece.start :][: piece.length]
+        )
 
 
 def test_a_row_that_is_repeated_very_often_is_packed_as_often(spark, path):

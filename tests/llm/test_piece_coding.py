@@ -40,13 +40,17 @@ def test_odd_rows_get_the_librarys_ids_however_few_words_are_broadcast(
     draw, pieces = random.Random(1), list(table.pieces)
     texts = [*ODD_TEXTS, "a▁b", *("".join(draw.choices(pieces, k=20)) for _ in range(100))]
     texts += [" ".join(mark * count for count in range(1, 40)) for mark in " -=.a"]
-    rows = [*enumerate(texts), (None, "no id"), (1, "same id"), (1, "same id"), (99, prose(5000, 1))]
+    rows = [
+        *enumerate(texts), (None, "no id"), (1, "same id"), (1, "same id"), (99, prose(5000, 1))
+    ]
     found = encode_pieces(documents(spark, *rows), table, frequent_words).select("doc_id", "ids")
     assert_same_rows(found.collect(), [(doc, library.encode(text or "")) for doc, text in rows])
 
 
 def test_endless_words_are_cut_and_still_come_back(spark, table):
-    rows = [(1, "a" * 100_000), (2, "я" * 3001), (3, " " * 5000), (4, prose(900, 1).replace(" ", ""))]
+    rows = [
+        (1, "a" * 100_000), (2, "я" * 3001), (3, " " * 5000), (4, prose(900, 1).replace(" ", ""))
+    ]
     decoded = decode_pieces(encode_pieces(documents(spark, *rows), table), table)
     assert rows_of(decoded, "doc_id", "text") == rows
 
@@ -54,8 +58,11 @@ def test_endless_words_are_cut_and_still_come_back(spark, table):
 def test_ids_that_spell_nothing_or_broken_bytes_decode(spark, table, library):
     broken = table.first_byte_id + 0xC3
     lists = [None, [], [1, None, *library.encode("mill"), -7, 10**6, 2], [broken]]
-    rows = frame_of(spark, "n int, ids array<int>, text int", *((n, i, 0) for n, i in enumerate(lists)))
-    assert rows_of(decode_pieces(rows, table), "n", "text") == list(enumerate(["", "", "mill", "�"]))
+    rows = frame_of(
+        spark, "n int, ids array<int>, text int", *((n, i, 0) for n, i in enumerate(lists))
+    )
+    decoded = decode_pieces(rows, table)
+    assert rows_of(decoded, "n", "text") == list(enumerate(["", "", "mill", "�"]))
 
 
 def test_a_unigram_model_gets_its_most_probable_path_without_shuffling_edges(spark):
@@ -67,12 +74,18 @@ def test_a_unigram_model_gets_its_most_probable_path_without_shuffling_edges(spa
     def paths(word: str) -> list[tuple[float, list[int]]]:
         if word.startswith("é"):
             return [(score, [*"é".encode(), *ids]) for score, ids in paths(word[1:])]
-        heads = [(pieces[word[:n]], word[n:]) for n in range(1, len(word) + 1) if word[:n] in pieces]
-        onward = [(own + score, [n, *ids]) for (n, own), rest in heads for score, ids in paths(rest)]
+        heads = [
+            (pieces[word[:n]], word[n:]) for n in range(1, len(word) + 1) if word[:n] in pieces
+        ]
+        onward = [
+            (own + score, [n, *ids]) for (n, own), rest in heads for score, ids in paths(rest)
+        ]
         return onward or [(0, [])]
 
     words = sorted({"".join(draw.choices("aabbccé", k=draw.randint(1, 9))) for _ in range(200)})
-    found = segment_words(frame_of(spark, "word string", *zip(words)), PieceTable(pieces, 0, False), 4)
+    found = segment_words(
+        frame_of(spark, "word string", *zip(words)), PieceTable(pieces, 0, False), 4
+    )
     assert rows_of(found) == [(word, max(paths(word))[1]) for word in words]
     assert shuffled_rows(found) == len(words) and "Python" not in final_plan(found)
 

@@ -1,4 +1,4 @@
-"""Finding personal data. All names, numbers, addresses and credentials are made up for the tests."""
+"""Finding personal data. All names, numbers, addresses and credentials here are made up."""
 
 from __future__ import annotations
 
@@ -32,7 +32,9 @@ def plain_spans(text: str) -> list[tuple]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and luhn(found)),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and luhn(found)
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
     return [
@@ -79,7 +81,8 @@ def test_dynamic_programs_equal_listing_every_segmentation(seed):
     everything = paths(0, 0)
     segments = Segments(np.array([0, 8]), *np.array(spans).T, None, 3)
     labels = best_segmentation(segments, scores, transitions)
-    assert {n: label for n, label in enumerate(labels) if label} == max(everything, key=lambda p: p[0])[1]
+    _, best = max(everything, key=lambda path: path[0])
+    assert {number: label for number, label in enumerate(labels) if label} == best
     total, marginals = sum(np.exp(score) for score, _ in everything), np.zeros_like(scores)
     for score, chosen in everything:
         for number, label in chosen.items():
@@ -105,7 +108,9 @@ def test_the_job_keeps_every_base_span(spark, delivered):
     for doc, *counts, digest, spans in rows:
         base = plain_spans(texts[doc])
         written = [":".join(map(str, span)) for span in base]
-        assert counts == [sum(s[0] == kind for s in base) for kind in ("email", "ip", "card", "phone")]
+        assert counts == [
+            sum(s[0] == kind for s in base) for kind in ("email", "ip", "card", "phone")
+        ]
         assert digest == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert [span for span in spans.split(",") if span in written] == written
         assert base or not spans or re.search("password=|token =|AKIA", texts[doc])

@@ -69,7 +69,9 @@ def test_later_models_learn_from_probabilities_of_models_that_never_saw_the_row(
 
 
 def test_only_rejected_rows_go_and_the_rest_is_unchanged(spark, chain):
-    clean = [*enumerate(ODD_TEXTS), (None, "fine"), (1, "zonk"), (1, "zonk"), (2, prose(100_000, 1))]
+    clean = [
+        *enumerate(ODD_TEXTS), (None, "fine"), (1, "zonk"), (1, "zonk"), (2, prose(100_000, 1))
+    ]
     rude = [(None, "snork"), (1, "BLARG"), (3, prose(100_000, 1) + " blarg")]
     kept = drop_toxic(documents(spark, *clean, *rude), chain, reject=["insult"])
     assert rows_of(kept) == rows_of(documents(spark, *clean))
