@@ -344,7 +344,7 @@ def test_corrections_move_and_remove_movies_also_when_stopped_and_repeated(
     spark, warehouse, monkeypatch
 ):
     def correct(*rows: tuple) -> None:
-        schema = "update_id long, show_id string, title string, release_year string, show_type string"
+        schema = "update_id long, show_id string, title string, release_year string, type string"
         changes = frame_of(spark, schema, *rows).selectExpr(
             "*", "NULL::timestamp_ntz AS changed_at"
         )

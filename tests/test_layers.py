@@ -119,7 +119,8 @@ def test_the_smallest_person_id_names_the_director_even_from_the_worst_record(sp
 
 
 def test_lean_sources_run_through_the_same_jobs(spark, warehouse):
-    listing, record = "title string, release_year string, duration string", "title string, year string"
+    listing = "title string, release_year string, duration string"
+    record = "title string, year string"
     titles = frame_of(spark, listing, ("Mill", "2020", "2 Seasons"), ("Weir", "TBA", None))
     ratings = frame_of(
         spark, f"{record}, rating string, directors string", ("Mill", "2020", "7", "Al, Bo")
