@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the one before it kept, and the folder of corpus
-tables. All but the last return the columns of the documents. What a stage does with null, empty,
-tied and repeated rows is stated at its operator.
+tables. All but the last return the columns of the documents, whatever their names. Every stage reads
+texts whole, takes a null text for an empty one, and gives no rows for no documents.
 """
 
 from __future__ import annotations
@@ -20,28 +20,40 @@ from reelmill.session import release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a chain trained on the table ``labels`` finds toxic."""
+    """Drop the documents that a chain trained on the table ``labels`` finds toxic.
+
+    Each row is judged alone, whatever its id. Without labels, all stay.
+    """
     chain = toxicity_chain(docs, load(spark, data_dir, "labels"))
     return drop_toxic(docs, chain, reject=["toxic"], threshold=TOXICITY_THRESHOLD)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    Of repeated rows one stays. A row without an id stays only if no copy of its text has one.
+    """
     return drop_copies(docs, keep="largest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of texts linked by sharing 75% of their 5-word shingles, keep the smallest id."""
+    """Of texts linked by sharing 75% of their 5-word shingles, keep the smallest id.
+
+    Rows without words or without an id stay, and rows that share an id stay or go together.
+    """
     return drop_near_copies(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by tags. Every document stays."""
+    """Replace personal data by tags. Every row stays, also if its id is null or repeated."""
     return redact_pii(docs, train_pii_model(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize, and return each piece of each sequence with its ids."""
+    """Tokenize, and return each piece of each sequence with its ids.
+
+    Every row is packed, also if its id is null or repeated. An empty text gives the end id alone.
+    """
     return training_pieces(docs)
 
 

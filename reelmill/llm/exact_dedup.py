@@ -69,6 +69,7 @@ def mark_copies(docs: DataFrame, keep: str = "smallest", trie_bytes: int = TRIE_
     """Each row's ``doc_id``, ``keep_id``, ``group_size``, whether it is ``kept``, and ``digest``.
 
     See :func:`text_owners`. Rows that repeat the owner's id and text are all marked as kept.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     digests = texts_of(docs).selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest")
     owners = text_owners(docs, keep, trie_bytes)
@@ -81,6 +82,7 @@ def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """Exactly one unchanged row per different text, with all columns of ``docs``.
 
     See :func:`text_owners`. Rows that tie in id and text are told apart by their other columns.
+    Long texts are read whole, other columns may have any names, and no rows give no rows.
     """
     rows = with_whole_row(docs).selectExpr(
         "struct(doc_id, unhex(sha2(text, 256)) AS digest) AS owner", "row"

@@ -81,6 +81,7 @@ def similar_groups(
 
     A null text or one without words has no shingles and no links. Rows that share an id are one
     document, with the greatest of their texts. Rows without an id have no links and no component.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if width < 1 or waves < 1 or not 0 < min_percent <= 100:
         raise ValueError("width and waves must be positive, and min_percent lie from 1 to 100")
@@ -111,6 +112,7 @@ def drop_near_copies(docs: DataFrame, width: int = 5, min_percent: int = 75) ->
     """The unchanged rows of the smallest id in each of the :func:`similar_groups`.
 
     Rows without an id or without words stay, and rows that share an id stay or go together.
+    Long texts are read whole, other columns may have any names, and no rows give no rows.
     """
     dropped = similar_groups(docs, width, min_percent).where("doc_id <> component_id")
     kept = with_whole_row(docs).join(store(dropped.select("doc_id")), "doc_id", "anti")

@@ -58,7 +58,7 @@ def nearest_neighbours(
 
     Rows take no part if their id or vector is null, the vector is zero, holds a null or
     non-finite number, or differs in length from most. Of rows that share an id, the greatest
-    vector counts. Without vectors or queries the result is empty.
+    vector counts. Other columns are ignored. Without vectors or queries the result is empty.
     """
     if k < 1 or curves < 1 or not 0 < target_recall <= 1:
         raise ValueError("k and curves must be positive, and target_recall lie in (0, 1]")

@@ -56,6 +56,7 @@ def pack_documents(
 
     A null or empty text gives ``end_id`` alone. Every row is packed, also if its id is null or
     repeated. Ties are settled by id and text, so the same rows always give the same sequences.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive, and max_padding not negative")

@@ -103,6 +103,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether
     it was found ``by_pattern``. The model's spans overlap no others.
     A null or empty text has no spans. Null and repeated ids are passed on.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     order = {kind: place for place, kind in enumerate(model.kinds)}
@@ -123,6 +124,8 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     Overlapping spans become one tag. A column ``n_chars`` follows the texts that changed.
     Rows without spans, among them null and empty texts, stay exactly as they are.
+    Ids play no part, so they may be null or repeated.
+    Long texts are read whole, other columns may have any names, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = with_whole_row(docs).select(

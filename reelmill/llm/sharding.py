@@ -57,6 +57,7 @@ def assign_shards(
 
     Every row gets a slot, also if its id is null or repeated. Ties are settled by content, never
     by the order of the input. The columns ``carry`` follow, unless the result has their names.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if (shards is None) == (capacity is None) or (shards or capacity or 0) < 1:
         raise ValueError("Give a positive number of shards or a positive capacity, not both")

@@ -56,6 +56,7 @@ def count_tokens(
     No special tokens are added, and nothing is truncated or padded. ``table`` may come from an
     earlier run with the same tokenizer, which saves a pass; it affects only the speed.
     A null or empty text has no bytes and no tokens. Null and repeated ids are passed on.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if table is None:
         table = frequent_lengths(docs, tokenizer_path)

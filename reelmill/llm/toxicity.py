@@ -101,6 +101,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """Each row's ``doc_id`` and a column ``<category>_probability`` per category.
 
     A null or empty text scores as one without known words. Null and repeated ids are passed on.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     names = [f"{category}_probability" for category in chain.categories]
     shared = docs.sparkSession.sparkContext.broadcast(chain)
@@ -117,7 +118,11 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
 def drop_toxic(
     docs: DataFrame, chain: ToxicityChain, reject: Sequence[str], threshold: float = 0.5
 ) -> DataFrame:
-    """The unchanged rows in which no category of ``reject`` exceeds ``threshold``. No shuffle."""
+    """The unchanged rows in which no category of ``reject`` exceeds ``threshold``. No shuffle.
+
+    Each row is judged alone, so ids may be null or repeated. A null text scores as an empty one.
+    Long texts are read whole, other columns may have any names, and no rows give no rows.
+    """
     rejected = [chain.categories.index(category) for category in reject]
     shared = docs.sparkSession.sparkContext.broadcast(chain)
     rows = with_whole_row(docs).select("row")

@@ -82,11 +82,16 @@ def test_a_unigram_model_gets_its_most_probable_path_without_shuffling_edges(spa
         ]
         return onward or [(0, [])]
 
+    def merit(path: tuple[float, list[int]]) -> tuple:
+        """Of paths with the same pieces in another order, the one with longer last pieces wins."""
+        score, ids = path
+        return round(score, 6), [len(spellings[n - 256]) for n in reversed(ids) if n >= 256]
+
     words = sorted({"".join(draw.choices("aabbccé", k=draw.randint(1, 9))) for _ in range(200)})
     found = segment_words(
         frame_of(spark, "word string", *zip(words)), PieceTable(pieces, 0, False), 4
     )
-    assert rows_of(found) == [(word, max(paths(word))[1]) for word in words]
+    assert rows_of(found) == [(word, max(paths(word), key=merit)[1]) for word in words]
     assert shuffled_rows(found) == len(words) and "Python" not in final_plan(found)
 
 
