@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedupe import highest, lowest, top_per_key
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import salted_join
 from reelmill.session import materialize, spread
 
 CROWD = 200
@@ -38,7 +38,7 @@ def most_similar_sets(
     if uses.isEmpty():
         meetings = _meet_on_items(members.withColumn("common", F.array()))
     else:
-        marked = lookup(members, uses, ["item"])
+        marked = salted_join(members, uses, ["item"], "count", ["id"], "left")
         profiles = materialize(_profiles(marked))
         rare = marked.where("count IS NULL").join(profiles.select("id", "common"), "id", "left")
         meetings = _meet_on_items(rare).union(_meet_on_teams(profiles, limit, min_shared, crowd))
@@ -87,10 +87,9 @@ def _meet_on_teams(profiles: DataFrame, limit: int, min_shared: int, crowd: int)
     profiles = profiles.where(F.size("common") >= min_shared)
     entrants = materialize(_smallest(profiles, ["common"], limit))
     offered = _offers(entrants, limit, min_shared, crowd).join(entrants, "id")
-    offered = offered.selectExpr("common AS profile", "leader").distinct()
-    leaders = offered.join(entrants.alias("y"), F.expr("leader = y.id"))
-    joined = profiles.alias("x").join(leaders, F.expr("x.common = profile AND x.id <> y.id"))
-    return _meetings(joined, rare=0)
+    offered = offered.select("common", "leader").distinct()
+    leaders = offered.join(entrants.selectExpr("id AS leader", "struct(*) AS y"), "leader")
+    return _meetings(_with_each(profiles, leaders, "common", "y").where("x.id <> y.id"), rare=0)
 
 
 def _offers(entrants: DataFrame, limit: int, min_shared: int, crowd: int) -> DataFrame:
@@ -116,15 +115,24 @@ def _offers(entrants: DataFrame, limit: int, min_shared: int, crowd: int) -> Dat
     is_crowded = f"count(DISTINCT continuation) > greatest({crowd}, pow(2, avg(remaining)))"
     offers = []
     while not offers or not teams.isEmpty():
-        crowded = teams.groupBy("team").agg(F.expr(f"{is_crowded} AS crowded")).where("crowded")
-        teams = lookup(teams, materialize(crowded), ["team"])
+        counted = teams.groupBy("team").agg(F.expr(f"{is_crowded} crowded"), F.expr("count(*) n"))
+        crowded = materialize(counted.where("crowded"))
+        members, teams = teams, salted_join(teams, crowded, ["team"], "n", ["id"], "left")
         kinds = teams.withColumn("kind", F.expr("if(crowded, '', continuation)"))
         leaders = _smallest(kinds, ["team", "kind"], limit).selectExpr("team", "id AS leader")
-        offers.append(teams.join(leaders, "team").select("id", "leader"))
+        offers.append(_with_each(members, leaders, "team", "leader").select("id", "leader"))
         teams = materialize(_extend(teams.where("crowded"), steps))
     return reduce(DataFrame.union, offers).distinct()
 
 
+def _with_each(sets: DataFrame, leaders: DataFrame, key: str, column: str) -> DataFrame:
+    """Each set, as ``x``, with ``column`` of every leader of its key. Crowded keys are salted."""
+    listed = leaders.groupBy(key).agg(F.collect_list(column).alias("listed"))
+    counted = listed.join(sets.groupBy(key).count(), key)
+    joined = salted_join(sets, counted, [key], "count", ["id"])
+    return joined.alias("x").withColumn(column, F.explode("listed"))
+
+
 def _smallest(sets: DataFrame, keys: list[str], limit: int) -> DataFrame:
     """Each key's smallest sets: one more than ``limit``, since a set may find itself among them."""
     return top_per_key(sets, keys, [lowest("size"), lowest("id")], limit + 1).drop("place")

@@ -9,7 +9,7 @@ from reelmill.functions.parsing import safe_int
 from reelmill.functions.text import cleaned
 from reelmill.operators.columns import ensure_columns
 from reelmill.operators.filters import require_keys
-from reelmill.operators.joins import left_enrich, lookup
+from reelmill.operators.joins import left_enrich, salted_join
 from reelmill.plans import bronze, silver
 from reelmill.plans.silver import FILM_KEY, MOVIE, TITLE_KEY
 from reelmill.sources.input_files import SOURCE_FILE
@@ -45,16 +45,18 @@ def discarded_listings(titles: DataFrame) -> DataFrame:
 
     def standings(listings: DataFrame, name: str) -> DataFrame:
         standing = f"struct(rowId, {', '.join(_RULES.values())}) AS {name}"
-        return silver.with_preferences(listings).selectExpr(*TITLE_KEY, standing)
+        key = f"struct({', '.join(TITLE_KEY)}) AS key"
+        return silver.with_preferences(listings).selectExpr(key, standing)
 
     listings = standings(require_keys(titles, ["title"]), "own")
     kept = standings(silver.current_listings(titles), "kept")
+    kept = kept.join(listings.groupBy("key").count().where("count > 1"), "key")
     cases = (f"WHEN NOT own.{name} <=> kept.{name} THEN '{rule}'" for rule, name in _RULES.items())
     decided_by = f"CASE {' '.join(cases)} ELSE 'row_id' END AS decidedBy"
     return (
-        lookup(listings, kept, TITLE_KEY, "inner")
+        salted_join(listings, kept, ["key"], "count", ["own"])
         .where("own.rowId <> kept.rowId")
-        .selectExpr("own.rowId", *TITLE_KEY, "kept.rowId AS keptRowId", decided_by)
+        .selectExpr("own.rowId", "key.*", "kept.rowId AS keptRowId", decided_by)
     )
 
 
