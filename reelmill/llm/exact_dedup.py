@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from reelmill.executors import Batches, map_batches
 from reelmill.llm.batches import SLICE_BYTES, text_slices
 from reelmill.llm.corpus import original_columns, texts_of, with_whole_row
-from reelmill.llm.radix_trie import RadixTrie, Terminal
+from reelmill.llm.radix_trie import NODE_BYTES, RadixTrie, Terminal
 from reelmill.llm.runtime import store
 from reelmill.operators.joins import salted_join
+from reelmill.session import task_count
 
 TRIE_BYTES = 64 * 2**20
 
@@ -49,16 +50,14 @@ def text_owners(docs: DataFrame, keep: str = "smallest", trie_bytes: int = TRIE_
     )
     pending = map_batches(rows, partial(_combine, trie_bytes=trie_bytes), _ENTRIES)
     passes: list[DataFrame] = []
-    tasks: list[int] = []
-    while True:
-        keys = F.length("text"), F.xxhash64("text", F.lit(len(passes)))
-        dealt = pending.repartition(*tasks, *keys)
+    weight = _trie_weight(rows)
+    while weight or not passes:
+        # The first pass expects copies to leave its tries some room. Later ones make sure of it.
+        tasks = max(task_count(docs.sparkSession), math.ceil(weight / trie_bytes) << len(passes))
+        dealt = pending.repartition(tasks, F.length("text"), F.xxhash64("text", F.lit(len(passes))))
         passes.append(store(map_batches(dealt, partial(_settle, trie_bytes=trie_bytes), _ENTRIES)))
         pending = passes[-1].where("NOT settled")
-        spilled = pending.selectExpr("sum(length(text) + 1)").first()[0]
-        if not spilled:
-            break
-        tasks = [2 * math.ceil(spilled / trie_bytes) * 2 ** len(passes)]
+        weight = _trie_weight(pending)
     settled = reduce(DataFrame.union, passes).where("settled")
     return settled.selectExpr(
         "text AS digest", f"{precedence('precedence')} AS keep_id", "copies AS group_size"
@@ -95,6 +94,10 @@ def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     return owned.withColumn("place", place).where("place = 1").selectExpr(*original_columns(docs))
 
 
+def _trie_weight(entries: DataFrame) -> int:
+    return entries.selectExpr(f"coalesce(sum(length(text) + {NODE_BYTES}), 0)").first()[0]
+
+
 def _combine(batches: Batches, trie_bytes: int) -> Batches:
     trie = RadixTrie()
     for entry in _entries(batches):
