@@ -3,7 +3,8 @@
 A line is normalised to its words in lower case, with each number as 0. Its 128-bit SimHash over
 those words is cut into blocks. By the pigeonhole principle, fingerprints that differ in fewer
 bits than there are blocks agree in a whole block, and somewhat more distant ones often do.
-Lines that agree in a block are linked if their edit similarity is high enough.
+Lines that agree in a block are linked if their edit similarity, counted in words as by Lee et al.
+("Deduplicating training data makes language models better", 2022), is high enough.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ _WORDS = (
     r"array_remove(split(regexp_replace(lower(line), '[0-9]+', '0'),"
     r" r'[^\p{L}\p{M}\p{N}]+'), '')"
 )
+# Each word hashed to one of the million supplementary characters, for levenshtein to count words.
+_SYMBOL = "lpad(hex(65536 + pmod(xxhash64(word), 1048576)), 8, '0')"
+_SYMBOLS = f"decode(unhex(array_join(transform({_WORDS}, word -> {_SYMBOL}), '')), 'UTF-32')"
 _HALVES = ("high", "low")
 _LINE_KEY = ["hash", "length", *_HALVES]
 # One sum counts the votes for four bits, in lanes of 16 bits that hold up to _MAX_VOTES each.
@@ -31,7 +35,7 @@ _LANES = 0x0001_0001_0001_0001
 _MAX_VOTES = 2**14 - 1
 
 
-def dedupe_lines(docs: DataFrame, min_similarity: float = 0.9, blocks: int = 6) -> DataFrame:
+def dedupe_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6) -> DataFrame:
     """Each ``doc_id`` with its remaining ``text``, its ``n_lines`` before, and ``n_removed``.
 
     Of each connected group of lines, the first occurrence by id and line number stays.
@@ -56,12 +60,12 @@ def dedupe_lines(docs: DataFrame, min_similarity: float = 0.9, blocks: int = 6)
     )
 
 
-def repeated_lines(docs: DataFrame, min_similarity: float = 0.9, blocks: int = 6) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6) -> DataFrame:
     """``doc_id`` and ``line_no`` from 0 of each line to remove, and those of the one ``kept``.
 
     Args:
-        min_similarity: One minus the Levenshtein distance of the normalised lines, as a share of
-            the longer one, must reach this.
+        min_similarity: One minus the number of words to insert, delete or replace, as a share of
+            the longer line's words, must reach this.
         blocks: An even number from 2 to 32. More blocks find lines that share fewer words, but
             are shorter and bring more unrelated lines together. Beyond a billion lines, take 4.
     """
@@ -69,13 +73,12 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.9, blocks: int = 6
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
-    """Each line that has words: where it stands, its hash and length, and its SimHash's halves."""
+    """Each line that has words: where it stands, its hash and word count, and its SimHash's halves."""
     worded = _lines(texts).selectExpr("doc_id", "line_no", f"{_WORDS} AS words")
     # The words of a line that could overflow a lane are hashed into as many features as fit.
     feature = f"if(size(words) > {_MAX_VOTES}, pmod(xxhash64(word), {_MAX_VOTES}), xxhash64(word))"
     features = worded.selectExpr(
-        "doc_id", "line_no", "words", "xxhash64(words) AS hash",
-        "length(array_join(words, ' ')) AS length",
+        "doc_id", "line_no", "words", "xxhash64(words) AS hash", "size(words) AS length"
     ).selectExpr(
         "doc_id", "line_no", "hash", "length",
         f"explode(array_distinct(transform(words, word -> {feature}))) AS feature",
@@ -139,16 +142,10 @@ def _similar_groups(
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = ends_of(pairs).join(lines, "node").select("node", "tile", "first.*")
         found = _lines(texts).join(wanted, ["doc_id", "line_no"])
-        fetched.append(store(found.selectExpr("node", "tile", f"array_join({_WORDS}, ' ') AS line")))
-        both = with_ends(pairs, fetched[-1], "line")
+        fetched.append(store(found.selectExpr("node", "tile", f"{_SYMBOLS} AS symbols")))
+        both = with_ends(pairs, fetched[-1], "symbols")
         allowed = allowed_edits("length(one)", "length(other)")
-        # Rewriting the words that differ is one way to edit, and costs only linear time to find.
-        rewriting = (
-            "aggregate(zip_with(split(one, ' '), split(other, ' '),"
-            " (x, y) -> if(x <=> y, 0, greatest(length(x), length(y)) + 1)), 0, (n, m) -> n + m)"
-        )
-        close = f"{rewriting} <= {allowed} OR levenshtein(one, other, {allowed}) >= 0"
-        return both.where(close).select("a", "b")
+        return both.where(f"levenshtein(one, other, {allowed}) >= 0").select("a", "b")
 
     bits = 128 // blocks
     keys = ", ".join(

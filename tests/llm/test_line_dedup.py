@@ -35,8 +35,8 @@ def test_groups_equal_those_of_all_pairs(spark):
     prints = {(row.doc_id, row.line_no): row for row in fingerprints(texts_of(docs)).collect()}
 
     def linked(one: tuple, other: tuple) -> bool:
-        differences = [(prints[one][half] ^ prints[other][half]) % 2**64 for half in ("high", "low")]
-        a, b = (lines[doc + 9 * line] for doc, line in (one, other))
+        differences = [(prints[one][h] ^ prints[other][h]) % 2**64 for h in ("high", "low")]
+        a, b = (lines[doc + 9 * line].split() for doc, line in (one, other))
         return (
             any(bits >> shift & 0xFF == 0 for bits in differences for shift in range(0, 64, 8))
             and sum(bits.bit_count() for bits in differences) <= MAX_DIFFERING_BITS
