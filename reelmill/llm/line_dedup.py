@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. All of it is Spark SQL.
 
-A line is normalised to its words in lower case, with each number as 0. Its 128-bit SimHash over
+A line is normalised to its words in lower case, without numbers. Its 128-bit SimHash over
 those words is cut into blocks. By the pigeonhole principle, fingerprints that differ in fewer
 bits than there are blocks agree in a whole block, and somewhat more distant ones often do.
 Lines that agree in a block are linked if their edit similarity, counted in words as by Lee et al.
@@ -21,16 +21,16 @@ from reelmill.session import release
 # Unrelated lines differ in about 64 bits, and lines that share 90% of their words in about 18.
 MAX_DIFFERING_BITS = 28
 
-_WORDS = (
-    r"array_remove(split(regexp_replace(lower(line), '[0-9]+', '0'),"
-    r" r'[^\p{L}\p{M}\p{N}]+'), '')"
-)
+_WORDS = r"array_remove(split(lower(line), r'[^\p{L}\p{M}]+'), '')"
 # Each word hashed to one of the million supplementary characters, for levenshtein to count words.
 _SYMBOL = "lpad(hex(65536 + pmod(xxhash64(word), 1048576)), 8, '0')"
 _SYMBOLS = f"decode(unhex(array_join(transform({_WORDS}, word -> {_SYMBOL}), '')), 'UTF-32')"
 _HALVES = ("high", "low")
 _LINE_KEY = ["hash", "length", *_HALVES]
-# One sum counts the votes for four bits, in lanes of 16 bits that hold up to _MAX_VOTES each.
+# One addition counts the votes for many bits: first those of seven words in lanes of 4 bits, then
+# those of the whole line in lanes of 16 bits, which hold up to _MAX_VOTES each.
+_WORDS_PER_ROW = 7
+_NARROW_LANES = 0x1111_1111_1111_1111
 _LANES = 0x0001_0001_0001_0001
 _MAX_VOTES = 2**14 - 1
 
@@ -39,7 +39,7 @@ def dedupe_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6)
     """Each ``doc_id`` with its remaining ``text``, its ``n_lines`` before, and ``n_removed``.
 
     Of each connected group of lines, the first occurrence by id and line number stays.
-    Lines end at line feeds. Those without letters or digits always stay, and so do the line
+    Lines end at line feeds. Those without letters always stay, and so do the line
     feeds between lines that stay. See :func:`repeated_lines` for the parameters.
 
     A null text counts as empty, which is one line. Rows that share an id are one document, with
@@ -73,25 +73,39 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
-    """Each line that has words: where it stands, its hash and word count, and its SimHash's halves."""
+    """Each line that has words: where it stands, its hash and length, and its SimHash's halves."""
     worded = _lines(texts).selectExpr("doc_id", "line_no", f"{_WORDS} AS words")
     # The words of a line that could overflow a lane are hashed into as many features as fit.
     feature = f"if(size(words) > {_MAX_VOTES}, pmod(xxhash64(word), {_MAX_VOTES}), xxhash64(word))"
+    line = ["doc_id", "line_no", "hash", "length"]
     features = worded.selectExpr(
-        "doc_id", "line_no", "words", "xxhash64(words) AS hash", "size(words) AS length"
-    ).selectExpr(
-        "doc_id", "line_no", "hash", "length",
-        f"explode(array_distinct(transform(words, word -> {feature}))) AS feature",
+        "*",
+        "xxhash64(words) AS hash",
+        "size(words) AS length",
+        f"array_distinct(transform(words, word -> {feature})) AS features",
     )
-    votes = features.selectExpr("*", *(f"xxhash64(feature, '{h}') AS {h}" for h in _HALVES))
+    starts = f"if(length > 0, sequence(0, size(features) - 1, {_WORDS_PER_ROW}), NULL)"
+    rows = features.selectExpr(*line, "features", "size(features) voters", f"explode({starts}) at")
+    votes = [
+        f"if(at + {n} < voters, xxhash64(features[at + {n}], {seed}), 0L) AS {half}_vote{n}"
+        for seed, half in enumerate(_HALVES)
+        for n in range(_WORDS_PER_ROW)
+    ]
+    counts = [
+        " + ".join(f"({half}_vote{n} >> {shift} & {_NARROW_LANES})" for n in range(_WORDS_PER_ROW))
+        + f" AS {half}_count{shift}"
+        for half in _HALVES
+        for shift in range(4)
+    ]
+    counted = rows.selectExpr(*line, "voters", *votes).selectExpr(*line, "voters", *counts)
     sums = [
-        F.expr(f"sum(shiftright({half}, {shift}) & {_LANES}) AS {half}{shift}")
+        F.expr(f"sum({half}_count{shift % 4} >> {shift - shift % 4} & {7 * _LANES}) {half}{shift}")
         for half in _HALVES
         for shift in range(16)
     ]
     # Adding this to a lane carries into its bit 14 just if over half of the features voted.
-    carry = F.expr(f"({_MAX_VOTES} - count(*) div 2) * {_LANES} AS carry")
-    tallies = votes.groupBy("doc_id", "line_no", "hash", "length").agg(carry, *sums)
+    carry = F.expr(f"({_MAX_VOTES} - max(voters) div 2) * {_LANES} AS carry")
+    tallies = counted.groupBy(*line).agg(carry, *sums)
     majorities = [
         " | ".join(
             f"shiftleft(shiftright({half}{shift} + carry, 14) & {_LANES}, {shift})"
@@ -100,7 +114,7 @@ def fingerprints(texts: DataFrame) -> DataFrame:
         + f" AS {half}"
         for half in _HALVES
     ]
-    return tallies.selectExpr("doc_id", "line_no", "hash", "length", *majorities)
+    return tallies.selectExpr(*line, *majorities)
 
 
 def _repeats(texts: DataFrame, min_similarity: float, blocks: int) -> DataFrame:

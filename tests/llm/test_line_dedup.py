@@ -16,14 +16,14 @@ from tests.support import components, edit_distance, frame_of, rows_of
 
 
 def test_each_bit_of_a_fingerprint_is_the_majority_of_its_words(spark):
-    for count in (1, 2, 7, 300):
-        words = prose(count, count).split()
+    texts = [prose(count, count) for count in (1, 2, 7, 8, 300)]
+    for found in fingerprints(texts_of(documents(spark, *enumerate(texts)))).collect():
+        words = texts[found.doc_id].split()
         hashes = frame_of(spark, "word string", *zip(set(words)))
-        votes = [h for (h,) in hashes.selectExpr("xxhash64(xxhash64(word), 'low')").collect()]
+        votes = [h for (h,) in hashes.selectExpr("xxhash64(xxhash64(word), 1)").collect()]
         expected = sum(
             1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in votes) > len(votes)
         )
-        found = fingerprints(texts_of(documents(spark, (1, " ".join(words))))).first()
         assert found.low % 2**64 == expected
 
 
