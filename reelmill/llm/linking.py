@@ -20,6 +20,8 @@ from reelmill.operators.joins import lookup, salted_join
 from reelmill.session import release
 
 TILE_MEMBERS = 256
+# Up to this many crowded buckets, 12 MB, are broadcast, which spares all members two shuffles.
+MAX_BROADCAST_BUCKETS = 500_000
 
 _PAIR = ("least(one.node, other.node) AS a", "greatest(one.node, other.node) AS b", "tile")
 _EVERY_SLICE = "explode(sequence(0, slices - 1)) AS slice"
@@ -39,7 +41,10 @@ def linked_groups(
     """
     sizes = members.groupBy("bucket").count().where(f"count > {few}")
     crowded = store(sizes.withColumn("slices", F.ceil(F.col("count") / TILE_MEMBERS)))
-    marked = salted_join(members, crowded, ["bucket"], "count", ["item"], "left")
+    if crowded.count() <= MAX_BROADCAST_BUCKETS:
+        marked = members.join(F.broadcast(crowded), "bucket", "left")
+    else:
+        marked = salted_join(members, crowded, ["bucket"], "count", ["item"], "left")
     crowd = store(
         marked.where("count IS NOT NULL").selectExpr(
             "bucket", "item", "slices", "pmod(xxhash64(item.node), slices) AS slice"

@@ -5,16 +5,20 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
+
 from reelmill.llm import linking
 from tests.support import components, frame_of, rows_of
 
 
-def test_groups_equal_those_of_all_pairs_within_buckets(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast", [0, linking.MAX_BROADCAST_BUCKETS])
+def test_groups_equal_those_of_all_pairs_within_buckets(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(linking, "MAX_BROADCAST_BUCKETS", broadcast)
     monkeypatch.setattr(linking, "TILE_MEMBERS", 16)
     draw = random.Random(1)
     buckets = [draw.sample(range(600), size) for size in (1, 2, 3, 3, 20, 60, 150, 200)]
-    rows = [(bucket, node) for bucket, nodes in enumerate(buckets) for node in nodes]
-    members = frame_of(spark, "bucket long, node long", *rows).selectExpr("bucket", "struct(node) item")
+    rows = [(bucket, (node,)) for bucket, nodes in enumerate(buckets) for node in nodes]
+    members = frame_of(spark, "bucket long, item struct<node: long>", *rows)
     found = linking.linked_groups(
         members, "true", lambda pairs: pairs.where("b - a <= 3").select("a", "b"), few=3
     )
