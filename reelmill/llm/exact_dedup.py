@@ -52,8 +52,9 @@ def text_owners(docs: DataFrame, keep: str = "smallest", trie_bytes: int = TRIE_
     passes: list[DataFrame] = []
     weight = _trie_weight(rows)
     while weight or not passes:
-        # The first pass expects copies to leave its tries some room. Later ones make sure of it.
-        tasks = max(task_count(docs.sparkSession), math.ceil(weight / trie_bytes) << len(passes))
+        # Tries are planned half full, and emptier for texts that have been spilled before.
+        planned = math.ceil(2 * weight / trie_bytes) << len(passes)
+        tasks = max(planned, task_count(docs.sparkSession))
         dealt = pending.repartition(tasks, F.length("text"), F.xxhash64("text", F.lit(len(passes))))
         passes.append(store(map_batches(dealt, partial(_settle, trie_bytes=trie_bytes), _ENTRIES)))
         pending = passes[-1].where("NOT settled")

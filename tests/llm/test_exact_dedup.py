@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmill.definitions import definition
-from reelmill.llm import queries
+from reelmill.llm import exact_dedup, queries
 from reelmill.llm.exact_dedup import drop_copies, mark_copies, text_owners
 from reelmill.llm.radix_trie import RadixTrie
 from tests.llm.support import documents, prose
@@ -74,7 +74,8 @@ def test_rows_that_tie_in_id_and_text_are_settled_by_their_other_columns(spark):
     assert rows_of(drop_copies(docs)) == [(1, "a", "x")]
 
 
-def test_spilling_changes_no_owner(spark):
+def test_spilling_from_too_few_tasks_changes_no_owner(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_trie_weight", lambda entries: entries.count())
     texts = [
         "shared start " + prose(20, number % 150 if number % 3 else 0) for number in range(600)
     ]
