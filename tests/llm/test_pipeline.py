@@ -20,7 +20,7 @@ def write_corpus(spark, folder, texts: list[tuple], labels: list[tuple]) -> str:
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
-    texts = {doc: prose(100, doc) + " blarg" * (doc % 4 == 0) for doc in range(120)}
+    texts = {doc: prose(100, doc) + " blärg" * (doc % 4 == 0) for doc in range(120)}
     labels = [(doc, 1, int(doc % 4 == 0)) for doc in range(80)] + [(81, None, None)]
     texts |= {200: texts[1], 201: edited(texts[2], 1, 1), 202: None, 203: "", None: prose(9, 300)}
     texts |= {204: "write to ann@mill.example soon", 205: prose(20_000, 301)}
