@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the one before it kept, and the folder of corpus
-tables. All but the last return the columns of the documents, whatever their names. Every stage reads
-texts whole, takes a null text for an empty one, and gives no rows for no documents.
+tables. All but the last return the columns of the documents, whatever their names. Every stage
+reads texts whole, takes a null text for an empty one, and gives no rows for no documents.
 """
 
 from __future__ import annotations
