@@ -7,8 +7,7 @@ watermark: deliveries can be months late, and none may be dropped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.operators.dedupe import highest, keep_best
 from reelmill.plans.bronze import RUN_NUMBER
-from reelmill.session import working_storage
+from reelmill.session import session_options, working_storage
 from reelmill.sources.tables import Table
 
 # State that never expires outgrows the heap, so by default it is kept on disk.
@@ -56,7 +55,8 @@ class StreamOptions:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
-        with _session_options(spark, self._options(spark)):
+        # A stream copies the session's options as it starts, so they are set only for that moment.
+        with session_options(spark, self._options(spark)):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def _options(self, spark: SparkSession) -> dict[str, object]:
@@ -99,19 +99,3 @@ def append_batch(table: Table, rows: DataFrame, batch: int) -> None:
 def latest_published(table: Table, keys: Sequence[str]) -> DataFrame:
     """Each key's current row in a table to which every batch appends the rows that it changed."""
     return keep_best(table.read(), keys, [highest(RUN_NUMBER)], tie_break=[]).drop(RUN_NUMBER)
-
-
-@contextmanager
-def _session_options(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
-    """A stream copies the session's options as it starts, so they are set only for that moment."""
-    former = {key: spark.conf.get(key, None) for key in options}
-    try:
-        for key, value in options.items():
-            spark.conf.set(key, str(value))
-        yield
-    finally:
-        for key, value in former.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
