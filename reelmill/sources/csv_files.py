@@ -15,10 +15,10 @@ from __future__ import annotations
 import csv
 import io
 import re
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -38,8 +38,10 @@ MAX_FIELD_CHARS = 2**26
 BATCH_CHARS = 2**20
 
 _LINEAGE = f"{SOURCE_FILE} string, {RECORD_NUMBER} bigint"
-# The csv module would end a record at a lone CR. It passes as a character that UTF-8 can't encode.
-_LONE_CR, _HIDDEN_CR = re.compile("\r(?!\n)"), "\ud800"
+# Two characters that UTF-8 can't encode. One hides a lone CR, at which the csv module would end a
+# record. The other follows each chunk of lines, and is a field of its own unless a quote is open.
+_HIDDEN_CR, _CHUNK_END = "\ud800", "\ud801"
+_LONE_CR = re.compile("\r(?!\n)")
 
 Opener = Callable[[str], BinaryIO]
 
@@ -102,35 +104,36 @@ class CsvFiles:
         return map_batches(self.files, partial(_as_columns, self.opener, list(names)), schema)
 
 
-def read_records(stream: BinaryIO) -> Iterator[tuple[list[str], int]]:
-    """Each record's fields and its size in characters, beginning with the header."""
-    csv.field_size_limit(MAX_FIELD_CHARS)
-    taken: list[str] = []
-    again: deque[str] = deque()
-
-    def lines() -> Iterator[str]:
-        while line := again.popleft() if again else text.readline():
-            taken.append(_LONE_CR.sub(_HIDDEN_CR, line) if "\r" in line else line)
-            yield taken[-1]
-        if taken:
-            raise csv.Error("The file ends within quotes")
-
-    def parsed() -> Iterator[list[str]]:
-        while True:
-            try:
-                return (yield from csv.reader(lines()))
-            except csv.Error:
-                again.extendleft(reversed(taken[1:]))
-                yield from csv.reader([taken[0].rstrip("\r\n")])
-
+def read_chunks(stream: BinaryIO) -> Iterator[tuple[list[list[str]], int]]:
+    """A file's records in chunks, with their sizes in characters. The first is the header."""
+    csv.field_size_limit(2**31 - 1)
+    unfinished, wanted = [], 1
     with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n") as text:
-        for fields in parsed():
-            record = "".join(taken)
-            taken.clear()
-            if _HIDDEN_CR in record:
-                fields = [field.replace(_HIDDEN_CR, "\r") for field in fields]
-            if fields:
-                yield fields, len(record)
+        while (more := text.readlines(wanted)) or unfinished:
+            lines = unfinished + more
+            records, open_lines = _parse(lines)
+            unfinished = lines[len(lines) - open_lines :]
+            held = sum(map(len, unfinished))
+            if unfinished:
+                records.pop()
+                if not more or held > MAX_FIELD_CHARS:
+                    records += _parse([unfinished.pop(0).rstrip("\r\n") + '"'])[0]
+            wanted = max(BATCH_CHARS if records else wanted, held)
+            if records:
+                yield records, sum(map(len, lines)) - held
+
+
+def _parse(lines: list[str]) -> tuple[list[list[str]], int]:
+    """The records in some lines, and how many of those the last one takes if it isn't closed."""
+    hiding = _LONE_CR.search("".join(lines))
+    if hiding:
+        lines = [_LONE_CR.sub(_HIDDEN_CR, line) for line in lines]
+    records = list(filter(None, csv.reader([*lines, f",{_CHUNK_END}"])))
+    if hiding:
+        records = [[field.replace(_HIDDEN_CR, "\r") for field in fields] for fields in records]
+    if records[-1] == ["", _CHUNK_END]:
+        return records[:-1], 0
+    return records, "".join(records[-1]).count("\n") + (not lines[-1].endswith("\n"))
 
 
 class _Part(NamedTuple):
@@ -147,22 +150,22 @@ def _open_text(text: str) -> BinaryIO:
 
 
 def _opened(opener: Opener, batch: pa.RecordBatch) -> Iterator[tuple[str, tuple, Iterator]]:
-    """Each file's path, its header, and its further records, which aren't read until asked for."""
+    """Each file's path, its header, and its further chunks, which aren't read until asked for."""
     for path, handle in zip(batch[SOURCE_FILE].to_pylist(), batch["handle"]):
-        records = read_records(opener(handle.as_py()))
-        header, _ = next(records, ((), 0))
-        yield path, tuple(header), records
-        records.close()
+        chunks = read_chunks(opener(handle.as_py()))
+        (header, *records), size = next(chunks, ([()], 0))
+        yield path, tuple(header), chain([(records, size)] if records else [], chunks)
+        chunks.close()
 
 
 def _portions(opener: Opener, batches: Batches) -> Iterator[list[_Part]]:
     """All records in portions of a bounded size, which join small files and divide large ones."""
     parts, held = [], 0
-    for path, header, records in (file for batch in batches for file in _opened(opener, batch)):
-        for number, (fields, size) in enumerate(records, start=1):
-            if number == 1 or not parts:
-                parts.append(_Part(path, header, number, current := []))
-            current.append(fields)
+    for path, header, chunks in (file for batch in batches for file in _opened(opener, batch)):
+        number = 1
+        for records, size in chunks:
+            parts.append(_Part(path, header, number, records))
+            number += len(records)
             held += size
             if held > BATCH_CHARS:
                 yield parts
@@ -183,7 +186,10 @@ def _spellings(opener: Opener, batches: Batches) -> Batches:
 
 def _summaries(opener: Opener, batches: Batches) -> Batches:
     for batch in batches:
-        seen = [(header, sum(1 for _ in rest)) for _, header, rest in _opened(opener, batch)]
+        seen = [
+            (header, sum(len(records) for records, _ in chunks))
+            for _, header, chunks in _opened(opener, batch)
+        ]
         headers = pa.array([header or None for header, _ in seen], pa.list_(pa.string()))
         counts = pa.array([count for _, count in seen], pa.int64())
         files = batch.drop_columns("handle")

@@ -8,6 +8,8 @@ import io
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reelmill.sources import csv_files
 from reelmill.sources.csv_files import CsvFiles
@@ -45,8 +47,8 @@ def test_a_large_file_is_streamed_and_only_its_name_is_shuffled(spark, tmp_path)
 
 def test_a_header_is_read_without_the_rest_of_its_file():
     stream = io.BytesIO(b"title\n" + b"Mill\n" * 10**6)
-    records = csv_files.read_records(stream)
-    assert next(records)[0] == ["title"] and stream.tell() < 10**5
+    chunks = csv_files.read_chunks(stream)
+    assert next(chunks)[0] == [["title"]] and stream.tell() < 10**5
 
 
 def test_an_unclosed_quote_and_a_lone_carriage_return_lose_no_record(spark, tmp_path):
@@ -59,7 +61,22 @@ def test_an_unclosed_quote_and_a_lone_carriage_return_lose_no_record(spark, tmp_
 def test_a_quote_that_stays_open_too_long_swallows_nothing(monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_FIELD_CHARS", 10**6)
     stream = io.BytesIO(b'"open\n' + b"Mill\n" * 300_000 + b'"Weir"')
-    assert sum(1 for _ in csv_files.read_records(stream)) == 300_002
+    assert sum(len(records) for records, _ in csv_files.read_chunks(stream)) == 300_002
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from(["a", ",", '"', "\n", "\r\n"])).map("".join), st.integers(1, 9))
+def test_records_do_not_depend_on_where_chunks_end(text, chunk_chars):
+    def read() -> list[list[str]]:
+        chunks = csv_files.read_chunks(io.BytesIO(text.encode()))
+        return [fields for records, _ in chunks for fields in records]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(csv_files, "BATCH_CHARS", chunk_chars)
+        in_small_chunks = read()
+    assert in_small_chunks == read()
+    *plain, last = filter(None, csv.reader(io.StringIO(text + "\n,end", newline="")))
+    assert last != ["", "end"] or in_small_chunks == plain
 
 
 def test_names_that_spark_hides_or_cannot_open_are_loaded_as_they_are(spark):
