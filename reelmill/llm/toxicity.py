@@ -5,27 +5,37 @@ probabilities of the categories before it. In training, those probabilities come
 never saw the row, so a later model trusts them no more than it should on new text.
 
 Words are scaled by how surely they point to the category (after Wang and Manning, 2012). All
-others get no weight, so neither chance nor harmless padding adds up in a very long text.
+others get no weight, so neither chance nor harmless padding adds up in a very long text. Spark
+finds those words, and only they are collected to fit the models.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.executors import Batches, map_batches
 from reelmill.functions.names import quoted
-from reelmill.llm.batches import bytes_of, distinct_per_row, list_array, row_numbers, text_slices
+from reelmill.llm.batches import (
+    bytes_of,
+    distinct_per_row,
+    list_array,
+    row_numbers,
+    text_slices,
+    values_of,
+)
 from reelmill.llm.corpus import original_columns, texts_of, with_whole_row
 from reelmill.llm.hashing import HashIndex, span_hashes, word_spans
 from reelmill.llm.optimize import minimize
+from reelmill.llm.runtime import store
+from reelmill.session import release
 
 MAX_TRAINING_ROWS = 10_000
 STEM_BYTES = 4
@@ -33,6 +43,8 @@ STEM_BYTES = 4
 STANDARD_ERRORS = 2.0
 PENALTY = 0.3
 
+_NO_FOLD = -1
+
 
 @dataclass(frozen=True)
 class ToxicityChain:
@@ -49,10 +61,7 @@ class ToxicityChain:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """A row per category, with each text's probability."""
-        hashes, bounds = _terms(texts)
-        found = self.vocabulary.find(hashes)
-        known = np.flatnonzero(found >= 0)
-        terms, bounds = distinct_per_row(found[known], np.searchsorted(known, bounds))
+        terms, bounds = _known(self.vocabulary, *_terms(texts))
         present = _Presence(row_numbers(bounds), terms, len(texts), len(self.vocabulary))
         inputs = np.ones((1, len(texts)))
         for weights, links in zip(self.weights, self.links):
@@ -82,8 +91,8 @@ def train_chain(
     labelled = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*greatest)
     usable = labelled.dropna(how="all", subset=targets).join(texts_of(docs), "doc_id", "semi")
     chosen = usable.orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    rows = texts_of(docs).join(F.broadcast(chosen), "doc_id")
-    one_each = rows.groupBy("doc_id", *targets).agg(F.max("text").alias("text"))
+    texts = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    one_each = texts.groupBy("doc_id", *targets).agg(F.max("text").alias("text"))
     folded = one_each.withColumn("fold", F.expr(f"pmod(xxhash64(text), {folds})"))
 
     def with_terms(batches: Batches) -> Batches:
@@ -93,8 +102,22 @@ def train_chain(
             yield batch.drop_columns("text").append_column("terms", listed)
 
     schema = f"{folded.drop('text').schema.toDDL()}, terms array<bigint>"
-    sample = map_batches(folded, with_terms, schema).toArrow().sort_by("doc_id")
-    return _fit_chain(sample, targets, tuple(categories), folds)
+    sample = store(map_batches(folded, with_terms, schema))
+    fits = [_Fit(target, fold) for target in targets for fold in range(_NO_FOLD, folds)]
+    evidence = _evidence(sample, fits).toArrow().sort_by("term")
+    vocabulary = HashIndex(evidence["term"].to_numpy().view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def with_known_terms(batches: Batches) -> Batches:
+        for batch in batches:
+            terms, bounds = _known(shared.value, *values_of(batch["terms"]))
+            listed = list_array(terms.astype(np.int64), bounds)
+            yield batch.drop_columns("terms").append_column("terms", listed)
+
+    rows = map_batches(sample, with_known_terms, schema).toArrow().sort_by("doc_id")
+    release(sample)
+    weights, links = zip(*_fit_chain(rows, evidence, targets, folds))
+    return ToxicityChain(tuple(categories), vocabulary, np.array(weights), links)
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
@@ -136,6 +159,17 @@ def drop_toxic(
     return map_batches(rows, keep_clean, rows.schema).selectExpr(*original_columns(docs))
 
 
+class _Fit(NamedTuple):
+    """One linear model: it learns ``target`` from the labelled rows outside ``fold``."""
+
+    target: str
+    fold: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.target}_{self.fold - _NO_FOLD}"
+
+
 class _Presence(NamedTuple):
     """A sparse 0/1 matrix of texts by terms."""
 
@@ -144,9 +178,6 @@ class _Presence(NamedTuple):
     height: int
     width: int
 
-    def where(self, entries: np.ndarray) -> _Presence:
-        return self._replace(rows=self.rows[entries], terms=self.terms[entries])
-
     def times(self, per_term: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, per_term.take(self.terms), self.height)
 
@@ -166,66 +197,70 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([span_hashes(data, starts, lengths), stems]).ravel(), 2 * bounds
 
 
+def _known(vocabulary: HashIndex, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's different terms as places in the vocabulary, and their bounds."""
+    found = vocabulary.find(hashes.view(np.uint64))
+    known = np.flatnonzero(found >= 0)
+    return distinct_per_row(found[known], np.searchsorted(known, bounds))
+
+
+def _evidence(sample: DataFrame, fits: list[_Fit]) -> DataFrame:
+    """Per fit, a lower confidence bound of each ``term``'s log odds ratio, if any is positive."""
+
+    def counts(fit: _Fit) -> list[str]:
+        return [f"count_if({fit.target} {side} 0 AND fold <> {fit.fold})" for side in (">", "<=")]
+
+    def bound(fit: _Fit, totals: list[int]) -> Column:
+        having = counts(fit)
+        lacking = [f"{total} - {count}" for total, count in zip(totals, having)]
+        a, b, c, d = cells = [f"({count} + 0.5D)" for count in having + lacking]
+        error = f"sqrt({' + '.join(f'1 / {cell}' for cell in cells)})"
+        least = f"greatest(ln({a} * {d} / ({b} * {c})) - {STANDARD_ERRORS}D * {error}, 0D)"
+        return F.expr(f"if({all(totals)} AND {' + '.join(having)} > 1, {least}, 0D) AS {fit.name}")
+
+    totals = sample.selectExpr(*(f"array({', '.join(counts(fit))})" for fit in fits)).first()
+    terms = sample.withColumn("term", F.explode("terms")).groupBy("term")
+    return terms.agg(*map(bound, fits, totals)).where(" OR ".join(f"{f.name} > 0" for f in fits))
+
+
 def _fit_chain(
-    sample: pa.Table, targets: list[str], categories: tuple[str, ...], folds: int
-) -> ToxicityChain:
-    lists = sample["terms"].combine_chunks()
-    coded = lists.flatten().dictionary_encode()
-    rows = lists.value_parent_indices().cast(pa.int32()).to_numpy()
-    present = _Presence(rows, coded.indices.to_numpy(), len(sample), len(coded.dictionary))
-    fold_of = sample["fold"].to_numpy()
+    rows: pa.Table, evidence: pa.Table, targets: list[str], folds: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    terms, bounds = values_of(rows["terms"])
+    present = _Presence(row_numbers(bounds), terms, len(rows), len(evidence))
+    inputs, fold_of = np.ones((1, len(rows))), rows["fold"].to_numpy()
+
+    def fitted(fit: _Fit) -> tuple[np.ndarray, np.ndarray]:
+        target = rows[fit.target].to_numpy()
+        training = ~np.isnan(target) & (fold_of != fit.fold)
+        return _fit_linear(present, evidence[fit.name].to_numpy(), inputs, target > 0, training)
 
-    inputs, models = np.ones((1, len(sample))), []
     for name in targets:
-        target = sample[name].to_numpy()
-        known = ~np.isnan(target)
-        models.append(_fit_linear(present, inputs, target > 0, known))
+        yield fitted(_Fit(name, _NO_FOLD))
         if name != targets[-1]:
-            unseen = np.empty(len(sample))
+            unseen = np.empty(len(rows))
             for fold in range(folds):
+                weights, links = fitted(_Fit(name, fold))
                 held_out = fold_of == fold
-                weights, links = _fit_linear(present, inputs, target > 0, known & ~held_out)
                 unseen[held_out] = _sigmoid(present.times(weights) + links @ inputs)[held_out]
             inputs = np.vstack([inputs, unseen])
 
-    weights, links = zip(*models)
-    used = np.flatnonzero(np.any(weights, axis=0))
-    vocabulary = HashIndex(coded.dictionary.to_numpy()[used].view(np.uint64))
-    return ToxicityChain(categories, vocabulary, np.array(weights)[:, used], links)
-
 
 def _fit_linear(
-    present: _Presence, inputs: np.ndarray, target: np.ndarray, training: np.ndarray
+    present: _Presence, scale: np.ndarray, inputs: np.ndarray, target: np.ndarray, rows: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights of the terms and of the dense ``inputs``, by penalised logistic regression."""
-    scale = _evidence(present, target & training, ~target & training)
-    used = np.flatnonzero(scale)
-    telling = present.where((scale > 0).take(present.terms))
-    renumbered = (np.cumsum(scale > 0) - 1).take(telling.terms)
-    matrix = _Presence(telling.rows.astype(np.intp), renumbered, present.height, len(used))
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, links = np.split(point, [len(used)])
-        logits = matrix.times(weights * scale[used]) + links @ inputs
-        errors = (_sigmoid(logits) - target) * training
-        value = (np.logaddexp(0, logits) - target * logits) @ training
-        gradient = np.append(matrix.transposed_times(errors) * scale[used], inputs @ errors)
+        weights, links = np.split(point, [len(scale)])
+        logits = present.times(weights * scale) + links @ inputs
+        errors = (_sigmoid(logits) - target) * rows
+        value = (np.logaddexp(0, logits) - target * logits) @ rows
+        gradient = np.append(present.transposed_times(errors) * scale, inputs @ errors)
         return value + PENALTY / 2 * (point @ point), gradient + PENALTY * point
 
-    weights, links = np.split(minimize(loss, len(used) + len(inputs), steps=60), [len(used)])
-    scale[used] *= weights
-    return scale, links
-
-
-def _evidence(present: _Presence, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-    """A lower confidence bound of each term's log odds ratio, or zero."""
-    sides = (positive + 2 * negative).astype(np.int32).take(present.rows)
-    counts = np.bincount(3 * present.terms + sides, minlength=3 * present.width)
-    having = counts.reshape(-1, 3).T[1:]
-    cells = np.vstack([having, np.array([[positive.sum()], [negative.sum()]]) - having]) + 0.5
-    log_odds = np.log(cells[0] * cells[3] / (cells[1] * cells[2]))
-    bound = log_odds - STANDARD_ERRORS * np.sqrt((1 / cells).sum(axis=0))
-    return np.where((having.sum(axis=0) > 1) & positive.any() & negative.any(), bound.clip(0), 0)
+    weights, links = np.split(minimize(loss, len(scale) + len(inputs), steps=60), [len(scale)])
+    return weights * scale, links
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -54,8 +54,8 @@ def test_every_category_is_predicted_for_new_texts(spark, chain):
 def test_later_models_learn_from_probabilities_of_models_that_never_saw_the_row(spark, monkeypatch):
     fits, fit = [], toxicity._fit_linear
 
-    def recording(present, inputs, target, training):
-        weights, links = fit(present, inputs, target, training)
+    def recording(present, scale, inputs, target, training):
+        weights, links = fit(present, scale, inputs, target, training)
         fits.append((inputs, training, toxicity._sigmoid(present.times(weights) + links @ inputs)))
         return weights, links
 
