@@ -20,6 +20,8 @@ from reelmill.session import release
 
 # Unrelated lines differ in about 64 bits, and lines that share 90% of their words in about 18.
 MAX_DIFFERING_BITS = 28
+# The places of up to this many lines, 32 MB, are broadcast. For more, the texts are shuffled.
+MAX_BROADCAST_LINES = 1_000_000
 
 _WORDS = r"array_remove(split(lower(line), r'[^\p{L}\p{M}]+'), '')"
 # Each word hashed to one of the million supplementary characters, for levenshtein to count words.
@@ -44,11 +46,12 @@ def dedupe_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6)
 
     A null text counts as empty, which is one line. Rows that share an id are one document, with
     the greatest of their texts. Rows without an id take no part and are passed on whole.
+    Long texts and lines are read whole, other columns are ignored, and no rows give no rows.
     """
     texts = one_text_per_id(docs)
     repeats = _repeats(texts, min_similarity, blocks)
     removed = repeats.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed"))
-    split = texts.join(removed, "doc_id", "left").selectExpr(
+    split = texts.join(_sent_if_few(removed, repeats), "doc_id", "left").selectExpr(
         "doc_id", r"split(text, '\n') AS lines", "coalesce(removed, array()) AS removed"
     )
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
@@ -155,8 +158,7 @@ def _similar_groups(
 
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = ends_of(pairs).join(lines, "node").select("node", "tile", "first.*")
-        found = _lines(texts).join(wanted, ["doc_id", "line_no"])
-        fetched.append(store(found.selectExpr("node", "tile", f"{_SYMBOLS} AS symbols")))
+        fetched.append(_symbols_at(texts, wanted))
         both = with_ends(pairs, fetched[-1], "symbols")
         allowed = allowed_edits("length(one)", "length(other)")
         return both.where(f"levenshtein(one, other, {allowed}) >= 0").select("a", "b")
@@ -180,6 +182,27 @@ def _similar_groups(
     return groups
 
 
+def _symbols_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``symbols`` of the line that each ``node`` and ``tile`` has its place at."""
+    places = store(places)
+    by_doc = places.groupBy("doc_id").agg(
+        F.expr("collect_list(struct(line_no, node, tile)) wanted")
+    )
+    found = store(
+        texts.join(_sent_if_few(by_doc, places), "doc_id")
+        .selectExpr(r"split(text, '\n') AS lines", "wanted")
+        .selectExpr("lines", "inline(wanted)")
+        .withColumn("line", F.expr("lines[line_no]"))
+        .selectExpr("node", "tile", f"{_SYMBOLS} AS symbols")
+    )
+    release(places)
+    return found
+
+
+def _sent_if_few(by_doc: DataFrame, lines: DataFrame) -> DataFrame:
+    return F.broadcast(by_doc) if lines.count() <= MAX_BROADCAST_LINES else by_doc
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     named = texts.where("doc_id IS NOT NULL")
     return named.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)")

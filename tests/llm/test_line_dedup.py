@@ -27,7 +27,8 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_its_words(spark):
         assert found.low % 2**64 == expected
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_LINES", 0)
     lines = [edited(prose(14, seed % 3), seed % 3 + seed % 2, seed) for seed in range(90)]
     chain = prose(16, 50)
     lines += [chain := edited(chain, 1, seed) for seed in range(12)] + lines[:5]
