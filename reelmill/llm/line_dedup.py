@@ -169,7 +169,9 @@ def _similar_groups(
         for half in _HALVES
         for place in range(blocks // 2)
     )
-    members = lines.selectExpr(
+    # A line so short that even its longest possible partner allows no edit has only exact copies.
+    linkable = f"{allowed_edits('length', f'ceil(length / {min_similarity}D)')} > 0"
+    members = lines.where(linkable).selectExpr(
         f"explode(array({keys})) AS bucket", "struct(copies, node, length, high, low) AS item"
     )
     plausible = (
