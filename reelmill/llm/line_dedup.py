@@ -23,7 +23,7 @@ MAX_DIFFERING_BITS = 28
 # The places of up to this many lines, 32 MB, are broadcast. For more, the texts are shuffled.
 MAX_BROADCAST_LINES = 1_000_000
 
-_WORDS = r"array_remove(split(lower(line), r'[^\p{L}\p{M}]+'), '')"
+_WORDS = r"regexp_extract_all(lower(line), r'[\p{L}\p{M}]+', 0)"
 # Each word hashed to one of the million supplementary characters, for levenshtein to count words.
 _SYMBOL = "lpad(hex(65536 + pmod(xxhash64(word), 1048576)), 8, '0')"
 _SYMBOLS = f"decode(unhex(array_join(transform({_WORDS}, word -> {_SYMBOL}), '')), 'UTF-32')"
