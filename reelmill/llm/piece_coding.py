@@ -48,7 +48,7 @@ LATTICE_BYTES_PER_TASK = 2**19
 def encode_pieces(
     docs: DataFrame, table: PieceTable, frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
-    """Each row's ``doc_id``, the ``ids`` of its text, and the text's xxHash64 as ``text_hash``.
+    """Each row's ``doc_id``, the ``ids`` of its text, and as ``round_trip`` if they decode to it.
 
     The ids are those of the ``sentencepiece`` library, without begin and end marks. They may
     differ only where a run of over 2,000 bytes had to be cut because pieces could span all of it,
@@ -71,6 +71,7 @@ def encode_pieces(
     release(dictionary)
 
     def encode(batches: Batches) -> Batches:
+        names = ["doc_id", "ids", "round_trip"]
         for batch in _decompressed(batches):
             parts = pieces.value.split(batch["text"])
             found = index.value.find(parts.distinct)
@@ -81,13 +82,14 @@ def encode_pieces(
             among = pc.index_in(parts.distinct.take(missed), supplied.field("word").cast("binary"))
             found[known], found[missed] = np.arange(len(known)), len(known) + among.to_numpy()
             both = np.append(ids, more_ids), np.append(bounds, bounds[-1] + more_bounds[1:])
-            encoded = list_array(*parts.expand(*take_rows(*both, found)))
-            yield batch.select(["doc_id", "text_hash"]).append_column("ids", encoded)
+            encoded = parts.expand(*take_rows(*both, found))
+            same = pc.equal(pieces.value.spell(*encoded), batch["text"])
+            yield pa.record_batch([batch["doc_id"], list_array(*encoded), same], names)
 
     small = map_batches(texts, _compressed, "doc_id bigint, text_hash bigint, size int, frame binary")
     supplied = small.join(rare, F.expr("doc_id <=> user_id AND text_hash = user_hash"), "left")
     rows = supplied.select(*small.columns, "rare")
-    return map_batches(rows, encode, "doc_id bigint, text_hash bigint, ids array<int>")
+    return map_batches(rows, encode, "doc_id bigint, ids array<int>, round_trip boolean")
 
 
 def decode_pieces(rows: DataFrame, table: PieceTable) -> DataFrame:
@@ -103,7 +105,8 @@ def decode_pieces(rows: DataFrame, table: PieceTable) -> DataFrame:
         for batch in batches:
             for portion in portions(batch["ids"].offsets.to_numpy(), SLICE_BYTES // 4):
                 some = batch[portion]
-                texts = pieces.value.decode(*values_of(some["ids"], null=-1))
+                spelled = pieces.value.spell(*values_of(some["ids"], null=-1))
+                texts = [text.decode(errors="replace") for text in spelled.to_pylist()]
                 yield some.append_column("text", pa.array(texts, pa.string()))
 
     return map_batches(rows, decode, f"{rows.schema.toDDL()}, text string")

@@ -67,12 +67,11 @@ class PieceTable:
                 cuts[at] = True
         return PreTokens.cut(data, bounds, cuts)
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
-        """The texts of lists of ids. Ids of neither a piece nor a byte spell nothing."""
+    def spell(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The bytes of lists of ids. Ids of neither a piece nor a byte spell nothing."""
         spelled, piece_bounds = self._spellings
         data, ends = take_rows(spelled, piece_bounds, ids.clip(-1, len(piece_bounds) - 3) + 1)
-        encoded = binary_array(data, ends[bounds]).to_pylist()
-        return [text.decode(errors="replace").removeprefix(" ") for text in encoded]
+        return pc.replace_substring_regex(binary_array(data, ends[bounds]), "^ ", "")
 
     @cached_property
     def _separable(self) -> np.ndarray:

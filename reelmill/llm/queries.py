@@ -11,7 +11,7 @@ from reelmill.llm.jaccard_join import similar_groups
 from reelmill.llm.line_dedup import dedupe_lines
 from reelmill.llm.neighbours import nearest_neighbours
 from reelmill.llm.packing import pack_documents
-from reelmill.llm.piece_coding import decode_pieces, encode_pieces
+from reelmill.llm.piece_coding import encode_pieces
 from reelmill.llm.piece_table import PieceTable
 from reelmill.llm.pii import find_pii, train_pii_model
 from reelmill.llm.pii_patterns import PATTERN_KINDS
@@ -111,6 +111,5 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text again."""
     table = PieceTable.from_model(vocabulary_path(PIECE_VOCABULARY))
-    decoded = decode_pieces(encode_pieces(load(spark, data_dir, "documents"), table), table)
-    round_trip = "xxhash64(text) = text_hash AS round_trip"
-    return decoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", round_trip, "ids")
+    encoded = encode_pieces(load(spark, data_dir, "documents"), table)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "round_trip", "ids")
