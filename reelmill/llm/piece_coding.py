@@ -44,6 +44,9 @@ FREQUENT_WORDS = 2**19
 MAX_FREQUENT_BYTES = 32
 LATTICE_BYTES_PER_TASK = 2**19
 
+# A task's lattices are bounded, so Spark may gather them in memory instead of sorting all edges.
+_GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 2**17}
+
 
 def encode_pieces(
     docs: DataFrame, table: PieceTable, frequent_words: int = FREQUENT_WORDS
@@ -54,6 +57,7 @@ def encode_pieces(
     differ only where a run of over 2,000 bytes had to be cut because pieces could span all of it,
     and decode to the same text even there. As in the library, "▁" counts as a space.
     A null or empty text has no ids. Null and repeated ids are passed on.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
@@ -61,11 +65,13 @@ def encode_pieces(
     words = store(_word_counts(texts, pieces))
     size = words.selectExpr("coalesce(sum(octet_length(word)), 0)").first()[0]
     tasks = max(task_count(spark), math.ceil(size / LATTICE_BYTES_PER_TASK))
-    dictionary = store(segment_words(words, table, tasks))
+    dictionary = store(segment_words(words, table, tasks), _GROUP_IN_MEMORY)
     release(words)
 
     chosen = _frequent(dictionary, frequent_words)
-    index = spark.sparkContext.broadcast(StringIndex(chosen["word"].combine_chunks().cast("binary")))
+    index = spark.sparkContext.broadcast(
+        StringIndex(chosen["word"].combine_chunks().cast("binary"))
+    )
     frequent_ids = spark.sparkContext.broadcast(values_of(chosen["ids"]))
     rare = store(_rare_words(texts, dictionary, pieces, index))
     release(dictionary)
@@ -86,7 +92,9 @@ def encode_pieces(
             same = pc.equal(pieces.value.spell(*encoded), batch["text"])
             yield pa.record_batch([batch["doc_id"], list_array(*encoded), same], names)
 
-    small = map_batches(texts, _compressed, "doc_id bigint, text_hash bigint, size int, frame binary")
+    small = map_batches(
+        texts, _compressed, "doc_id bigint, text_hash bigint, size int, frame binary"
+    )
     supplied = small.join(rare, F.expr("doc_id <=> user_id AND text_hash = user_hash"), "left")
     rows = supplied.select(*small.columns, "rare")
     return map_batches(rows, encode, "doc_id bigint, ids array<int>, round_trip boolean")
@@ -165,7 +173,9 @@ def _rare_words(
         for batch in text_slices(batches):
             parts = pieces.value.split(batch["text"])
             at = np.flatnonzero((frequent.value.find(parts.distinct) < 0).take(parts.occurrences))
-            words, bounds = distinct_per_row(parts.occurrences[at], np.searchsorted(at, parts.bounds))
+            words, bounds = distinct_per_row(
+                parts.occurrences[at], np.searchsorted(at, parts.bounds)
+            )
             users = batch.select(["doc_id", "text_hash"]).take(row_numbers(bounds))
             yield users.append_column("word", parts.distinct.take(words))
 

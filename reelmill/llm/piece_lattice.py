@@ -21,6 +21,7 @@ from reelmill.llm.piece_table import PieceTable
 
 # An edge is one integer, so that edges sort by stop and span. Its fields' lowest bits and widths:
 _FIELDS = {"stop": (52, 11), "span": (46, 6), "cost": (19, 27), "id": (0, 19)}
+_COST_MASK = 2**46 - 2**19
 _UNKNOWN_ID = 2**19 - 1
 _COST_PER_NAT = 2**20
 # A character that the vocabulary lacks is this much less probable than the rarest piece.
@@ -69,22 +70,24 @@ def segment_words(words: DataFrame, table: PieceTable, tasks: int) -> DataFrame:
 
 def _field(name: str, edge: str) -> str:
     low, width = _FIELDS[name]
-    return f"int(shiftright({edge}, {low}) & {2**width - 1})"
+    return f"(shiftright({edge}, {low}) & {2**width - 1}L)"
 
 
 def _replacing_first(entry: str) -> str:
-    return f"concat(array({entry}), slice(best, 2, size(best)))"
+    return f"array_prepend(slice(best, 2, size(best)), {entry})"
 
 
 def _merge_step() -> str:
     """``best`` lists the prefixes, longest first, each with its last pieces, latest first."""
     last_span = _field("span", "best[0][0]")
-    due = f"{_field('cost', 'earlier')} <= {_field('cost', 'edge')}"
-    neighbour = f"filter(best[{last_span}], earlier -> {due})[0]"
+    due = f"({{}} & {_COST_MASK}) <= (edge & {_COST_MASK})".format
+    latest = f"best[{last_span}][0]"
+    earlier = f"filter(best[{last_span}], piece -> {due('piece')})[0]"
+    neighbour = f"if({due(latest)}, {latest}, {earlier})"
     return (
-        f"CASE WHEN {_field('span', 'edge')} = 1 THEN concat(array(array(edge)), best)"
+        f"CASE WHEN {_field('span', 'edge')} = 1 THEN array_prepend(best, array(edge))"
         f" WHEN {_field('span', neighbour)} + {last_span} = {_field('span', 'edge')}"
-        f" THEN {_replacing_first('concat(array(edge), best[0])')} ELSE best END"
+        f" THEN {_replacing_first('array_prepend(best[0], edge)')} ELSE best END"
     )
 
 
@@ -96,7 +99,7 @@ def _unigram_step() -> str:
 
     span = _field("span", "edge")
     return (
-        f"CASE WHEN {span} = 1 THEN concat(array(array(edge, {through('0')})), best)"
+        f"CASE WHEN {span} = 1 THEN array_prepend(best, array(edge, {through('0')}))"
         f" WHEN {through(span)} <= best[0][1]"
         f" THEN {_replacing_first(f'array(edge, {through(span)})')} ELSE best END"
     )
@@ -104,16 +107,14 @@ def _unigram_step() -> str:
 
 def _backtrack(best: str, first_byte_id: int) -> str:
     """Walk from the whole word to ever shorter prefixes, skipping those within a chosen edge."""
-    digits = f"hex(substring(word, {_field('stop', 'prefix[0]')}, 1))"
+    digits = f"hex(substring(word, int{_field('stop', 'edge')}, 1))"
     as_bytes = (
         f"transform(sequence(1, length({digits}), 2),"
         f" at -> {first_byte_id} + int(conv(substring({digits}, at, 2), 16, 10)))"
     )
-    number = _field("id", "prefix[0]")
-    ids = f"concat(if({number} = {_UNKNOWN_ID}, {as_bytes}, array({number})), path.ids)"
-    start = "struct(0 AS skip, CAST(array() AS array<int>) AS ids)"
-    return (
-        f"aggregate({best}, {start}, (path, prefix) ->"
-        " if(path.skip > 0, struct(path.skip - 1 AS skip, path.ids AS ids),"
-        f" struct({_field('span', 'prefix[0]')} - 1 AS skip, {ids} AS ids)), path -> path.ids)"
-    )
+    number = f"int{_field('id', 'edge')}"
+    ids = f"if({number} = {_UNKNOWN_ID}, {as_bytes}, array({number}))"
+    start = f"{_field('stop', 'get(path, 0)')} - {_field('span', 'get(path, 0)')}"
+    step = f"if({_field('stop', 'prefix[0]')} > {start}, path, array_prepend(path, prefix[0]))"
+    path = f"aggregate({best}, CAST(array() AS array<bigint>), (path, prefix) -> {step})"
+    return f"flatten(transform({path}, edge -> {ids}))"

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from reelmill.session import materialize
+from reelmill.session import materialize, session_options
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows``, and have Spark drop the shuffle files behind them at once.
+def store(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Materialize ``rows`` under ``options``, and have Spark drop their shuffle files at once.
 
     They would otherwise stay until the next garbage collection, and those of several steps over
     a whole corpus add up to a multiple of its size.
     """
-    options = rows.sparkSession.conf
-    before = options.get(_SHUFFLE_CLEANUP)
-    options.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_options(rows.sparkSession, {**_SHUFFLE_CLEANUP, **(options or {})}):
         return materialize(rows)
-    finally:
-        options.set(_SHUFFLE_CLEANUP, before)
