@@ -53,9 +53,8 @@ def encode_pieces(
 ) -> DataFrame:
     """Each row's ``doc_id``, the ``ids`` of its text, and as ``round_trip`` if they decode to it.
 
-    The ids are those of the ``sentencepiece`` library, without begin and end marks. They may
-    differ only where a run of over 2,000 bytes had to be cut because pieces could span all of it,
-    and decode to the same text even there. As in the library, "▁" counts as a space.
+    The ids are those of the ``sentencepiece`` library, without begin and end marks, however long
+    a text or one of its words is. As in the library, "▁" counts as a space.
     A null or empty text has no ids. Null and repeated ids are passed on.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """

@@ -1,4 +1,4 @@
-"""Segmenting words into SentencePiece ids with a relational lattice, all in Spark SQL.
+"""Segmenting words into SentencePiece ids with a relational lattice in Spark SQL.
 
 A word's substrings up to the longest piece are exploded and joined to the piece table. The
 matches are its lattice's edges. They are grouped by word, and a higher-order ``aggregate`` folds
@@ -17,46 +17,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.executors import Batches, map_batches
+from reelmill.llm.batches import SLICE_BYTES, bytes_of, portions
+from reelmill.llm.long_words import long_word_ids
 from reelmill.llm.piece_table import PieceTable
 
 # An edge is one integer, so that edges sort by stop and span. Its fields' lowest bits and widths:
 _FIELDS = {"stop": (52, 11), "span": (46, 6), "cost": (19, 27), "id": (0, 19)}
 _COST_MASK = 2**46 - 2**19
 _UNKNOWN_ID = 2**19 - 1
-_COST_PER_NAT = 2**20
-# A character that the vocabulary lacks is this much less probable than the rarest piece.
-_UNKNOWN_NATS = 10
+
+# Longer words get the same ids from a fold in linear time.
+MAX_LATTICE_CHARS = 2000
 
 
 def segment_words(words: DataFrame, table: PieceTable, tasks: int) -> DataFrame:
-    """Add the ``ids`` of each different ``word`` of under 2,048 characters; other columns stay.
+    """Add the ``ids`` of each different, non-empty ``word`` of any length; other columns stay.
 
     The words are dealt to ``tasks`` tasks first, so that their many edges are never shuffled.
     """
-    longest = max(map(len, table.pieces))
-    numbers, scores = map(np.array, zip(*table.pieces.values()))
-    if table.merges:
-        costs = np.unique(-scores, return_inverse=True)[1] + 1
-        costs, unknown_cost = costs * np.array([len(piece) > 1 for piece in table.pieces]), 0
-    else:
-        costs = np.rint(-scores * _COST_PER_NAT).astype(np.int64).clip(0)
-        unknown_cost = int(costs.max()) + _UNKNOWN_NATS * _COST_PER_NAT
-    greatest = {"span": longest, "cost": unknown_cost, "id": int(numbers.max()) + 1}
+    fits = F.length("word") <= MAX_LATTICE_CHARS
+    segmented, long = _by_lattice(words.where(fits), table, tasks), words.where(~fits)
+    return segmented if long.isEmpty() else segmented.union(_one_by_one(long, table, tasks))
+
+
+def _one_by_one(words: DataFrame, table: PieceTable, tasks: int) -> DataFrame:
+    shared = words.sparkSession.sparkContext.broadcast(table)
+
+    def segment(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in portions(bytes_of(batch["word"])[1], SLICE_BYTES):
+                some = batch[rows]
+                ids = [long_word_ids(word, shared.value) for word in some["word"].to_pylist()]
+                yield some.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
+
+    schema = f"{words.schema.toDDL()}, ids array<int>"
+    return map_batches(words.repartition(tasks, "word"), segment, schema)
+
+
+def _by_lattice(words: DataFrame, table: PieceTable, tasks: int) -> DataFrame:
+    numbers = np.array([number for number, _ in table.pieces.values()])
+    greatest = {"span": table.longest, "cost": table.unknown_cost, "id": int(numbers.max()) + 1}
     if any(value >> _FIELDS[name][1] for name, value in greatest.items()):
         raise ValueError("The model's pieces are too long, too rare or too many")
+    costs = np.array(list(table.costs.values()))
     payloads = pa.table({"piece": list(table.pieces), "payload": costs << 19 | numbers})
 
     substrings = (
         words.repartition(tasks, "word")
         .withColumn("stop", F.expr("explode(sequence(1, length(word)))"))
-        .withColumn("span", F.expr(f"explode(sequence(1, least(stop, {longest})))"))
+        .withColumn("span", F.expr(f"explode(sequence(1, least(stop, {table.longest})))"))
         .withColumn("piece", F.expr("substring(word, stop - span + 1, span)"))
     )
     pieces = F.broadcast(words.sparkSession.createDataFrame(payloads))
     matched = substrings.join(pieces, "piece", "left")
     edge = (
         "shiftleft(bigint(stop), 52) | shiftleft(bigint(span), 46)"
-        f" | coalesce(payload, {unknown_cost << 19 | _UNKNOWN_ID}L)"
+        f" | coalesce(payload, {table.unknown_cost << 19 | _UNKNOWN_ID}L)"
     )
     lattices = (
         matched.where("payload IS NOT NULL OR span = 1")

@@ -14,8 +14,10 @@ from reelmill.llm.batches import binary_array, bytes_of, take_rows
 from reelmill.llm.pretokens import PreTokens
 
 SPACE_MARK = "▁"
-# The lattice's cost grows with the square of a word's length, so longer words are cut.
-MAX_WORD_BYTES = 2000
+
+_COST_PER_NAT = 2**20
+# A character that the vocabulary lacks is this much less probable than the rarest piece.
+_UNKNOWN_NATS = 10
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,27 @@ class PieceTable:
         ranked = all(score.is_integer() for _, score in pieces.values())
         return cls(pieces, model.piece_to_id("<0x00>"), merges=ranked)
 
+    @cached_property
+    def longest(self) -> int:
+        """The number of characters in the longest piece."""
+        return max(map(len, self.pieces))
+
+    @cached_property
+    def costs(self) -> dict[str, int]:
+        """Each piece's turn among the merges, or else its negative log probability, in integers."""
+        scores = np.array([score for _, score in self.pieces.values()])
+        if self.merges:
+            merged = [len(piece) > 1 for piece in self.pieces]
+            costs = (np.unique(-scores, return_inverse=True)[1] + 1) * merged
+        else:
+            costs = np.rint(-scores * _COST_PER_NAT).astype(np.int64).clip(0)
+        return dict(zip(self.pieces, costs.tolist()))
+
+    @cached_property
+    def unknown_cost(self) -> int:
+        """The cost of a character that is no piece."""
+        return 0 if self.merges else max(self.costs.values()) + _UNKNOWN_NATS * _COST_PER_NAT
+
     def split(self, texts: pa.Array) -> PreTokens:
         """Cut texts between the bytes that stand side by side in no piece."""
         data, bounds = bytes_of(pc.replace_substring(texts, SPACE_MARK, " "))
@@ -58,13 +81,6 @@ class PieceTable:
         pairs = np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=(1,))
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = self._separable.take(pairs)
-        cuts[bounds] = True
-        places = np.flatnonzero(cuts)
-        for word in np.flatnonzero(np.diff(places) > MAX_WORD_BYTES):
-            for at in range(places[word] + MAX_WORD_BYTES, places[word + 1], MAX_WORD_BYTES):
-                while data[at] & 0xC0 == 0x80:
-                    at -= 1
-                cuts[at] = True
         return PreTokens.cut(data, bounds, cuts)
 
     def spell(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

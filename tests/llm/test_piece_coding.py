@@ -6,10 +6,13 @@ import random
 
 import pytest
 import sentencepiece
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reelmill.llm import queries
+from reelmill.llm.long_words import long_word_ids
 from reelmill.llm.piece_coding import decode_pieces, encode_pieces
-from reelmill.llm.piece_lattice import segment_words
+from reelmill.llm.piece_lattice import MAX_LATTICE_CHARS, segment_words
 from reelmill.llm.piece_table import PieceTable
 from reelmill.llm.pretokens import vocabulary_path
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
@@ -47,12 +50,21 @@ def test_odd_rows_get_the_librarys_ids_however_few_words_are_broadcast(
     assert_same_rows(found.collect(), [(doc, library.encode(text or "")) for doc, text in rows])
 
 
-def test_endless_words_are_cut_and_still_come_back(spark, table):
+def test_endless_words_get_the_librarys_ids_and_come_back(spark, table, library):
     rows = [
         (1, "a" * 100_000), (2, "я" * 3001), (3, " " * 5000), (4, prose(900, 1).replace(" ", ""))
     ]
+    rows += [(size, "=" * size) for size in range(MAX_LATTICE_CHARS - 2, MAX_LATTICE_CHARS + 2)]
     decoded = decode_pieces(encode_pieces(documents(spark, *rows), table), table)
-    assert rows_of(decoded, "doc_id", "text") == rows
+    expected = [(doc, text, library.encode(text)) for doc, text in rows]
+    assert rows_of(decoded, "doc_id", "text", "ids") == expected
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.text("aeinst -=.*я\n😀\U0002a6d6", min_size=1), st.integers(1, 40))))
+def test_the_linear_fold_gives_the_librarys_ids(table, library, runs):
+    text = "x" + "".join(part * count for part, count in runs)
+    assert long_word_ids(f" {text}", table) == library.encode(text)
 
 
 def test_ids_that_spell_nothing_or_broken_bytes_decode(spark, table, library):
@@ -88,10 +100,10 @@ def test_a_unigram_model_gets_its_most_probable_path_without_shuffling_edges(spa
         return round(score, 6), [len(spellings[n - 256]) for n in reversed(ids) if n >= 256]
 
     words = sorted({"".join(draw.choices("aabbccé", k=draw.randint(1, 9))) for _ in range(200)})
-    found = segment_words(
-        frame_of(spark, "word string", *zip(words)), PieceTable(pieces, 0, False), 4
-    )
-    assert rows_of(found) == [(word, max(paths(word), key=merit)[1]) for word in words]
+    model = PieceTable(pieces, 0, False)
+    found = segment_words(frame_of(spark, "word string", *zip(words)), model, 4)
+    expected = [(word, max(paths(word), key=merit)[1]) for word in words]
+    assert rows_of(found) == expected == [(word, long_word_ids(word, model)) for word in words]
     assert shuffled_rows(found) == len(words) and "Python" not in final_plan(found)
 
 
