@@ -6,6 +6,8 @@ its own key on each, the windows' best are merged, and exact cosines rank them.
 How wide a window must be depends on the data: narrow for clustered embeddings, and a large part
 of the table for evenly scattered ones. So it is measured. A bounded sample of the queries is
 answered by brute force, and the window is the narrowest that would have reached the target recall.
+Where windows are so wide that comparing costs more than indexing, the curves are doubled until it
+doesn't, since many narrow windows hold fewer rows together than a few wide ones.
 """
 
 from __future__ import annotations
@@ -14,17 +16,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmill.executors import Batches, map_batches
 from reelmill.llm.batches import run_bounds, values_of
 from reelmill.llm.hilbert import ShiftedCurves
 from reelmill.llm.runtime import store
+from reelmill.session import release
 
 CELL_ROWS = 2048
 QUERIES_PER_TASK = 4096
 QUERIES_PER_PRODUCT = 256
+KEYS_PER_BATCH = 2**17
+# Twice the curves need about 30% fewer comparisons, but move every vector twice as often. That is
+# taken to pay once the average row lies in more windows per curve than this.
+WINDOWS_PER_ROW = 1000
 
 _MATCHES = "query_id bigint, vec_id bigint, score double"
 _USABLE = (
@@ -34,13 +41,23 @@ _USABLE = (
 
 
 class Search(NamedTuple):
-    """The result, how many rows each window reaches to either side, and the sample's recall."""
+    """The result, its number of curves, a window's rows to either side, and the sample's recall."""
 
     neighbours: DataFrame
+    curves: int
     reach: int
     recall: float
 
 
+class _Index(NamedTuple):
+    """The ``position`` of each row and query on each ``curve``: how many rows precede it there."""
+
+    rows: DataFrame
+    queries: DataFrame
+    total: int
+    stored: DataFrame
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -49,12 +66,14 @@ def nearest_neighbours(
     target_recall: float = 0.96,
     sample_rows: int = 512,
     cell_rows: int = CELL_ROWS,
+    max_curves: int = 128,
 ) -> Search:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and an ``embedding``. A query never finds its own id, and ties go
     to the smaller id. Every vector is indexed. At most ``sample_rows`` vectors scale the curves,
-    and as many queries choose the window.
+    and as many queries choose the window and the number of curves, from ``curves`` to
+    ``max_curves``. The window reaches ``target_recall`` with any of those numbers.
 
     Rows take no part if their id or vector is null, the vector is zero, holds a null or
     non-finite number, or differs in length from most. Of rows that share an id, the greatest
@@ -65,32 +84,20 @@ def nearest_neighbours(
     vectors, queries = (store(rows) for rows in _usable(vectors, queries))
     fitted, trial = (_sample(rows, sample_rows) for rows in (vectors, queries))
     if not len(trial):
-        return Search(_ranked(vectors.sparkSession.createDataFrame([], _MATCHES), k), 0, 1.0)
-    places, total = _places(vectors, queries, ShiftedCurves.fit(_units(fitted), curves))
-    row_places, query_places = places.where("is_row"), places.where("NOT is_row")
-
-    needed = _needed_reach(exact_neighbours(vectors, trial, k), row_places, query_places)
-    # Even at the end of a curve, a window holds k rows besides the query's own.
-    reach = max(int(np.quantile(needed, target_recall, method="higher")), k + 1)
-    last = f"least(position + {reach}, {total}) - 1"
-    cells = f"sequence(greatest(position - {reach}, 0) div {cell_rows}, ({last}) div {cell_rows})"
-    probes = query_places.join(queries, "vec_id").withColumn("cell", F.expr(f"explode({cells})"))
-    rows = row_places.join(vectors, "vec_id").selectExpr("*", f"position div {cell_rows} AS cell")
-
-    # A cell that many queries reach is copied to several tasks, which share those queries.
-    ways = F.expr(f"ceil(count(*) / {QUERIES_PER_TASK}) AS ways")
-    demand = probes.groupBy("curve", "cell").agg(ways)
-    probes, rows = (
-        side.join(demand, ["curve", "cell"]).withColumn("share", F.expr(share))
-        for side, share in (
-            (probes, "pmod(xxhash64(vec_id), ways)"),
-            (rows, "explode(sequence(0, ways - 1))"),
-        )
-    )
-    kept = ["curve", "cell", "share", "vec_id", "position", "embedding"]
-    probes, rows = (side.select(*kept).toDF(*kept).groupBy(*kept[:3]) for side in (probes, rows))
-    found = probes.cogroup(rows).applyInArrow(lambda q, r: _best(q, r, k, reach), _MATCHES)
-    return Search(_ranked(found.distinct(), k), reach, float(np.mean(needed <= reach)))
+        return Search(_ranked(vectors.sparkSession.createDataFrame([], _MATCHES), k), 0, 0, 1.0)
+    truth, asked = store(exact_neighbours(vectors, trial, k)), queries.count()
+    while True:
+        index = _index(vectors, queries, ShiftedCurves.fit(_units(fitted), curves))
+        needed = _needed_reach(truth, index)
+        # Even at the end of a curve, a window holds k rows besides the query's own.
+        reach = max(int(np.quantile(needed, target_recall, method="higher")), k + 1)
+        if 2 * curves > max_curves or 2 * reach * asked <= WINDOWS_PER_ROW * index.total:
+            break
+        release(index.stored)
+        curves *= 2
+    release(truth)
+    found = _window_matches(vectors, queries, index, k, reach, cell_rows)
+    return Search(_ranked(found.distinct(), k), curves, reach, float(np.mean(needed <= reach)))
 
 
 def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
@@ -104,6 +111,30 @@ def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame
     return _ranked(map_batches(vectors, search, _MATCHES), k)
 
 
+def _window_matches(
+    vectors: DataFrame, queries: DataFrame, index: _Index, k: int, reach: int, cell_rows: int
+) -> DataFrame:
+    """Each query's best rows in each cell of ``cell_rows`` that one of its windows reaches."""
+    last = f"least(position + {reach}, {index.total}) - 1"
+    cells = f"sequence(greatest(position - {reach}, 0) div {cell_rows}, ({last}) div {cell_rows})"
+    probes = index.queries.withColumn("cell", F.expr(f"explode({cells})"))
+    rows = index.rows.selectExpr("*", f"position div {cell_rows} AS cell")
+
+    # A cell that many queries reach is copied to several tasks, which share those queries.
+    ways = F.expr(f"ceil(count(*) / {QUERIES_PER_TASK}) AS ways")
+    demand = probes.groupBy("curve", "cell").agg(ways)
+
+    def dealt(places: DataFrame, share: str, embeddings: DataFrame) -> GroupedData:
+        shared = places.join(demand, ["curve", "cell"]).withColumn("share", F.expr(share))
+        kept = ["curve", "cell", "share", "vec_id", "position", "embedding"]
+        return shared.join(embeddings, "vec_id").select(*kept).toDF(*kept).groupBy(*kept[:3])
+
+    both = dealt(probes, "pmod(xxhash64(vec_id), ways)", queries).cogroup(
+        dealt(rows, "explode(sequence(0, ways - 1))", vectors)
+    )
+    return both.applyInArrow(lambda asking, held: _best(asking, held, k, reach), _MATCHES)
+
+
 def _usable(vectors: DataFrame, queries: DataFrame) -> list[DataFrame]:
     sides = [
         rows.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(_USABLE)
@@ -118,11 +149,12 @@ def _sample(rows: DataFrame, count: int) -> pa.Table:
     return rows.orderBy(F.xxhash64("vec_id")).limit(count).toArrow()
 
 
-def _places(vectors: DataFrame, queries: DataFrame, curves: ShiftedCurves) -> tuple[DataFrame, int]:
-    """How many rows precede each vector and each query on each curve, and the number of rows."""
+def _index(vectors: DataFrame, queries: DataFrame, curves: ShiftedCurves) -> _Index:
+    """Range-partition the keys of both sides along the curves, and number them."""
 
     def keyed(batches: Batches) -> Batches:
-        for batch in batches:
+        rows = max(1, KEYS_PER_BATCH // len(curves.axes))
+        for batch in (part for whole in batches for part in pa.table(whole).to_batches(rows)):
             for curve, keys in enumerate(curves.keys(_units(pa.table(batch)))):
                 columns = [np.full(len(batch), curve), keys, batch["is_row"], batch["vec_id"]]
                 yield pa.record_batch(columns, order)
@@ -149,14 +181,15 @@ def _places(vectors: DataFrame, queries: DataFrame, curves: ShiftedCurves) -> tu
     offsets = pa.table({"part": sizes["part"], "before": counts.cumsum() - counts})
     placed = numbered.join(F.broadcast(vectors.sparkSession.createDataFrame(offsets)), "part")
     position = f"before + within - curve * {total} AS position"
-    return placed.selectExpr("is_row", "vec_id", "curve", position), total
+    places = placed.selectExpr("is_row", "vec_id", "curve", position)
+    return _Index(places.where("is_row"), places.where("NOT is_row"), total, numbered)
 
 
-def _needed_reach(truth: DataFrame, row_places: DataFrame, query_places: DataFrame) -> np.ndarray:
+def _needed_reach(truth: DataFrame, index: _Index) -> np.ndarray:
     """For each true neighbour, the narrowest window that holds it on some curve."""
-    origins = query_places.selectExpr("vec_id AS query_id", "curve", "position AS origin")
+    origins = index.queries.selectExpr("vec_id AS query_id", "curve", "position AS origin")
     distance = F.expr("min(greatest(position - origin + 1, origin - position)) AS reach")
-    both = truth.join(origins, "query_id").join(row_places, ["vec_id", "curve"])
+    both = truth.join(origins, "query_id").join(index.rows, ["vec_id", "curve"])
     narrowest = both.groupBy("query_id", "vec_id").agg(distance).collect()
     return np.array([row.reach for row in narrowest] or [1])
 

@@ -60,6 +60,18 @@ def test_the_window_fits_the_data_and_serves_queries_outside_the_sample(spark, n
     assert search.recall >= 0.96 and search.reach < widest
 
 
+def test_crowded_windows_bring_more_curves_and_fewer_comparisons(spark, monkeypatch):
+    matrix = np.random.default_rng(1).normal(size=(4000, 32))
+    vectors = vectors_of(spark, *enumerate(matrix.tolist()))
+    asking = vectors.where("vec_id % 8 = 0")
+    few = nearest_neighbours(vectors, asking, sample_rows=200)
+    monkeypatch.setattr(neighbours, "WINDOWS_PER_ROW", 1)
+    many = nearest_neighbours(vectors, asking, sample_rows=200, max_curves=32)
+    assert (few.curves, many.curves) == (8, 32)
+    assert many.curves * many.reach < 0.7 * few.curves * few.reach
+    assert recall(rows_of(many.neighbours), matrix, range(0, 4000, 8)) >= 0.9
+
+
 def test_ties_in_a_large_group_of_copies_go_to_the_smallest_ids(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 30)
     vectors = vectors_of(spark, *((number, [0.1, 0.7, 0.3]) for number in range(1000)))
