@@ -1,14 +1,21 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. All of it is Spark SQL.
 
-A line is normalised to its words in lower case, without numbers. Its 128-bit SimHash over
-those words is cut into blocks. By the pigeonhole principle, fingerprints that differ in fewer
-bits than there are blocks agree in a whole block, and somewhat more distant ones often do.
-Lines that agree in a block are linked if their edit similarity, counted in words as by Lee et al.
-("Deduplicating training data makes language models better", 2022), is high enough.
+A line is normalised to its words in lower case, without numbers. Two lines are linked if their
+edit similarity, counted in words as by Lee et al. ("Deduplicating training data makes language
+models better", 2022), is high enough. They meet by the pigeonhole principle, in two ways:
+
+1. A line's 128-bit SimHash is cut into blocks. Fingerprints that differ in fewer bits than there
+   are blocks agree in a whole block. But a few edits can flip any number of bits.
+2. So the words are cut into blocks too, one more than the line allows edits. One of those stands
+   unchanged in every similar line that isn't longer (Li et al., "Pass-Join", 2011).
+
+The groups are therefore those that comparing all pairs would give, up to collisions of hashes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +26,12 @@ from reelmill.operators.joins import salted_join
 from reelmill.session import release
 
 # Unrelated lines differ in about 64 bits, and lines that share 90% of their words in about 18.
+# Lines that differ in more are compared only if they share a block of words.
 MAX_DIFFERING_BITS = 28
 # The places of up to this many lines, 32 MB, are broadcast. For more, the texts are shuffled.
 MAX_BROADCAST_LINES = 1_000_000
+# Blocks of words are looked up in this many waves, each of which needs only its share of the disk.
+WAVES = 4
 
 _WORDS = r"regexp_extract_all(lower(line), r'[\p{L}\p{M}]+', 0)"
 # Each word hashed to one of the million supplementary characters, for levenshtein to count words.
@@ -29,12 +39,16 @@ _SYMBOL = "lpad(hex(65536 + pmod(xxhash64(word), 1048576)), 8, '0')"
 _SYMBOLS = f"decode(unhex(array_join(transform({_WORDS}, word -> {_SYMBOL}), '')), 'UTF-32')"
 _HALVES = ("high", "low")
 _LINE_KEY = ["hash", "length", *_HALVES]
+_PLACE = ("node", "length", "at")
 # One addition counts the votes for many bits: first those of seven words in lanes of 4 bits, then
 # those of the whole line in lanes of 16 bits, which hold up to _MAX_VOTES each.
 _WORDS_PER_ROW = 7
 _NARROW_LANES = 0x1111_1111_1111_1111
 _LANES = 0x0001_0001_0001_0001
 _MAX_VOTES = 2**14 - 1
+# Wider blocks would keep hardly more unrelated lines apart.
+_MAX_BLOCK_WIDTH = 8
+_MILLION = 1_000_000
 
 
 def dedupe_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6) -> DataFrame:
@@ -69,8 +83,8 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6
     Args:
         min_similarity: One minus the number of words to insert, delete or replace, as a share of
             the longer line's words, must reach this.
-        blocks: An even number from 2 to 32. More blocks find lines that share fewer words, but
-            are shorter and bring more unrelated lines together. Beyond a billion lines, take 4.
+        blocks: Of the SimHash, an even number from 2 to 32. It doesn't affect the result. More
+            blocks bring more unrelated lines together. Beyond a billion lines, take 4.
     """
     return _repeats(one_text_per_id(docs), min_similarity, blocks)
 
@@ -153,49 +167,101 @@ def _repeats(texts: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
 def _similar_groups(
     texts: DataFrame, lines: DataFrame, min_similarity: float, blocks: int
 ) -> DataFrame:
-    def allowed_edits(one: str, other: str) -> str:
-        return f"int(greatest({one}, {other}) * {round((1 - min_similarity) * 1e6)}L div 1000000)"
-
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = ends_of(pairs).join(lines, "node").select("node", "tile", "first.*")
-        fetched.append(_symbols_at(texts, wanted))
+        fetched.append(_lines_at(texts, wanted, "node", "tile", f"{_SYMBOLS} AS symbols"))
         both = with_ends(pairs, fetched[-1], "symbols")
-        allowed = allowed_edits("length(one)", "length(other)")
+        allowed = _share("greatest(length(one), length(other))", edit_rate)
         return both.where(f"levenshtein(one, other, {allowed}) >= 0").select("a", "b")
 
+    edit_rate = round((1 - min_similarity) * _MILLION)
+    # A line so short that even its longest possible partner allows no edit has only exact copies.
+    linkable = lines.where(f"{_share(f'ceil(length / {min_similarity}D)', edit_rate)} > 0")
+    units = f"transform({_WORDS}, word -> hash(word)) AS units"
+    sequences = _lines_at(texts, linkable.select("node", "first.*"), "node", units)
+    waves = [_shared_blocks(sequences, edit_rate, wave) for wave in range(WAVES)]
+    release(sequences)
+    sharing = store(_block_members(waves))
+    release(*waves)
+    members = _fingerprint_members(linkable, blocks).union(sharing)
+
+    # Edits must make up for a block's shift, and then for the remaining difference in length.
+    edits = _share("greatest(one.length, other.length)", edit_rate)
+    plausible = (
+        f"bit_count(one.high ^ other.high) + bit_count(one.low ^ other.low) <= {MAX_DIFFERING_BITS}"
+        f" AND abs(one.length - other.length) <= {edits}"
+        f" AND 2 * (one.first_at - other.last_at) + other.length - one.length <= {edits}"
+        f" AND 2 * (other.first_at - one.last_at) + one.length - other.length <= {edits}"
+    )
+    fetched: list[DataFrame] = []
+    groups = linked_groups(members, plausible, verify, few=8)
+    release(sharing, *fetched)
+    return groups
+
+
+def _share(length: str, per_million: int) -> str:
+    return f"int({length} * {per_million}L div {_MILLION})"
+
+
+def _fingerprint_members(lines: DataFrame, blocks: int) -> DataFrame:
     bits = 128 // blocks
     keys = ", ".join(
         f"xxhash64('{half}{place}', shiftleft(shiftright({half}, {place * bits}), {64 - bits}))"
         for half in _HALVES
         for place in range(blocks // 2)
     )
-    # A line so short that even its longest possible partner allows no edit has only exact copies.
-    linkable = f"{allowed_edits('length', f'ceil(length / {min_similarity}D)')} > 0"
-    members = lines.where(linkable).selectExpr(
-        f"explode(array({keys})) AS bucket", "struct(copies, node, length, high, low) AS item"
+    item = "struct(copies, node, length, high, low, 0 AS first_at, 0 AS last_at)"
+    return lines.selectExpr(f"explode(array({keys})) AS bucket", f"{item} AS item")
+
+
+def _block_members(waves: list[DataFrame]) -> DataFrame:
+    """Each line once per shared block. Fingerprints are blank, so that they rule out no pair."""
+    places = reduce(DataFrame.union, waves).groupBy("bucket", "node", "length")
+    spans = places.agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    item = "struct(0L AS copies, node, length, 0L AS high, 0L AS low, first_at, last_at)"
+    return spans.selectExpr("bucket", f"{item} AS item")
+
+
+def _shared_blocks(sequences: DataFrame, edit_rate: int, wave: int) -> DataFrame:
+    """Where each block of this wave stands in the ``units`` of all lines, unless it does only once.
+
+    A line's blocks follow each other from its start, and may overhang either end. Some unchanged
+    block has as many edits as blocks before it, so that too few are left to shift it further on
+    than ``width`` places per allowed edit. Later places needn't be looked at.
+    """
+    width = max(1, min((_MILLION - 1) // max(edit_rate, 1), _MAX_BLOCK_WIDTH))
+    units = ", ".join(f"get(units, at + {n - (width - 1) // 2})" for n in range(width))
+    starts = f"sequence(0, {_share('size(units)', width * edit_rate)})"
+    windows = (
+        sequences.selectExpr("node", "units", f"explode({starts}) AS at")
+        .selectExpr(f"xxhash64({units}) AS bucket", "node", "size(units) AS length", "at")
+        .where(f"pmod(bucket, {WAVES}) = {wave}")
     )
-    plausible = (
-        f"bit_count(one.high ^ other.high) + bit_count(one.low ^ other.low) <= {MAX_DIFFERING_BITS}"
-        f" AND abs(one.length - other.length) <= {allowed_edits('one.length', 'other.length')}"
+    owners = store(
+        windows.where(f"at % {width} = 0")
+        .groupBy("bucket")
+        .agg(*(F.expr(f"if(count(*) = 1, max({name}), NULL) AS sole_{name}") for name in _PLACE))
     )
-    fetched: list[DataFrame] = []
-    groups = linked_groups(members, plausible, verify, few=8)
-    release(*fetched)
-    return groups
+    # Several owners of a block find themselves. A sole one is brought in by the lines that find it.
+    found = windows.join(owners, "bucket").where("NOT node <=> sole_node")
+    sole = F.struct(*(F.col(f"sole_{name}").alias(name) for name in _PLACE))
+    both = found.select("bucket", F.inline(F.array(F.struct(*_PLACE), sole)))
+    shared = store(both.where("node IS NOT NULL"))
+    release(owners)
+    return shared
 
 
-def _symbols_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The ``symbols`` of the line that each ``node`` and ``tile`` has its place at."""
+def _lines_at(texts: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
+    """Expressions over each row of ``places`` and the ``line`` at its id and line number."""
     places = store(places)
-    by_doc = places.groupBy("doc_id").agg(
-        F.expr("collect_list(struct(line_no, node, tile)) wanted")
-    )
+    wanted = F.collect_list(F.struct(*places.drop("doc_id").columns))
+    by_doc = places.groupBy("doc_id").agg(wanted.alias("wanted"))
     found = store(
         texts.join(_sent_if_few(by_doc, places), "doc_id")
         .selectExpr(r"split(text, '\n') AS lines", "wanted")
         .selectExpr("lines", "inline(wanted)")
         .withColumn("line", F.expr("lines[line_no]"))
-        .selectExpr("node", "tile", f"{_SYMBOLS} AS symbols")
+        .selectExpr(*columns)
     )
     release(places)
     return found

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
@@ -50,6 +51,44 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert rows_of(repeated_lines(docs, min_similarity=0.85, blocks=16)) == sorted(expected)
 
 
+def reworded(words: list[str], edits: int, draw: random.Random) -> str:
+    """``words`` after some insertions, deletions and replacements."""
+    words = list(words)
+    for _ in range(edits):
+        dropped, added = draw.choice([(0, 1), (1, 0), (1, 1)])
+        place = draw.randint(0, len(words) - dropped)
+        words[place : place + dropped] = prose(added, draw.getrandbits(32)).split()
+    return " ".join(words)
+
+
+def similar(one, other, percent: int) -> bool:
+    allowed = (100 - percent) * max(len(one), len(other)) // 100
+    return len(set(one) - set(other)) <= allowed and edit_distance(one, other) <= allowed
+
+
+def repeats_by_all_pairs(lines: list[str], linked) -> list[tuple]:
+    """The rows of ``repeated_lines`` for one document per line."""
+    ids = range(len(lines))
+    links = ((a, b) for a, b in combinations(ids, 2) if linked(lines[a], lines[b]))
+    groups = components(ids, links)
+    return [(n, 0, (min(groups[n]), 0)) for n in ids if n != min(groups[n])]
+
+
+@pytest.mark.parametrize(("percent", "options"), [(80, {}), (60, {"min_similarity": 0.6})])
+def test_edit_similarity_alone_decides_which_lines_repeat(spark, percent, options):
+    draw, lines = random.Random(1), []
+    for seed, length in enumerate([*range(5, 32), 50, 80] * 6):
+        words = prose(length, seed).split()
+        if seed % 7 == 0:
+            words = draw.choices(words[:2], k=length)
+        allowed = length * (100 - percent) // 100
+        lines += [reworded(words, edits, draw) for edits in (0, allowed, allowed + 1)]
+    draw.shuffle(lines)
+    expected = repeats_by_all_pairs(lines, lambda a, b: similar(a.split(), b.split(), percent))
+    assert len(lines) / 3 <= len(expected) < len(lines) * 0.6
+    assert rows_of(repeated_lines(documents(spark, *enumerate(lines)), **options)) == expected
+
+
 def test_texts_lose_only_their_repeats_and_no_step_runs_python(spark, monkeypatch):
     plans = []
 
