@@ -10,6 +10,8 @@ models better", 2022), is high enough. They meet by the pigeonhole principle, in
    unchanged in every similar line that isn't longer (Li et al., "Pass-Join", 2011).
 
 The groups are therefore those that comparing all pairs would give, up to collisions of hashes.
+Two lines that both have too few words to allow an edit are cut and compared by their characters.
+A line without letters repeats only lines of exactly the same text.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ _WORDS = r"regexp_extract_all(lower(line), r'[\p{L}\p{M}]+', 0)"
 # Each word hashed to one of the million supplementary characters, for levenshtein to count words.
 _SYMBOL = "lpad(hex(65536 + pmod(xxhash64(word), 1048576)), 8, '0')"
 _SYMBOLS = f"decode(unhex(array_join(transform({_WORDS}, word -> {_SYMBOL}), '')), 'UTF-32')"
+_LETTERS = f"array_join({_WORDS}, ' ')"
 _HALVES = ("high", "low")
 _LINE_KEY = ["hash", "length", *_HALVES]
 _PLACE = ("node", "length", "at")
@@ -55,7 +58,7 @@ def dedupe_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6)
     """Each ``doc_id`` with its remaining ``text``, its ``n_lines`` before, and ``n_removed``.
 
     Of each connected group of lines, the first occurrence by id and line number stays.
-    Lines end at line feeds. Those without letters always stay, and so do the line
+    Lines end at line feeds. Blank ones always stay, and so do the line
     feeds between lines that stay. See :func:`repeated_lines` for the parameters.
 
     A null text counts as empty, which is one line. Rows that share an id are one document, with
@@ -82,7 +85,8 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6
 
     Args:
         min_similarity: One minus the number of words to insert, delete or replace, as a share of
-            the longer line's words, must reach this.
+            the longer line's words, must reach this. Where that allows no edit, as for up to four
+            words by default, the characters of the normalised lines are counted instead.
         blocks: Of the SimHash, an even number from 2 to 32. It doesn't affect the result. More
             blocks bring more unrelated lines together. Beyond a billion lines, take 4.
     """
@@ -90,8 +94,13 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
-    """Each line that has words: where it stands, its hash and length, and its SimHash's halves."""
-    worded = _lines(texts).selectExpr("doc_id", "line_no", f"{_WORDS} AS words")
+    """Each line that isn't blank: where it stands, its hash and length, and its SimHash's halves.
+
+    A line without letters counts as one word.
+    """
+    words = r"if(size(found) = 0 AND line RLIKE r'(?U)\S', array(line), found) AS words"
+    searched = _lines(texts).selectExpr("*", f"{_WORDS} AS found")
+    worded = searched.selectExpr("doc_id", "line_no", words)
     # The words of a line that could overflow a lane are hashed into as many features as fit.
     feature = f"if(size(words) > {_MAX_VOTES}, pmod(xxhash64(word), {_MAX_VOTES}), xxhash64(word))"
     line = ["doc_id", "line_no", "hash", "length"]
@@ -167,23 +176,31 @@ def _repeats(texts: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
 def _similar_groups(
     texts: DataFrame, lines: DataFrame, min_similarity: float, blocks: int
 ) -> DataFrame:
+    def similar(form: str) -> str:
+        allowed = _share(f"greatest(length(one.{form}), length(other.{form}))", edit_rate)
+        return f"(one.{form} <> '' AND levenshtein(one.{form}, other.{form}, {allowed}) >= 0)"
+
     def verify(pairs: DataFrame) -> DataFrame:
-        wanted = ends_of(pairs).join(lines, "node").select("node", "tile", "first.*")
-        fetched.append(_lines_at(texts, wanted, "node", "tile", f"{_SYMBOLS} AS symbols"))
-        both = with_ends(pairs, fetched[-1], "symbols")
-        allowed = _share("greatest(length(one), length(other))", edit_rate)
-        return both.where(f"levenshtein(one, other, {allowed}) >= 0").select("a", "b")
+        wanted = ends_of(pairs).join(lines, "node").select("node", "tile", "length", "first.*")
+        forms = f"struct({_SYMBOLS} AS symbols, if({few_words}, {_LETTERS}, NULL) AS letters)"
+        fetched.append(_lines_at(texts, wanted, "node", "tile", f"{forms} AS forms"))
+        both = with_ends(pairs, fetched[-1], "forms")
+        return both.where(f"{similar('symbols')} OR {similar('letters')}").select("a", "b")
 
     edit_rate = round((1 - min_similarity) * _MILLION)
+    few_words = f"{_share('length', edit_rate)} = 0"
     # A line so short that even its longest possible partner allows no edit has only exact copies.
-    linkable = lines.where(f"{_share(f'ceil(length / {min_similarity}D)', edit_rate)} > 0")
-    units = f"transform({_WORDS}, word -> hash(word)) AS units"
-    sequences = _lines_at(texts, linkable.select("node", "first.*"), "node", units)
+    linkable = f"{_share(f'ceil(length / {min_similarity}D)', edit_rate)} > 0"
+    characters = f"regexp_extract_all(if({few_words}, {_LETTERS}, ''), '.', 0)"
+    hashes = ", ".join(f"transform({units}, unit -> hash(unit))" for units in (_WORDS, characters))
+    places = lines.select("node", "length", "first.*")
+    hashed = _lines_at(texts, places, "node", f"explode(array({hashes})) AS units")
+    sequences = hashed.withColumn("length", F.size("units")).where(linkable)
     waves = [_shared_blocks(sequences, edit_rate, wave) for wave in range(WAVES)]
-    release(sequences)
+    release(hashed)
     sharing = store(_block_members(waves))
     release(*waves)
-    members = _fingerprint_members(linkable, blocks).union(sharing)
+    members = _fingerprint_members(lines.where(linkable), blocks).union(sharing)
 
     # Edits must make up for a block's shift, and then for the remaining difference in length.
     edits = _share("greatest(one.length, other.length)", edit_rate)

@@ -89,6 +89,29 @@ def test_edit_similarity_alone_decides_which_lines_repeat(spark, percent, option
     assert rows_of(repeated_lines(documents(spark, *enumerate(lines)), **options)) == expected
 
 
+def test_lines_of_few_words_are_compared_by_their_characters(spark):
+    # Made up for the test, typos included.
+    lines = ["all rights reserved", "all rihgts reserved", "all rights", "cat", "cut"]
+    lines += ["今日は天気が良いので公園へ行きます", "今日は天気が悪いので公園へ行きます", "明日は雨です"]
+    draw = random.Random(2)
+    drawn = ("".join(draw.choices("abé ", k=draw.randint(4, 16))).split() for _ in range(400))
+    lines += [" ".join(words) for words in drawn if 0 < len(words) < 5]
+    expected = repeats_by_all_pairs(lines, lambda a, b: similar(a, b, 80))
+    assert [doc for doc, _, _ in expected if doc < 8] == [1, 6]
+    assert rows_of(repeated_lines(documents(spark, *enumerate(lines)))) == expected
+
+
+def test_lines_without_letters_repeat_only_exactly_and_blank_ones_stay(spark):
+    # The dates and phone numbers are made up for the test.
+    first, blank = "2020-01-31\n+1 555 0100", "\n \t\r\n\u3000"
+    others = "2020-01-30\n+1 555 0101"
+    docs = documents(spark, (1, f"{first}\n{blank}"), (2, f"{first}\n{blank}\n{others}"))
+    assert rows_of(dedupe_lines(docs)) == [
+        (1, f"{first}\n{blank}", 5, 0),
+        (2, f"{blank}\n{others}", 7, 2),
+    ]
+
+
 def test_texts_lose_only_their_repeats_and_no_step_runs_python(spark, monkeypatch):
     plans = []
 
@@ -115,7 +138,7 @@ def test_texts_lose_only_their_repeats_and_no_step_runs_python(spark, monkeypatc
     assert rows_of(dedupe_lines(docs)) == [
         (None, "own line", 1, 0),
         (1, f"Page 1 of 20\n\n---\n{paragraph}\nown line", 6, 1),
-        (2, f"\n---\n{backwards}\n", 6, 2),
+        (2, f"\n{backwards}\n", 6, 3),
         (3, "", 1, 0),
         (4, "", 1, 0),
         (5, "five", 2, 1),
