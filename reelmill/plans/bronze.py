@@ -174,12 +174,12 @@ def _runs(table: Table) -> list[int]:
 
 
 def _ingest(warehouse: Warehouse, table: Table, files: InputFiles, fields: Sequence[str]) -> None:
+    paths = files.paths()
     if warehouse.adds_to(table):
-        ingest_unknown(warehouse, table, files, files.paths(), fields)
+        ingest_unknown(warehouse, table, files, paths, fields)
     else:
-        paths = materialize(files.paths())
         _load(warehouse, table, files, paths, fields)
-        release(paths)
+    release(paths)
 
 
 def _load(

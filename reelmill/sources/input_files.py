@@ -11,7 +11,7 @@ import posixpath
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.executors import Batches, map_batches
 from reelmill.functions.names import sql_string
-from reelmill.session import task_count
+from reelmill.session import materialize, release, task_count
 from reelmill.sources import folders
 
 # The lineage of a record: its file, and its place there after the header.
@@ -32,6 +32,7 @@ UNFINISHED = "._COPYING_"
 # What file systems and their tools leave beside the data.
 _BOOKKEEPING = rf"(^|/)(_temporary/|(_SUCCESS|\.DS_Store|\.[^/]*\.crc)$)|\{UNFINISHED}$"
 
+_ENTRY = f"{SOURCE_FILE} string, is_folder boolean"
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -69,14 +70,12 @@ class InputFiles:
         return cls(spark, _existing(spark, root), tuple(f"{prefix}{y}" for y in years), accepted)
 
     def paths(self) -> DataFrame:
-        """The ``_sourceFile`` of every non-empty file. No file is opened."""
-        tasks = self.spark.range(len(self.starts), numPartitions=max(len(self.starts), 1))
-        listing = partial(_listing, self.root, self.starts)
-        return self._chosen(map_batches(tasks, listing, f"{SOURCE_FILE} string"))
+        """The ``_sourceFile`` of every non-empty file, materialized. No file is opened."""
+        return self._listed("true")
 
     def hidden_paths(self) -> DataFrame:
         """Those of :meth:`paths` that :meth:`arriving_paths` can't see because of their names."""
-        return self.paths().where(f"rlike({SOURCE_FILE}, '(^|/)[._]')")
+        return self._listed(f"rlike({SOURCE_FILE}, '(^|/)[._]')")
 
     def arriving_paths(self) -> DataFrame:
         """Like :meth:`paths`, but as Spark's stream of the files and folders that appear.
@@ -96,6 +95,21 @@ class InputFiles:
         relative = f"substr({absolute}, {root_length + 2}) AS {SOURCE_FILE}"
         return self._chosen(files.selectExpr(relative))
 
+    def _listed(self, condition: str) -> DataFrame:
+        """Walk the tree level by level, with each level's folders dealt out over the tasks."""
+        starts = f"CAST(array({', '.join(map(sql_string, self.starts))}) AS array<string>)"
+        waiting = self.spark.range(1, numPartitions=1).selectExpr(f"explode({starts})")
+        count, levels = len(self.starts), []
+        while count or not levels:
+            dealt = waiting.repartition(max(1, min(count, task_count(self.spark))))
+            levels.append(materialize(map_batches(dealt, partial(_listing, self.root), _ENTRY)))
+            waiting = levels[-1].where("is_folder").select(SOURCE_FILE)
+            count = waiting.count()
+        files = reduce(DataFrame.union, levels).where("NOT is_folder").select(SOURCE_FILE)
+        paths = materialize(self._chosen(files).where(condition))
+        release(*levels)
+        return paths
+
     def _chosen(self, paths: DataFrame) -> DataFrame:
         accepted, left_out = sql_string(self.accepted), sql_string(_BOOKKEEPING)
         return paths.where(f"{SOURCE_FILE} RLIKE {accepted} AND {SOURCE_FILE} NOT RLIKE {left_out}")
@@ -114,17 +128,18 @@ def open_input(root: str, path: str) -> pa.NativeFile:
     return system.open_input_stream(f"{folder}/{path}")
 
 
-def _listing(root: str, starts: tuple[str, ...], batches: Batches) -> Iterator[pa.RecordBatch]:
+def _listing(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The folders and non-empty files directly in each path. A file stands for itself."""
     system, folder = arrow_location(root)
-    own = [f"{folder}/{starts[n]}".rstrip("/") for batch in batches for n in batch[0].to_pylist()]
-    entries, waiting = system.get_file_info(own), []
-    while True:
-        paths = [entry.path[len(folder) + 1 :] for entry in entries if entry.is_file and entry.size]
-        yield pa.record_batch({SOURCE_FILE: pa.array(paths, pa.string())})
-        waiting += [entry.path for entry in entries if entry.type == FileType.Directory]
-        if not waiting:
-            return
-        entries = system.get_file_info(FileSelector(waiting.pop()))
+    for batch in batches:
+        own = [f"{folder}/{path}".rstrip("/") for path in batch[0].to_pylist()]
+        for start in system.get_file_info(own):
+            is_folder = start.type == FileType.Directory
+            entries = system.get_file_info(FileSelector(start.path)) if is_folder else [start]
+            kept = [e for e in entries if e.type == FileType.Directory or (e.is_file and e.size)]
+            paths = pa.array([entry.path[len(folder) + 1 :] for entry in kept], pa.string())
+            flags = pa.array([not entry.is_file for entry in kept], pa.bool_())
+            yield pa.record_batch({SOURCE_FILE: paths, "is_folder": flags})
 
 
 def _existing(spark: SparkSession, path: str | None) -> str:

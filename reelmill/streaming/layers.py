@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.operators.columns import present
 from reelmill.plans import bronze, gold, silver
-from reelmill.session import run_together
+from reelmill.session import release, run_together
 from reelmill.streaming.runtime import StreamOptions
 from reelmill.warehouse import Warehouse
 
@@ -29,7 +29,9 @@ def start_rating_files_to_bronze(warehouse: Warehouse, options: StreamOptions) -
             paths = paths.union(files.hidden_paths()).distinct()
         bronze.ingest_unknown(warehouse, table, files, paths, bronze.RATING_FIELDS)
 
-    bronze.ingest_unknown(warehouse, table, files, files.hidden_paths(), bronze.RATING_FIELDS)
+    hidden = files.hidden_paths()
+    bronze.ingest_unknown(warehouse, table, files, hidden, bronze.RATING_FIELDS)
+    release(hidden)
     return options.start(files.arriving_paths(), load)
 
 

@@ -11,7 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelmill.sources import csv_files
+from reelmill.executors import map_batches
+from reelmill.sources import csv_files, input_files
 from reelmill.sources.csv_files import CsvFiles
 from reelmill.sources.deliveries import load
 from reelmill.sources.input_files import RECORD_NUMBER, SOURCE_FILE, InputFiles
@@ -127,6 +128,21 @@ def test_only_csv_files_directly_in_the_chosen_years_are_listed(spark, tmp_path)
     assert InputFiles.yearly(spark, root, "ratings", [2030]).paths().isEmpty()
 
 
+def test_the_folders_below_one_start_are_listed_by_several_tasks(spark, tmp_path, monkeypatch):
+    shares = []
+
+    def recording(rows, function, schema):
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        shares.extend(count for _, count in tasks.collect())
+        return map_batches(rows, function, schema)
+
+    monkeypatch.setattr(input_files, "map_batches", recording)
+    wanted = ["a.csv", "all/_late/10:30/.b.csv", *(f"all/{n}/a.csv" for n in range(11))]
+    root = write_files(tmp_path, {**dict.fromkeys(wanted, "title\nMill"), "all/empty.csv": ""})
+    assert rows_of(InputFiles.everything(spark, root).paths()) == sorted(zip(wanted))
+    assert sum(shares) == 15 and max(shares) <= 6
+
+
 def test_a_single_file_can_be_the_input(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "title\nMill", "b.csv": "title\nWeir"})
     assert rows_of(scanned(spark, f"{folder}/a.csv").table()) == [("Mill", "a.csv", 1)]
