@@ -1,23 +1,34 @@
 """Suggest certifications and genres from the words of a listing, by naive Bayes.
 
 The model is a table of how often each term comes with each label, and predicting is a join to it.
-It holds only the pairs that occur, so neither labels nor terms need a limit.
+It holds only the pairs that occur, so neither labels nor terms need a limit. Rows are scored in
+blocks, and a term's labels travel once to each block that uses it, not to each row.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.executors import map_blocks
 from reelmill.functions.parsing import first_number
 from reelmill.functions.text import list_items, words
 from reelmill.learning import holdout
+from reelmill.llm.batches import bounds_of, portions, ranges, row_numbers
 from reelmill.operators.joins import salted_join
 from reelmill.plans.silver import FILM_KEY
-from reelmill.session import materialize, release, spread
+from reelmill.session import materialize, release
 
 SMOOTHING = 0.3
 MINUTES_PER_LENGTH_CLASS = 15
+TERMS_PER_BLOCK = 250_000
+# A block is scored in portions of about this many pairs of a term and a label.
+_PAIRS_AT_ONCE = 2**17
 
 
 def suggest_certifications(movies: DataFrame) -> DataFrame:
@@ -88,20 +99,53 @@ def _term_model(training: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _likeliest(examples: DataFrame, model: DataFrame, vocabulary: int) -> DataFrame:
-    """Each example's ``answer``. A term's labels travel as one array, unpacked where it arrives."""
-    terms = examples.select("example", F.explode("terms").alias("term"))
-    known = salted_join(terms, model, ["term"], "uses", ["example"]).select("example", "evidence")
-    unseen = f"log({SMOOTHING}D / (total + {SMOOTHING * vocabulary}D))"
-    return (
-        spread(known, "example")
-        .selectExpr("*", "count(*) OVER (PARTITION BY example) AS known")
-        .selectExpr("example", "known", "inline(evidence)")
-        .groupBy("example", "known", "label", "rows", "total")
-        .agg(F.expr(f"log(rows) + known * {unseen} + sum(gain) AS score"))
-        .groupBy("example")
-        .agg(F.expr("min(struct(-float(score), label)).label AS answer"))
+    """The ``answer`` of each example that has a term of the model."""
+    (size,) = examples.agg(F.sum(F.size("terms"))).first()
+    blocks = math.ceil((size or 1) / TERMS_PER_BLOCK)
+    block = f"pmod(xxhash64(example), {blocks}) AS block"
+    placed = examples.where("size(terms) > 0").selectExpr(block, "example", "terms")
+    used = placed.select("block", F.explode("terms").alias("term")).distinct()
+    known = used.join(model, "term").select("block", "term", "evidence")
+    return map_blocks(
+        placed,
+        known,
+        lambda rows, terms: _answers(rows, terms, vocabulary),
+        "example long, answer string",
     )
 
 
+def _answers(examples: pa.Table, model: pa.Table, vocabulary: int) -> pa.Table:
+    """Score one block. Of labels that tie in single precision, the smallest wins."""
+    if not model.num_rows:
+        return pa.schema({"example": pa.int64(), "answer": pa.string()}).empty_table()
+    evidence, lists = model["evidence"].combine_chunks(), examples["terms"].combine_chunks()
+    pairs = pa.Table.from_struct_array(evidence.flatten())
+    labels = pairs.group_by(["label", "rows", "total"]).aggregate([]).sort_by("label")
+    prior = np.log(labels["rows"].to_numpy())
+    unseen = np.log(SMOOTHING / (labels["total"].to_numpy() + SMOOTHING * vocabulary))
+    label, gain = pc.index_in(pairs["label"], labels["label"]).to_numpy(), pairs["gain"].to_numpy()
+    widths = evidence.value_lengths().to_numpy()
+    starts = bounds_of(widths)
+
+    found = pc.index_in(lists.flatten(), model["term"])
+    terms = found.drop_null().to_numpy()
+    owners = pc.list_parent_indices(lists).filter(found.is_valid()).to_numpy()
+    known = np.bincount(owners, minlength=len(lists))
+    term_bounds = bounds_of(known)
+    pair_counts = np.diff(bounds_of(widths[terms])[term_bounds])
+
+    best = np.zeros(len(lists), np.int64)
+    for rows in portions(bounds_of(pair_counts + len(labels)), _PAIRS_AT_ONCE):
+        own = terms[term_bounds[rows.start] : term_bounds[rows.stop]]
+        places, _ = ranges(starts[own], widths[own])
+        cells = row_numbers(bounds_of(pair_counts[rows])) * len(labels) + label[places]
+        size = (rows.stop - rows.start) * len(labels)
+        gains = np.bincount(cells, gain[places], size).reshape(-1, len(labels))
+        scores = (prior + known[rows, None] * unseen + gains).astype(np.float32)
+        best[rows] = np.where(gains > 0, scores, -np.inf).argmax(axis=1)
+    answers = pa.table({"example": examples["example"], "answer": labels["label"].take(best)})
+    return answers.filter(known > 0)
+
+
 def _prefixed(prefix: str, items: Column) -> Column:
     return F.transform(items, lambda item: F.concat(F.lit(prefix), item))

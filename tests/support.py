@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmill.definitions import definition
-from reelmill.session import shared_folder
+from reelmill.session import session_options, shared_folder
 from reelmill.sources import folders
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -94,6 +94,20 @@ def shuffled_rows(frame: DataFrame) -> int:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many bytes ``job`` sends through shuffles where no table is small enough to broadcast."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        job()
+    return so_far() - before
+
+
 def working_folders(spark: SparkSession) -> set[str]:
     """The names of the materialized steps that are in shared storage now."""
     names = folders.children(spark, shared_folder(spark, "any").rpartition("/")[0])

@@ -14,7 +14,7 @@ from reelmill.learning.holdout import Evaluation
 from reelmill.plans import views
 from reelmill.session import materialize
 from reelmill.sources.deliveries import load
-from tests.support import assert_same_rows, frame_of, rows_of, sql_rows
+from tests.support import assert_same_rows, frame_of, rows_of, shuffled_bytes, sql_rows
 
 
 def test_ratings_are_estimated_better_than_by_their_mean(spark, delivered):
@@ -73,6 +73,21 @@ def test_each_of_two_hundred_separable_genres_is_predicted(spark):
     assert (Evaluation.of(predictions).test_rows, Evaluation.of(predictions).model) == (200, 1)
 
 
+def test_the_labels_of_common_terms_are_not_sent_to_every_row(spark):
+    examples = spark.range(6000).selectExpr(
+        "id",
+        "'train' AS split",
+        "array(md5(string(id % 300))) AS labels",
+        "array('a', 'story', 'of', string(id % 300)) AS terms",
+    )
+
+    def predict() -> None:
+        guesses = text.classify(examples, "guess")
+        assert guesses.where("guess = md5(string(id % 300))").count() == 6000
+
+    assert shuffled_bytes(spark, predict) < 6000 * 500
+
+
 def test_a_theme_of_few_descriptions_gets_a_topic(spark):
     texts = ["a plain story"] * 2000 + ["a rare lighthouse keeper"] * 3
     titles = frame_of(spark, "rowId long, description string", *enumerate(texts))
