@@ -6,11 +6,12 @@ from itertools import count
 
 import pytest
 
+from reelmill.operators import joins
 from reelmill.operators.dedupe import highest
 from reelmill.sources import folders
 from reelmill.sources.merge import upsert
 from reelmill.sources.tables import SchemaMismatch
-from tests.support import failing, frame_of, rows_of
+from tests.support import failing, frame_of, rows_of, shuffled_bytes
 
 
 @pytest.fixture
@@ -65,6 +66,22 @@ def test_the_rows_written_follow_the_batch_and_not_the_table(spark, table, size)
     assert rows_of(table.read().groupBy("value").count()) == [(1, size - 100), (2, 101)]
 
 
+def test_the_bytes_shuffled_follow_the_batch_and_not_the_table(spark, table):
+    table.replace(spark.range(50_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    batch = spark.range(-5, 500, 5).selectExpr("id AS key", "'new' AS value")
+    for _ in range(2):
+        assert shuffled_bytes(spark, lambda: upsert(table, batch)) < 100_000
+    assert rows_of(table.read().where("value = 'new'")) == rows_of(batch)
+
+
+def test_keys_are_found_exactly_even_if_their_filter_is_full(spark, table, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    table.replace(spark.range(1000).selectExpr("id AS key", "1 AS value"))
+    upsert(table, spark.range(0, 1000, 3).selectExpr("id AS key", "2 AS value"))
+    found = table.rows_with_keys(spark.range(0, 2000, 2).toDF("key"))
+    assert rows_of(found) == [(key, 1 if key % 3 else 2) for key in range(0, 1000, 2)]
+
+
 def test_changes_survive_the_loss_of_the_catalog_and_compaction(spark, table):
     table.replace(frame_of(spark, "key int, value int", (None, 0), (1, 0), (2, 0), (3, 0)))
     gone = frame_of(spark, "key int", (None,), (1,), (2,))
