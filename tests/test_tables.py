@@ -10,7 +10,7 @@ import pytest
 from reelmill import Warehouse
 from reelmill.sources import folders, merge
 from reelmill.sources.tables import SchemaMismatch, Table
-from tests.support import failing, frame_of, rows_of
+from tests.support import failing, frame_of, rows_of, shuffled_bytes
 
 
 @pytest.fixture
@@ -158,3 +158,19 @@ def test_only_unseen_rows_are_appended(spark, table, monkeypatch, narrow_from):
         rows = frame_of(spark, "id int, year int", *((id, (id or 0) % 2) for id in ids))
         merge.append_unseen(table, rows, ["id"], "year")
     assert rows_of(table.read(), "id") == [(None,), (1,), (2,), (3,), (5,)]
+
+
+def test_rows_that_are_offered_again_are_not_shuffled(spark, table):
+    text = "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS text"
+    rows = spark.range(20_000).selectExpr("id", "int(id % 2) AS year", text)
+    merge.append_unseen(table, rows.where("id % 100 > 0"), ["id"], "year")
+    shuffled = shuffled_bytes(spark, lambda: merge.append_unseen(table, rows, ["id"], "year"))
+    assert shuffled < 20_000 * 64
+    assert rows_of(table.read(), *rows.columns) == rows_of(rows)
+
+
+def test_unseen_rows_too_many_to_mark_by_broadcast_are_appended(spark, table, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_MARKS", 0)
+    for offered in ([(1, 3), (1, 2), (None, 1)], [(1, 1), (None, 2), (2, None), (2, 5)]):
+        merge.append_unseen(table, frame_of(spark, "id int, year int", *offered), ["id"], "year")
+    assert rows_of(table.read()) == [(None, 1), (1, 2), (2, 5)]
