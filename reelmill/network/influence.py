@@ -2,38 +2,64 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.executors import map_blocks
+from reelmill.llm.batches import list_array, run_bounds, values_of
 from reelmill.network.graph import SHORT_CAST, CreditGraph, Troupes, iterate
 from reelmill.operators.joins import salted_join
+from reelmill.session import materialize, release
 
-_PERSON = ("node", "weight", "salts")
+CREDITS_PER_BLOCK = 250_000
+
+_MESSAGES = "block int, peer int, amounts array<double>"
+_CASTS = "block int, seats array<int>, sizes array<int>, copies array<long>"
+_PEOPLE = (
+    "block int, seats array<int>, nodes array<long>, weights array<long>, "
+    "peers array<int>, bounds array<long>"
+)
 
 
 def page_rank(graph: CreditGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank ``score`` of each linked ``node``; the scores add up to 1.
 
-    Everyone pays a share into each of their casts and receives all that was paid in there. To take
-    their own shares out again, everyone also has a cast to themselves that counts negatively. An
-    iteration is then two joins and two sums, whatever the size of the casts.
+    Everyone pays a share into each of their casts and receives what the others paid in there.
+    People and casts are dealt into blocks of a bounded size. Between a block of each kind, an
+    iteration sends one array each way, with a number for every person that they have in common.
+    Both ends know the order of those people, so no ids travel.
     """
     even = 1 / max(graph.linked_people, 1)
-    linked = graph.people.where("weight > 0")
-    alone = linked.selectExpr("-1 - node AS cast", "-movies AS copies", "0 AS salt", *_PERSON)
-    network = replace(graph, credits=graph.credits.select(*alone.columns).union(alone))
-    paid_in = F.expr("sum(score / weight) AS paid")
-    received = F.expr(f"{(1 - damping) * even:.17e} + {damping:.17e} * sum(paid * copies) AS score")
+    people, casts = _blocks(graph)
+
+    def scores_of(block: dict[str, np.ndarray], received: pa.Table) -> np.ndarray:
+        if not received.num_rows:
+            return np.full(len(block["nodes"]), even)
+        amounts, _ = values_of(received.sort_by("peer")["amounts"])
+        return (1 - damping) * even + damping * np.bincount(block["seats"], amounts)
+
+    def pay_in(layout: pa.Table, received: pa.Table) -> pa.Table:
+        block = _unpacked(layout)
+        shares = scores_of(block, received) / block["weights"]
+        return _messages(layout, block["peers"], shares[block["seats"]], block["bounds"])
 
-    def step(scores: DataFrame) -> DataFrame:
-        casts = network.credits_with(scores).groupBy("cast").agg(paid_in)
-        people = network.credits.join(casts, "cast").groupBy("node")
-        return people.agg(F.expr("max(salts) AS salts"), received)
+    def finish(layout: pa.Table, received: pa.Table) -> pa.Table:
+        block = _unpacked(layout)
+        return pa.table({"node": block["nodes"], "score": scores_of(block, received)})
 
-    start = linked.select("node", "salts", F.lit(even).alias("score"))
-    return iterate(start, step, iterations, store_every=4).drop("salts")
+    def step(received: DataFrame) -> DataFrame:
+        paid = map_blocks(people, received, pay_in, _MESSAGES)
+        return map_blocks(casts, paid, _pay_out, _MESSAGES)
+
+    nothing = people.selectExpr("block", "block AS peer", "array(0D) AS amounts").limit(0)
+    received = iterate(nothing, step, iterations, store_every=4)
+    scores = materialize(map_blocks(people, received, finish, "node long, score double"))
+    release(people, casts, received)
+    return scores
 
 
 def collaborator_counts(graph: CreditGraph, short_cast: int = SHORT_CAST) -> DataFrame:
@@ -68,6 +94,74 @@ def influence(graph: CreditGraph) -> DataFrame:
     return collaborator_counts(graph).join(page_rank(graph), "node").drop("node")
 
 
+def _blocks(graph: CreditGraph) -> tuple[DataFrame, DataFrame]:
+    """One row of arrays for each block of people, and for each block of casts."""
+    linked = graph.credits.where("size > 1")
+    blocks = max(1, math.ceil(linked.count() / CREDITS_PER_BLOCK))
+    of_node, of_cast = (f"int(pmod(xxhash64({key}), {blocks}))" for key in ("node", "cast"))
+    by_node, by_cast = f"{of_node} AS block", f"{of_cast} AS block"
+    weights = graph.people.where("weight > 0").selectExpr(by_node, "node", "weight")
+    routes = linked.selectExpr(by_node, f"{of_cast} AS peer", "node").distinct()
+    copies = linked.selectExpr(by_cast, "cast", "copies").distinct()
+    credits = linked.selectExpr(by_cast, f"{of_node} AS peer", "node", "cast")
+    return (
+        materialize(map_blocks(weights, routes, _lay_out_people, _PEOPLE)),
+        materialize(map_blocks(copies, credits, _lay_out_casts, _CASTS)),
+    )
+
+
+def _lay_out_people(people: pa.Table, routes: pa.Table) -> pa.Table:
+    """``seats`` says for each number in the block's messages which of its people it concerns."""
+    people, routes = people.sort_by("node"), _in_message_order(routes)
+    nodes, peers = people["node"].to_numpy(), routes["peer"].to_numpy()
+    seats = np.searchsorted(nodes, routes["node"].to_numpy()).astype(np.int32)
+    weights, bounds = people["weight"].to_numpy(), run_bounds(peers)
+    return _packed(
+        people, seats=seats, nodes=nodes, weights=weights, peers=peers[bounds[:-1]], bounds=bounds
+    )
+
+
+def _lay_out_casts(casts: pa.Table, credits: pa.Table) -> pa.Table:
+    """``seats`` says, cast by cast, where the members stand in the block's messages."""
+    credits = _in_message_order(credits)
+    nodes, ids = credits["node"].to_numpy(), credits["cast"].to_numpy()
+    seats = np.cumsum(np.diff(nodes, prepend=nodes[0]) != 0, dtype=np.int32)
+    order = np.argsort(ids, kind="stable")
+    sizes = np.diff(run_bounds(ids[order])).astype(np.int32)
+    copies = casts.sort_by("cast")["copies"].to_numpy()
+    return _packed(casts, seats=seats[order], sizes=sizes, copies=copies)
+
+
+def _pay_out(layout: pa.Table, paid: pa.Table) -> pa.Table:
+    """Answer each share with what the person's colleagues in this block of casts have paid in."""
+    block, paid = _unpacked(layout), paid.sort_by("peer")
+    shares, bounds = values_of(paid["amounts"])
+    own, cast = shares[block["seats"]], np.repeat(np.arange(len(block["sizes"])), block["sizes"])
+    from_others = (np.bincount(cast, own)[cast] - own) * block["copies"][cast]
+    amounts = np.bincount(block["seats"], from_others)
+    return _messages(layout, paid["peer"].to_numpy(), amounts, bounds)
+
+
+def _in_message_order(rows: pa.Table) -> pa.Table:
+    return rows.sort_by([("peer", "ascending"), ("node", "ascending")])
+
+
+def _messages(
+    sender: pa.Table, peers: np.ndarray, amounts: np.ndarray, bounds: np.ndarray
+) -> pa.Table:
+    own = pa.repeat(sender["block"][0], len(peers))
+    return pa.table({"block": peers, "peer": own, "amounts": list_array(amounts, bounds)})
+
+
+def _packed(rows: pa.Table, **arrays: np.ndarray) -> pa.Table:
+    lists = {name: list_array(values, [0, len(values)]) for name, values in arrays.items()}
+    return pa.table({"block": rows["block"][:1], **lists})
+
+
+def _unpacked(layout: pa.Table) -> dict[str, np.ndarray]:
+    return {name: values_of(layout[name])[0] for name in layout.column_names if name != "block"}
+
+
 def _met_away_from_home(own: DataFrame, credits: DataFrame, member: str) -> DataFrame:
     """Each ``member`` with each ``other`` in their ``own`` casts who isn't in their largest."""
     others = credits.select("cast", F.col(member).alias("other"))

@@ -11,11 +11,12 @@ import pytest
 from reelmill.network import distance, graph, queries
 from reelmill.network.communities import communities
 from reelmill.network.graph import CreditGraph
-from reelmill.network.influence import collaborator_counts, influence
+from reelmill.network.influence import collaborator_counts, influence, page_rank
 from tests.support import (
     assert_same_rows,
     frame_of,
     rows_of,
+    shuffled_bytes,
     shuffled_rows,
     sql_rows,
     working_folders,
@@ -107,6 +108,17 @@ def test_influence_with_salted_people(salted_graph, casts):
     assert_same_rows(influence(salted_graph).collect(), expected_influence(casts))
 
 
+def test_influence_over_many_blocks(salted_graph, casts, monkeypatch):
+    monkeypatch.setattr("reelmill.network.influence.CREDITS_PER_BLOCK", 10)
+    assert_same_rows(influence(salted_graph).collect(), expected_influence(casts))
+
+
+def test_an_iteration_of_page_rank_sends_few_bytes_per_credit(spark):
+    names = "array_join(transform(sequence(1, 5), n -> string(pmod(hash(id, n), 8000))), ',')"
+    network = CreditGraph.of(spark.range(6000).selectExpr("'' AS director", f"{names} AS cast"))
+    assert shuffled_bytes(spark, lambda: page_rank(network)) < 20 * 30_000 * 16
+
+
 def test_communities_with_salted_people_and_long_casts(salted_graph, casts):
     found = communities(salted_graph, iterations=3, short_cast=5)
     assert_same_rows(found.collect(), expected_communities(casts, iterations=3))
