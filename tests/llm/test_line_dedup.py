@@ -89,6 +89,36 @@ def test_edit_similarity_alone_decides_which_lines_repeat(spark, percent, option
     assert rows_of(repeated_lines(documents(spark, *enumerate(lines)), **options)) == expected
 
 
+def test_lines_that_share_only_a_common_phrase_are_not_compared(spark, monkeypatch):
+    compared = []
+
+    def counting(pairs):
+        compared.append(pairs.count())
+        return linking.ends_of(pairs)
+
+    monkeypatch.setattr(line_dedup, "ends_of", counting)
+    own = (prose(length, seed) for seed, length in enumerate([9, 200] * 150))
+    lines = [f"one of the {words}" for words in own]
+    lines += [edited(lines[0], 1, 1), edited(lines[1], 30, 1)]
+    found = rows_of(repeated_lines(documents(spark, *enumerate(lines))))
+    assert found == [(300, 0, (0, 0)), (301, 0, (1, 0))]
+    assert sum(compared) < len(lines)
+
+
+def test_no_link_is_lost_where_most_blocks_are_crowded(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_COUNT_EVERY", 1)
+    monkeypatch.setattr(line_dedup, "CROWD", 2)
+    draw, lines = random.Random(3), []
+    for seed, length in enumerate([*range(5, 45), 80] * 2):
+        words = prose(length, seed).split()
+        spoilt = draw.sample(range(0, length, 4), length // 5)
+        lines += [" ".join("x" if at in spoilt else word for at, word in enumerate(words))]
+        lines += [" ".join(word for at, word in enumerate(words) if at - 1 not in spoilt)]
+        lines += [reworded(words, edits, draw) for edits in (0, length // 5 + 1)]
+    expected = repeats_by_all_pairs(lines, lambda a, b: similar(a.split(), b.split(), 80))
+    assert rows_of(repeated_lines(documents(spark, *enumerate(lines)))) == expected
+
+
 def test_lines_of_few_words_are_compared_by_their_characters(spark):
     # Made up for the test, typos included.
     lines = ["all rights reserved", "all rihgts reserved", "all rights", "cat", "cut"]
