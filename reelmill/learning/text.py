@@ -19,9 +19,9 @@ from reelmill.executors import map_blocks
 from reelmill.functions.parsing import first_number
 from reelmill.functions.text import list_items, words
 from reelmill.learning import holdout
-from reelmill.llm.batches import bounds_of, portions, ranges, row_numbers
 from reelmill.operators.joins import salted_join
 from reelmill.plans.silver import FILM_KEY
+from reelmill.ragged import bounds_of, portions, ranges, row_numbers
 from reelmill.session import materialize, release
 
 SMOOTHING = 0.3

@@ -12,6 +12,33 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
+from reelmill.ragged import (
+    bounds_of,
+    list_array,
+    portions,
+    ranges,
+    row_numbers,
+    run_bounds,
+    values_of,
+)
+
+__all__ = [
+    "SLICE_BYTES",
+    "binary_array",
+    "bounds_of",
+    "bytes_of",
+    "distinct_per_row",
+    "list_array",
+    "portions",
+    "ranges",
+    "row_numbers",
+    "run_bounds",
+    "sorted_groups",
+    "take_rows",
+    "text_slices",
+    "values_of",
+]
+
 # Text is worked on in slices of about this size, which bounds the arrays derived from it.
 SLICE_BYTES = 2 * 2**20
 
@@ -28,14 +55,6 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, bounds.astype(np.int64) - bounds[0]
 
 
-def values_of(lists: pa.Array | pa.ChunkedArray, null: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The values and bounds of a column of number lists. A null list is empty."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-    return lists.flatten().fill_null(null).to_numpy(), bounds
-
-
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary column whose rows hold the raw bytes of ``values``."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
@@ -43,29 +62,6 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
-    """A list column."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-
-
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """The bounds of rows with the given lengths."""
-    bounds = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=bounds[1:])
-    return bounds
-
-
-def row_numbers(bounds: np.ndarray) -> np.ndarray:
-    """For each value, the number of its row."""
-    return np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The integers of all ranges ``[start, start + length)`` in turn, and their bounds."""
-    bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1]), bounds
-
-
 def take_rows(
     values: np.ndarray, bounds: np.ndarray, rows: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -75,13 +71,6 @@ def take_rows(
     return values.take(places), taken
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal neighbours."""
-    changes = np.ones(len(values) + 1, bool)
-    changes[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(changes)
-
-
 def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's different values in ascending order, and their bounds. Sorts in place."""
     for start, end in pairwise(bounds.tolist()):
@@ -92,11 +81,6 @@ def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     return values[fresh[:-1]], bounds - np.searchsorted(np.flatnonzero(~fresh), bounds)
 
 
-def portions(bounds: np.ndarray, size: int) -> Iterator[slice]:
-    """Consecutive rows that hold about ``size`` values together, or one row that holds more."""
-    return (slice(*ends) for ends in pairwise(run_bounds(bounds[:-1] // size).tolist()))
-
-
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about :data:`SLICE_BYTES` in the column ``text``."""
     for batch in batches:

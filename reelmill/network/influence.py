@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.executors import map_blocks
-from reelmill.llm.batches import list_array, run_bounds, values_of
 from reelmill.network.graph import SHORT_CAST, CreditGraph, Troupes, iterate
 from reelmill.operators.joins import salted_join
+from reelmill.ragged import list_array, run_bounds, values_of
 from reelmill.session import materialize, release
 
 CREDITS_PER_BLOCK = 250_000
