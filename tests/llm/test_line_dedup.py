@@ -105,6 +105,40 @@ def test_lines_that_share_only_a_common_phrase_are_not_compared(spark, monkeypat
     assert sum(compared) < len(lines)
 
 
+def test_lines_around_a_shared_passage_do_not_all_meet(spark, monkeypatch):
+    meetings = []
+
+    def counting(members, *arguments, **options):
+        sizes = members.groupBy("bucket").count()
+        meetings.append(sizes.selectExpr("sum(count * (count - 1) div 2)").first()[0])
+        return linking.linked_groups(members, *arguments, **options)
+
+    monkeypatch.setattr(line_dedup, "linked_groups", counting)
+    passage = prose(50, 1000)
+    lines = [f"{prose(10, seed)} {passage} {prose(10, seed + 500)}" for seed in range(300)]
+    # The edits spoil every block outside the passage, so only the crowd can link these two.
+    spoilt = [*range(0, 10, 3), *range(60, 70, 3)]
+    lines += [" ".join("x" if at in spoilt else word for at, word in enumerate(lines[7].split()))]
+    assert rows_of(repeated_lines(documents(spark, *enumerate(lines)))) == [(300, 0, (7, 0))]
+    assert sum(meetings) < 10 * len(lines)
+
+
+def test_no_link_is_lost_among_lines_of_shared_passages_and_repeated_words(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_COUNT_EVERY", 1)
+    monkeypatch.setattr(line_dedup, "CROWD", 2)
+    draw, vocabulary, lines = random.Random(4), prose(12, 1).split(), []
+    for seed in range(150):
+        own = draw.choices(vocabulary, k=draw.randint(3, 9))
+        cut = draw.choice([0, 2, len(own)])
+        lines += [reworded([*own[:cut], *prose(16, seed % 3).split(), *own[cut:]], seed % 2, draw)]
+    for _ in range(90):
+        runs = ([word] * draw.randint(4, 12) for word in draw.sample(vocabulary[:5], 3))
+        lines += [" ".join(word for run in runs for word in run)]
+    expected = repeats_by_all_pairs(lines, lambda a, b: similar(a.split(), b.split(), 80))
+    assert len(lines) * 0.15 < len(expected) < len(lines) * 0.7
+    assert rows_of(repeated_lines(documents(spark, *enumerate(lines)))) == expected
+
+
 def test_no_link_is_lost_where_most_blocks_are_crowded(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_COUNT_EVERY", 1)
     monkeypatch.setattr(line_dedup, "CROWD", 2)
