@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from reelmill.functions.parsing import first_number
-from reelmill.learning import matcher, queries, ratings, text, topics
+from reelmill.learning import dirichlet, matcher, queries, ratings, text, topics
 from reelmill.learning.holdout import Evaluation
 from reelmill.plans import views
 from reelmill.session import materialize
@@ -96,6 +98,31 @@ def test_a_theme_of_few_descriptions_gets_a_topic(spark):
     assert rows_of(tagged.where("topic IS NOT NULL"), "rowId", "topicWords") == expected
 
 
+@pytest.mark.parametrize(("count", "seed"), [(2, 3), (600, 1), (600, -(2**40))])
+def test_topic_weights_equal_those_of_mllib(spark, count, seed):
+    draw = np.random.default_rng(1)
+    texts = [[f"w{n % 3 * 20 + w}" for w in draw.integers(30, size=n % 25)] for n in range(count)]
+    worded = materialize(frame_of(spark, "id long, words array<string>", *enumerate(texts)))
+    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=64).transform(worded)
+    described = vectors.where("size(words) > 0")
+    mllib = LDA(
+        k=4,
+        maxIter=5,
+        subsamplingRate=1.0,
+        learningOffset=0.01,
+        docConcentration=[0.1],
+        optimizeDocConcentration=False,
+        seed=seed,
+    ).fit(described)
+    expected = [row.topicDistribution for row in mllib.transform(vectors).sort("id").collect()]
+
+    model = dirichlet.fit(described, topics=4, iterations=5, seed=seed)
+    weighted = dirichlet.with_weights(vectors, model)
+    found = [row.weights for row in weighted.sort("id").collect()]
+    np.testing.assert_allclose(model, mllib.topicsMatrix().toArray(), rtol=1e-8)
+    np.testing.assert_allclose(found, expected, rtol=1e-8)
+
+
 def test_test_verdicts_do_not_reach_the_match_scores(spark, odd):
     pairs = load(spark, odd, "match_reviews")
     flipped = pairs.withColumn("same_film", F.expr("same_film <> (review_id % 5 = 0)"))
