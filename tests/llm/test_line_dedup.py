@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -105,6 +106,47 @@ def test_lines_that_share_only_a_common_phrase_are_not_compared(spark, monkeypat
     assert sum(compared) < len(lines)
 
 
+def test_texts_are_read_once_and_unrelated_lines_cost_no_joins_or_comparisons(spark, monkeypatch):
+    plans, joined, compared, pairs_of = [], [], [], line_dedup._pairs
+
+    def recording(rows, *options):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return store(rows, *options)
+
+    def joining(held, sought, *arguments):
+        joined.append(sought.count())
+        return pairs_of(held, sought, *arguments)
+
+    def comparing(pairs):
+        compared.append(pairs.count())
+        return linking.ends_of(pairs)
+
+    for name, spy in (("store", recording), ("_pairs", joining), ("ends_of", comparing)):
+        monkeypatch.setattr(line_dedup, name, spy)
+    lines = [f"{prose(8, 1000 + seed // 2)} {prose(192, seed)}" for seed in range(100)]
+    lines += [edited(lines[0], 40, 1)]
+    assert rows_of(repeated_lines(documents(spark, *enumerate(lines)))) == [(100, 0, (0, 0))]
+    assert sum("split(text" in plan for plan in plans) == 1
+    assert sum(joined) < 20 * len(lines)
+    assert sum(compared) == 1
+
+
+def test_sifting_keeps_every_window_that_meets_a_block(spark):
+    # Runs of one unit fill buckets of all sizes, up to those too large for the lists of marks.
+    sizes = (5, 6, 11, 12, 35, 36, 200, 600, 2_100, 3_000, 40_000)
+    draw, lines = random.Random(5), [[size] * size for size in sizes]
+    lines += [draw.choices(range(-9, 0), k=draw.randint(4, 40)) for _ in range(200)]
+    rows = ((node, units, len(units), False) for node, units in enumerate(lines))
+    sequences = frame_of(spark, "node long, units array<long>, length int, spelled boolean", *rows)
+    windows = line_dedup._windows(sequences, 200_000).collect()
+    members = Counter(window.bucket for window in windows)
+    met = {window.bucket for window in windows if window.at % 4 == 0 and members[window.bucket] > 1}
+    expected = sorted(window for window in windows if window.bucket in met)
+    assert sum(sizes) < len(expected) < len(windows) - 1_000
+    shared = line_dedup._shared_windows(sequences, 200_000, len(windows))
+    assert sorted(shared.collect()) == expected
+
+
 def test_lines_around_a_shared_passage_do_not_all_meet(spark, monkeypatch):
     meetings = []
 
