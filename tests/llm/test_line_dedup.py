@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -131,6 +131,46 @@ def test_texts_are_read_once_and_unrelated_lines_cost_no_joins_or_comparisons(sp
     assert sum(compared) == 1
 
 
+def test_lines_that_overlap_too_little_are_neither_fingerprinted_nor_looked_up(spark, monkeypatch):
+    given = []
+
+    def counting(step):
+        def counted(rows, *arguments):
+            given.append(rows.count())
+            return step(rows, *arguments)
+
+        return counted
+
+    for name in ("_simhashes", "_shared_windows"):
+        monkeypatch.setattr(line_dedup, name, counting(getattr(line_dedup, name)))
+    lines = [f"{prose(12, 1000 + seed // 4)} {prose(88, seed)}" for seed in range(100)]
+    lines += [edited(lines[0], 20, 1), lines[5]]
+    found = rows_of(repeated_lines(documents(spark, *enumerate(lines))))
+    assert found == [(100, 0, (0, 0)), (101, 0, (5, 0))]
+    assert given == [2, 2]
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 95])
+def test_counting_keeps_both_lines_however_the_edits_fall(spark, monkeypatch, percent):
+    # Buckets of three count as huge, so that a third line puts some of a pair's windows into them.
+    for name, value in (("_COUNT_EVERY", 1), ("HUGE_CROWDS", 1), ("CROWD", 3)):
+        monkeypatch.setattr(line_dedup, name, value)
+    edit_rate, pairs, thirds, loners = (100 - percent) * 10_000, [], [], []
+    width = line_dedup._width(edit_rate)
+    for n, (length, start, dropped) in enumerate(product(range(5, 90), range(width), (0, 1))):
+        units = list(range(1_000 * n + 1, 1_000 * n + 1 + length))
+        spoilt = units[start::width][: length * (100 - percent) // 100]
+        replaced = [-unit if unit in spoilt else unit for unit in units]
+        pairs += [units, [unit for unit in replaced if unit > 0 or not dropped]]
+        thirds += [units[length * 9 // 10 :]] * (n % 3 == 0)
+        # A line that is shorter than a window can stand whole in two of its own.
+        loners += [[unit + 500 for unit in units]] * (length >= width)
+    rows = ((node, units, len(units), False) for node, units in enumerate(pairs + loners + thirds))
+    sequences = frame_of(spark, "node long, units array<int>, length int, spelled boolean", *rows)
+    kept = line_dedup._overlapping(sequences, edit_rate, sum(map(len, pairs + loners + thirds)))
+    assert rows_of(kept.where(f"node < {len(pairs + loners)}")) == list(zip(range(len(pairs))))
+
+
 def test_sifting_keeps_every_window_that_meets_a_block(spark):
     # Runs of one unit fill buckets of all sizes, up to those too large for the lists of marks.
     sizes = (5, 6, 11, 12, 35, 36, 200, 600, 2_100, 3_000, 40_000)
