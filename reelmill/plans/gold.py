stream_gold_refresh: work out each batch and its films once

Symptom: Every batch was read and cleaned about twice, and the stored film summaries were searched twice for the same films.
Evidence: Jobs that started together on the empty cache read 3.38M source rows for 1.56M delivered. A later batch's ratings were scanned five times, four of them for their keys.
Fix: Fill the cache first, give the merge the touched films that are already known, and refresh gold from the summaries just written, with one key filter for titles and summaries.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1470 -> 1260 s, shuffle 4.61 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 39.48 -> 24.19 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6040 -> 4232 s, shuffle 28.02 -> 25.00 GB, spill 0.00 -> 0.00 GB, read 230.97 -> 145.16 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1634 -> 1247 s, shuffle 4.26 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 39.32 -> 24.10 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -24,10 +24,10 @@ from reelmill.operators.columns import (
 )
 from reelmill.operators.dedupe import best_row, highest, keep_best, smallest_id
 from reelmill.operators.filters import keep_category
-from reelmill.operators.joins import left_enrich
+from reelmill.operators.joins import left_enrich, narrowed
 from reelmill.plans import bronze, silver
 from reelmill.plans.silver import MOVIE
-from reelmill.session import materialize, release, run_together
+from reelmill.session import materialize, release
 from reelmill.settings import DEFAULT_RULES, FILM_KEY, Rules
 from reelmill.sources.merge import merge
 from reelmill.warehouse import Warehouse
@@ -200,7 +200,8 @@ def run(warehouse: Warehouse) -> None:
         seen = table.properties()
         new_titles = bronze.after_run(titles.read(), int(seen.get(_TITLES_RUN, 0)))
         new_ratings = bronze.after_run(ratings.read(), int(seen.get(_RATINGS_RUN, 0)))
-        refresh(warehouse, take_in(warehouse, new_titles, new_ratings))
+        touched = take_in(warehouse, new_titles, new_ratings)
+        refresh(warehouse, touched, warehouse.film_summaries.last_written())
     else:
         films = warehouse.film_summaries if renew_summaries(warehouse) else ratings
         table.replace(conform(titles.read(), films.read(), rules=warehouse.rules))
@@ -211,15 +212,16 @@ def take_in(warehouse: Warehouse, titles: DataFrame, ratings: DataFrame) -> Data
     """Fold arriving ratings into the film summaries, and return the films that arrivals concern.
 
     Both kinds of arrivals are typed. Only the first call reads the silver ratings, to start the
-    summaries. Folding a rating in twice does no harm.
+    summaries. Folding a rating in twice does no harm. Afterwards the summaries' ``last_written``
+    rows cover all the films returned, so :func:`refresh` needn't search the table again.
     """
     summaries, key = warehouse.film_summaries, warehouse.rules.film_key
-    touched = movie_listings(titles, key).select(*key).union(ratings.select(*key)).distinct()
+    touched = movie_listings(titles, key).select(*key).union(ratings.select(*key))
+    touched = materialize(touched.distinct())
     if not summaries.restore() and warehouse.silver_ratings.restore():
         ratings = warehouse.silver_ratings.read().unionByName(ratings, allowMissingColumns=True)
-    summarize = partial(summarize_films, rules=warehouse.rules)
-    steps = partial(materialize, touched), partial(merge, summaries, ratings, summarize)
-    return run_together(warehouse.spark, *steps)[0]
+    merge(summaries, ratings, partial(summarize_films, rules=warehouse.rules), keys=touched)
+    return touched
 
 
 def renew_summaries(warehouse: Warehouse) -> bool:
@@ -236,14 +238,16 @@ def refresh(
 ) -> None:
     """Conform only the ``touched`` films again and merge them into stored gold.
 
-    ``ratings`` holds their ratings; by default their summaries stand for those. With ``delete``,
-    touched movies that silver no longer lists leave gold.
+    ``touched`` has a row per film. ``ratings`` holds their ratings or summaries; by default the
+    summaries are looked up. With ``delete``, touched movies that silver no longer lists leave gold.
     """
     key, listings = warehouse.rules.film_key, warehouse.silver_titles
     movies = materialize(listings.possible_keys(touched.withColumn("type", F.lit(MOVIE))))
     if ratings is None:
-        ratings = warehouse.film_summaries.rows_with_keys(movies)
-    titles = listings.rows_with_keys(movies, together=key)
+        ratings = warehouse.film_summaries.rows_with_keys(movies, repeats=False)
+    else:
+        ratings = narrowed(ratings, movies, key)
+    titles = listings.rows_with_keys(movies, together=key, repeats=False)
     warehouse.gold_movies.change(
         conform(titles, ratings, rules=warehouse.rules),
         removed=touched if delete else None,

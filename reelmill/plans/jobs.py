@@ -59,7 +59,7 @@ def apply_arrivals(warehouse: Warehouse, title_changes: DataFrame, ratings: Data
         run_together(
             warehouse.spark,
             lambda: silver.append_ratings(warehouse, ratings),
-            lambda: gold.refresh(warehouse, touched),
+            lambda: gold.refresh(warehouse, touched, warehouse.film_summaries.last_written()),
         )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -69,24 +70,30 @@ class KeyedTable(Table):
             parts.changes.replace(marked, MERGE_NUMBER, always=[number])
         self._publish(parts._replace(merges=number))
 
-    def rows_with_keys(self, wanted: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+    def rows_with_keys(
+        self, wanted: DataFrame, together: Sequence[str] = (), *, repeats: bool = True
+    ) -> DataFrame:
         """The current rows of the keys in ``wanted``. Hardly any other rows are shuffled.
 
         Rows that agree in the keys ``together`` share a partition, ready to be grouped by those.
+        The scan is filtered by those alone, so that one filter can serve other tables too.
+        Turning ``repeats`` off saves a shuffle where ``wanted`` has each key once.
         """
         keys, versions = present(wanted, self.keys), self._versions()
         wanted = wanted.select(*keys)
-        own = narrowed(versions, wanted, keys)
+        own = narrowed(versions, wanted, together or keys)
+        if repeats:
+            wanted = wanted.distinct()
         if MERGE_NUMBER not in versions.columns:
-            return lookup(own, wanted.distinct(), keys, "left_semi")
+            return lookup(own, wanted, keys, "left_semi")
         # Each request is sorted in just before the newest version of its key, in one shuffle.
-        requests = wanted.distinct().withColumn("_request", F.lit(True))
+        requests = wanted.withColumn("_request", F.lit(True))
         both = own.unionByName(requests, allowMissingColumns=True)
         order = f"{highest('_request')}, {highest(MERGE_NUMBER)}, {lowest(REMOVED)}"
         asked = f"lag(_request) OVER (PARTITION BY {name_list(keys)} ORDER BY {order})"
         return (
             both.repartition(*(together or keys))
-            .withColumn("_request", F.expr(asked))
+            .withColumn("_request", F.expr(f"_request IS NULL AND {asked}"))
             .where(f"_request AND {REMOVED} IS NOT TRUE")
             .drop("_request", MERGE_NUMBER, REMOVED)
         )
@@ -95,6 +102,14 @@ class KeyedTable(Table):
         """``wanted`` without most of the rows whose keys the table has never held."""
         return narrowed(wanted, self._versions(), present(wanted, self.keys))
 
+    def last_written(self) -> DataFrame:
+        """The rows that the latest merge stored, or all if none has followed the last rewrite."""
+        parts = self._parts()
+        if not (parts and parts.merges):
+            return self.read()
+        latest = self._versions().where(f"{MERGE_NUMBER} = {parts.merges} AND NOT {REMOVED}")
+        return latest.drop(MERGE_NUMBER, REMOVED)
+
     def append(self, rows: DataFrame, *, merge_schema: bool = True) -> None:
         """Add rows whatever their keys, which may then repeat. Changes are compacted first."""
         parts = self._parts() if self.restore() else None

@@ -25,6 +25,7 @@ def merge(
     incoming: DataFrame,
     resolve: Callable[[DataFrame], DataFrame],
     *,
+    keys: DataFrame | None = None,
     merge_schema: bool = True,
 ) -> None:
     """Store ``resolve`` of the incoming rows and the stored rows of their keys.
@@ -32,11 +33,17 @@ def merge(
     ``resolve`` reduces rows to one per key. It can tell the two kinds apart by the boolean column
     ``_stored``, and if it keeps that column, stored rows that win aren't written again.
     Columns that either side lacks are null there.
+
+    Given ``keys``, which hold each incoming key once, ``incoming`` is read only once. The stored
+    rows of any further keys there are resolved too.
     """
     rows = incoming.withColumn("_stored", F.lit(False))
     if table.restore():
-        stored = table.rows_with_keys(incoming).withColumn("_stored", F.lit(True))
-        rows = stored.unionByName(rows, allowMissingColumns=True)
+        if keys is None:
+            stored = table.rows_with_keys(incoming)
+        else:
+            stored = table.rows_with_keys(keys, repeats=False)
+        rows = stored.withColumn("_stored", F.lit(True)).unionByName(rows, allowMissingColumns=True)
     resolved = resolve(rows)
     if has_column(resolved, "_stored"):
         resolved = resolved.where("NOT _stored").drop("_stored")

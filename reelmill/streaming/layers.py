@@ -96,10 +96,12 @@ def start_gold_refresh(
 
     def refresh(batch: DataFrame, _: int) -> None:
         try:
-            touched = merge_arrivals(batch.persist())
+            # Jobs that start together on an empty cache would each read and clean the batch.
+            batch.persist().count()
+            touched = merge_arrivals(batch)
         finally:
             batch.unpersist()
-        gold.refresh(warehouse, touched)
+        gold.refresh(warehouse, touched, warehouse.film_summaries.last_written())
 
     ratings = silver.clean_ratings(ratings, rules)
     summarized = F.struct(*present(ratings, gold.summarize_films(ratings, rules=rules).columns))

@@ -14,7 +14,7 @@ from reelmill.session import shared_folder
 from reelmill.sources.tables import SchemaMismatch, Table
 from reelmill.streaming import layers
 from reelmill.streaming.runtime import StreamOptions
-from tests.support import frame_of, rows_of, sql_rows, write_files
+from tests.support import counted, frame_of, rows_of, sql_rows, write_files
 
 FIRST_DELIVERY = {
     "catalog/a.csv": (
@@ -308,6 +308,22 @@ def test_later_gold_refreshes_read_film_summaries_instead_of_ratings(spark, ware
     assert gold_of(warehouse)[:2] == [("Mill", None, 7.0), ("Race", None, 6.0)]
 
 
+def test_arriving_ratings_are_read_once_for_their_films_and_once_for_their_values(spark, warehouse):
+    def ratings(*rows: tuple):
+        schema = "recordId long, title string, releaseYear int, imdbRating double"
+        return frame_of(spark, schema, *rows)
+
+    titles = frame_of(spark, "title string, releaseYear int", ("Race", 2022), (None, None))
+    first = ratings((1, "Mill", 2020, 7.0), (2, "Race", 2022, None), (3, "Weir", 2021, 5.0))
+    gold.take_in(warehouse, titles.limit(0), first)
+    later, reads = counted(ratings(*[(4, "Mill", 2020, 6.0)] * 2))
+    touched = gold.take_in(warehouse, titles, later)
+    assert reads.value == 2 * 2
+    assert rows_of(touched) == [(None, None), ("Mill", 2020), ("Race", 2022)]
+    films = warehouse.film_summaries.last_written()
+    assert rows_of(films, "title", "recordId") == [("Mill", 1), ("Race", 2)]
+
+
 @pytest.mark.parametrize("write_mode", WriteMode)
 def test_another_feed_is_loaded_by_settings_alone(warehouse, tmp_path, write_mode):
     rules = Rules(

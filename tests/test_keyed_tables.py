@@ -11,7 +11,7 @@ from reelmill.operators.dedupe import highest
 from reelmill.sources import folders
 from reelmill.sources.merge import upsert
 from reelmill.sources.tables import SchemaMismatch
-from tests.support import failing, frame_of, rows_of, shuffled_bytes
+from tests.support import failing, final_plan, frame_of, rows_of, shuffled_bytes
 
 
 @pytest.fixture
@@ -82,6 +82,22 @@ def test_keys_are_found_exactly_even_if_their_filter_is_full(spark, table, monke
     assert rows_of(found) == [(key, 1 if key % 3 else 2) for key in range(0, 1000, 2)]
 
 
+def test_a_key_that_repeats_unannounced_is_still_found_once(spark, table):
+    wanted = frame_of(spark, "key int", *[(None,), (1,), (9,)] * 2)
+    for value in (0, 1):
+        table.change(frame_of(spark, "key int, value int", (None, value), (1, value), (2, value)))
+        assert rows_of(table.rows_with_keys(wanted, repeats=False)) == [(None, value), (1, value)]
+
+
+def test_the_last_written_rows_are_read_without_the_rest_of_the_table(spark, table):
+    table.replace(frame_of(spark, "key int, value int", (1, 0), (2, 0)))
+    assert rows_of(table.last_written()) == [(1, 0), (2, 0)]
+    table.change(frame_of(spark, "key int, value int", (3, 1)))
+    table.change(frame_of(spark, "key int", (None,)), removed=frame_of(spark, "key int", (1,)))
+    assert rows_of(table.last_written()) == [(None, None)]
+    assert final_plan(table.last_written()).count("FileScan") == 1
+
+
 def test_changes_survive_the_loss_of_the_catalog_and_compaction(spark, table):
     table.replace(frame_of(spark, "key int, value int", (None, 0), (1, 0), (2, 0), (3, 0)))
     gone = frame_of(spark, "key int", (None,), (1,), (2,))

@@ -9,7 +9,8 @@ from reelmill.definitions import definition
 from reelmill.plans import silver
 from reelmill.plans.bronze import RUN_NUMBER
 from reelmill.session import shared_folder
-from reelmill.streaming import monitors, queries
+from reelmill.sources.keyed_tables import KeyedTable
+from reelmill.streaming import layers, monitors, queries
 from reelmill.streaming.runtime import StreamOptions
 from tests.support import assert_matches_sql, frame_of, rows_of
 
@@ -67,6 +68,31 @@ def test_a_ratings_stream_that_owns_its_table_compares_no_later_batch_with_it(
     assert len(compared) == 1
 
 
+def test_a_gold_batch_is_cached_before_it_is_shared_and_searches_the_summaries_once(
+    spark, odd, monkeypatch
+):
+    def cached_partitions() -> int:
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return sum(rows.numCachedPartitions() for rows in stored if rows.id() > first_id)
+
+    def share(*steps):
+        cached.append(cached_partitions())
+        return run_together(*steps)
+
+    def search(table, *given, **more):
+        searched.append(table.table)
+        return rows_with_keys(table, *given, **more)
+
+    first_id, cached, searched = spark.sparkContext.emptyRDD().id(), [], []
+    run_together, rows_with_keys = layers.run_together, KeyedTable.rows_with_keys
+    monkeypatch.setattr(layers, "run_together", share)
+    monkeypatch.setattr(KeyedTable, "rows_with_keys", search)
+    movies = queries.stream_gold_refresh(spark, odd)
+    assert_matches_sql(movies, definition("stream_gold_refresh"), odd)
+    assert len(cached) == 3 and all(cached)
+    assert searched.count("ratings_by_film") == 2
+
+
 def test_a_running_stream_marks_the_days_that_each_batch_changed(spark, warehouse, tmp_path):
     def changes(*days: tuple[int, str]):
         return frame_of(spark, "update_id long, day string", *days).selectExpr(
