@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from reelmill.plans import bronze, gold, reports, silver
 from reelmill.session import run_together, working_storage
 from reelmill.settings import WriteMode
+from reelmill.sources.merge import number_arrivals
 from reelmill.warehouse import Warehouse
 
 
@@ -46,19 +47,21 @@ def apply_arrivals(warehouse: Warehouse, title_changes: DataFrame, ratings: Data
     """Merge raw catalog changes and feed records into silver, and the movies they touch into gold.
 
     The movies are derived from the arrivals, not from what they changed in silver, so repeating
-    the call also completes one that stopped between the layers.
+    the call also completes one that stopped between the layers. The feed's records are read and
+    cleaned once, for both layers.
     """
     rules = warehouse.rules
-    arrivals = silver.type_titles(title_changes, rules), silver.clean_ratings(ratings, rules)
+    titles, cleaned = silver.type_titles(title_changes, rules), silver.clean_ratings(ratings, rules)
     with working_storage(warehouse.spark):
-        touched, _ = run_together(
+        records, _ = run_together(
             warehouse.spark,
-            lambda: gold.take_in(warehouse, *arrivals),
+            lambda: number_arrivals(cleaned),
             lambda: silver.merge_titles(warehouse, title_changes),
         )
+        touched = gold.take_in(warehouse, titles, records)
         run_together(
             warehouse.spark,
-            lambda: silver.append_ratings(warehouse, ratings),
+            lambda: silver.append_ratings(warehouse, ratings, cleaned=records),
             lambda: gold.refresh(warehouse, touched, warehouse.film_summaries.last_written()),
         )
 

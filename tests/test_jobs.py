@@ -14,7 +14,7 @@ from reelmill.session import shared_folder
 from reelmill.sources.tables import SchemaMismatch, Table
 from reelmill.streaming import layers
 from reelmill.streaming.runtime import StreamOptions
-from tests.support import counted, frame_of, rows_of, sql_rows, write_files
+from tests.support import counted, frame_of, rows_of, sql_rows, working_folders, write_files
 
 FIRST_DELIVERY = {
     "catalog/a.csv": (
@@ -160,6 +160,26 @@ def test_applying_the_same_arrivals_again_changes_nothing(spark, warehouse):
         assert sizes_of(warehouse)[2:] == [3, 2, 3]
 
 
+def test_arrivals_reach_both_layers_from_one_reading_of_the_feed(spark, warehouse):
+    listings = "title string, release_year string, director string, update_id long"
+    records = "record_id long, title string, year string, rating string"
+    titles = frame_of(spark, listings, ("Mill", "2020", "Ann", None), ("Weir", None, "Bo", None))
+    bronze.store_sources(warehouse, titles, frame_of(spark, records, (1, "Mill", "2020", "6")))
+    silver.run(warehouse)
+    gold.run(warehouse)
+    arriving = [(1, "Mill", "2020", "6"), (2, "Mill", "2020", "7"), (None, "Race", "2022", None)]
+    arriving = [*arriving, *arriving, (3, None, "2020", "9"), (4, "Weir", None, "9")]
+    feed, reads = counted(frame_of(spark, records, *arriving))
+    folders = working_folders(spark)
+    jobs.apply_arrivals(warehouse, titles.limit(0), feed)
+    assert gold_of(warehouse) == [("Mill", "Ann", 7.0), ("Weir", "Bo", None)]
+    stored = warehouse.silver_ratings.read()
+    assert rows_of(stored, "recordId") == [(None,), (1,), (2,)]
+    assert "_arrival" not in stored.columns + warehouse.film_summaries.read().columns
+    assert working_folders(spark) == folders
+    assert reads.value == len(arriving)
+
+
 def test_an_audit_traces_its_findings_to_files_and_records(warehouse, tmp_path):
     faulty = {
         "catalog/b.csv": "show_id,type,title,release_year\ns9,Movie,Mill,2020\ns8,Movie, ,2020\n",
