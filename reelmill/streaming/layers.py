@@ -59,7 +59,7 @@ def start_ratings_to_silver(
             by_year = records.hint("rebalance", "fileYear")
             table.append(by_year, merge_schema=warehouse.settings.merge_schema)
         else:
-            silver.append_cleaned_ratings(warehouse, records)
+            silver.append_cleaned_ratings(warehouse, records, clustered=True)
         if mark in (due, begun, done):
             table.set_properties({silver.SOLE_STREAM: done})
 

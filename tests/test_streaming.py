@@ -9,6 +9,7 @@ from reelmill.definitions import definition
 from reelmill.plans import silver
 from reelmill.plans.bronze import RUN_NUMBER
 from reelmill.session import shared_folder
+from reelmill.sources import merge
 from reelmill.sources.keyed_tables import KeyedTable
 from reelmill.streaming import layers, monitors, queries
 from reelmill.streaming.runtime import StreamOptions
@@ -68,6 +69,18 @@ def test_a_ratings_stream_that_owns_its_table_compares_no_later_batch_with_it(
     assert len(compared) == 1
 
 
+def test_a_ratings_stream_starts_its_table_without_another_shuffle(spark, odd, monkeypatch):
+    def note_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    plans, materialize = [], merge.materialize
+    monkeypatch.setattr(merge, "materialize", note_plan)
+    ratings = queries.stream_ratings_to_silver(spark, odd)
+    assert_matches_sql(ratings, definition("stream_ratings_to_silver"), odd)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_a_gold_batch_is_cached_before_it_is_shared_and_searches_the_summaries_once(
     spark, odd, monkeypatch
 ):

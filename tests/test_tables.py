@@ -160,6 +160,16 @@ def test_only_unseen_rows_are_appended(spark, table, monkeypatch, narrow_from):
     assert rows_of(table.read(), "id") == [(None,), (1,), (2,), (3,), (5,)]
 
 
+@pytest.mark.parametrize("first", [[], [(1, 3), (1, 2), (None, 1), (None, 1), (2, None)]])
+def test_rows_said_to_be_clustered_are_appended_once_even_if_they_are_not(spark, table, first):
+    expected = [(None, 1), (1, 2), (2, None), (3, 2)]
+    for offered in (first, expected):
+        rows = frame_of(spark, "id int, year int", *offered).repartition(3)
+        merge.append_unseen(table, rows, ["id"], "year", clustered=True)
+    assert rows_of(table.read()) == expected
+    assert table.partition_column() == "year"
+
+
 def test_rows_that_are_offered_again_are_not_shuffled(spark, table):
     text = "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS text"
     rows = spark.range(20_000).selectExpr("id", "int(id % 2) AS year", text)
